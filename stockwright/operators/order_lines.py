@@ -107,9 +107,11 @@ def merge_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def brand_lines(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
     """Order lines from normalised order tables, with each part's brand as the category."""
+    # The cast alone would let exactly 2**63 through, as the largest bigint.
+    units = F.when(F.col("l_quantity") < 2.0**63, F.col("l_quantity").try_cast("bigint"))
     sold = lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"))
     return sold.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).select(
         F.col("p_brand").alias("category"),
         F.col("o_orderdate").alias("order_ts"),
-        F.col("l_quantity").try_cast("bigint").alias("quantity"),
+        units.alias("quantity"),
     )

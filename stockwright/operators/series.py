@@ -28,9 +28,9 @@ def most_ordered(lines: DataFrame, k: int) -> DataFrame:
     return top_k(counts, [F.desc("line_count"), "category"], k, "lines_rank")
 
 
-def select_series(rows: DataFrame, categories: Sequence[str] | None) -> DataFrame:
-    """The rows of the named categories, or all rows. The filter reaches the file scan."""
-    return rows if categories is None else rows.where(F.col("category").isin(list(categories)))
+def select_series(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The rows of the named categories, or all if none is named. The filter reaches the scan."""
+    return rows.where(F.col("category").isin(*categories)) if categories else rows
 
 
 def leading_category(daily: DataFrame, size: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """Why the tree model predicts what it does, by exact Shapley values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +46,14 @@ def explain_boosted(
 
 
 def tree_attributions(
-    spark: SparkSession, data_dir: str, *, categories: list[str] | None = None
+    spark: SparkSession, data_dir: str, *, categories: Sequence[str] = ()
 ) -> DataFrame:
     """Explain every prediction of the saved tree model, feature by feature."""
     return attributions.one_row_per_feature(_explained_days(spark, data_dir, categories))
 
 
 def feature_importance_by_category(
-    spark: SparkSession, data_dir: str, *, categories: list[str] | None = None
+    spark: SparkSession, data_dir: str, *, categories: Sequence[str] = ()
 ) -> DataFrame:
     """Rank, for each category, the features that move the saved tree model's predictions."""
     return attributions.rank_features(_explained_days(spark, data_dir, categories), ["category"])
@@ -82,7 +84,7 @@ def fitted_model_attributions(
     return attributions.one_row_per_feature(explained, "prediction")
 
 
-def _explained_days(spark: SparkSession, data_dir: str, categories: list[str] | None) -> DataFrame:
+def _explained_days(spark: SparkSession, data_dir: str, categories: Sequence[str]) -> DataFrame:
     model = TreeModel.load(spark, data_dir)
     history = select_series(read_table(spark, data_dir, "demand_history"), categories)
     rows = model_rows.scoring_rows(history, model.dictionary)

@@ -20,7 +20,7 @@ def inventory_plan(
     data_dir: str,
     *,
     policy: StockPolicy = DEFAULT_POLICY,
-    categories: list[str] | None = None,
+    categories: Sequence[str] = (),
 ) -> DataFrame:
     """Compute safety stock, reorder point and economic order quantity for every category."""
     daily = select_series(read_quantities(spark, data_dir), categories)

@@ -1,5 +1,7 @@
 """Forecasts from the saved models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import floor_at_zero
@@ -27,7 +29,7 @@ def score_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def latest_forecast(
-    spark: SparkSession, data_dir: str, *, categories: list[str] | None = None
+    spark: SparkSession, data_dir: str, *, categories: Sequence[str] = ()
 ) -> DataFrame:
     """Give each category's current forecast from the saved tree model, beside its last demand."""
     history = select_series(read_table(spark, data_dir, "demand_history"), categories)
@@ -35,7 +37,7 @@ def latest_forecast(
 
 
 def recursive_week_forecast(
-    spark: SparkSession, data_dir: str, *, days: int = 7, categories: list[str] | None = None
+    spark: SparkSession, data_dir: str, *, days: int = 7, categories: Sequence[str] = ()
 ) -> DataFrame:
     """Forecast the days after each series ends, feeding the tree model's predictions back."""
     history = select_series(read_table(spark, data_dir, "demand_history"), categories)

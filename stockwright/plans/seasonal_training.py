@@ -1,5 +1,7 @@
 """Fitting and backtesting the trend-and-season models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.models.seasonal import fit_models
@@ -40,7 +42,7 @@ def seasonal_backtest(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    categories: list[str] | None = None,
+    categories: Sequence[str] = (),
 ) -> DataFrame:
     """Fit a seasonal model to the first 80% of every category and forecast the rest.
 

@@ -1,18 +1,31 @@
-"""A Spark session with the settings that the jobs run best under."""
+"""A Spark session with the settings that the jobs run best under. None of them changes a result."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
-    "spark.app.name": "stockwright",
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+_UNLESS_SUBMITTED = {
+    # Keeps the state of streams on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` and those given to ``spark-submit`` take precedence."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in _DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session, or reuse the running one. ``settings`` take precedence."""
+    builder = SparkSession.builder.appName("stockwright").config(map=_AT_START | (settings or {}))
+    spark = builder.getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in _UNLESS_SUBMITTED.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark

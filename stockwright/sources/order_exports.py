@@ -47,10 +47,15 @@ def parse_order_files(files: DataFrame) -> DataFrame:
         "file_id", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records")
     )
     headed = split_files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+    positions = [
+        (F.array_position("header", title) - 1).cast("int").alias(name)
+        for name, title in HEADERS.items()
+    ]
     records = (
-        headed.withColumn("positions", _column_positions(F.col("header")))
-        .select("file_id", "positions", F.posexplode_outer("records").alias("line", "record"))
-        .where(F.col("line") > 0)
+        headed.select("file_id", F.struct(*positions).alias("positions"), _body().alias("body"))
+        # A plain explode would make Spark split each file twice, first to see if it is empty.
+        .withColumn("record", F.explode_outer("body"))
+        .where(F.col("record").isNotNull())
         .withColumn("fields", _fields(F.col("record")))
     )
     texts = records.select(
@@ -69,16 +74,14 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _column_positions(header: Column) -> Column:
-    absent = F.array_except(F.lit(list(HEADERS.values())), header)
+def _body() -> Column:
+    """A file's records after its header, or an error if that lacks a needed column."""
+    absent = F.array_except(F.lit(list(HEADERS.values())), "header")
     complaint = F.format_string(
         "order file %s lacks the needed columns: %s", "file_id", F.array_join(absent, ", ")
     )
-    positions = [
-        (F.array_position(header, title) - 1).cast("int").alias(name)
-        for name, title in HEADERS.items()
-    ]
-    return F.when(F.size(absent) > 0, F.raise_error(complaint)).otherwise(F.struct(*positions))
+    rest = F.slice("records", 2, F.size("records"))
+    return F.when(F.size(absent) > 0, F.raise_error(complaint)).otherwise(rest)
 
 
 def _typed_columns(text_of: Callable[[str], Column]) -> list[Column]:

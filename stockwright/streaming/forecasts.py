@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from stockwright.functions import status
 from stockwright.functions.columns import zero_if_missing
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators.accuracy import with_actuals
@@ -29,7 +30,9 @@ def live_forecasts(daily: DataFrame, model: TreeModel, output: OutputFolder) ->
     recent = _recent_days(daily)
 
     def forecasts_from(days: DataFrame) -> DataFrame:
-        return current_forecasts(days, model, "rolling_mean_7", "rolling_mean_30")
+        forecasts = current_forecasts(days, model, "rolling_mean_7", "rolling_mean_30")
+        is_scored = F.col("status") != status.INSUFFICIENT_HISTORY
+        return forecasts.withColumn("rolling_mean_7", F.when(is_scored, F.col("rolling_mean_7")))
 
     table = StoredTable(output, "live_forecasts", forecasts_from(recent).schema)
 
