@@ -17,6 +17,7 @@ def all_jobs() -> dict[str, Job]:
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in [plans, streaming]
         for found in pkgutil.iter_modules(package.__path__)
+        if not found.name.startswith("_")
     ]
     return {
         name: function

@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
             fields = vars(default) if dataclasses.is_dataclass(default) else {option: default}
             for field, value in fields.items():
                 flag = f"--{field.replace('_', '-')}"
-                command.add_argument(flag, default=value, help=f"default: {value}", **_parsing(value))
+                command.add_argument(flag, default=value, help=f"[{value}]", **_parsing(value))
     return parser
 
 

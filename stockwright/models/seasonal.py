@@ -42,18 +42,17 @@ MAX_ITERATIONS = 200
 FIT_TOLERANCE = 1e-3
 MIN_VARIANCE = 1e-12
 
-COEFFICIENTS = {name: kind for name, kind in TABLES["seasonal_models"].items() if name != "category"}
 _FIT_COLUMNS = {
     "train_rows": "bigint",
     "status": "string",
-    **COEFFICIENTS,
+    **{name: kind for name, kind in TABLES["seasonal_models"].items() if name != "category"},
     "train_rmse": "double",
     "train_mean": "double",
 }
 
 
 def fit_models(series: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
-    """One model row for each series of ``ds`` and ``y``. One that is too short only gets a status."""
+    """One model row for each series of ``ds`` and ``y``. A series too short only gets a status."""
     fields = [*(series.schema[key] for key in keys), *StructType.fromDDL(ddl(_FIT_COLUMNS))]
     arrow_schema = to_arrow_schema(StructType(fields))
 
@@ -66,19 +65,27 @@ def fit_models(series: DataFrame, keys: Sequence[str] = ("category",)) -> DataFr
     return series.select(*keys, "ds", "y").groupBy(*keys).applyInArrow(fit, StructType(fields))
 
 
-def forecast(day: Column) -> Column:
-    """The unfloored forecast for a day, on a row that also has a model's coefficients."""
+def components(day: Column) -> dict[str, Column]:
+    """The units that the trend and each cycle add on a day, given a row with a model's columns."""
     time = F.datediff(day, "start_date") / F.col("span_days")
-    total = F.aggregate(
+    trend = F.aggregate(
         "changepoints",
         F.col("intercept") + F.col("slope") * time,
-        lambda trend, change: trend + change.delta * F.greatest(time - change.t_start, F.lit(0.0)),
+        lambda total, change: total + change.delta * F.greatest(time - change.t_start, F.lit(0.0)),
     )
-    for name, (period, harmonics) in CYCLES.items():
-        for index in range(harmonics):
-            angle = 2 * math.pi * (index + 1) * F.unix_date(day) / period
-            total += F.col(name)[2 * index] * F.sin(angle) + F.col(name)[2 * index + 1] * F.cos(angle)
-    return F.col("y_scale") * total
+    cycles = {name: _cycle(day, F.col(name), *shape) for name, shape in CYCLES.items()}
+    return {name: F.col("y_scale") * part for name, part in {"trend": trend, **cycles}.items()}
+
+
+def forecast(day: Column) -> Column:
+    """The unfloored forecast for a day: the sum of its components."""
+    return sum(components(day).values())
+
+
+def _cycle(day: Column, coefficients: Column, period: float, harmonics: int) -> Column:
+    angles = [2 * math.pi * n * F.unix_date(day) / period for n in range(1, harmonics + 1)]
+    waves = [wave(angle) for angle in angles for wave in [F.sin, F.cos]]
+    return sum(coefficients[index] * wave for index, wave in enumerate(waves))
 
 
 def fit_series(days: np.ndarray, quantities: np.ndarray) -> dict:
@@ -134,7 +141,9 @@ def _normal_priors(rows: int, span: int) -> np.ndarray:
     return np.array(scales)
 
 
-def _posterior_mode(design: np.ndarray, target: np.ndarray, normal_scales: np.ndarray) -> np.ndarray:
+def _posterior_mode(
+    design: np.ndarray, target: np.ndarray, normal_scales: np.ndarray
+) -> np.ndarray:
     """The most probable coefficients; those beyond ``normal_scales`` have the Laplace prior.
 
     Each step estimates the noise and solves a ridge regression in which a slope change is penalised

@@ -37,7 +37,7 @@ class _Leaf(NamedTuple):
 
 
 class _Table(NamedTuple):
-    """Attributions by feature for each outcome. Bit ``n`` of an outcome is set if split ``n`` goes left."""
+    """Attributions by feature and outcome, whose bit ``n`` is set if split ``n`` goes left."""
 
     splits: list[Split]
     attributions: dict[int, np.ndarray]
@@ -76,7 +76,8 @@ def _leaves(tree: Tree, position: int = 0, path: tuple[_Step, ...] = ()) -> Iter
         yield _Leaf(node.leaf_value, path)
         return
     for child, goes_left in [(node.left_child, True), (node.right_child, False)]:
-        step = _Step((node.feature_index, node.threshold), goes_left, tree[child].cover / node.cover)
+        cover_share = tree[child].cover / node.cover
+        step = _Step((node.feature_index, node.threshold), goes_left, cover_share)
         yield from _leaves(tree, child, (*path, step))
 
 

@@ -13,20 +13,15 @@ from stockwright.operators.tree_forecasts import with_prediction
 
 
 def with_attributions(rows: DataFrame, trees: list[Tree]) -> DataFrame:
-    """Add the model's ``base_value`` and ``attributions``, an array in the order of the features."""
+    """Add the model's ``base_value`` and ``attributions``, an array in the features' order."""
     attributions = shapley_values(trees, double_array(FEATURES))
     return rows.withColumns({"attributions": attributions, "base_value": F.lit(base_value(trees))})
 
 
 def one_row_per_feature(attributed: DataFrame, *extra_columns: str) -> DataFrame:
     """Each feature's value beside its attribution: the data behind a summary plot."""
-    features = {
-        name: {"feature_value": F.col(name).cast("double"), "attribution": attribution}
-        for name, attribution in _attributions().items()
-    }
-    return attributed.select(
-        "category", "order_date", one_row_per("feature", features), "base_value", *extra_columns
-    )
+    features = one_row_per("feature", _values_and_attributions())
+    return attributed.select("category", "order_date", features, "base_value", *extra_columns)
 
 
 def rank_features(attributed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -47,14 +42,27 @@ def rank_features(attributed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def summarise_features(attributed: DataFrame) -> DataFrame:
+    """Per feature, the size and range of its attributions and how they go with its value.
+
+    ``value_correlation`` is positive if high values raise the forecast, null if either is constant.
+    """
+    spreads = F.stddev_pop("feature_value") * F.stddev_pop("attribution")
+    correlation = F.try_divide(F.covar_pop("feature_value", "attribution"), spreads)
+    features = one_row_per_feature(attributed).groupBy("feature")
+    return features.agg(
+        F.count("*").alias("explained_rows"),
+        F.avg(F.abs("attribution")).alias("mean_abs_attribution"),
+        F.min("attribution").alias("lowest_attribution"),
+        F.max("attribution").alias("highest_attribution"),
+        correlation.alias("value_correlation"),
+    )
+
+
 def strongest_features(rows: DataFrame, trees: list[Tree], count: int) -> DataFrame:
     """For each model row, the ``count`` features with the largest absolute attribution."""
-    features = {
-        name: {"feature_value": F.col(name).cast("double"), "attribution": attribution}
-        for name, attribution in _attributions().items()
-    }
     explained = with_attributions(with_prediction(rows, trees), trees)
-    ranked = explained.select("*", _ranked(features, "attribution"))
+    ranked = explained.select("*", _ranked(_values_and_attributions(), "attribution"))
     return ranked.where(F.col("place") < count).select(
         "category",
         (F.col("place") + 1).alias("driver_rank"),
@@ -70,6 +78,13 @@ def _attributions() -> dict[str, Column]:
     return {name: F.col("attributions")[index] for index, name in enumerate(FEATURES)}
 
 
+def _values_and_attributions() -> dict[str, dict[str, Column]]:
+    return {
+        name: {"feature_value": F.col(name).cast("double"), "attribution": attribution}
+        for name, attribution in _attributions().items()
+    }
+
+
 def _ranked(features: dict[str, dict[str, Column]], size: str) -> Column:
     """Generator of ``place`` and ``entry``: the largest absolute ``size`` first, then by name."""
     entries = [

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import errors, status
-from stockwright.functions.columns import floor_at_zero, nan_to_null, one_row_per
+from stockwright.functions.columns import evaluated_once, floor_at_zero, nan_to_null, one_row_per
 from stockwright.operators.accuracy import side_by_side
 from stockwright.operators.splits import split_each_series
 
@@ -95,9 +95,9 @@ def blend_pairs(pairs: DataFrame, weights: Sequence[float] = WEIGHT_GRID) -> Dat
         return F.try_divide(100 * missed, F.sum("quantity").over(category))
 
     scores = F.array(*(_score(weight, wape_of(weight)) for weight in weights))
-    weighted = pairs.withColumn("scores", scores).select(
-        *pairs.columns, F.explode(F.array_compact(F.array(_best_of("scores").weight))).alias("weight")
-    )
+    best = evaluated_once(_best_of("scores").weight).alias("weight")
+    scored = pairs.withColumn("scores", scores)
+    weighted = scored.select(*pairs.columns, best).dropna(subset="weight")
     return weighted.withColumn("blend_pred", blend(F.col("weight")))
 
 
@@ -114,7 +114,8 @@ def judge_out_of_sample(pairs: DataFrame, weights: Sequence[float] = WEIGHT_GRID
         errors.wape(later, "tree_pred").alias("tree_wape"),
         errors.wape(later, "seasonal_pred").alias("seasonal_wape"),
     )
-    chosen = scored.where(F.col("test_pairs") > 0).withColumn("weight", _best_of("fit_scores").weight)
+    tested = scored.where(F.col("test_pairs") > 0)
+    chosen = tested.withColumn("weight", _best_of("fit_scores").weight)
     return chosen.select(
         "category",
         "fit_pairs",

@@ -58,9 +58,9 @@ class TrainingScope:
 DEFAULT_SCOPE = TrainingScope()
 
 
-def category_dictionary(rows: DataFrame) -> DataFrame:
-    """Each distinct category with its rank by code point, from 0, as ``category_code``."""
-    return rank_all(rows.select("category").distinct(), ["category"], "category_code", first=0)
+def category_dictionary(rows: DataFrame, key: str = "category") -> DataFrame:
+    """Each distinct name in the column ``key`` with its rank by code point, from 0, as its code."""
+    return rank_all(rows.select(key).distinct(), [key], f"{key}_code", first=0)
 
 
 def training_dictionary(daily: DataFrame, scope: TrainingScope = DEFAULT_SCOPE) -> DataFrame:
@@ -75,9 +75,9 @@ def training_dictionary(daily: DataFrame, scope: TrainingScope = DEFAULT_SCOPE)
     return ranked.select("category", (F.col("place") - 1).alias("category_code"))
 
 
-def encode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add each row's ``category_code``; a name that the dictionary lacks gets -1."""
-    return rows.join(dictionary, "category", "left").fillna({"category_code": UNSEEN_CODE})
+def encode(rows: DataFrame, dictionary: DataFrame, key: str = "category") -> DataFrame:
+    """Add each row's ``<key>_code``; a name that the dictionary lacks gets -1."""
+    return rows.join(dictionary, key, "left").fillna({f"{key}_code": UNSEEN_CODE})
 
 
 def training_rows(

@@ -3,12 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import evaluated_once, is_missing, one_row_per
+from stockwright.functions.columns import evaluated_once, is_missing, one_row_per, sum_or_zero
 from stockwright.functions.dates import parse_order_time
 
-ITEM_RUN_BITS = 20
-ITEM_PARTS = 256
-
 
 def with_order_time(lines: DataFrame) -> DataFrame:
     """Add ``order_time`` and ``order_date``, null where ``order_ts`` names no valid time.
@@ -88,11 +85,6 @@ def defect_counts(screened: DataFrame) -> DataFrame:
     return counts.select(one_row_per("check_name", report))
 
 
-def item_part() -> Column:
-    """The stored part of an item. Runs of ids share one, so a night's new items touch few parts."""
-    return F.pmod(F.shiftright("order_item_id", ITEM_RUN_BITS), F.lit(ITEM_PARTS))
-
-
 def current_versions(lines: DataFrame) -> DataFrame:
     """The last delivered row of each order item. Each task drops its repeats before the shuffle."""
     newest_first = Window.partitionBy("order_item_id").orderBy(F.desc("loaded_at"))
@@ -105,6 +97,22 @@ def merge_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return current_versions(stored.unionByName(delivered))
 
 
+def redelivery_effect(lines: DataFrame) -> DataFrame:
+    """Per category, the units of all delivered lines beside those of the current versions alone."""
+    delivered = lines.withColumn("is_current", F.lit(False))
+    both = delivered.unionByName(current_versions(lines).withColumn("is_current", F.lit(True)))
+    is_current, quantity = F.col("is_current"), F.col("quantity")
+    categories = dated_lines(both, "category").groupBy("category")
+    totals = categories.agg(
+        F.count_if(~is_current).alias("delivered_lines"),
+        F.count_if(is_current).alias("current_items"),
+        sum_or_zero(F.when(~is_current, quantity)).alias("delivered_quantity"),
+        sum_or_zero(F.when(is_current, quantity)).alias("current_quantity"),
+    )
+    surplus = F.col("delivered_quantity") - F.col("current_quantity")
+    return totals.withColumn("inflation_pct", 100 * F.try_divide(surplus, "current_quantity"))
+
+
 def brand_lines(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
     """Order lines from normalised order tables, with each part's brand as the category."""
     # The cast alone would let exactly 2**63 through, as the largest bigint.

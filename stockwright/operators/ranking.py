@@ -27,7 +27,8 @@ def running_total(
     Ranges of the order are summed side by side and then shifted by the totals of the ranges before
     them. The ranges are materialized because their bounds come from a sample.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    partitioned = rows.repartitionByRange(*order)
+    ranges = materialize(partitioned.withColumn("_range", F.spark_partition_id()))
     sums = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
     in_order = (sums.get(index) or 0 for index in range(max(sums, default=0)))
     offsets = F.array(*(F.lit(offset).cast("bigint") for offset in accumulate(in_order, initial=0)))
@@ -36,15 +37,19 @@ def running_total(
     return ranges.withColumn(total, running).drop("_range")
 
 
-def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], rank: str, first: int = 1) -> DataFrame:
+def rank_all(
+    rows: DataFrame, order: Sequence[ColumnOrName], rank: str, first: int = 1
+) -> DataFrame:
     """Number all rows in order from ``first``, without gaps or repeats."""
     counted = running_total(rows, order, F.lit(1), rank)
     return counted.withColumn(rank, (F.col(rank) + first - 1).cast("int"))
 
 
-def sample_exactly(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
-    """A uniform sample of ``size`` rows without replacement, or all rows if there are fewer.
+def sample_exactly(rows: DataFrame, keys: Sequence[str], size: int | None, seed: int) -> DataFrame:
+    """A uniform sample of ``size`` rows without replacement, or all if there are fewer or no size.
 
     The draw is a seeded hash of the keys, so row order and partitioning do not change it.
     """
+    if size is None:
+        return rows
     return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)

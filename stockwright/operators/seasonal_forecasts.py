@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import errors
 from stockwright.functions.columns import floor_at_zero
-from stockwright.models.seasonal import fit_models, forecast
+from stockwright.models.seasonal import components, fit_models, forecast
 from stockwright.operators.splits import holdout_side, rolling_origin_folds, training_side
 
 
@@ -16,15 +16,26 @@ def fitted_only(models: DataFrame) -> DataFrame:
     return models.where(F.col("start_date").isNotNull())
 
 
-def forecast_days(days: DataFrame, models: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
+def forecast_days(
+    days: DataFrame, models: DataFrame, keys: Sequence[str] = ("category",)
+) -> DataFrame:
     """Each day ``ds`` that has a model, with that model and its unfloored ``yhat``."""
     return days.join(fitted_only(models), list(keys)).withColumn("yhat", forecast(F.col("ds")))
 
 
+def decompose(series: DataFrame, models: DataFrame) -> DataFrame:
+    """Each day's ``y`` as the sum of ``trend``, ``weekly``, ``yearly`` and ``remainder``."""
+    parts = components(F.col("ds"))
+    modelled = series.join(fitted_only(models), "category")
+    split = modelled.select(*series.columns, *(part.alias(name) for name, part in parts.items()))
+    return split.withColumn("remainder", F.col("y") - sum(map(F.col, parts)))
+
+
 def forecast_holdout(split: DataFrame, models: DataFrame, *model_columns: str) -> DataFrame:
     """The holdout of split series with forecasts floored at 0, since demand cannot be negative."""
     forecasts = forecast_days(holdout_side(split), models)
-    return forecasts.select("category", "ds", "y", floor_at_zero("yhat").alias("yhat"), *model_columns)
+    floored = floor_at_zero("yhat").alias("yhat")
+    return forecasts.select("category", "ds", "y", floored, *model_columns)
 
 
 def forecast_ahead(models: DataFrame, days: int) -> DataFrame:

@@ -24,7 +24,8 @@ def best_sellers(totals: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
 
 def most_ordered(lines: DataFrame, k: int) -> DataFrame:
     """The ``k`` categories with the most validly timed order lines."""
-    counts = dated_lines(lines, "category").groupBy("category").agg(F.count("*").alias("line_count"))
+    categories = dated_lines(lines, "category").groupBy("category")
+    counts = categories.agg(F.count("*").alias("line_count"))
     return top_k(counts, [F.desc("line_count"), "category"], k, "lines_rank")
 
 
@@ -66,7 +67,8 @@ def fill_calendar(daily: DataFrame) -> DataFrame:
     Any other column of an added row is that of the last observed row before it.
     """
     by_date = Window.partitionBy("category").orderBy("order_date")
-    days_covered = F.coalesce(F.datediff(F.lead("order_date").over(by_date), "order_date"), F.lit(1))
+    next_date = F.lead("order_date").over(by_date)
+    days_covered = F.coalesce(F.datediff(next_date, "order_date"), F.lit(1))
     spread = daily.withColumn("_days", days_covered).withColumn(
         "_offset", F.explode(F.sequence(F.lit(0), F.col("_days") - 1))
     )

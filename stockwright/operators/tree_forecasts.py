@@ -16,7 +16,14 @@ from stockwright.functions.columns import double_array, one_row_per, round_tenth
 from stockwright.functions.dates import calendar_parts
 from stockwright.models.boosting import DEFAULT_BOOSTING, BoostingSettings, boost, prepare_examples
 from stockwright.models.tree_model import TreeModel
-from stockwright.models.trees import Tree, by_feature, by_row, predict_batch, prediction, tree_values
+from stockwright.models.trees import (
+    Tree,
+    by_feature,
+    by_row,
+    predict_batch,
+    prediction,
+    tree_values,
+)
 from stockwright.operators import model_rows
 from stockwright.operators.features import LAGS, LOOKBACK, MEAN_WINDOWS
 from stockwright.operators.model_rows import DEFAULT_SCOPE, FEATURES, SAME_DAY_RATES, TrainingScope
@@ -158,7 +165,7 @@ def _feed_back(trees: list[Tree], history: Column, steps: Column) -> Column:
         series = by_feature(histories)
         for features in by_feature(known).reshape(-1, len(FEATURES), len(known)):
             derived = {f"lag_{rows}": series[-rows] for rows in LAGS}
-            derived |= {f"rolling_mean_{rows}": series[-rows:].mean(axis=0) for rows in MEAN_WINDOWS}
+            derived |= {f"rolling_mean_{rows}": series[-rows:].mean(0) for rows in MEAN_WINDOWS}
             complete = np.array([derived.get(*feature) for feature in zip(FEATURES, features)])
             series = np.vstack([series, predict_batch(trees, complete)])
         return by_row(series[LOOKBACK:])

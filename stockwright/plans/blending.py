@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import blending
+from stockwright.plans._inputs import stored_forecasts, stored_pairs
 from stockwright.sources.outputs import OutputFolder
-from stockwright.sources.tables import read_table
 
 
 def blend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -12,7 +12,7 @@ def blend_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Writes ``blend_report``, and the MAPE and WAPE of every weight tried to ``blend_weight_grid``.
     """
-    tree, seasonal = _stored_forecasts(spark, data_dir)
+    tree, seasonal = stored_forecasts(spark, data_dir)
     output = OutputFolder(spark, output_dir)
     grid = blending.score_weights(blending.pair_forecasts(tree, seasonal))
     output.write_table("blend_weight_grid", grid)
@@ -24,7 +24,9 @@ def blend_weight_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return blending.score_weights(stored_pairs(spark, data_dir))
 
 
-def blended_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def blended_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Produce the blended forecast of every day, with each category's best weight.
 
     Writes ``blended_forecasts``.
@@ -46,13 +48,3 @@ def blend_out_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_weight_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each category's best blend weight anywhere from 0 to 1, beyond the grid."""
     return blending.optimal_weights(stored_pairs(spark, data_dir))
-
-
-def stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days for which both stored tables have a forecast."""
-    return blending.pair_forecasts(*_stored_forecasts(spark, data_dir))
-
-
-def _stored_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tree = read_table(spark, data_dir, "tree_forecasts")
-    return tree, read_table(spark, data_dir, "seasonal_forecasts")

@@ -60,6 +60,8 @@ def full_run_from_orders(
     """
     output = OutputFolder(spark, output_dir)
     folder = output.path
+    if output.find("demand_history.*"):
+        raise ValueError(f"{folder} holds a demand_history, which would take the orders' place")
     stages = [
         (["daily_demand.parquet"], lambda: daily_demand(spark, data_dir, folder)),
         (

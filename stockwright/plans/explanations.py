@@ -1,4 +1,4 @@
-"""Why the tree model predicts what it does, by exact Shapley values."""
+"""Why the models predict what they do: exact Shapley values, and trend and season apart."""
 
 from collections.abc import Sequence
 
@@ -11,11 +11,12 @@ from stockwright.operators import attributions, model_rows
 from stockwright.operators.model_rows import FEATURES
 from stockwright.operators.ranking import SAMPLE_ROWS, SAMPLE_SEED, sample_exactly
 from stockwright.operators.rollup import DAY_KEYS
-from stockwright.operators.series import select_series
+from stockwright.operators.seasonal_forecasts import decompose
+from stockwright.operators.series import as_series, select_series
 from stockwright.operators.tree_forecasts import backtest_trees, with_prediction
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import materialize
-from stockwright.sources.tables import read_table
+from stockwright.sources.tables import read_quantities, read_table
 
 
 def explain_boosted(
@@ -59,6 +60,13 @@ def feature_importance_by_category(
     return attributions.rank_features(_explained_days(spark, data_dir, categories), ["category"])
 
 
+def attribution_summary(
+    spark: SparkSession, data_dir: str, *, categories: Sequence[str] = ()
+) -> DataFrame:
+    """Tell how far, and in which direction, each feature moves the saved model's predictions."""
+    return attributions.summarise_features(_explained_days(spark, data_dir, categories))
+
+
 def latest_forecast_drivers(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """Name the features that move each category's current forecast most."""
     model = TreeModel.load(spark, data_dir)
@@ -84,6 +92,14 @@ def fitted_model_attributions(
     return attributions.one_row_per_feature(explained, "prediction")
 
 
+def seasonal_components(
+    spark: SparkSession, data_dir: str, *, categories: Sequence[str] = ()
+) -> DataFrame:
+    """Split each day's demand into the saved seasonal model's trend, cycles and a remainder."""
+    days = as_series(select_series(read_quantities(spark, data_dir), categories))
+    return decompose(days, read_table(spark, data_dir, "seasonal_models"))
+
+
 def _explained_days(spark: SparkSession, data_dir: str, categories: Sequence[str]) -> DataFrame:
     model = TreeModel.load(spark, data_dir)
     history = select_series(read_table(spark, data_dir, "demand_history"), categories)

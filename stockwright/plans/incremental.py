@@ -13,8 +13,9 @@ from stockwright.functions.dates import month_start
 from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
 from stockwright.operators import rollup
 from stockwright.operators.features import add_features, features_of_new_days
-from stockwright.operators.order_lines import item_part, merge_versions
+from stockwright.operators.order_lines import merge_versions
 from stockwright.operators.stock_plans import demand_summary, plan_changes, plan_stock
+from stockwright.plans._inputs import current_history, rolled_up_orders
 from stockwright.sources.loads import LOADS, Load, delivered_after, loaded_through, split_into_loads
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached, materialize
@@ -27,11 +28,12 @@ def order_lines_upsert(
 ) -> DataFrame:
     """Keep the latest version of each order item, so that redeliveries do not inflate demand.
 
-    Maintains the stored table ``current_order_lines``.
+    Maintains the stored table ``current_order_lines``, by month of delivery. A load rewrites its
+    own months and those that hold an item it delivers again.
     """
     lines = read_whole_table(spark, data_dir, "order_lines", "order_item_id", "loaded_at")
-    output = OutputFolder(spark, output_dir)
-    table = StoredTable(output, "current_order_lines", lines.schema, item_part())
+    output, month = OutputFolder(spark, output_dir), month_start("loaded_at")
+    table = StoredTable(output, "current_order_lines", lines.schema, month, "order_item_id")
     for load in _pending_loads(table, lines, loads):
         table.merge(load.lines, merge_versions, load.name)
     return table.read()
@@ -71,7 +73,7 @@ def daily_demand_upsert(
     output = OutputFolder(spark, output_dir)
     table = StoredTable(output, "merged_demand", history.schema, month_start("order_date"))
     table.write(history, "history")
-    with cached(_rolled_up_orders(spark, data_dir)) as days:
+    with cached(rolled_up_orders(spark, data_dir)) as days:
         table.merge(days, rollup.restate)
     return table.read()
 
@@ -87,7 +89,7 @@ def demand_features_incremental(
     history = history.withColumn("is_appended", F.lit(False))
     table = AppendTable(OutputFolder(spark, output_dir), "demand_features", history.schema)
     table.write(history, "history")
-    new_days = features_of_new_days(table.read(), _rolled_up_orders(spark, data_dir))
+    new_days = features_of_new_days(table.read(), rolled_up_orders(spark, data_dir))
     table.write(new_days.withColumn("is_appended", F.lit(True)))
     appended = table.read().where("is_appended")
     return appended.drop("is_appended", "sales", "avg_discount_rate", "late_delivery_risk")
@@ -115,15 +117,5 @@ def inventory_plan_refresh(
     return plan_changes(starting, table.read())
 
 
-def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily history as the order lines extend and restate it, without storing the result."""
-    history = rollup.as_stored(read_table(spark, data_dir, "demand_history"))
-    return rollup.restate(history, _rolled_up_orders(spark, data_dir)).drop("origin")
-
-
-def _rolled_up_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.roll_up(read_table(spark, data_dir, "order_lines", *rollup.LINE_COLUMNS))
-
-
 def _pending_loads(table: StoredTable, lines: DataFrame, count: int) -> list[Load]:
     return split_into_loads(delivered_after(lines, loaded_through(table.applied())), count)

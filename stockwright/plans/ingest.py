@@ -9,12 +9,13 @@ from stockwright.operators.rollup import DAY_KEYS, LINE_COLUMNS, roll_up
 from stockwright.sources.order_exports import parse_order_files
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached
-from stockwright.sources.tables import read_table, read_whole_table
+from stockwright.sources.tables import across_cores, read_table, read_whole_table
 
 
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw Latin-1 order exports into typed order lines."""
-    return parse_order_files(read_table(spark, data_dir, "order_files", "file_id", "file_bytes"))
+    files = read_table(spark, data_dir, "order_files", "file_id", "file_bytes")
+    return parse_order_files(across_cores(files))
 
 
 def order_files_to_daily_demand(
@@ -22,7 +23,7 @@ def order_files_to_daily_demand(
 ) -> DataFrame:
     """Roll raw order exports up into the daily demand CSV.
 
-    Writes ``daily_demand.csv``, and the records left out, with their reason, to ``rejected_records``.
+    Writes ``daily_demand.csv``. Records left out go to ``rejected_records`` with their reason.
     """
     output = OutputFolder(spark, output_dir)
     with cached(order_lines.screen(read_order_files(spark, data_dir))) as screened:

@@ -10,7 +10,7 @@ from stockwright.operators.order_lines import brand_lines
 from stockwright.operators.rollup import daily_sum
 from stockwright.operators.series import TOP_CATEGORIES, select_series
 from stockwright.operators.stock_plans import POLICY_COLUMNS, demand_summary, plan_stock
-from stockwright.plans.blending import stored_pairs
+from stockwright.plans._inputs import stored_pairs
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.tables import read_quantities, read_table
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright.functions.columns import floor_at_zero
 from stockwright.models.boosting import DEFAULT_BOOSTING
@@ -67,7 +68,21 @@ def saved_models_blend(
     """Score both saved models and blend them with a fixed weight, by default 20% trees."""
     trees = _tree_predictions(spark, data_dir, "tree_pred")
     models = read_table(spark, data_dir, "seasonal_models")
-    both = forecast_days(trees.withColumn("ds", trees.order_date), models)
+    return _blended(trees, "order_date", models, tree_weight)
+
+
+def blended_week_forecast(
+    spark: SparkSession, data_dir: str, *, days: int = 7, tree_weight: float = FIXED_WEIGHT
+) -> DataFrame:
+    """Forecast the days after each series ends with the blend of both saved models."""
+    ahead = recursive_week_forecast(spark, data_dir, days=days)
+    trees = ahead.withColumnRenamed("prediction", "tree_pred")
+    models = read_table(spark, data_dir, "seasonal_models")
+    return _blended(trees, "forecast_date", models, tree_weight)
+
+
+def _blended(trees: DataFrame, date: str, models: DataFrame, tree_weight: float) -> DataFrame:
+    both = forecast_days(trees.withColumn("ds", F.col(date)), models)
     pairs = both.select(*trees.columns, floor_at_zero("yhat").alias("seasonal_pred"))
     return pairs.withColumn("blend_pred", blend(tree_weight))
 

@@ -9,7 +9,7 @@ from stockwright.operators import requests
 from stockwright.operators.series import TOP_CATEGORIES
 from stockwright.operators.stock_plans import demand_summary, plan_best_sellers
 from stockwright.operators.tree_forecasts import current_forecasts
-from stockwright.plans.incremental import current_history
+from stockwright.plans._inputs import current_history
 from stockwright.plans.scoring import latest_forecast
 from stockwright.sources.scratch import materialize
 from stockwright.sources.tables import read_quantities, read_table
@@ -40,7 +40,7 @@ def answer_plan_requests(
 
 
 def series_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every known or requested category whether it can be planned, forecast and blended."""
+    """Tell whether each known or requested category can be planned, forecast and blended."""
     logs = [
         read_table(spark, data_dir, name, "request_id", "category")
         for name in ["forecast_requests", "plan_requests"]

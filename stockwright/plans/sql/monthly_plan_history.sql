@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT DISTINCT category, date_trunc('month', order_date)::DATE AS plan_month FROM demand_history
+    SELECT DISTINCT category, date_trunc('month', order_date)::DATE AS plan_month
+    FROM demand_history
 ),
 summary AS (
     SELECT category, plan_month, count(*) AS observed_days,

@@ -7,7 +7,9 @@ windows AS (
     SELECT category, sum(quantity) OVER week AS demand
     FROM ($calendar_days) JOIN (SELECT DISTINCT category, train_end FROM split) USING (category)
     WHERE order_date > train_end
-    WINDOW week AS (PARTITION BY category ORDER BY order_date ROWS BETWEEN 0 PRECEDING AND 6 FOLLOWING)
+    WINDOW week AS (
+        PARTITION BY category ORDER BY order_date ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING
+    )
     QUALIFY count(*) OVER week = 7
 )
 SELECT category, reorder_point, count(demand) AS window_count,

@@ -6,7 +6,8 @@ staged AS (
     FROM ($reached_leaves)
 ),
 curve AS (
-    SELECT (row_number() OVER (ORDER BY tree_id))::INT AS trees_used, sqrt(favg(miss * miss)) AS rmse
+    SELECT (row_number() OVER (ORDER BY tree_id))::INT AS trees_used,
+        sqrt(favg(miss * miss)) AS rmse
     FROM staged
     GROUP BY tree_id
 ),
@@ -16,7 +17,9 @@ improvements AS (
     WHERE NOT EXISTS (FROM curve e WHERE e.trees_used < curve.trees_used AND e.rmse <= curve.rmse)
 ),
 best AS (
-    SELECT min(trees_used) FROM improvements WHERE coalesce(next_improvement > trees_used + 30, true)
+    SELECT min(trees_used)
+    FROM improvements
+    WHERE coalesce(next_improvement > trees_used + 30, true)
 )
 SELECT *, trees_used <= (FROM best) + 30 AS is_reached, trees_used = (FROM best) AS is_best
 FROM curve

@@ -32,6 +32,10 @@ def read_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:
 def read_exact_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read files whose header is exactly the schema's. Anything else fails the job."""
     reader = spark.read.options(
-        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=_UNUSED_NULL_MARKER
+        **_DIALECT,
+        multiLine=True,
+        mode="FAILFAST",
+        enforceSchema=False,
+        nullValue=_UNUSED_NULL_MARKER,
     )
     return reader.schema(ddl(schema)).csv(path)

@@ -1,4 +1,9 @@
-"""Parquet tables that are kept up to date by named, all-or-nothing changes."""
+"""Parquet tables that are kept up to date by all-or-nothing changes.
+
+A change writes its rows to a new folder ``<number>.<attempt>.<name>`` and then marks that folder as
+committed. Nothing is changed in place, so a stop at any moment leaves the table whole. A change
+with a name is applied only once. There is one writer at a time.
+"""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -11,27 +16,31 @@ from stockwright.sources.filesystem import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+COMMIT_MARKER = "_COMMITTED"
 _PART = "part"
-_COMMITTED = "_COMMITTED"
-
 
-class StoredTable:
-    """A table whose changes are atomic. A change with a name is applied only once.
 
-    A change writes the parts it touches to a new folder ``<number>.<attempt>.<name>`` and then
-    marks that folder as committed. Readers take each part from the newest committed folder that
-    has it. Nothing is changed in place, so a stop at any moment leaves the table whole. There is
-    one writer at a time.
+class _CommittedTable:
+    """What both kinds of table share.
 
-    ``part`` assigns each row to one of a modest number of parts, such as its month, and must give
-    every version of a row the same one. Without it, each change rewrites the whole table.
+    ``part`` assigns each row to one of a modest number of parts, such as its month; without it,
+    there is one part. If a row's next version can fall into another part, ``moving_key`` names the
+    column by which its old part is found.
     """
 
-    def __init__(self, parent: Folder, name: str, schema: StructType, part: Column | None = None):
+    def __init__(
+        self,
+        parent: Folder,
+        name: str,
+        schema: StructType,
+        part: Column | None = None,
+        moving_key: str | None = None,
+    ):
         self.path = parent.path_of(name)
         self._folder = Folder(parent.spark, self.path)
         self._schema = schema
         self._part = None if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+        self._moving_key = moving_key
 
     def applied(self) -> list[str]:
         """Names of the committed changes, oldest first."""
@@ -41,60 +50,54 @@ class StoredTable:
         return self._read(self._live_folders())
 
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
-        """Only the stored parts into which any of these rows would fall."""
-        live = self._live_folders()
-        if live and self._part is not None:
-            touched = {part for (part,) in rows.select(self._part).distinct().collect()}
-            live = [folder for folder in live if _part_of(folder) in touched]
-        return self._read(live)
+        """Only the stored parts that these rows touch."""
+        return self._read(self._folders_touched_by(rows))
 
     def write(self, rows: DataFrame, name: str | None = None) -> None:
-        """Commit the rows as the new content of the parts into which they fall."""
-        applied = self.applied()
-        if name in applied:
-            return
-        commit = f"{len(applied):010d}.{uuid.uuid4().hex[:8]}.{name or 'unnamed'}"
-        rows = rows.select(*self._schema.names)
-        if self._part is None:
-            rows.write.parquet(self._folder.path_of(f"{commit}/{_PART}=all"))
-        else:
-            clustered = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-            clustered.write.partitionBy(_PART).parquet(self._folder.path_of(commit))
-        self._folder.touch(f"{commit}/{_COMMITTED}")
-
-    def merge(self, rows: DataFrame, combine: Combine, name: str | None = None) -> None:
-        """Replace the parts that the rows touch by ``combine(stored, rows)``.
-
-        The rows are read twice if the table has parts, so cache them if they are costly.
-        """
+        """Commit the rows as one change."""
         if name not in self.applied():
-            self.write(combine(self.read_parts_of(rows), rows), name)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], name: str | None = None) -> None:
-        """Insert the rows, each wholly replacing a stored row with the same keys."""
-
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = new.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
-            newest = F.min_by(F.struct(*self._schema.names), "_age").alias("row")
-            return both.groupBy(*keys).agg(newest).select("row.*")
-
-        self.merge(rows, replace, name)
+            self._commit(rows, name, replaced=[])
 
     def unused_folders(self) -> list[str]:
         """Parts that were replaced or never committed, for a retention job to remove."""
         unused = set(self._folder.find(f"*/{_PART}=*")) - set(self._live_folders())
         return [self._folder.path_of(folder) for folder in sorted(unused)]
 
+    def _commit(self, rows: DataFrame, name: str | None, replaced: list[str]) -> None:
+        number = max((int(commit.split(".")[0]) for commit in self._commits()), default=0) + 1
+        commit = f"{number:010d}.{uuid.uuid4().hex[:8]}.{name or 'unnamed'}"
+        rows = rows.select(*self._schema.names)
+        if self._part is None:
+            rows.write.parquet(self._folder.path_of(f"{commit}/{_PART}=all"))
+        else:
+            clustered = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+            clustered.write.partitionBy(_PART).parquet(self._folder.path_of(commit))
+        if replaced:
+            # A part that has lost all its rows must still hide its earlier content.
+            written = self._folder.find(f"{commit}/{_PART}=*")
+            for part in set(map(_part_of, replaced)) - set(map(_part_of, written)):
+                self._folder.touch(f"{commit}/{_PART}={part}/_EMPTY")
+        self._folder.touch(f"{commit}/{COMMIT_MARKER}")
+
     def _commits(self) -> list[str]:
-        return [marker.split("/")[0] for marker in self._folder.find(f"*/{_COMMITTED}")]
+        return [marker.split("/")[0] for marker in self._folder.find(f"*/{COMMIT_MARKER}")]
 
-    def _committed_folders(self) -> list[str]:
+    def _live_folders(self) -> list[str]:
         commits = set(self._commits())
         folders = self._folder.find(f"*/{_PART}=*")
         return [folder for folder in folders if folder.split("/")[0] in commits]
 
-    def _live_folders(self) -> list[str]:
-        return list({_part_of(folder): folder for folder in self._committed_folders()}.values())
+    def _folders_touched_by(self, rows: DataFrame) -> list[str]:
+        live = self._live_folders()
+        if not live or self._part is None:
+            return live
+        parts = rows.select(self._part)
+        if self._moving_key:
+            keys = rows.select(self._moving_key).distinct()
+            old_versions = self._read(live).join(keys, self._moving_key, "left_semi")
+            parts = parts.union(old_versions.select(self._part))
+        touched = {part for (part,) in parts.distinct().collect()}
+        return [folder for folder in live if _part_of(folder) in touched]
 
     def _read(self, folders: list[str]) -> DataFrame:
         spark = self._folder.spark
@@ -104,11 +107,34 @@ class StoredTable:
         return spark.read.schema(self._schema).parquet(*map(self._folder.path_of, folders))
 
 
-class AppendTable(StoredTable):
-    """A stored table that only grows: ``write`` adds its rows to those already there."""
+class AppendTable(_CommittedTable):
+    """A table that only grows: it holds the rows of all its changes."""
+
+
+class StoredTable(_CommittedTable):
+    """A table in which a change replaces the parts that it touches."""
+
+    def merge(self, rows: DataFrame, combine: Combine, name: str | None = None) -> None:
+        """Replace the parts that the rows touch by ``combine(stored, rows)``.
+
+        The rows are read more than once if the table has parts, so cache them if they are costly.
+        """
+        if name not in self.applied():
+            touched = self._folders_touched_by(rows)
+            self._commit(combine(self._read(touched), rows), name, replaced=touched)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], name: str | None = None) -> None:
+        """Insert the rows, each wholly replacing a stored row with the same keys."""
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = new.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+            newest = F.min_by(F.struct(*self._schema.names), "_age").alias("row")
+            return both.groupBy(*keys).agg(newest).select("row.*")
+
+        self.merge(rows, replace, name)
 
     def _live_folders(self) -> list[str]:
-        return self._committed_folders()
+        return list({_part_of(folder): folder for folder in super()._live_folders()}.values())
 
 
 def _part_of(folder: str) -> str:

@@ -15,7 +15,7 @@ _STAND_INS = {"demand_history": ["daily_demand"]}
 def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of a table, or all of them, with their declared types.
 
-    The table is ``<data_dir>/<table>.parquet`` or else ``<table>.csv``, a file or a folder. Jobs
+    The table is ``<data_dir>/<table>.parquet`` or ``<table>.csv``, a file or a folder. Jobs
     name their outputs the same way, so one job's output folder can be the next one's data folder.
     """
     needed = columns or tuple(TABLES[table])
@@ -36,13 +36,26 @@ def read_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_history", "category", "order_date", "quantity")
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Spread rows that are costly to process, if their files are too few to keep all cores busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def _open(folder: Folder, table: str) -> DataFrame:
+    path = _locate(folder, table)
+    if path.endswith(".parquet"):
+        return folder.spark.read.parquet(path)
+    if table == "order_lines":
+        return read_order_csv(folder.spark, path)
+    return read_csv(folder.spark, path, TABLES[table])
+
+
+def _locate(folder: Folder, table: str) -> str:
     for name in [table, *_STAND_INS.get(table, [])]:
-        if folder.has(f"{name}.parquet"):
-            return folder.spark.read.parquet(folder.path_of(f"{name}.parquet"))
-        if folder.has(f"{name}.csv"):
-            path = folder.path_of(f"{name}.csv")
-            if table == "order_lines":
-                return read_order_csv(folder.spark, path)
-            return read_csv(folder.spark, path, TABLES[table])
+        found = [file for file in [f"{name}.parquet", f"{name}.csv"] if folder.has(file)]
+        if len(found) > 1:
+            raise ValueError(f"{folder.path} holds both {' and '.join(found)}; keep only one")
+        if found:
+            return folder.path_of(found[0])
     raise FileNotFoundError(f"{folder.path} holds neither {table}.parquet nor {table}.csv")

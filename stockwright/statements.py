@@ -21,4 +21,5 @@ def statement_names() -> list[str]:
 def statement(name: str) -> str:
     """A statement with all those that it builds on filled in."""
     template = Template(_files()[name].read_text(encoding="utf-8"))
-    return template.substitute({part: f"\n{statement(part)}" for part in template.get_identifiers()})
+    parts = {part: f"\n{statement(part)}" for part in template.get_identifiers()}
+    return template.substitute(parts)

@@ -1,6 +1,9 @@
 """Structured Streaming jobs that keep demand, plans and forecasts current as rows arrive.
 
-No row is ever too late, so there are no watermarks. What is bounded per category lives in Spark's
-state store. What grows with the input, such as item versions and answered requests, lives in
-stored tables, of which a batch reads only the parts that it touches.
+No row is ever too late, so no watermark could limit what Spark's state store holds. It is used for
+running aggregates per category only. Rows that must be remembered, such as item versions and
+answered requests, are kept in stored tables.
+
+Each ``live_*`` function takes streams from any source. Each ``stream_*`` job feeds one of them by
+replaying input tables, and carries on after a stop when given the same ``output_dir``.
 """

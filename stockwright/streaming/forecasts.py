@@ -1,96 +1,82 @@
 """Forecasts, and their accuracy, kept current from streams of daily demand."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockwright.functions import status
-from stockwright.functions.columns import zero_if_missing
+from stockwright.functions.columns import is_missing
+from stockwright.functions.dates import month_start
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators.accuracy import with_actuals
-from stockwright.operators.model_rows import MIN_FORECAST_DAYS, SAME_DAY_RATES
+from stockwright.operators.model_rows import MIN_FORECAST_DAYS
+from stockwright.operators.series import last_rows
 from stockwright.operators.tree_forecasts import current_forecasts
 from stockwright.sources.outputs import OutputFolder
-from stockwright.sources.schemas import ddl
-from stockwright.sources.stored_table import StoredTable
+from stockwright.sources.stored_table import AppendTable, StoredTable
 from stockwright.sources.tables import read_quantities, read_table
-from stockwright.streaming.runner import REPLAY_BATCHES, LiveTable, live_table, replay
-
-_KEPT_DAY = {"day": "int", "quantity": "bigint", **dict.fromkeys(SAME_DAY_RATES, "double")}
+from stockwright.streaming.runner import BATCHES, LiveTable, live_table, replay
 
 
 def live_forecasts(daily: DataFrame, model: TreeModel, output: OutputFolder) -> LiveTable:
-    """Keep ``live_forecasts`` current. A category's state is its latest 31 rows by date.
+    """Keep ``live_forecasts`` current, from each category's latest 31 rows in ``recent_days``.
 
-    A back-filled day takes its place among them, and an older one can no longer matter.
+    A back-filled day takes its place among those rows, and an older one can no longer matter.
     """
-    recent = _recent_days(daily)
-
-    def forecasts_from(days: DataFrame) -> DataFrame:
-        forecasts = current_forecasts(days, model, "rolling_mean_7", "rolling_mean_30")
-        is_scored = F.col("status") != status.INSUFFICIENT_HISTORY
-        return forecasts.withColumn("rolling_mean_7", F.when(is_scored, F.col("rolling_mean_7")))
+    recent = StoredTable(output, "recent_days", daily.schema)
+    forecasts = StoredTable(output, "live_forecasts", _forecasts(daily, model).schema)
 
-    table = StoredTable(output, "live_forecasts", forecasts_from(recent).schema)
+    def apply(batch: DataFrame, name: str) -> None:
+        recent.merge(batch, _latest_days, name)
+        changed = recent.read().join(batch.select("category").distinct(), "category", "left_semi")
+        forecasts.upsert(_forecasts(changed, model), ["category"], name)
 
-    def apply(changed: DataFrame, name: str) -> None:
-        table.upsert(forecasts_from(changed), ["category"], name)
+    return live_table(daily, forecasts, apply)
 
-    return live_table(recent, table, apply, state_mode="update")
 
+def _latest_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return last_rows(stored.unionByName(arrived), MIN_FORECAST_DAYS)
 
-def _recent_days(daily: DataFrame) -> DataFrame:
-    """The latest rows of every category that a batch has news for."""
 
-    def keep_latest(
-        key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        days = list(zip(*state.get)) if state.exists else []
-        for rows in arrivals:
-            days += zip(*(rows[name].tolist() for name in _KEPT_DAY))
-            days = sorted(days)[-MIN_FORECAST_DAYS:]
-        columns = [list(values) for values in zip(*days)]
-        state.update(tuple(columns))
-        yield pd.DataFrame({"category": key[0], **dict(zip(_KEPT_DAY, columns))})
-
-    numbered = daily.select(
-        "category",
-        F.unix_date("order_date").alias("day"),
-        "quantity",
-        *(zero_if_missing(rate).alias(rate) for rate in SAME_DAY_RATES),
-    )
-    kept = numbered.groupBy("category").applyInPandasWithState(
-        keep_latest,
-        outputStructType=ddl({"category": "string", **_KEPT_DAY}),
-        stateStructType=ddl({name: f"array<{kind}>" for name, kind in _KEPT_DAY.items()}),
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return kept.withColumn("order_date", F.date_from_unix_date("day")).drop("day")
+def _forecasts(days: DataFrame, model: TreeModel) -> DataFrame:
+    forecasts = current_forecasts(days, model, "rolling_mean_7", "rolling_mean_30")
+    is_scored = F.col("status") != status.INSUFFICIENT_HISTORY
+    return forecasts.withColumn("rolling_mean_7", F.when(is_scored, F.col("rolling_mean_7")))
 
 
 def live_error_totals(forecasts: DataFrame, daily: DataFrame, output: OutputFolder) -> LiveTable:
     """Match seasonal forecasts with actual demand and add up their errors in ``error_totals``.
 
-    Either side may wait for the other without limit, so the join keeps both in the state store.
+    Either side may wait for the other without limit, so both are logged by month in ``arrivals``.
+    A match is counted by the batch that brings its second half.
     """
-    matches = with_actuals(forecasts, daily).where(F.col("yhat").isNotNull())
-    errors = matches.select(
+    usable = forecasts.where(~is_missing("yhat")).withColumnRenamed("ds", "order_date")
+    both = daily.unionByName(usable, allowMissingColumns=True)
+    arrivals = AppendTable(output, "arrivals", both.schema, month_start("order_date"))
+    totals = StoredTable(output, "error_totals", _errors(both, both).schema)
+
+    def apply(batch: DataFrame, name: str) -> None:
+        earlier = arrivals.read_parts_of(batch)
+        of_new_forecasts = _errors(forecasts=batch, actuals=earlier.unionByName(batch))
+        of_new_actuals = _errors(forecasts=earlier, actuals=batch)
+        # The totals go first: once the batch is logged, it can no longer be told from the rest.
+        totals.merge(of_new_forecasts.unionByName(of_new_actuals), _add_errors, name)
+        arrivals.write(batch, name)
+
+    return live_table(both, totals, apply)
+
+
+def _errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    matches = with_actuals(
+        forecasts.dropna(subset="yhat").withColumnRenamed("order_date", "ds"),
+        actuals.dropna(subset="quantity"),
+    )
+    return matches.select(
         "category",
         F.lit(1).cast("bigint").alias("scored_rows"),
         F.col("ds").alias("last_scored_date"),
         F.abs(F.col("y") - F.col("yhat")).alias("abs_error"),
         F.col("y").alias("demand"),
     )
-    totals = StoredTable(output, "error_totals", errors.schema)
-
-    def apply(new_errors: DataFrame, name: str) -> None:
-        totals.merge(new_errors, _add_errors, name)
-
-    return live_table(errors, totals, apply, state_mode="append")
 
 
 def _add_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -100,16 +86,17 @@ def _add_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def stream_latest_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each category's features and tree forecast current as daily rows arrive in any order."""
     output = OutputFolder(spark, output_dir)
-    daily = replay(read_table(spark, data_dir, "demand_history"), output, "daily_rows", batches)
+    history = read_table(spark, data_dir, "demand_history").drop("sales")
+    daily = replay(history, output, "daily_rows", batches)
     return live_forecasts(daily, TreeModel.load(spark, data_dir), output).catch_up()
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Monitor seasonal forecasts by matching a stream of them with a stream of actual demand."""
     output = OutputFolder(spark, output_dir)

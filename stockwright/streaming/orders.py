@@ -11,8 +11,8 @@ from stockwright.sources.order_exports import parse_order_files
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached
 from stockwright.sources.stored_table import AppendTable, StoredTable
-from stockwright.sources.tables import read_table
-from stockwright.streaming.runner import REPLAY_BATCHES, LiveTable, live_table, replay
+from stockwright.sources.tables import across_cores, read_table
+from stockwright.streaming.runner import BATCHES, LiveTable, live_table, replay
 
 
 def live_file_ledger(files: DataFrame, output: OutputFolder) -> LiveTable:
@@ -26,7 +26,7 @@ def live_file_ledger(files: DataFrame, output: OutputFolder) -> LiveTable:
     ledger = AppendTable(output, "file_ledger", _ledger_rows(files, records).schema)
 
     def apply(batch: DataFrame, name: str) -> None:
-        with cached(order_lines.screen(parse_order_files(batch))) as screened:
+        with cached(order_lines.screen(parse_order_files(across_cores(batch)))) as screened:
             accepted.write(order_lines.accepted(screened), name)
             rejected.write(order_lines.rejected(screened), name)
             ledger.write(_ledger_rows(batch, screened), name)
@@ -67,7 +67,7 @@ def live_best_sellers(
     """Publish ``best_sellers`` after each batch, counting each item once, by its latest version.
 
     An amended item takes its old version out of ``category_units`` and puts the new one in, so
-    the totals are never rebuilt from all of ``item_versions``.
+    the totals are never rebuilt, and the log ``item_versions`` is only searched and appended to.
     """
     versions = order_lines.with_order_time(lines).select(
         "order_item_id",
@@ -76,17 +76,18 @@ def live_best_sellers(
         "quantity",
     )
     units = _add_up(_as_units(versions, 1), _as_units(versions, -1))
-    items = StoredTable(output, "item_versions", versions.schema, order_lines.item_part())
+    items = AppendTable(output, "item_versions", versions.schema)
     totals = StoredTable(output, "category_units", units.schema)
     ranking = StoredTable(output, "best_sellers", best_sellers(units).schema)
 
     def apply(batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            before = items.read_parts_of(batch).join(batch, "order_item_id", "left_semi")
-            after = order_lines.merge_versions(before, batch)
+        with cached(order_lines.current_versions(batch)) as delivered:
+            known = items.read().join(delivered, "order_item_id", "left_semi")
+            before = order_lines.current_versions(known)
+            after = order_lines.merge_versions(before, delivered)
             # The totals go first: their change can only be worked out from the old versions.
             totals.merge(_as_units(after, 1).unionByName(_as_units(before, -1)), _add_up, name)
-            items.merge(batch, order_lines.merge_versions, name)
+            items.write(delivered, name)
         ranking.write(best_sellers(totals.read(), top_categories), name)
 
     return live_table(versions, ranking, apply)
@@ -94,7 +95,9 @@ def live_best_sellers(
 
 def _as_units(versions: DataFrame, sign: int) -> DataFrame:
     return versions.where(F.col("category").isNotNull()).select(
-        "category", F.lit(sign).alias("item_count"), (sign * F.col("quantity")).alias("total_quantity")
+        "category",
+        F.lit(sign).alias("item_count"),
+        (sign * F.col("quantity")).alias("total_quantity"),
     )
 
 
@@ -104,7 +107,7 @@ def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stream_order_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Ingest order exports as they land, and keep a ledger of what each one brought."""
     output = OutputFolder(spark, output_dir)
@@ -113,7 +116,7 @@ def stream_order_files(
 
 
 def stream_daily_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Keep daily demand per category current from a stream of order lines."""
     output = OutputFolder(spark, output_dir)
@@ -123,7 +126,7 @@ def stream_daily_demand(
 
 
 def stream_top_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the best sellers current from a stream in which lines are repeated and amended."""
     output = OutputFolder(spark, output_dir)

@@ -10,7 +10,7 @@ from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached, materialize
 from stockwright.sources.stored_table import AppendTable, StoredTable
 from stockwright.sources.tables import read_quantities, read_table
-from stockwright.streaming.runner import REPLAY_BATCHES, LiveTable, live_table, replay
+from stockwright.streaming.runner import BATCHES, LiveTable, live_table, replay
 
 
 def live_stock_plans(
@@ -27,7 +27,10 @@ def live_stock_plans(
 
 
 def live_plan_answers(
-    requests: DataFrame, daily: DataFrame, output: OutputFolder, policy: StockPolicy = DEFAULT_POLICY
+    requests: DataFrame,
+    daily: DataFrame,
+    output: OutputFolder,
+    policy: StockPolicy = DEFAULT_POLICY,
 ) -> LiveTable:
     """Append one answer per request to ``plan_answers``, from a fixed daily history.
 
@@ -51,7 +54,7 @@ def stream_inventory_plan(
     output_dir: str | None = None,
     *,
     policy: StockPolicy = DEFAULT_POLICY,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep every category's stock plan current as daily demand rows arrive."""
     output = OutputFolder(spark, output_dir)
@@ -65,10 +68,11 @@ def stream_plan_requests(
     output_dir: str | None = None,
     *,
     policy: StockPolicy = DEFAULT_POLICY,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Answer a stream of stock-plan requests exactly once each, against the stored history."""
     output = OutputFolder(spark, output_dir)
-    requests = replay(read_table(spark, data_dir, "plan_requests"), output, "plan_requests", batches)
+    logged = read_table(spark, data_dir, "plan_requests")
+    requests = replay(logged, output, "plan_requests", batches)
     answers = live_plan_answers(requests, read_quantities(spark, data_dir), output, policy)
     return answers.catch_up().drop("requested_at")

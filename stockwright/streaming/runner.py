@@ -12,7 +12,7 @@ from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached
 from stockwright.sources.stored_table import StoredTable
 
-REPLAY_BATCHES = 3
+BATCHES = 3
 
 # Takes a batch and its name. The name is the same when a restart offers the batch again.
 ApplyBatch = Callable[[DataFrame, str], None]

@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All rows, the corrupted ones too, are made up for tests."""
+"""Small input tables full of edge cases. All rows, corrupted ones too, are made up for tests."""
 
 import math
 import random

@@ -29,7 +29,7 @@ def stored_rows(folder: str, table: str) -> list[dict]:
 
 
 def csv_frame(folder: str, table: str) -> pd.DataFrame:
-    """A written CSV folder as another program would see it, its files in the order of their names."""
+    """A written CSV folder as another program would see it, with its files in name order."""
     files = sorted((Path(folder) / f"{table}.csv").glob("*.csv"))
     parts = [pd.read_csv(file, keep_default_na=False, dtype={"category": str}) for file in files]
     return pd.concat(parts, ignore_index=True)

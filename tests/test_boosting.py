@@ -69,7 +69,7 @@ def test_test_rows_only_choose_the_best_round(spark):
     settings = BoostingSettings(max_rounds=40, learning_rate=0.3, patience=5, trees_per_pass=8)
     unstopped = fit(spark, [row for row in rows if not row["is_test"]], settings)
     losses = [
-        sum((row["quantity"] - brute_force.predict(unstopped[:size], row)) ** 2 for row in rows[400:])
+        sum((r["quantity"] - brute_force.predict(unstopped[:size], r)) ** 2 for r in rows[400:])
         for size in range(2, 42)
     ]
     best = next(index for index in range(40) if losses[index] == min(losses[: index + 6]))
@@ -131,7 +131,8 @@ def test_unfiltered_fit_never_sees_the_holdout_or_same_day_rates(spark, sample_d
         return [value for tree in trees for node in tree for value in node]
 
     history = read_table(spark, sample_data, "demand_history")
-    recent = F.col("order_date") > F.date_sub(F.lit(history.agg(F.max("order_date")).first()[0]), 60)
+    (last_date,) = history.agg(F.max("order_date")).first()
+    recent = F.col("order_date") > F.date_sub(F.lit(last_date), 60)
     changes = {"quantity": F.when(recent, 9999).otherwise(F.col("quantity"))}
     changed = history.withColumns(changes | dict.fromkeys(SAME_DAY_RATES, F.lit(float("nan"))))
     assert trees_from(changed) == approx(trees_from(history))

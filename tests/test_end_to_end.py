@@ -10,7 +10,15 @@ from stockwright.models.boosting import BoostingSettings
 from stockwright.operators.model_rows import TrainingScope
 from stockwright.plans import end_to_end
 from stockwright.plans.inventory import inventory_plan
-from tests.support import assert_same_rows, csv_frame, grouped, rows_of, stated_rows, stored_rows, wape
+from tests.support import (
+    assert_same_rows,
+    csv_frame,
+    grouped,
+    rows_of,
+    stated_rows,
+    stored_rows,
+    wape,
+)
 
 BRIEF = BoostingSettings(max_rounds=10)
 

@@ -18,7 +18,8 @@ def assert_is_quantile(estimate: float, values: list, share: float, slack: float
 
 def test_distinct_counts_are_within_five_percent(spark, data):
     lines = [line for line in stated_rows(data, "timed_lines") if line["order_date"]]
-    months = grouped([line | {"month": line["order_date"].replace(day=1)} for line in lines], "month")
+    lines = [line | {"month": line["order_date"].replace(day=1)} for line in lines]
+    months = grouped(lines, "month")
     counted = {
         "distinct_items": "order_item_id",
         "distinct_orders": "order_id",

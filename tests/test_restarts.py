@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from stockwright.catalog import all_jobs
 from stockwright.functions.dates import month_start
 from stockwright.operators import rollup
-from stockwright.operators.order_lines import item_part, merge_versions
+from stockwright.operators.order_lines import merge_versions
 from stockwright.plans.incremental import add_loads
 from stockwright.sources.filesystem import Folder
 from stockwright.sources.loads import split_into_loads
 from stockwright.sources.outputs import OutputFolder
-from stockwright.sources.stored_table import AppendTable, StoredTable
+from stockwright.sources.stored_table import COMMIT_MARKER, AppendTable, StoredTable
 from stockwright.sources.tables import read_table
 from stockwright.streaming.orders import live_daily_totals
 from tests import brute_force
@@ -32,7 +32,7 @@ def stopped_at_commit(number: int, committed: bool):
     commits, commit = count(1), Folder.touch
 
     def commit_or_stop(folder, name):
-        is_last = next(commits) == number
+        is_last = name.endswith(COMMIT_MARKER) and next(commits) == number
         if committed or not is_last:
             commit(folder, name)
         if is_last:
@@ -62,6 +62,16 @@ def test_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert unused == ["part=2021-02-01", "part=2021-02-01", "part=2021-03-01"]
 
 
+def test_row_that_moves_leaves_its_old_part_empty(spark, tmp_path):
+    first = spark.createDataFrame([("a", day(0), 1), ("b", day(40), 2)], DAILY)
+    month = month_start("order_date")
+    table = StoredTable(Folder(spark, tmp_path), "last", first.schema, month, "category")
+    table.write(first)
+    table.upsert(spark.createDataFrame([("a", day(70), 3)], DAILY), ["category"])
+    assert sorted(table.read().collect()) == [("a", day(70), 3), ("b", day(40), 2)]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=2021-01-01"]
+
+
 def test_append_adds_rows_once_per_name(spark, tmp_path):
     table = AppendTable(Folder(spark, tmp_path), "log", spark.range(1).schema)
     for name in ["one", "two", "one"]:
@@ -91,9 +101,16 @@ def test_stopped_job_resumes_to_the_same_result(spark, awkward_data, output_dir,
     assert_same_rows(JOBS[name](spark, awkward_data, output_dir), stated_rows(awkward_data, name))
 
 
-@pytest.mark.parametrize("number", [4, 5])
-def test_ranking_survives_a_stop_between_its_tables(spark, awkward_data, output_dir, number):
-    name = "stream_top_categories"
+@pytest.mark.parametrize(
+    ("name", "number"),
+    [
+        ("stream_forecast_errors", 3),
+        ("stream_latest_forecast", 3),
+        ("stream_top_categories", 4),
+        ("stream_top_categories", 5),
+    ],
+)
+def test_stream_survives_a_stop_between_its_tables(spark, awkward_data, output_dir, name, number):
     with stopped_at_commit(number, committed=True):
         JOBS[name](spark, awkward_data, output_dir)
     assert_same_rows(JOBS[name](spark, awkward_data, output_dir), stated_rows(awkward_data, name))
@@ -129,7 +146,7 @@ def test_ledger_has_every_file_once_after_a_stop(spark, data, output_dir):
 
 
 @pytest.mark.parametrize("name", ["daily_demand_incremental", "order_lines_upsert"])
-def test_later_run_picks_up_the_lines_delivered_since(spark, awkward_data, tmp_path, output_dir, name):
+def test_later_run_picks_up_lines_delivered_since(spark, awkward_data, tmp_path, output_dir, name):
     lines = read_table(spark, awkward_data, "order_lines")
     split_into_loads(lines, 2)[0].lines.write.parquet(str(tmp_path / "order_lines.parquet"))
     JOBS[name](spark, str(tmp_path), output_dir, loads=1)
@@ -149,7 +166,8 @@ def test_load_that_is_offered_twice_counts_once(spark, awkward_data, tmp_path):
 
 def test_item_versions_do_not_depend_on_the_order_of_loads(spark, awkward_data, tmp_path):
     lines = read_table(spark, awkward_data, "order_lines")
-    table = StoredTable(Folder(spark, tmp_path), "items", lines.schema, item_part())
+    month = month_start("loaded_at")
+    table = StoredTable(Folder(spark, tmp_path), "items", lines.schema, month, "order_item_id")
     first, second = split_into_loads(lines, 2)
     for load in [second, first, first]:
         table.merge(load.lines, merge_versions)

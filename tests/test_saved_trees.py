@@ -14,7 +14,7 @@ from stockwright.operators.attributions import with_attributions
 from stockwright.operators.model_rows import FEATURES, SAME_DAY_RATES, encode
 from stockwright.plans import explanations
 from stockwright.plans.features import training_table
-from stockwright.plans.scoring import recursive_week_forecast
+from stockwright.plans.scoring import blended_week_forecast, recursive_week_forecast
 from stockwright.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.awkward_tables import random_tree
@@ -82,6 +82,17 @@ def test_importance_ranks_mean_absolute_attributions(spark, data, attributions):
     assert_same_rows(explanations.feature_importance_by_category(spark, data), expected)
 
 
+def test_summary_gives_each_features_range_and_direction(spark, data, attributions):
+    by_feature = grouped(attributions, "feature")
+    summary = explanations.attribution_summary(spark, data).collect()
+    assert sorted(row.feature for row in summary) == sorted(FEATURES)
+    for row in summary:
+        values = np.array([day["feature_value"] for day in by_feature[row.feature]])
+        effects = np.array([day["attribution"] for day in by_feature[row.feature]])
+        expected = [len(values), np.abs(effects).mean(), effects.min(), effects.max()]
+        assert list(row[1:]) == approx([*expected, np.corrcoef(values, effects)[0, 1]])
+
+
 def test_strongest_features_are_those_of_the_latest_row(spark, data, attributions):
     model, by_day = brute_force.saved_trees(data), grouped(attributions, "category", "order_date")
     expected = []
@@ -92,7 +103,8 @@ def test_strongest_features_are_those_of_the_latest_row(spark, data, attribution
             {
                 "category": row["category"],
                 "driver_rank": rank,
-                **{n: feature[n] for n in ["order_date", "feature", "feature_value", "attribution"]},
+                "order_date": row["order_date"],
+                **{name: feature[name] for name in ["feature", "feature_value", "attribution"]},
                 "prediction": brute_force.predict(model, row),
             }
             for rank, feature in enumerate(strongest, start=1)
@@ -106,7 +118,8 @@ def test_sampled_ranking_is_close_to_that_of_all_training_rows(spark, data, outp
     sizes = np.abs([row["attributions"] for row in rows_of(with_attributions(rows, model.trees))])
     sampled = min(2000, len(sizes))
 
-    ranking = explanations.explain_boosted(spark, data, output_dir).orderBy("importance_rank").collect()
+    result = explanations.explain_boosted(spark, data, output_dir)
+    ranking = result.orderBy("importance_rank").collect()
 
     assert [row.importance_rank for row in ranking] == list(range(1, 13))
     assert ranking == sorted(ranking, key=lambda row: (-row.mean_abs_attribution, row.feature))
@@ -138,11 +151,23 @@ def test_week_forecast_feeds_predictions_back(spark, data):
             }
             history.append(brute_force.predict(model, row))
             expected.append(
-                {"category": category, "step": step, "forecast_date": date, "prediction": history[-1]}
+                dict(category=category, step=step, forecast_date=date, prediction=history[-1])
             )
     assert_same_rows(recursive_week_forecast(spark, data), expected)
 
 
+def test_blended_week_adds_the_seasonal_model(spark, data):
+    models = grouped(stored_rows(data, "seasonal_models"), "category")
+    expected = []
+    for row in rows_of(recursive_week_forecast(spark, data)):
+        for model in models.get(row["category"], []):
+            tree = row.pop("prediction")
+            seasonal = max(brute_force.seasonal_value(model, row["forecast_date"]), 0.0)
+            both = {"tree_pred": tree, "seasonal_pred": seasonal}
+            expected.append(row | both | {"blend_pred": 0.2 * tree + 0.8 * seasonal})
+    assert_same_rows(blended_week_forecast(spark, data), expected)
+
+
 def test_model_is_the_same_after_saving_and_loading(spark, awkward_data, output_dir):
     model = TreeModel.load(spark, awkward_data)
     model.save(OutputFolder(spark, output_dir))

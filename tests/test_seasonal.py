@@ -7,8 +7,9 @@ from pytest import approx
 
 from stockwright.models.seasonal import fit_series
 from stockwright.plans import seasonal_training
+from stockwright.plans.explanations import seasonal_components
 from tests.brute_force import seasonal_value
-from tests.support import csv_frame, grouped, rows_of, series_of, stated_rows, stored_rows, wape
+from tests.support import csv_frame, grouped, rows_of, series_of, stated_rows, stored_rows
 
 EPOCH = date(1970, 1, 1)
 
@@ -80,7 +81,8 @@ def test_every_category_gets_a_model_row_that_explains_its_own_error(spark, data
 
 
 def test_week_ahead_continues_each_series(spark, data, output_dir):
-    result = grouped(rows_of(seasonal_training.seasonal_week_ahead(spark, data, output_dir)), "category")
+    outlook = seasonal_training.seasonal_week_ahead(spark, data, output_dir)
+    result = grouped(rows_of(outlook), "category")
     models = grouped(stored_rows(output_dir, "seasonal_models"), "category")
     series = {name: days for name, days in series_of(data).items() if len(days) >= 2}
     assert sorted(result) == sorted(series)
@@ -118,7 +120,8 @@ def test_longest_series_backtest_is_that_series_part_of_the_full_one(spark, data
 
 
 def test_each_fold_is_fitted_to_its_own_rows(spark, data):
-    result = grouped(rows_of(seasonal_training.rolling_origin_backtest(spark, data)), "category", "fold")
+    folds = seasonal_training.rolling_origin_backtest(spark, data)
+    result = grouped(rows_of(folds), "category", "fold")
     for name, days in series_of(data).items():
         cuts = [(6 + fold) * (len(days) - 1) // 10 + 1 for fold in [1, 2, 3, 4]]
         for fold, (start, end) in enumerate(zip(cuts, cuts[1:]), start=1):
@@ -140,3 +143,15 @@ def test_long_series_beat_their_training_mean_in_every_fold(spark, sample_data):
     for rows in grouped(rows_of(folds), "fold").values():
         missed = sum(row["mae"] * row["test_rows"] for row in rows)
         assert missed < 0.9 * sum(row["baseline_mae"] * row["test_rows"] for row in rows)
+
+
+def test_components_are_the_models_terms_taken_one_at_a_time(spark, data):
+    models = grouped(stored_rows(data, "seasonal_models"), "category")
+    result = rows_of(seasonal_components(spark, data))
+    assert len(result) == len(stated_rows(data, "score_seasonal"))
+    for row in result:
+        (model,) = models[row["category"]]
+        left_out = [{"weekly": [], "yearly": []}, {"yearly": []}, {}]
+        sums = [*(seasonal_value(model | terms, row["ds"]) for terms in left_out), row["y"]]
+        parts = [row[name] for name in ["trend", "weekly", "yearly", "remainder"]]
+        assert np.allclose(np.cumsum(parts), sums, rtol=1e-9, atol=1e-6)
