@@ -24,6 +24,11 @@ def month_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "month")
 
 
+def month_number(date: ColumnOrName) -> Column:
+    """Consecutive numbers for consecutive months."""
+    return 12 * F.year(date) + F.month(date) - 1
+
+
 def calendar_parts(date: ColumnOrName) -> dict[str, Column]:
     """Calendar features of a date. Monday is day 0 and weeks are ISO weeks."""
     return {

@@ -11,11 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stockwright.functions import status
-from stockwright.sources.schemas import TABLES, ddl
+from stockwright.sources.schemas import TABLES, arrow_schema, ddl
 
 # Period in days and number of harmonics of each cycle.
 CYCLES = {"weekly": (7.0, 3), "yearly": (365.25, 10)}
@@ -53,16 +51,16 @@ _FIT_COLUMNS = {
 
 def fit_models(series: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
     """One model row for each series of ``ds`` and ``y``. A series too short only gets a status."""
-    fields = [*(series.schema[key] for key in keys), *StructType.fromDDL(ddl(_FIT_COLUMNS))]
-    arrow_schema = to_arrow_schema(StructType(fields))
+    columns = dict(series.select(*keys).dtypes) | _FIT_COLUMNS
+    schema = arrow_schema(columns)
 
     def fit(rows: pa.Table) -> pa.Table:
         key = {name: rows[name][0].as_py() for name in keys}
         observed = rows.select(["ds", "y"]).drop_null().sort_by("ds")
         model = fit_series(observed["ds"].cast(pa.int32()).to_numpy(), observed["y"].to_numpy())
-        return pa.Table.from_pylist([key | model], arrow_schema)
+        return pa.Table.from_pylist([key | model], schema)
 
-    return series.select(*keys, "ds", "y").groupBy(*keys).applyInArrow(fit, StructType(fields))
+    return series.select(*keys, "ds", "y").groupBy(*keys).applyInArrow(fit, ddl(columns))
 
 
 def components(day: Column) -> dict[str, Column]:

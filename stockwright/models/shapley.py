@@ -22,6 +22,9 @@ SPLITS_PER_TABLE = 8
 # Bounds the tables that travel with each task to 128 MB.
 MAX_TABLE_VALUES = 2**24
 
+# Points and weights on [-1, 1], by number of points. A path needs one point per two features.
+_GAUSS_RULES = {count: np.polynomial.legendre.leggauss(count) for count in range(1, 11)}
+
 Split = tuple[int, float]
 
 
@@ -126,12 +129,7 @@ def _product_game(known: np.ndarray, unknown: np.ndarray) -> np.ndarray:
     A Shapley value is the player's mean gain when each other player is present with probability
     ``p``, integrated over ``p`` (Owen, 1972). The gain is a polynomial, so quadrature is exact.
     """
-    points, weights = _quadrature((len(known) + 1) // 2)
-    factors = unknown + points[:, None, None] * (known - unknown)
+    points, weights = _GAUSS_RULES[(len(known) + 1) // 2]
+    factors = unknown + (points[:, None, None] + 1) / 2 * (known - unknown)
     others = factors.prod(axis=1, keepdims=True) / factors
-    return (known - unknown) * (weights[:, None, None] * others).sum(axis=0)
-
-
-def _quadrature(count: int) -> tuple[np.ndarray, np.ndarray]:
-    points, weights = np.polynomial.legendre.leggauss(count)
-    return (points + 1) / 2, weights / 2
+    return (known - unknown) * (weights[:, None, None] / 2 * others).sum(axis=0)

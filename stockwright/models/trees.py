@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.sources.schemas import TABLES, ddl
+from stockwright.sources.schemas import TABLES, arrow_schema
 
 MAX_TREES = 10_000
 
@@ -44,7 +44,8 @@ def trees_from_table(table: DataFrame) -> list[Tree]:
 
 
 def trees_to_table(spark: SparkSession, trees: list[Tree]) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(trees)), ddl(TABLES["boosted_trees"]))
+    columns = {"tree_id": range(len(trees)), "nodes": trees}
+    return spark.createDataFrame(pa.table(columns, arrow_schema(TABLES["boosted_trees"])))
 
 
 def prediction(trees: list[Tree], features: Column) -> Column:

@@ -25,6 +25,7 @@ def holdout_coverage(daily: DataFrame, policy: StockPolicy = DEFAULT_POLICY) ->
     days = lead_time_demand(split_each_series(daily), policy.lead_time_days)
     trained_on = F.when(~F.col("is_test") & ~F.col("is_filled"), F.col("quantity"))
     is_held_out = F.datediff("order_date", "train_end") >= policy.lead_time_days
+    # A series has at most one window per day, so listing them saves a second pass at no risk.
     summary = days.groupBy("category").agg(
         *summary_aggregates(trained_on),
         F.collect_list(F.when(is_held_out, F.col("window_demand"))).alias("demands"),

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import month_start
+from stockwright.functions.dates import month_number
 from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
 from stockwright.operators import rollup
 from stockwright.operators.features import add_features, features_of_new_days
@@ -32,7 +32,7 @@ def order_lines_upsert(
     own months and those that hold an item it delivers again.
     """
     lines = read_whole_table(spark, data_dir, "order_lines", "order_item_id", "loaded_at")
-    output, month = OutputFolder(spark, output_dir), month_start("loaded_at")
+    output, month = OutputFolder(spark, output_dir), month_number("loaded_at")
     table = StoredTable(output, "current_order_lines", lines.schema, month, "order_item_id")
     for load in _pending_loads(table, lines, loads):
         table.merge(load.lines, merge_versions, load.name)
@@ -49,7 +49,7 @@ def daily_demand_incremental(
     lines = read_table(spark, data_dir, "order_lines", *rollup.LINE_COLUMNS, "loaded_at")
     schema = rollup.daily_totals(lines, with_arrivals=True).schema
     output = OutputFolder(spark, output_dir)
-    table = StoredTable(output, "daily_totals", schema, month_start("order_date"))
+    table = StoredTable(output, "daily_totals", schema, month_number("order_date"))
     add_loads(table, _pending_loads(table, lines, loads))
     return rollup.demand_from_totals(table.read(), "line_count", "late_lines", "last_loaded_at")
 
@@ -71,7 +71,7 @@ def daily_demand_upsert(
     """
     history = rollup.as_stored(read_table(spark, data_dir, "demand_history"))
     output = OutputFolder(spark, output_dir)
-    table = StoredTable(output, "merged_demand", history.schema, month_start("order_date"))
+    table = StoredTable(output, "merged_demand", history.schema, month_number("order_date"))
     table.write(history, "history")
     with cached(rolled_up_orders(spark, data_dir)) as days:
         table.merge(days, rollup.restate)

@@ -18,9 +18,9 @@ _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows in their order, replacing an earlier export. NaN is written as null."""
+    """Write the rows, in their order, to a new folder. NaN is written as null."""
     doubles = {name: nan_to_null(name) for name, data_type in rows.dtypes if data_type == "double"}
-    rows.withColumns(doubles).write.mode("overwrite").options(**_DIALECT).csv(path)
+    rows.withColumns(doubles).write.options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:

@@ -25,6 +25,13 @@ class Folder:
         filesystem, path = self._locate(self.path_of(name))
         filesystem.create(path).close()
 
+    def move(self, name: str, new_name: str) -> None:
+        filesystem, source = self._locate(self.path_of(name))
+        _, target = self._locate(self.path_of(new_name))
+        filesystem.mkdirs(target.getParent())
+        if not filesystem.rename(source, target):
+            raise OSError(f"Could not move {source} to {target}")
+
     def find(self, pattern: str) -> list[str]:
         """Paths that match a glob pattern, relative to this folder and sorted."""
         literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)

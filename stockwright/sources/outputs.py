@@ -1,11 +1,18 @@
 """The folder into which a job writes its tables, models and reports."""
 
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.sources.csv_tables import read_exact_csv, write_csv
 from stockwright.sources.filesystem import Folder
 from stockwright.sources.scratch import new_run_folder
 
+REPLACED = "_replaced"
+
 
 class OutputFolder(Folder):
     """Named outputs of a job. Without a path, a new folder in the shared scratch space is used.
@@ -19,16 +26,32 @@ class OutputFolder(Folder):
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet``."""
-        path = self.path_of(f"{name}.parquet")
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        with self.replacing(f"{name}.parquet") as path:
+            rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self.path_of(f"{name}.parquet"))
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.csv``, with a header and in the order of the rows."""
-        path = self.path_of(f"{name}.csv")
-        write_csv(rows, path)
-        return read_exact_csv(self.spark, path, dict(rows.dtypes))
+        with self.replacing(f"{name}.csv") as path:
+            write_csv(rows, path)
+        return read_exact_csv(self.spark, self.path_of(f"{name}.csv"), dict(rows.dtypes))
 
     def is_complete(self, file_name: str) -> bool:
         """Whether the write of an output ran to its end."""
         return self.has(f"{file_name}/_SUCCESS")
+
+    @contextmanager
+    def replacing(self, file_name: str) -> Iterator[str]:
+        """A free path to write to, whose content then becomes the output ``file_name``.
+
+        An earlier output stays in place until the new one is complete, and is then kept under
+        ``_replaced``. So neither a failed run nor a mistaken folder destroys anything.
+        """
+        if not self.has(file_name):
+            yield self.path_of(file_name)
+            return
+        aside = f"{REPLACED}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        yield self.path_of(f"{aside}/new")
+        self.move(file_name, f"{aside}/{file_name}")
+        self.move(f"{aside}/new", file_name)
+        self.spark.catalog.refreshByPath(self.path_of(file_name))

@@ -2,6 +2,10 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 Schema = dict[str, str]
 
 TREE_NODES = (
@@ -84,6 +88,10 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+def arrow_schema(schema: Schema) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl(schema)))
+
+
 def require_columns(source: str, present: Iterable[str], needed: Iterable[str]) -> None:
     """Fail, naming the source and every needed column that it lacks."""
     absent = sorted(set(needed) - set(present))

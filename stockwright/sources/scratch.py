@@ -40,9 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for several actions. Lost blocks are computed again."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for several actions. Lost blocks are computed again.
+
+    ``eager`` computes all of them at once instead of as they are first read.
+    """
     try:
-        yield rows.persist()
+        rows.persist()
+        if eager:
+            rows.write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()

@@ -19,13 +19,16 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 COMMIT_MARKER = "_COMMITTED"
 _PART = "part"
 
+# Part numbers wrap around, months after ten years, so that stray dates cannot multiply the folders.
+MAX_PARTS = 120
+
 
 class _CommittedTable:
     """What both kinds of table share.
 
-    ``part`` assigns each row to one of a modest number of parts, such as its month; without it,
-    there is one part. If a row's next version can fall into another part, ``moving_key`` names the
-    column by which its old part is found.
+    ``part`` is a whole number, such as that of a row's month, that divides the table into parts;
+    without it, there is one part. If a row's next version can fall into another part,
+    ``moving_key`` names the column by which its old part is found.
     """
 
     def __init__(
@@ -39,7 +42,7 @@ class _CommittedTable:
         self.path = parent.path_of(name)
         self._folder = Folder(parent.spark, self.path)
         self._schema = schema
-        self._part = None if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+        self._part = None if part is None else _part_name(part)
         self._moving_key = moving_key
 
     def applied(self) -> list[str]:
@@ -137,5 +140,9 @@ class StoredTable(_CommittedTable):
         return list({_part_of(folder): folder for folder in super()._live_folders()}.values())
 
 
+def _part_name(number: Column) -> Column:
+    return F.pmod(F.coalesce(number, F.lit(0)), F.lit(MAX_PARTS)).cast("string")
+
+
 def _part_of(folder: str) -> str:
     return folder.rpartition(f"/{_PART}=")[2]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import status
 from stockwright.functions.columns import is_missing
-from stockwright.functions.dates import month_start
+from stockwright.functions.dates import month_number
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators.accuracy import with_actuals
 from stockwright.operators.model_rows import MIN_FORECAST_DAYS
@@ -51,7 +51,7 @@ def live_error_totals(forecasts: DataFrame, daily: DataFrame, output: OutputFold
     """
     usable = forecasts.where(~is_missing("yhat")).withColumnRenamed("ds", "order_date")
     both = daily.unionByName(usable, allowMissingColumns=True)
-    arrivals = AppendTable(output, "arrivals", both.schema, month_start("order_date"))
+    arrivals = AppendTable(output, "arrivals", both.schema, month_number("order_date"))
     totals = StoredTable(output, "error_totals", _errors(both, both).schema)
 
     def apply(batch: DataFrame, name: str) -> None:

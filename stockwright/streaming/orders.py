@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import sum_or_zero
-from stockwright.functions.dates import month_start
+from stockwright.functions.dates import month_number
 from stockwright.operators import order_lines, rollup
 from stockwright.operators.series import TOP_CATEGORIES, best_sellers
 from stockwright.sources.order_exports import parse_order_files
@@ -52,7 +52,7 @@ def _ledger_rows(files: DataFrame, screened: DataFrame) -> DataFrame:
 def live_daily_totals(lines: DataFrame, output: OutputFolder) -> LiveTable:
     """Add each batch of order lines to ``live_daily_totals``, rewriting the months it touches."""
     schema = rollup.daily_totals(lines).schema
-    totals = StoredTable(output, "live_daily_totals", schema, month_start("order_date"))
+    totals = StoredTable(output, "live_daily_totals", schema, month_number("order_date"))
 
     def apply(batch: DataFrame, name: str) -> None:
         with cached(rollup.daily_totals(batch)) as days:

@@ -38,7 +38,8 @@ def live_plan_answers(
     """
     summary = materialize(demand_summary(daily))
     schema = answer_plans(requests, summary, policy).schema
-    answers = AppendTable(output, "plan_answers", schema, F.col("requested_at").cast("date"))
+    day_number = F.unix_date(F.col("requested_at").cast("date"))
+    answers = AppendTable(output, "plan_answers", schema, day_number)
 
     def apply(batch: DataFrame, name: str) -> None:
         answered = answers.read_parts_of(batch)

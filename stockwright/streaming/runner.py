@@ -45,8 +45,7 @@ def live_table(
     def run_stateful(batch: DataFrame, number: int) -> None:
         # State is committed when a batch is read in full. That must happen once, and also for a
         # batch that the table already holds.
-        with cached(batch):
-            batch.count()
+        with cached(batch, eager=True):
             run(batch, number)
 
     writer = stream.writeStream.foreachBatch(run_stateful if state_mode else run)
@@ -62,8 +61,8 @@ def replay(rows: DataFrame, output: OutputFolder, name: str, batches: int) -> Da
     landing = f"{name}.replay"
     if not output.is_complete(landing):
         dealt = rows.withColumn("hand", F.monotonically_increasing_id() % batches)
-        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("hand").parquet(output.path_of(landing))
+        with output.replacing(landing) as path:
+            dealt.write.partitionBy("hand").parquet(path)
     files = len(output.find(f"{landing}/*/*.parquet"))
     reader = output.spark.readStream.schema(rows.schema).options(
         recursiveFileLookup=True, maxFilesPerTrigger=max(1, math.ceil(files / batches))

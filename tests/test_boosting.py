@@ -50,7 +50,8 @@ def key_of(row: dict) -> tuple:
 
 
 @pytest.mark.parametrize("trees_per_pass", [1, 4])
-def test_each_leaf_steps_towards_the_mean_residual_of_its_rows(spark, trees_per_pass):
+def test_each_leaf_steps_towards_the_mean_residual_of_its_rows(spark, monkeypatch, trees_per_pass):
+    monkeypatch.setattr("stockwright.models.boosting.TREES_PER_CHECKPOINT", 2)
     rows = [row for row in planted_rows(signal=1) if not row["is_test"]]
     trees = fit(spark, rows, BoostingSettings(max_rounds=6, trees_per_pass=trees_per_pass))
     assert len(trees) == 7 and max(map(len, trees)) <= 31

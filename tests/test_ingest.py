@@ -6,12 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from stockwright.functions.dates import parse_order_time
 from stockwright.operators.rollup import roll_up
 from stockwright.plans import ingest
 from stockwright.plans.inventory import inventory_plan
 from stockwright.sources.order_exports import HEADERS, parse_order_files, read_order_csv
+from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_tables import EXPORT_HEADER, MALFORMED_TIMES, VALID_TIMES, write_tables
@@ -131,6 +133,15 @@ def test_second_run_replaces_only_its_output(spark, sample_data, awkward_data, o
     bystander.write_text("keep me")
     assert_same_rows(job(spark, awkward_data, output_dir), stated_rows(awkward_data, job.__name__))
     assert bystander.exists()
+    assert len(list(Path(output_dir).glob("_replaced/*/*/_SUCCESS"))) == 1
+
+
+def test_failed_write_leaves_the_earlier_output_in_place(spark, output_dir):
+    output = OutputFolder(spark, output_dir)
+    output.write_table("numbers", spark.range(3))
+    with pytest.raises(Exception, match="on purpose"):
+        output.write_table("numbers", spark.range(3).where(F.raise_error("on purpose").isNull()))
+    assert len(stored_rows(output_dir, "numbers")) == 3
 
 
 def test_export_is_sorted_and_readable_by_other_programs(spark, awkward_data, output_dir):

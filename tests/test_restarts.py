@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.catalog import all_jobs
-from stockwright.functions.dates import month_start
+from stockwright.functions.dates import month_number
 from stockwright.operators import rollup
 from stockwright.operators.order_lines import merge_versions
 from stockwright.plans.incremental import add_loads
@@ -25,6 +25,9 @@ from tests.support import DAILY, assert_same_rows, day, stated_rows, stored_rows
 
 JOBS = all_jobs()
 
+# The folders of the first months of 2021.
+JANUARY, FEBRUARY, MARCH = "part=12", "part=13", "part=14"
+
 
 @contextmanager
 def stopped_at_commit(number: int, committed: bool):
@@ -46,7 +49,7 @@ def stopped_at_commit(number: int, committed: bool):
 def test_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     first = spark.createDataFrame([("a", day(0), 1), ("a", day(40), 2), ("b", day(41), 3)], DAILY)
     folder = Folder(spark, tmp_path / "a folder")
-    table = StoredTable(folder, "days", first.schema, month_start("order_date"))
+    table = StoredTable(folder, "days", first.schema, month_number("order_date"))
     table.write(first, "first")
     change = spark.createDataFrame([("a", day(40), None), ("a", day(70), 4)], DAILY)
     with stopped_at_commit(1, committed=False):
@@ -59,17 +62,26 @@ def test_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert table.applied() == ["first", "second"]
     assert [row.quantity for row in table.read().orderBy("order_date").collect()] == [1, None, 3, 4]
     unused = sorted(Path(folder).name for folder in table.unused_folders())
-    assert unused == ["part=2021-02-01", "part=2021-02-01", "part=2021-03-01"]
+    assert unused == [FEBRUARY, FEBRUARY, MARCH]
 
 
 def test_row_that_moves_leaves_its_old_part_empty(spark, tmp_path):
     first = spark.createDataFrame([("a", day(0), 1), ("b", day(40), 2)], DAILY)
-    month = month_start("order_date")
+    month = month_number("order_date")
     table = StoredTable(Folder(spark, tmp_path), "last", first.schema, month, "category")
     table.write(first)
     table.upsert(spark.createDataFrame([("a", day(70), 3)], DAILY), ["category"])
     assert sorted(table.read().collect()) == [("a", day(70), 3), ("b", day(40), 2)]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=2021-01-01"]
+    assert [Path(folder).name for folder in table.unused_folders()] == [JANUARY]
+
+
+def test_months_that_share_a_part_keep_each_others_rows(spark, tmp_path):
+    first = spark.createDataFrame([("a", day(10), 1), ("a", day(10 + 3652), 2)], DAILY)
+    table = StoredTable(Folder(spark, tmp_path), "days", first.schema, month_number("order_date"))
+    table.write(first)
+    table.upsert(spark.createDataFrame([("a", day(10), 3)], DAILY), rollup.DAY_KEYS)
+    assert [row.quantity for row in sorted(table.read().collect())] == [3, 2]
+    assert [Path(folder).name for folder in table.unused_folders()] == [JANUARY]
 
 
 def test_append_adds_rows_once_per_name(spark, tmp_path):
@@ -166,7 +178,7 @@ def test_load_that_is_offered_twice_counts_once(spark, awkward_data, tmp_path):
 
 def test_item_versions_do_not_depend_on_the_order_of_loads(spark, awkward_data, tmp_path):
     lines = read_table(spark, awkward_data, "order_lines")
-    month = month_start("loaded_at")
+    month = month_number("loaded_at")
     table = StoredTable(Folder(spark, tmp_path), "items", lines.schema, month, "order_item_id")
     first, second = split_into_loads(lines, 2)
     for load in [second, first, first]:
