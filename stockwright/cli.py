@@ -40,8 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option, default in _keyword_defaults(job).items():
             fields = vars(default) if dataclasses.is_dataclass(default) else {option: default}
             for field, value in fields.items():
-                flag = f"--{field.replace('_', '-')}"
-                command.add_argument(flag, default=value, help=f"[{value}]", **_parsing(value))
+                _add_option(command, field, value)
     return parser
 
 
@@ -62,12 +61,18 @@ def _keyword_defaults(job: Job) -> dict[str, Any]:
     return inspect.getfullargspec(job).kwonlydefaults or {}
 
 
-def _parsing(default: Any) -> dict[str, Any]:
+def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
     if isinstance(default, bool):
-        return {"action": argparse.BooleanOptionalAction}
-    if isinstance(default, tuple):
-        return {"nargs": "+", "type": type(default[0]) if default else str}
-    return {"type": float if isinstance(default, float) else _whole_number_or_none}
+        parsing = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, tuple):
+        parsing = {"nargs": "+", "type": type(default[0]) if default else str, "metavar": "VALUE"}
+    elif isinstance(default, float):
+        parsing = {"type": float, "metavar": "X"}
+    else:
+        parsing = {"type": _whole_number_or_none, "metavar": "N"}
+    shown = "all" if default == () else default
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, default=default, help=f"default: {shown}", **parsing)
 
 
 def _whole_number_or_none(text: str) -> int | None:

@@ -32,9 +32,9 @@ SLOPE_CHANGE_PRIOR = 0.05
 UNSEEN_WAVE_PRIOR = 0.01
 ROWS_PER_WAVE = 3
 
-# From this many rows on, the priors may cost at most 1% of error against plain least squares.
+# From this many rows on, the priors must cost under 2% of error against plain least squares.
 LONG_SERIES_ROWS = 365
-MAX_PRIOR_COST = 1.01
+MAX_PRIOR_COST = 1.019
 
 MAX_ITERATIONS = 200
 FIT_TOLERANCE = 1e-3
@@ -100,9 +100,7 @@ def fit_series(days: np.ndarray, quantities: np.ndarray) -> dict:
         "changes": np.maximum(time[:, None] - knots, 0.0),
     }
     design = np.hstack(list(terms.values()))
-    solution = _posterior_mode(design, target, _normal_priors(len(days), span))
-    if len(days) >= LONG_SERIES_ROWS:
-        solution = _unless_plain_fit_is_better(design, target, solution, len(knots))
+    solution = _coefficients(design, target, _normal_priors(len(days), span))
     ends = np.cumsum([columns.shape[1] for columns in terms.values()])
     fitted = {name: part.tolist() for name, part in zip(terms, np.split(solution, ends[:-1]))}
     return {
@@ -139,6 +137,23 @@ def _normal_priors(rows: int, span: int) -> np.ndarray:
     return np.array(scales)
 
 
+def _coefficients(design: np.ndarray, target: np.ndarray, normal_scales: np.ndarray) -> np.ndarray:
+    """The fit of one series. A constant one, or one that cannot be solved, gets a flat model."""
+    flat = np.pad([target.mean()], (0, design.shape[1] - 1))
+    if np.ptp(target) == 0:
+        return flat
+    try:
+        solution = _posterior_mode(design, target, normal_scales)
+        if len(target) >= LONG_SERIES_ROWS:
+            plain = np.linalg.lstsq(design[:, : len(normal_scales)], target)[0]
+            plain = np.pad(plain, (0, len(solution) - len(plain)))
+            if _rmse(design, target, solution) > MAX_PRIOR_COST * _rmse(design, target, plain):
+                solution = plain
+    except np.linalg.LinAlgError:
+        return flat
+    return solution if np.isfinite(solution).all() else flat
+
+
 def _posterior_mode(
     design: np.ndarray, target: np.ndarray, normal_scales: np.ndarray
 ) -> np.ndarray:
@@ -147,12 +162,8 @@ def _posterior_mode(
     Each step estimates the noise and solves a ridge regression in which a slope change is penalised
     in inverse proportion to its last size, which converges to the Laplace prior's solution.
     """
-    solution = np.zeros(design.shape[1])
-    if np.ptp(target) == 0:
-        solution[0] = target[0]
-        return solution
     gram, moments = design.T @ design, design.T @ target
-    sizes = np.full(len(solution) - len(normal_scales), SLOPE_CHANGE_PRIOR)
+    sizes = np.full(len(gram) - len(normal_scales), SLOPE_CHANGE_PRIOR)
     residuals = target - target.mean()
     for _ in range(MAX_ITERATIONS):
         variance = max(residuals @ residuals / len(target), MIN_VARIANCE)
@@ -165,14 +176,5 @@ def _posterior_mode(
     return solution
 
 
-def _unless_plain_fit_is_better(
-    design: np.ndarray, target: np.ndarray, solution: np.ndarray, changepoints: int
-) -> np.ndarray:
-    without_changes = design[:, : design.shape[1] - changepoints]
-    plain = np.pad(np.linalg.lstsq(without_changes, target, rcond=None)[0], (0, changepoints))
-    is_better = MAX_PRIOR_COST * _rmse(design, target, plain) < _rmse(design, target, solution)
-    return plain if is_better else solution
-
-
 def _rmse(design: np.ndarray, target: np.ndarray, solution: np.ndarray) -> float:
     return math.sqrt(np.mean((design @ solution - target) ** 2))

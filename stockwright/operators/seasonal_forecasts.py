@@ -23,6 +23,12 @@ def forecast_days(
     return days.join(fitted_only(models), list(keys)).withColumn("yhat", forecast(F.col("ds")))
 
 
+def with_forecast(rows: DataFrame, models: DataFrame, date: str) -> DataFrame:
+    """The rows whose category has a model, with its floored forecast as ``seasonal_pred``."""
+    forecasts = forecast_days(rows.withColumn("ds", F.col(date)), models)
+    return forecasts.select(*rows.columns, floor_at_zero("yhat").alias("seasonal_pred"))
+
+
 def decompose(series: DataFrame, models: DataFrame) -> DataFrame:
     """Each day's ``y`` as the sum of ``trend``, ``weekly``, ``yearly`` and ``remainder``."""
     parts = components(F.col("ds"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.functions import status
 from stockwright.operators.order_lines import dated_lines
 from stockwright.operators.ranking import top_k
 
@@ -34,6 +35,15 @@ def select_series(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     return rows.where(F.col("category").isin(*categories)) if categories else rows
 
 
+def with_absent_names(answers: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add a row with the status not_found for each named category that has no answer."""
+    if not categories:
+        return answers
+    names = F.explode(F.lit(sorted(set(categories)))).alias("category")
+    named = answers.sparkSession.range(1).select(names)
+    return named.join(answers, "category", "left").fillna({"status": status.NOT_FOUND})
+
+
 def leading_category(daily: DataFrame, size: Column) -> DataFrame:
     """One row: the category for which the aggregate ``size`` is largest, or the first by name."""
     sizes = daily.groupBy("category").agg(size.alias("size"))

@@ -1,8 +1,13 @@
 """Derived inputs that jobs of several modules start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.models.tree_model import TreeModel
 from stockwright.operators import blending, rollup
+from stockwright.operators.model_rows import scoring_rows
+from stockwright.operators.series import select_series
 from stockwright.sources.tables import read_table
 
 
@@ -16,6 +21,15 @@ def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.restate(history, rolled_up_orders(spark, data_dir)).drop("origin")
 
 
+def model_and_rows(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = ()
+) -> tuple[TreeModel, DataFrame]:
+    """The saved tree model and the days that it can score."""
+    model = TreeModel.load(spark, data_dir)
+    history = select_series(read_table(spark, data_dir, "demand_history"), categories)
+    return model, scoring_rows(history, model.dictionary)
+
+
 def stored_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The tree forecasts and the seasonal forecasts."""
     tree = read_table(spark, data_dir, "tree_forecasts")

@@ -14,8 +14,9 @@ from stockwright.operators.rollup import DAY_KEYS
 from stockwright.operators.seasonal_forecasts import decompose
 from stockwright.operators.series import as_series, select_series
 from stockwright.operators.tree_forecasts import backtest_trees, with_prediction
+from stockwright.plans._inputs import model_and_rows
 from stockwright.sources.outputs import OutputFolder
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import cached, materialize
 from stockwright.sources.tables import read_quantities, read_table
 
 
@@ -34,16 +35,17 @@ def explain_boosted(
     model, output = TreeModel.load(spark, data_dir), OutputFolder(spark, output_dir)
     rows = model_rows.training_rows(read_table(spark, data_dir, "demand_history"))
     recoded = model_rows.encode(rows.drop("category_code"), model.dictionary)
-    sample = sample_exactly(recoded, DAY_KEYS, sample_rows, seed)
-    explained = materialize(attributions.with_attributions(sample, model.trees))
-    output.write_table("sample_attributions", attributions.one_row_per_feature(explained))
-    ranking = attributions.rank_features(explained).select(
-        "feature",
-        "mean_abs_attribution",
-        "importance_rank",
-        F.col("explained_rows").alias("sampled_rows"),
-    )
-    return output.write_table("feature_ranking", ranking)
+    # Left lazy, the sample's limit would move past the Python step and cost a sort of all rows.
+    sample = materialize(sample_exactly(recoded, DAY_KEYS, sample_rows, seed))
+    with cached(attributions.with_attributions(sample, model.trees)) as explained:
+        output.write_table("sample_attributions", attributions.one_row_per_feature(explained))
+        ranking = attributions.rank_features(explained).select(
+            "feature",
+            "mean_abs_attribution",
+            "importance_rank",
+            F.col("explained_rows").alias("sampled_rows"),
+        )
+        return output.write_table("feature_ranking", ranking)
 
 
 def tree_attributions(
@@ -101,7 +103,5 @@ def seasonal_components(
 
 
 def _explained_days(spark: SparkSession, data_dir: str, categories: Sequence[str]) -> DataFrame:
-    model = TreeModel.load(spark, data_dir)
-    history = select_series(read_table(spark, data_dir, "demand_history"), categories)
-    rows = model_rows.scoring_rows(history, model.dictionary)
+    model, rows = model_and_rows(spark, data_dir, categories)
     return attributions.with_attributions(rows, model.trees)

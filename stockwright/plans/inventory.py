@@ -8,7 +8,7 @@ from stockwright.functions.stock import DEFAULT_POLICY, SAFETY_FACTORS, StockPol
 from stockwright.operators import blending, lead_time, stock_plans
 from stockwright.operators.order_lines import brand_lines
 from stockwright.operators.rollup import daily_sum
-from stockwright.operators.series import TOP_CATEGORIES, select_series
+from stockwright.operators.series import TOP_CATEGORIES, select_series, with_absent_names
 from stockwright.operators.stock_plans import POLICY_COLUMNS, demand_summary, plan_stock
 from stockwright.plans._inputs import stored_pairs
 from stockwright.sources.outputs import OutputFolder
@@ -24,7 +24,7 @@ def inventory_plan(
 ) -> DataFrame:
     """Compute safety stock, reorder point and economic order quantity for every category."""
     daily = select_series(read_quantities(spark, data_dir), categories)
-    return plan_stock(demand_summary(daily), policy=policy)
+    return with_absent_names(plan_stock(demand_summary(daily), policy=policy), categories)
 
 
 def top_inventory_plan(

@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwright.functions.columns import floor_at_zero
 from stockwright.models.boosting import DEFAULT_BOOSTING
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators import tree_forecasts
 from stockwright.operators.blending import FIXED_WEIGHT, blend
-from stockwright.operators.model_rows import scoring_rows
 from stockwright.operators.rollup import DAY_KEYS
-from stockwright.operators.seasonal_forecasts import forecast_days
-from stockwright.operators.series import as_series, select_series
+from stockwright.operators.seasonal_forecasts import forecast_days, with_forecast
+from stockwright.operators.series import as_series, select_series, with_absent_names
 from stockwright.operators.splits import holdout_side, split_by_date
+from stockwright.plans._inputs import model_and_rows
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import materialize
 from stockwright.sources.tables import read_quantities, read_table
@@ -25,7 +24,9 @@ def score_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Writes ``tree_predictions``.
     """
-    predictions = _tree_predictions(spark, data_dir, "prediction")
+    model, rows = model_and_rows(spark, data_dir)
+    scored = tree_forecasts.with_prediction(rows, model.trees)
+    predictions = scored.select(*DAY_KEYS, "quantity", "prediction")
     return OutputFolder(spark, output_dir).write_table("tree_predictions", predictions)
 
 
@@ -34,7 +35,8 @@ def latest_forecast(
 ) -> DataFrame:
     """Give each category's current forecast from the saved tree model, beside its last demand."""
     history = select_series(read_table(spark, data_dir, "demand_history"), categories)
-    return tree_forecasts.current_forecasts(history, TreeModel.load(spark, data_dir))
+    forecasts = tree_forecasts.current_forecasts(history, TreeModel.load(spark, data_dir))
+    return with_absent_names(forecasts, categories)
 
 
 def recursive_week_forecast(
@@ -49,8 +51,7 @@ def validation_curve(
     spark: SparkSession, data_dir: str, *, patience: int = DEFAULT_BOOSTING.patience
 ) -> DataFrame:
     """Trace the saved model's holdout error tree by tree, and find where early stopping ends it."""
-    model = TreeModel.load(spark, data_dir)
-    rows = scoring_rows(read_table(spark, data_dir, "demand_history"), model.dictionary)
+    model, rows = model_and_rows(spark, data_dir)
     holdout = holdout_side(split_by_date(materialize(rows.drop("category"))))
     return tree_forecasts.error_by_round(holdout, model.trees, patience)
 
@@ -66,9 +67,11 @@ def saved_models_blend(
     spark: SparkSession, data_dir: str, *, tree_weight: float = FIXED_WEIGHT
 ) -> DataFrame:
     """Score both saved models and blend them with a fixed weight, by default 20% trees."""
-    trees = _tree_predictions(spark, data_dir, "tree_pred")
-    models = read_table(spark, data_dir, "seasonal_models")
-    return _blended(trees, "order_date", models, tree_weight)
+    model, rows = model_and_rows(spark, data_dir)
+    seasonal = with_forecast(rows, read_table(spark, data_dir, "seasonal_models"), "order_date")
+    both = tree_forecasts.with_prediction(seasonal, model.trees, "tree_pred")
+    pairs = both.select(*DAY_KEYS, "quantity", "tree_pred", "seasonal_pred")
+    return pairs.withColumn("blend_pred", blend(tree_weight))
 
 
 def blended_week_forecast(
@@ -77,18 +80,5 @@ def blended_week_forecast(
     """Forecast the days after each series ends with the blend of both saved models."""
     ahead = recursive_week_forecast(spark, data_dir, days=days)
     trees = ahead.withColumnRenamed("prediction", "tree_pred")
-    models = read_table(spark, data_dir, "seasonal_models")
-    return _blended(trees, "forecast_date", models, tree_weight)
-
-
-def _blended(trees: DataFrame, date: str, models: DataFrame, tree_weight: float) -> DataFrame:
-    both = forecast_days(trees.withColumn("ds", F.col(date)), models)
-    pairs = both.select(*trees.columns, floor_at_zero("yhat").alias("seasonal_pred"))
+    pairs = with_forecast(trees, read_table(spark, data_dir, "seasonal_models"), "forecast_date")
     return pairs.withColumn("blend_pred", blend(tree_weight))
-
-
-def _tree_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    model = TreeModel.load(spark, data_dir)
-    rows = scoring_rows(read_table(spark, data_dir, "demand_history"), model.dictionary)
-    scored = tree_forecasts.with_prediction(rows, model.trees, name)
-    return scored.select(*DAY_KEYS, "quantity", name)

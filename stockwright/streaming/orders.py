@@ -82,8 +82,7 @@ def live_best_sellers(
 
     def apply(batch: DataFrame, name: str) -> None:
         with cached(order_lines.current_versions(batch)) as delivered:
-            known = items.read().join(delivered, "order_item_id", "left_semi")
-            before = order_lines.current_versions(known)
+            before = _versions_before(delivered, items.read())
             after = order_lines.merge_versions(before, delivered)
             # The totals go first: their change can only be worked out from the old versions.
             totals.merge(_as_units(after, 1).unionByName(_as_units(before, -1)), _add_up, name)
@@ -93,6 +92,13 @@ def live_best_sellers(
     return live_table(versions, ranking, apply)
 
 
+def _versions_before(delivered: DataFrame, log: DataFrame) -> DataFrame:
+    # The range reaches the scan, which then skips the files of items much older than the batch.
+    lowest, highest = delivered.agg(F.min("order_item_id"), F.max("order_item_id")).first()
+    nearby = log.where(F.col("order_item_id").between(lowest, highest))
+    return order_lines.current_versions(nearby.join(delivered, "order_item_id", "left_semi"))
+
+
 def _as_units(versions: DataFrame, sign: int) -> DataFrame:
     return versions.where(F.col("category").isNotNull()).select(
         "category",

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from stockwright.models import boosting
 from stockwright.models.boosting import BoostingSettings, boost, prepare_examples
 from stockwright.operators.model_rows import FEATURES, SAME_DAY_RATES
 from stockwright.operators.tree_forecasts import backtest_trees
@@ -51,7 +52,7 @@ def key_of(row: dict) -> tuple:
 
 @pytest.mark.parametrize("trees_per_pass", [1, 4])
 def test_each_leaf_steps_towards_the_mean_residual_of_its_rows(spark, monkeypatch, trees_per_pass):
-    monkeypatch.setattr("stockwright.models.boosting.TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     rows = [row for row in planted_rows(signal=1) if not row["is_test"]]
     trees = fit(spark, rows, BoostingSettings(max_rounds=6, trees_per_pass=trees_per_pass))
     assert len(trees) == 7 and max(map(len, trees)) <= 31
@@ -83,6 +84,18 @@ def test_test_rows_only_choose_the_best_round(spark):
         )
 
 
+def test_fit_is_the_same_when_cached_rows_are_lost_in_every_pass(spark, monkeypatch):
+    def after_losing_all_blocks(*arguments):
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        return leaf_moments(*arguments)
+
+    rows, leaf_moments = planted_rows(signal=1), boosting._leaf_moments
+    undisturbed = fit(spark, rows, BRIEF)
+    monkeypatch.setattr(boosting, "_leaf_moments", after_losing_all_blocks)
+    assert fit(spark, rows, BRIEF) == undisturbed
+
+
 @pytest.mark.parametrize("count", [1, 50])
 def test_constant_demand_is_predicted_exactly(spark, count):
     rows = [row | {"quantity": 20} for row in planted_rows(signal=0)[:count]]

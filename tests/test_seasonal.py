@@ -1,5 +1,6 @@
 import math
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -61,6 +62,12 @@ def test_long_series_fit_about_as_well_as_least_squares(shape, days_open_per_yea
     assert rmse <= 1e-6 + 1.02 * least_squares_rmse(18000 + t, quantities)
 
 
+def test_series_that_cannot_be_solved_gets_its_mean():
+    with patch("numpy.linalg.solve", side_effect=np.linalg.LinAlgError):
+        model = fit_series(np.array([1, 2, 9]), np.array([2, 4, 6]))
+    assert (model["status"], model["intercept"] * model["y_scale"], model["slope"]) == ("ok", 4, 0)
+
+
 def test_every_category_gets_a_model_row_that_explains_its_own_error(spark, data):
     series, models = series_of(data), rows_of(seasonal_training.fit_seasonal_models(spark, data))
     assert sorted(model["category"] for model in models) == sorted(series)

@@ -19,3 +19,11 @@ def test_job_matches_its_statement(spark, data, name):
 def test_job_runs_on_empty_tables(spark, empty_data, name):
     expected = stated_rows(empty_data, name) if name in STATED_JOBS else []
     assert_same_rows(JOBS[name](spark, empty_data), expected)
+
+
+@pytest.mark.parametrize("name", ["inventory_plan", "latest_forecast"])
+def test_named_categories_get_their_own_row_or_not_found(spark, awkward_data, name):
+    result = JOBS[name](spark, awkward_data, categories=["tents", "TENTS"])
+    expected = [row for row in stated_rows(awkward_data, name) if row["category"] == "tents"]
+    absent = dict.fromkeys(result.columns) | {"category": "TENTS", "status": "not_found"}
+    assert_same_rows(result, [*expected, absent])
