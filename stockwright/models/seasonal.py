@@ -1,180 +1,56 @@
-"""A piecewise-linear trend plus weekly and yearly waves, fitted to each series on its own.
+"""The trend-and-season model: a piecewise-linear trend plus weekly and yearly waves.
 
-The model and its priors follow Taylor and Letham, "Forecasting at Scale" (2018). A fitted model is
-one row of coefficients, so forecasting is a join and a column expression.
+A fitted model is one row of coefficients, so forecasting is a join and column expressions. The
+trend runs on model time, which goes from 0 to 1 over the fitted span; the waves on days since 1970.
 """
 
 import math
-from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions import status
-from stockwright.sources.schemas import TABLES, arrow_schema, ddl
-
 # Period in days and number of harmonics of each cycle.
 CYCLES = {"weekly": (7.0, 3), "yearly": (365.25, 10)}
 
-MIN_FIT_ROWS = 2
-MAX_CHANGEPOINTS = 25
-CHANGEPOINT_RANGE = 0.8
-
-# Prior scales on a series scaled to at most 1: normal for the line and the waves, Laplace for the
-# changes of slope.
-LINE_PRIOR = 5.0
-WAVE_PRIOR = 10.0
-SLOPE_CHANGE_PRIOR = 0.05
-
-# A cycle that the rows do not cover cannot be told from trend or noise and is held near zero.
-UNSEEN_WAVE_PRIOR = 0.01
-ROWS_PER_WAVE = 3
-
-# From this many rows on, the priors must cost under 2% of error against plain least squares.
-LONG_SERIES_ROWS = 365
-MAX_PRIOR_COST = 1.019
-
-MAX_ITERATIONS = 200
-FIT_TOLERANCE = 1e-3
-MIN_VARIANCE = 1e-12
-
-_FIT_COLUMNS = {
-    "train_rows": "bigint",
-    "status": "string",
-    **{name: kind for name, kind in TABLES["seasonal_models"].items() if name != "category"},
-    "train_rmse": "double",
-    "train_mean": "double",
-}
-
+COMPONENTS = ("trend", *CYCLES)
 
-def fit_models(series: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
-    """One model row for each series of ``ds`` and ``y``. A series too short only gets a status."""
-    columns = dict(series.select(*keys).dtypes) | _FIT_COLUMNS
-    schema = arrow_schema(columns)
 
-    def fit(rows: pa.Table) -> pa.Table:
-        key = {name: rows[name][0].as_py() for name in keys}
-        observed = rows.select(["ds", "y"]).drop_null().sort_by("ds")
-        model = fit_series(observed["ds"].cast(pa.int32()).to_numpy(), observed["y"].to_numpy())
-        return pa.Table.from_pylist([key | model], schema)
-
-    return series.select(*keys, "ds", "y").groupBy(*keys).applyInArrow(fit, ddl(columns))
+def ready_models(models: DataFrame) -> DataFrame:
+    """The models that were fitted, each with its trend as straight ``pieces``.
 
+    Picking a day's piece stays in generated code, whereas adding up changepoints for every day
+    would be interpreted and takes twice as long.
+    """
 
-def components(day: Column) -> dict[str, Column]:
-    """The units that the trend and each cycle add on a day, given a row with a model's columns."""
-    time = F.datediff(day, "start_date") / F.col("span_days")
-    trend = F.aggregate(
-        "changepoints",
-        F.col("intercept") + F.col("slope") * time,
-        lambda total, change: total + change.delta * F.greatest(time - change.t_start, F.lit(0.0)),
+    def piece(changes: Column) -> Column:
+        passed = F.slice("changepoints", 1, changes)
+        return F.struct(
+            F.coalesce(F.get("changepoints", changes - 1).t_start, F.lit(-math.inf)).alias("start"),
+            F.coalesce(F.get("changepoints", changes).t_start, F.lit(math.inf)).alias("end"),
+            F.aggregate(passed, "intercept", lambda at, c: at - c.delta * c.t_start).alias("level"),
+            F.aggregate(passed, "slope", lambda slope, c: slope + c.delta).alias("slope"),
+        )
+
+    fitted = models.where(F.col("start_date").isNotNull())
+    ordered = fitted.withColumn("changepoints", F.sort_array("changepoints"))
+    pieces = F.transform(F.sequence(F.lit(0), F.size("changepoints")), piece)
+    return ordered.withColumn("pieces", pieces)
+
+
+def evaluate(days: DataFrame) -> DataFrame:
+    """For days ``ds`` joined to ready models, each component in units and their sum ``yhat``."""
+    time, piece = F.datediff("ds", "start_date") / F.col("span_days"), F.col("piece")
+    # A plain explode would make Spark build the pieces twice, first to see if there are any.
+    on_piece = days.withColumn("piece", F.explode_outer("pieces")).where(
+        (piece["start"] <= time) & (time < piece["end"])
     )
-    cycles = {name: _cycle(day, F.col(name), *shape) for name, shape in CYCLES.items()}
-    return {name: F.col("y_scale") * part for name, part in {"trend": trend, **cycles}.items()}
-
-
-def forecast(day: Column) -> Column:
-    """The unfloored forecast for a day: the sum of its components."""
-    return sum(components(day).values())
+    parts = {name: _cycle(F.col(name), *shape) for name, shape in CYCLES.items()}
+    parts["trend"] = piece.level + piece.slope * time
+    scaled = on_piece.withColumns({name: F.col("y_scale") * part for name, part in parts.items()})
+    return scaled.withColumn("yhat", sum(map(F.col, COMPONENTS)))
 
 
-def _cycle(day: Column, coefficients: Column, period: float, harmonics: int) -> Column:
-    angles = [2 * math.pi * n * F.unix_date(day) / period for n in range(1, harmonics + 1)]
+def _cycle(coefficients: Column, period: float, harmonics: int) -> Column:
+    angles = [2 * math.pi * n * F.unix_date("ds") / period for n in range(1, harmonics + 1)]
     waves = [wave(angle) for angle in angles for wave in [F.sin, F.cos]]
     return sum(coefficients[index] * wave for index, wave in enumerate(waves))
-
-
-def fit_series(days: np.ndarray, quantities: np.ndarray) -> dict:
-    """The model row of one series, given its ascending days since 1970 and their quantities."""
-    if len(days) < MIN_FIT_ROWS or days[-1] == days[0]:
-        return {"train_rows": len(days), "status": status.INSUFFICIENT_HISTORY}
-    quantities = quantities.astype(float)
-    span, scale = int(days[-1] - days[0]), float(np.abs(quantities).max()) or 1.0
-    time, target = (days - days[0]) / span, quantities / scale
-    knots = _changepoint_times(time)
-    terms = {
-        "line": np.column_stack([np.ones_like(time), time]),
-        **{name: _waves(days, *cycle) for name, cycle in CYCLES.items()},
-        "changes": np.maximum(time[:, None] - knots, 0.0),
-    }
-    design = np.hstack(list(terms.values()))
-    solution = _coefficients(design, target, _normal_priors(len(days), span))
-    ends = np.cumsum([columns.shape[1] for columns in terms.values()])
-    fitted = {name: part.tolist() for name, part in zip(terms, np.split(solution, ends[:-1]))}
-    return {
-        "train_rows": len(days),
-        "status": status.OK,
-        "start_date": int(days[0]),
-        "span_days": span,
-        "y_scale": scale,
-        "intercept": fitted["line"][0],
-        "slope": fitted["line"][1],
-        "changepoints": list(zip(knots.tolist(), fitted["changes"])),
-        **{name: fitted[name] for name in CYCLES},
-        "train_rmse": scale * _rmse(design, target, solution),
-        "train_mean": quantities.mean(),
-    }
-
-
-def _changepoint_times(time: np.ndarray) -> np.ndarray:
-    last_row = int(len(time) * CHANGEPOINT_RANGE) - 1
-    rows = np.linspace(0, last_row, min(MAX_CHANGEPOINTS, last_row) + 1)
-    return time[rows.round().astype(int)[1:]]
-
-
-def _waves(days: np.ndarray, period: float, harmonics: int) -> np.ndarray:
-    angles = 2 * np.pi * np.arange(1, harmonics + 1) * days[:, None] / period
-    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), -1)
-
-
-def _normal_priors(rows: int, span: int) -> np.ndarray:
-    scales = [LINE_PRIOR] * 2
-    for period, harmonics in CYCLES.values():
-        is_covered = span + 1 >= int(period) and rows >= ROWS_PER_WAVE * 2 * harmonics
-        scales += [WAVE_PRIOR if is_covered else UNSEEN_WAVE_PRIOR] * 2 * harmonics
-    return np.array(scales)
-
-
-def _coefficients(design: np.ndarray, target: np.ndarray, normal_scales: np.ndarray) -> np.ndarray:
-    """The fit of one series. A constant one, or one that cannot be solved, gets a flat model."""
-    flat = np.pad([target.mean()], (0, design.shape[1] - 1))
-    if np.ptp(target) == 0:
-        return flat
-    try:
-        solution = _posterior_mode(design, target, normal_scales)
-        if len(target) >= LONG_SERIES_ROWS:
-            plain = np.linalg.lstsq(design[:, : len(normal_scales)], target)[0]
-            plain = np.pad(plain, (0, len(solution) - len(plain)))
-            if _rmse(design, target, solution) > MAX_PRIOR_COST * _rmse(design, target, plain):
-                solution = plain
-    except np.linalg.LinAlgError:
-        return flat
-    return solution if np.isfinite(solution).all() else flat
-
-
-def _posterior_mode(
-    design: np.ndarray, target: np.ndarray, normal_scales: np.ndarray
-) -> np.ndarray:
-    """The most probable coefficients; those beyond ``normal_scales`` have the Laplace prior.
-
-    Each step estimates the noise and solves a ridge regression in which a slope change is penalised
-    in inverse proportion to its last size, which converges to the Laplace prior's solution.
-    """
-    gram, moments = design.T @ design, design.T @ target
-    sizes = np.full(len(gram) - len(normal_scales), SLOPE_CHANGE_PRIOR)
-    residuals = target - target.mean()
-    for _ in range(MAX_ITERATIONS):
-        variance = max(residuals @ residuals / len(target), MIN_VARIANCE)
-        prior_variances = np.concatenate([normal_scales**2, SLOPE_CHANGE_PRIOR * sizes])
-        solution = np.linalg.solve(gram + np.diag(variance / prior_variances), moments)
-        sizes = np.abs(solution[len(normal_scales) :]) + MIN_VARIANCE
-        previous, residuals = residuals, target - design @ solution
-        if np.abs(residuals - previous).max() <= FIT_TOLERANCE * math.sqrt(variance):
-            break
-    return solution
-
-
-def _rmse(design: np.ndarray, target: np.ndarray, solution: np.ndarray) -> float:
-    return math.sqrt(np.mean((design @ solution - target) ** 2))

@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import sum_or_zero
 from stockwright.sources.schemas import TABLES, arrow_schema
 
-MAX_TREES = 10_000
+# Bounds what is collected and sent to the tasks. 500 trees of depth 4 have at most 15,500 nodes.
+MAX_NODES = 1_000_000
 
 
 class Node(NamedTuple):
@@ -37,9 +39,10 @@ Tree = list[Node]
 
 def trees_from_table(table: DataFrame) -> list[Tree]:
     """The trees of a ``boosted_trees`` table, in boosting order."""
-    rows = table.orderBy("tree_id").limit(MAX_TREES + 1).select("nodes").toArrow()
-    if len(rows) > MAX_TREES:
-        raise ValueError(f"A model may have at most {MAX_TREES} trees")
+    (node_count,) = table.agg(sum_or_zero(F.size("nodes"))).first()
+    if node_count > MAX_NODES:
+        raise ValueError(f"A model may have at most {MAX_NODES} nodes, not {node_count}")
+    rows = table.toArrow().sort_by("tree_id")
     return [[Node(**node) for node in nodes] for nodes in rows["nodes"].to_pylist()]
 
 
@@ -86,8 +89,8 @@ def reached_leaves(tree: Tree, features: np.ndarray) -> np.ndarray:
     """The position of the leaf that each row of a batch ends in."""
     position_type = np.min_scalar_type(-len(tree)).type
 
-    # Testing every split on the whole batch and choosing by arithmetic is several times faster
-    # than following each row's own path.
+    # Testing every split on the whole batch and choosing by arithmetic is nearly three times as
+    # fast as following each row's own path.
     def reached_from(position: int) -> np.ndarray:
         node = tree[position]
         if node.is_leaf:

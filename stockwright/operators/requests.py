@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from stockwright.functions import status
 from stockwright.functions.columns import nan_to_null, sum_or_zero
 from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
+from stockwright.models.seasonal import ready_models
 from stockwright.operators.blending import align_forecasts
 from stockwright.operators.lookup import look_up
 from stockwright.operators.model_rows import MIN_FORECAST_DAYS
-from stockwright.operators.seasonal_forecasts import fitted_only, period_totals
+from stockwright.operators.seasonal_forecasts import period_totals
 from stockwright.operators.stock_plans import MIN_PLAN_DAYS, history_status, plan_stock
 
 DEFAULT_HORIZON_DAYS = 7
@@ -55,7 +56,7 @@ def answer_horizons(requests: DataFrame, models: DataFrame) -> DataFrame:
     )
     periods = asked.select(period).distinct()
     served = period_totals(periods.where(is_valid), models).withColumn("status", F.lit(status.OK))
-    refused = periods.where(~is_valid).join(fitted_only(models), "category", "left_semi")
+    refused = periods.where(~is_valid).join(ready_models(models), "category", "left_semi")
     answers = served.unionByName(
         refused.withColumn("status", F.lit(status.INVALID_PARAMETERS)), allowMissingColumns=True
     )

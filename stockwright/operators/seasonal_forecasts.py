@@ -2,25 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import errors
 from stockwright.functions.columns import floor_at_zero
-from stockwright.models.seasonal import components, fit_models, forecast
+from stockwright.models.seasonal import COMPONENTS, evaluate, ready_models
+from stockwright.models.seasonal_fit import fit_models
 from stockwright.operators.splits import holdout_side, rolling_origin_folds, training_side
 
 
-def fitted_only(models: DataFrame) -> DataFrame:
-    """Leave out the rows of series that were too short to fit."""
-    return models.where(F.col("start_date").isNotNull())
-
-
 def forecast_days(
     days: DataFrame, models: DataFrame, keys: Sequence[str] = ("category",)
 ) -> DataFrame:
     """Each day ``ds`` that has a model, with that model and its unfloored ``yhat``."""
-    return days.join(fitted_only(models), list(keys)).withColumn("yhat", forecast(F.col("ds")))
+    return evaluate(days.join(ready_models(models), list(keys)))
 
 
 def with_forecast(rows: DataFrame, models: DataFrame, date: str) -> DataFrame:
@@ -31,10 +27,8 @@ def with_forecast(rows: DataFrame, models: DataFrame, date: str) -> DataFrame:
 
 def decompose(series: DataFrame, models: DataFrame) -> DataFrame:
     """Each day's ``y`` as the sum of ``trend``, ``weekly``, ``yearly`` and ``remainder``."""
-    parts = components(F.col("ds"))
-    modelled = series.join(fitted_only(models), "category")
-    split = modelled.select(*series.columns, *(part.alias(name) for name, part in parts.items()))
-    return split.withColumn("remainder", F.col("y") - sum(map(F.col, parts)))
+    remainder = (F.col("y") - F.col("yhat")).alias("remainder")
+    return forecast_days(series, models).select(*series.columns, *COMPONENTS, remainder)
 
 
 def forecast_holdout(split: DataFrame, models: DataFrame, *model_columns: str) -> DataFrame:
@@ -46,10 +40,8 @@ def forecast_holdout(split: DataFrame, models: DataFrame, *model_columns: str) -
 
 def forecast_ahead(models: DataFrame, days: int) -> DataFrame:
     """Floored forecasts of the ``days`` after the last day that each model was fitted to."""
-    last_day = F.date_add("start_date", "span_days")
-    ahead = fitted_only(models).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(days))))
-    dated = ahead.withColumn("ds", F.date_add(last_day, "step"))
-    forecasts = dated.withColumn("yhat", forecast(F.col("ds")))
+    next_day = F.date_add("start_date", F.col("span_days") + 1)
+    forecasts = _forecast_period(ready_models(models), next_day, F.lit(days))
     return forecasts.select("category", "ds", floor_at_zero("yhat").alias("yhat"))
 
 
@@ -58,11 +50,10 @@ def period_totals(periods: DataFrame, models: DataFrame) -> DataFrame:
 
     Each day is floored at 0 before it is added.
     """
-    keys = ["category", "first_date", "horizon_days"]
-    modelled = periods.join(fitted_only(models), "category")
-    days = modelled.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("horizon_days") - 1)))
-    forecasts = days.withColumn("yhat", forecast(F.date_add("first_date", "step")))
-    return forecasts.groupBy(*keys).agg(F.sum(floor_at_zero("yhat")).alias("total_demand"))
+    modelled = periods.join(ready_models(models), "category")
+    forecasts = _forecast_period(modelled, F.col("first_date"), F.col("horizon_days"))
+    days = forecasts.groupBy("category", "first_date", "horizon_days")
+    return days.agg(F.sum(floor_at_zero("yhat")).alias("total_demand"))
 
 
 def rolling_origin_errors(series: DataFrame) -> DataFrame:
@@ -77,3 +68,8 @@ def rolling_origin_errors(series: DataFrame) -> DataFrame:
         errors.mae("y", floor_at_zero("yhat")).alias("mae"),
         errors.mae("y", "train_mean").alias("baseline_mae"),
     )
+
+
+def _forecast_period(modelled: DataFrame, first_day: Column, days: Column) -> DataFrame:
+    steps = modelled.withColumn("offset", F.explode(F.sequence(F.lit(0), days - 1, F.lit(1))))
+    return evaluate(steps.withColumn("ds", F.date_add(first_day, "offset")))

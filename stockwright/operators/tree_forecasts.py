@@ -1,134 +1,44 @@
-"""Training the tree model and forecasting with it."""
-
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
-from itertools import product
+"""Forecasting with the tree model."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions import errors, status
-from stockwright.functions.columns import double_array, one_row_per, round_tenth, zero_if_missing
+from stockwright.functions import status
+from stockwright.functions.columns import double_array, round_tenth, zero_if_missing
 from stockwright.functions.dates import calendar_parts
-from stockwright.models.boosting import DEFAULT_BOOSTING, BoostingSettings, boost, prepare_examples
 from stockwright.models.tree_model import TreeModel
-from stockwright.models.trees import (
-    Tree,
-    by_feature,
-    by_row,
-    predict_batch,
-    prediction,
-    tree_values,
-)
+from stockwright.models.trees import Tree, by_feature, by_row, predict_batch, prediction
 from stockwright.operators import model_rows
 from stockwright.operators.features import LAGS, LOOKBACK, MEAN_WINDOWS
-from stockwright.operators.model_rows import DEFAULT_SCOPE, FEATURES, SAME_DAY_RATES, TrainingScope
-from stockwright.operators.ranking import top_k
+from stockwright.operators.model_rows import FEATURES, SAME_DAY_RATES
 from stockwright.operators.series import last_rows
-from stockwright.operators.splits import holdout_side, split_by_date, training_side
-from stockwright.sources.scratch import materialize
-
-FORECAST_COLUMNS = ("predicted_next_day_demand", "last_actual_demand", "last_date", "status")
-
-# How many candidate models are fitted at the same time.
-PARALLEL_FITS = 6
-
-
-@dataclass(frozen=True)
-class Backtest:
-    """A model and the later rows that it was not fitted to."""
-
-    model: TreeModel
-    holdout: DataFrame
-
-    def predictions(self) -> DataFrame:
-        """The holdout in the shape of a ``tree_forecasts`` table."""
-        scored = with_prediction(self.holdout, self.model.trees, "tree_pred")
-        return scored.select("category", "order_date", "quantity", "tree_pred")
-
-
-def backtest_trees(
-    daily: DataFrame,
-    scope: TrainingScope = DEFAULT_SCOPE,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
-    stop_on_holdout: bool = True,
-) -> Backtest:
-    """Fit one model for all categories in scope to the earlier 80% of their model rows.
-
-    Stopping on the holdout makes its error slightly optimistic. Otherwise the training rows are
-    split once more, and their own last fifth decides when to stop.
-    """
-    dictionary = materialize(model_rows.training_dictionary(daily, scope))
-    split = split_by_date(materialize(model_rows.training_rows(daily, scope, dictionary)))
-    fitted_on = split if stop_on_holdout else split_by_date(training_side(split))
-    trees = boost(prepare_examples(fitted_on, scope.features), settings)
-    return Backtest(TreeModel(trees, dictionary), holdout_side(split))
-
-
-def compare_settings(
-    rows: DataFrame,
-    depths: Sequence[int],
-    learning_rates: Sequence[float],
-    settings: BoostingSettings = DEFAULT_BOOSTING,
-) -> DataFrame:
-    """Fit each depth with each learning rate to the earlier rows and score it on the later ones."""
-    split = split_by_date(rows)
-    examples = prepare_examples(split, FEATURES)
-    candidates = [
-        replace(settings, max_depth=depth, learning_rate=rate)
-        for depth, rate in product(depths, learning_rates)
-    ]
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        fits = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(boost), examples, candidate)
-            for candidate in candidates
-        ]
-    scores = {
-        number: {
-            "max_depth": F.lit(candidate.max_depth),
-            "learning_rate": F.lit(candidate.learning_rate),
-            "fit_rows": F.lit(examples.train_rows).cast("bigint"),
-            "validation_rows": F.count("*"),
-            "best_round": F.lit(len(fit.result()) - 1),
-            "wape": errors.wape("quantity", prediction(fit.result(), double_array(FEATURES))),
-            "baseline_wape": errors.wape("quantity", "rolling_mean_30"),
-        }
-        for number, (candidate, fit) in enumerate(zip(candidates, fits))
-    }
-    scored = holdout_side(split).agg(one_row_per("candidate", scores))
-    validated = scored.where(F.col("validation_rows") > 0)
-    ranked = top_k(validated, ["wape", "max_depth", "learning_rate"], len(candidates), "place")
-    return ranked.withColumn("is_best", F.col("place") == 1).drop("candidate", "place")
 
 
 def with_prediction(rows: DataFrame, trees: list[Tree], name: str = "prediction") -> DataFrame:
     """Add the model's prediction, neither floored nor rounded, to model rows."""
-    has_rates = set(SAME_DAY_RATES) <= set(rows.columns)
-    features = FEATURES if has_rates else model_rows.FEATURES_KNOWN_AHEAD
-    return rows.withColumn(name, prediction(trees, double_array(features)))
+    return rows.withColumn(name, prediction(trees, double_array(FEATURES)))
 
 
 def current_forecasts(daily: DataFrame, model: TreeModel, *features: str) -> DataFrame:
-    """One forecast and status per category, after any of the scored row's ``features``.
+    """One forecast and status per category, beside the named ``features`` of the scored row.
 
     It is the last observed day that is scored; :func:`recursive_forecasts` looks beyond it.
     """
     latest = with_prediction(model_rows.latest_rows(daily, model.dictionary), model.trees)
-    has_history = F.col(f"rolling_mean_{LOOKBACK}").isNotNull()
-    values = [
-        F.when(has_history, round_tenth("prediction")),
-        F.when(has_history, F.col("quantity").cast("double")),
-        F.when(has_history, F.col("order_date").cast("string")),
+    has_history = F.col("rolling_mean_30").isNotNull()
+    return latest.select(
+        "category",
+        *features,
+        F.when(has_history, round_tenth("prediction")).alias("predicted_next_day_demand"),
+        F.when(has_history, F.col("quantity").cast("double")).alias("last_actual_demand"),
+        F.when(has_history, F.col("order_date").cast("string")).alias("last_date"),
         F.when(~has_history, status.INSUFFICIENT_HISTORY)
         .when(F.col("category_code") == model_rows.UNSEEN_CODE, status.UNSEEN_CATEGORY)
-        .otherwise(status.OK),
-    ]
-    answers = (value.alias(name) for name, value in zip(FORECAST_COLUMNS, values))
-    return latest.select("category", *features, *answers)
+        .otherwise(status.OK)
+        .alias("status"),
+    )
 
 
 def recursive_forecasts(daily: DataFrame, model: TreeModel, days: int) -> DataFrame:
@@ -136,8 +46,11 @@ def recursive_forecasts(daily: DataFrame, model: TreeModel, days: int) -> DataFr
 
     The discount and late-delivery rates stay as they were on the last observed day.
     """
+    if days < 1:
+        raise ValueError("days must be positive")
     in_order = F.sort_array(F.collect_list(F.struct("order_date", "quantity")))
-    ends = last_rows(daily, LOOKBACK).groupBy("category").agg(
+    recent = last_rows(daily, LOOKBACK)
+    ends = recent.groupBy("category").agg(
         in_order.quantity.cast("array<double>").alias("history"),
         F.max("order_date").alias("last_date"),
         *(F.max_by(zero_if_missing(rate), "order_date").alias(rate) for rate in SAME_DAY_RATES),
@@ -154,6 +67,7 @@ def recursive_forecasts(daily: DataFrame, model: TreeModel, days: int) -> DataFr
 
 
 def _features_known_at_step(step: Column) -> Column:
+    """A future day's features, with null for those that depend on the forecasts before it."""
     carried = {name: F.col(name) for name in ["category_code", *SAME_DAY_RATES]}
     known = carried | calendar_parts(F.date_add("last_date", step))
     return F.array(*(known.get(name, F.lit(None)).cast("double") for name in FEATURES))
@@ -163,49 +77,12 @@ def _feed_back(trees: list[Tree], history: Column, steps: Column) -> Column:
     @F.arrow_udf("array<double>")
     def forecast(histories: pa.Array, known: pa.Array) -> pa.Array:
         series = by_feature(histories)
-        for features in by_feature(known).reshape(-1, len(FEATURES), len(known)):
-            derived = {f"lag_{rows}": series[-rows] for rows in LAGS}
-            derived |= {f"rolling_mean_{rows}": series[-rows:].mean(0) for rows in MEAN_WINDOWS}
-            complete = np.array([derived.get(*feature) for feature in zip(FEATURES, features)])
-            series = np.vstack([series, predict_batch(trees, complete)])
+        for step in by_feature(known).reshape(-1, len(FEATURES), len(known)):
+            values = dict(zip(FEATURES, step))
+            values |= {f"lag_{rows}": series[-rows] for rows in LAGS}
+            values |= {f"rolling_mean_{rows}": series[-rows:].mean(axis=0) for rows in MEAN_WINDOWS}
+            features = np.array([values[name] for name in FEATURES])
+            series = np.vstack([series, predict_batch(trees, features)])
         return by_row(series[LOOKBACK:])
 
     return forecast(history, steps)
-
-
-def error_by_round(rows: DataFrame, trees: list[Tree], patience: int) -> DataFrame:
-    """The rows' RMSE after each tree, with where early stopping ends and which round it keeps."""
-
-    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squares, count = np.zeros(len(trees)), np.zeros(len(trees), np.int64)
-        for batch in batches:
-            features, residual = by_feature(batch["features"]), batch["quantity"].to_numpy()
-            count += len(batch)
-            for index, tree in enumerate(trees):
-                residual = residual - tree_values(tree, features)
-                squares[index] += residual @ residual
-        trees_used = np.arange(1, len(trees) + 1, dtype=np.int32)
-        yield pa.record_batch({"trees_used": trees_used, "squares": squares, "rows": count})
-
-    partial = rows.select(double_array(FEATURES).alias("features"), "quantity").mapInArrow(
-        squared_errors, "trees_used int, squares double, rows bigint"
-    )
-    rmse = F.sqrt(F.try_divide(F.sum("squares"), F.sum("rows")))
-    return _mark_stop(partial.groupBy("trees_used").agg(rmse.alias("rmse")).dropna(), patience)
-
-
-def _mark_stop(curve: DataFrame, patience: int) -> DataFrame:
-    # The curve has one row per tree, so its windows need no partitions.
-    so_far = Window.orderBy("trees_used")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    whole_curve = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    trees_used = F.col("trees_used")
-    improves = F.coalesce(F.col("rmse") < F.min("rmse").over(earlier), F.lit(True))
-    has_stopped = F.bool_or(trees_used - F.col("best_so_far") >= patience).over(earlier)
-    best = F.max(F.when(F.col("is_reached"), F.col("best_so_far"))).over(whole_curve)
-    return (
-        curve.withColumn("best_so_far", F.max(F.when(improves, trees_used)).over(so_far))
-        .withColumn("is_reached", ~F.coalesce(has_stopped, F.lit(False)))
-        .withColumn("is_best", trees_used == best)
-        .drop("best_so_far")
-    )

@@ -13,7 +13,7 @@ from stockwright.operators.ranking import SAMPLE_ROWS, SAMPLE_SEED, sample_exact
 from stockwright.operators.rollup import DAY_KEYS
 from stockwright.operators.seasonal_forecasts import decompose
 from stockwright.operators.series import as_series, select_series
-from stockwright.operators.tree_forecasts import backtest_trees, with_prediction
+from stockwright.operators.tree_backtests import backtest_trees
 from stockwright.plans._inputs import model_and_rows
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached, materialize
@@ -89,8 +89,7 @@ def fitted_model_attributions(
     """
     backtest = backtest_trees(read_table(spark, data_dir, "demand_history"), settings=settings)
     backtest.model.save(OutputFolder(spark, output_dir))
-    scored = with_prediction(backtest.holdout, backtest.model.trees)
-    explained = attributions.with_attributions(scored, backtest.model.trees)
+    explained = attributions.with_attributions(backtest.holdout, backtest.model.trees)
     return attributions.one_row_per_feature(explained, "prediction")
 
 

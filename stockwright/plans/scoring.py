@@ -13,6 +13,7 @@ from stockwright.operators.rollup import DAY_KEYS
 from stockwright.operators.seasonal_forecasts import forecast_days, with_forecast
 from stockwright.operators.series import as_series, select_series, with_absent_names
 from stockwright.operators.splits import holdout_side, split_by_date
+from stockwright.operators.tree_backtests import error_by_round
 from stockwright.plans._inputs import model_and_rows
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import materialize
@@ -53,7 +54,7 @@ def validation_curve(
     """Trace the saved model's holdout error tree by tree, and find where early stopping ends it."""
     model, rows = model_and_rows(spark, data_dir)
     holdout = holdout_side(split_by_date(materialize(rows.drop("category"))))
-    return tree_forecasts.error_by_round(holdout, model.trees, patience)
+    return error_by_round(holdout, model.trees, patience)
 
 
 def score_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:

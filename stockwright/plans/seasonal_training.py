@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.models.seasonal import fit_models
+from stockwright.models.seasonal_fit import fit_models
 from stockwright.operators import seasonal_forecasts
 from stockwright.operators.accuracy import error_report
 from stockwright.operators.series import as_series, longest_series, select_series

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the call site of every column expression triples the time it takes to build a plan.
+    # Recording the call site of every column expression doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

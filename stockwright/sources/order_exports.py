@@ -36,6 +36,18 @@ def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
     return records.select(_typed_columns(lambda name: F.col(f"`{HEADERS[name]}`")))
 
 
+def landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """The exports that land in a folder, as a stream of ``order_files`` rows."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(columns).load(path)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def parse_order_files(files: DataFrame) -> DataFrame:
     """Typed order lines, each with its ``file_id``, from whole exports in ``file_bytes``.
 
@@ -66,7 +78,8 @@ def parse_order_files(files: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:

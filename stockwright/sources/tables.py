@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwright.sources.csv_tables import read_csv
 from stockwright.sources.filesystem import Folder
-from stockwright.sources.order_exports import read_order_csv
+from stockwright.sources.order_exports import HEADERS, read_order_csv
 from stockwright.sources.schemas import TABLES, require_columns
 
 # Until there is a stored history, the daily table that the roll-up writes takes its place.
@@ -48,7 +48,9 @@ def _open(folder: Folder, table: str) -> DataFrame:
         return folder.spark.read.parquet(path)
     if table == "order_lines":
         return read_order_csv(folder.spark, path)
-    return read_csv(folder.spark, path, TABLES[table])
+    rows = read_csv(folder.spark, path, TABLES[table])
+    # Tables that other tools made from the exports keep the exports' header for the category.
+    return rows.withColumnRenamed(HEADERS["category"], "category")
 
 
 def _locate(folder: Folder, table: str) -> str:

@@ -8,7 +8,7 @@ from pytest import approx
 from stockwright.models import boosting
 from stockwright.models.boosting import BoostingSettings, boost, prepare_examples
 from stockwright.operators.model_rows import FEATURES, SAME_DAY_RATES
-from stockwright.operators.tree_forecasts import backtest_trees
+from stockwright.operators.tree_backtests import backtest_trees
 from stockwright.plans import tree_training
 from stockwright.plans.explanations import fitted_model_attributions
 from stockwright.sources.tables import read_table

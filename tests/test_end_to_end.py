@@ -63,6 +63,11 @@ def test_full_run_keeps_finished_stages_and_redoes_a_half_written_one(spark, dat
     assert len(stored_rows(output_dir, "feature_ranking")) == 12
 
 
+def test_full_run_refuses_an_output_folder_with_a_history_of_its_own(spark, awkward_data):
+    with pytest.raises(ValueError, match="demand_history"):
+        end_to_end.full_run_from_orders(spark, awkward_data, awkward_data)
+
+
 def test_command_line_goes_from_an_export_to_a_plan(spark, sample_data, tmp_path, capsys):
     exports = [file["file_bytes"] for file in stored_rows(sample_data, "order_files")]
     (tmp_path / "order_lines.csv").mkdir()

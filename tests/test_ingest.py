@@ -73,6 +73,16 @@ def test_table_without_a_needed_column_fails_clearly(spark, awkward_data, tmp_pa
         inventory_plan(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("category_header", ["category", "Category Name"])
+def test_csv_table_is_read_by_header_and_must_be_unambiguous(spark, tmp_path, category_header):
+    content = f"yhat,note,ds,{category_header}\n1.5,x,2021-01-01,NA\n"
+    (tmp_path / "seasonal_forecasts.csv").write_text(content)
+    assert read_table(spark, str(tmp_path), "seasonal_forecasts").collect() == [("NA", day(0), 1.5)]
+    write_tables(tmp_path, {"seasonal_forecasts": []})
+    with pytest.raises(ValueError, match="keep only one"):
+        read_table(spark, str(tmp_path), "seasonal_forecasts")
+
+
 def test_export_on_disk_is_read_as_latin_1(spark, tmp_path):
     content = f'{EXPORT_HEADER}\r\n1,N," Caf\xe9, 2""","a\nb\\",1/1/2021 9:05,3,x,0.5,1\r\n2,N\r\n'
     path = tmp_path / "orders.csv"

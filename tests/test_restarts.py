@@ -16,10 +16,11 @@ from stockwright.operators.order_lines import merge_versions
 from stockwright.plans.incremental import add_loads
 from stockwright.sources.filesystem import Folder
 from stockwright.sources.loads import split_into_loads
+from stockwright.sources.order_exports import landing_files
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.stored_table import COMMIT_MARKER, AppendTable, StoredTable
 from stockwright.sources.tables import read_table
-from stockwright.streaming.orders import live_daily_totals
+from stockwright.streaming.orders import live_daily_totals, live_file_ledger
 from tests import brute_force
 from tests.support import DAILY, assert_same_rows, day, stated_rows, stored_rows
 
@@ -195,3 +196,15 @@ def test_live_table_follows_a_folder_in_which_files_land(spark, awkward_data, tm
         stream = spark.readStream.schema(lines.schema).parquet(str(landing))
         totals = live_daily_totals(stream, OutputFolder(spark, output_dir)).catch_up()
         assert totals.agg(F.sum("line_count")).first()[0] == deliveries * usable
+
+
+def test_ledger_follows_exports_on_disk(spark, sample_data, tmp_path, output_dir):
+    exports = [file["file_bytes"] for file in stored_rows(sample_data, "order_files")]
+    landing, expected = tmp_path / "landing", {}
+    landing.mkdir()
+    for name, content in zip(["first.csv", "second.csv"], filter(None, exports)):
+        (landing / name).write_bytes(content)
+        expected[name] = len(brute_force.export_lines(content))
+        live = live_file_ledger(landing_files(spark, str(landing)), OutputFolder(spark, output_dir))
+        ledger = live.catch_up().select("file_name", "record_count")
+        assert sorted(ledger.collect()) == list(expected.items())

@@ -177,6 +177,6 @@ def test_model_is_the_same_after_saving_and_loading(spark, awkward_data, output_
 
 
 def test_oversized_model_is_refused(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_TREES", 39)
-    with pytest.raises(ValueError, match="at most 39 trees"):
+    monkeypatch.setattr(trees, "MAX_NODES", 100)
+    with pytest.raises(ValueError, match="at most 100 nodes"):
         TreeModel.load(spark, awkward_data)

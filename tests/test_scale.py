@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from stockwright.catalog import all_jobs
 from stockwright.operators.lookup import look_up
+from stockwright.operators.order_lines import current_versions
 from stockwright.operators.ranking import rank_all, running_total
 from stockwright.sources.scratch import new_run_folder, shared_folder
+from stockwright.sources.tables import read_table
 from tests.support import assert_same_rows, stated_rows
 
 JOBS = all_jobs()
@@ -87,7 +89,7 @@ def test_series_jobs_shuffle_once(spark, sample_data, capsys, name):
 
 def test_chosen_categories_and_columns_reach_the_scan(spark, sample_data, capsys):
     plan = physical_plan(JOBS["inventory_plan"](spark, sample_data, categories=["a", "b"]), capsys)
-    assert "PushedFilters: [In(category, [a,b])]" in plan
+    assert "PushedFilters: [In(category, [a,b]), IsNotNull(category)]" in plan
     assert "ReadSchema: struct<category:string,quantity:bigint>" in plan
 
 
@@ -95,8 +97,20 @@ def test_latest_forecast_drops_old_rows_before_its_shuffle(spark, sample_data, c
     assert "31, Partial" in physical_plan(JOBS["latest_forecast"](spark, sample_data), capsys)
 
 
-def test_scratch_space_is_the_folder_that_the_session_names(spark):
-    assert new_run_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_copies_of_an_item_are_dropped_before_they_are_shuffled(spark, sample_data, capsys):
+    lines = read_table(spark, sample_data, "order_lines")
+    assert "1, Partial" in physical_plan(current_versions(lines), capsys)
+
+
+def test_order_times_are_parsed_once_per_line(spark, sample_data, capsys):
+    assert physical_plan(JOBS["demand_stats"](spark, sample_data), capsys).count("RLIKE") == 1
+
+
+def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    named = spark.conf.get("spark.checkpoint.dir")
+    assert new_run_folder(spark).startswith(named)
+    assert named in spark.sparkContext.getCheckpointDir()
     assert new_run_folder(spark) != new_run_folder(spark)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from stockwright.models.seasonal import fit_series
+from stockwright.models.seasonal_fit import fit_series
 from stockwright.plans import seasonal_training
 from stockwright.plans.explanations import seasonal_components
 from tests.brute_force import seasonal_value

@@ -1,24 +1,45 @@
 """Every job that has a SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockwright.catalog import all_jobs
 from stockwright.statements import statement_names
-from tests.support import assert_same_rows, stated_rows
+from tests.support import assert_same_rows, rows_of, stated_rows
 
 JOBS = all_jobs()
 STATED_JOBS = sorted(set(JOBS) & set(statement_names()))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs' rows by name and tables. Tiny jobs mostly wait, so several run at once."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
+
+    def run(name: str, folder: str) -> list[dict]:
+        return rows_of(JOBS[name](spark, folder))
+
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data, name):
-    assert_same_rows(JOBS[name](spark, data), stated_rows(data, name))
+def test_job_matches_its_statement(request, results, name, tables):
+    expected = stated_rows(request.getfixturevalue(tables), name)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_runs_on_empty_tables(spark, empty_data, name):
-    expected = stated_rows(empty_data, name) if name in STATED_JOBS else []
-    assert_same_rows(JOBS[name](spark, empty_data), expected)
+@pytest.mark.parametrize("tables", ["empty_data"])
+@pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED_JOBS)))
+def test_other_jobs_return_nothing_for_empty_tables(results, name, tables):
+    assert results[name, tables].result() == []
 
 
 @pytest.mark.parametrize("name", ["inventory_plan", "latest_forecast"])
