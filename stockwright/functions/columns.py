@@ -41,6 +41,15 @@ def round_tenth(column: ColumnOrName) -> Column:
     return F.rint(as_column(column) * 10) / 10
 
 
+def without_noise(value: Column) -> Column:
+    """The value to ten decimals.
+
+    The last digits of a standard deviation depend on the order of its rows. Without them, a value
+    on a rounding tie goes the same way in every run.
+    """
+    return F.rint(value * 1e10) / 1e10
+
+
 def double_array(names: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("double") for name in names))
 

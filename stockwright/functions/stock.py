@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import round_tenth
+from stockwright.functions.columns import round_tenth, without_noise
 
 # Safety factor z for each supported service level, and the one used for any other level.
 SAFETY_FACTORS = {0.90: 1.28, 0.95: 1.65, 0.97: 1.88, 0.99: 2.33}
@@ -44,7 +44,7 @@ def service_level_z(service_level: Parameter) -> Column:
 def safety_stock(demand_std: Column, policy: StockPolicy) -> Column:
     """Units held against the variation of demand while an order is under way."""
     z = service_level_z(policy.service_level)
-    return round_tenth(z * demand_std * F.sqrt(F.lit(policy.lead_time_days)))
+    return round_tenth(without_noise(z * demand_std * F.sqrt(F.lit(policy.lead_time_days))))
 
 
 def reorder_point(mean_demand: Column, demand_std: Column, policy: StockPolicy) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 10_000
+MAX_SLICES = 100_000
 
 # Bounds the broadcast list of keys to split. A key beyond it has less than one ten-thousandth of
 # the rows and is joined in one piece.
@@ -26,9 +27,8 @@ def look_up(
     """
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     frequent = sizes.where(F.col("count") > rows_per_slice).orderBy(F.desc("count"), "_key_hash")
-    splits = frequent.limit(MAX_SPLIT_KEYS).select(
-        "_key_hash", F.ceil(F.col("count") / rows_per_slice).alias("_slices")
-    )
+    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
+    splits = frequent.limit(MAX_SPLIT_KEYS).select("_key_hash", slices.alias("_slices"))
 
     def with_slices(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*keys))

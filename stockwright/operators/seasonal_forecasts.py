@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import errors
@@ -48,12 +48,21 @@ def forecast_ahead(models: DataFrame, days: int) -> DataFrame:
 def period_totals(periods: DataFrame, models: DataFrame) -> DataFrame:
     """The ``total_demand`` of each distinct ``category``, ``first_date`` and ``horizon_days``.
 
-    Each day is floored at 0 before it is added.
+    Each day is floored at 0 before it is added. All horizons from one first date share a running
+    total, so a much-asked category costs no more than its longest horizon per date.
     """
-    modelled = periods.join(ready_models(models), "category")
-    forecasts = _forecast_period(modelled, F.col("first_date"), F.col("horizon_days"))
-    days = forecasts.groupBy("category", "first_date", "horizon_days")
-    return days.agg(F.sum(floor_at_zero("yhat")).alias("total_demand"))
+    start = ["category", "first_date"]
+    asked = periods.groupBy(*start).agg(F.collect_set("horizon_days").alias("horizons"))
+    modelled = asked.join(ready_models(models), "category")
+    days = _forecast_period(modelled, F.col("first_date"), F.array_max("horizons")).select(
+        *start,
+        F.col("step").alias("horizon_days"),
+        F.array_contains("horizons", F.col("step")).alias("is_asked"),
+        floor_at_zero("yhat").alias("demand"),
+    )
+    so_far = Window.partitionBy(*start).orderBy("horizon_days")
+    totals = days.withColumn("total_demand", F.sum("demand").over(so_far))
+    return totals.where("is_asked").drop("is_asked", "demand")
 
 
 def rolling_origin_errors(series: DataFrame) -> DataFrame:
@@ -71,5 +80,5 @@ def rolling_origin_errors(series: DataFrame) -> DataFrame:
 
 
 def _forecast_period(modelled: DataFrame, first_day: Column, days: Column) -> DataFrame:
-    steps = modelled.withColumn("offset", F.explode(F.sequence(F.lit(0), days - 1, F.lit(1))))
-    return evaluate(steps.withColumn("ds", F.date_add(first_day, "offset")))
+    steps = modelled.withColumn("step", F.explode(F.sequence(F.lit(1), days, F.lit(1))))
+    return evaluate(steps.withColumn("ds", F.date_add(first_day, F.col("step") - 1)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import status, stock
-from stockwright.functions.columns import ColumnOrName, round_tenth
+from stockwright.functions.columns import ColumnOrName, round_tenth, without_noise
 from stockwright.functions.dates import month_start
 from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
 from stockwright.operators.series import TOP_CATEGORIES, best_sellers
@@ -96,7 +96,7 @@ def plan_columns(policy: StockPolicy = DEFAULT_POLICY) -> dict[str, Column]:
     is_ok = problem.isNull()
     return {
         "avg_daily_demand": F.when(is_ok, round_tenth(mean)),
-        "demand_std": F.when(is_ok, round_tenth(std)),
+        "demand_std": F.when(is_ok, round_tenth(without_noise(std))),
         "lead_time_days": F.lit(policy.lead_time_days).cast("int"),
         "service_level": F.lit(policy.service_level).cast("double"),
         "safety_stock": F.when(is_ok, stock.safety_stock(std, policy)),

@@ -11,10 +11,10 @@ WITH judged AS (
 )
 SELECT * EXCLUDE (m, s, lead_time_days, service_level, order_cost, holding_cost, z, status),
     if(status = 'ok', round_even(10 * m, 0) / 10, NULL) AS avg_daily_demand,
-    if(status = 'ok', round_even(10 * s, 0) / 10, NULL) AS demand_std,
+    if(status = 'ok', round_even(10 * round(s, 10), 0) / 10, NULL) AS demand_std,
     lead_time_days,
     service_level,
-    if(status = 'ok', round_even(10 * (z * s * sqrt(lead_time_days)), 0) / 10, NULL)
+    if(status = 'ok', round_even(10 * round(z * s * sqrt(lead_time_days), 10), 0) / 10, NULL)
         AS safety_stock,
     round_even(10 * (m * lead_time_days + safety_stock), 0) / 10 AS reorder_point,
     if(status = 'ok' AND m >= 0 AND holding_cost > 0,

@@ -1,8 +1,16 @@
+import random
+
 import pytest
 
 from stockwright.functions.columns import round_tenth
 from stockwright.functions.stock import StockPolicy
-from stockwright.operators.stock_plans import demand_summary, plan_best_sellers, plan_stock
+from stockwright.operators.stock_plans import (
+    calendar_day_summary,
+    demand_summary,
+    month_end_summaries,
+    plan_best_sellers,
+    plan_stock,
+)
 from stockwright.plans.inventory import top_inventory_plan
 from tests.support import DAILY, csv_frame, daily_rows
 
@@ -40,6 +48,16 @@ def test_tenths_are_rounded_half_to_even(spark):
     assert [row[0] for row in values.select(round_tenth("x")).collect()] == [0.2, 0.4, 8.2, 15.2]
 
 
+def test_safety_stock_on_a_rounding_tie_does_not_depend_on_the_order_of_days(spark):
+    # The variance is 7, so the safety stock is exactly 1.65 * 7 = 11.55.
+    quantities = [96, 104, 96, 104, 99, 101, 99, 101, 99, 101, 100]
+    orders = [random.Random(seed).sample(quantities, len(quantities)) for seed in range(40)]
+    rows = [row for name, days in enumerate(orders) for row in daily_rows(str(name), days)]
+    daily = spark.createDataFrame(rows, DAILY)
+    for summarise in [demand_summary, calendar_day_summary, month_end_summaries]:
+        assert {row.safety_stock for row in plan_stock(summarise(daily)).collect()} == {11.6}
+
+
 def test_equal_totals_rank_by_name(spark):
     daily = spark.createDataFrame(daily_rows("b", [6]) + daily_rows("a", [2, 4]), DAILY)
     assert [row.category for row in plan_best_sellers(daily, top_categories=1).collect()] == ["a"]
