@@ -4,7 +4,7 @@ A *pair* is a day on which a category has both forecasts: ``category``, ``order_
 ``quantity``, ``tree_pred`` and ``seasonal_pred``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,15 +68,15 @@ def choose_blends(
     scored = days.groupBy("category").agg(
         F.count("quantity").alias("tree_days"),
         F.count_if(is_pair).alias("pairs"),
-        _grid_scores(actual, weights).alias("scores"),
+        _grid_wapes(actual, weights).alias("wapes"),
         errors.wape(actual, "tree_pred").alias("tree_wape"),
         errors.wape(actual, "seasonal_pred").alias("seasonal_wape"),
     )
-    return scored.withColumn("best", _best_of("scores")).select(
+    return scored.withColumn("best_weight", _best_weight("wapes", weights)).select(
         "category",
         "pairs",
-        F.col("best.weight").alias("best_weight"),
-        F.col("best.wape").alias("best_wape"),
+        "best_weight",
+        F.col("wapes")[F.col("best_weight")].alias("best_wape"),
         "tree_wape",
         "seasonal_wape",
         F.when(F.col("tree_days") == 0, status.NOT_FOUND)
@@ -94,9 +94,8 @@ def blend_pairs(pairs: DataFrame, weights: Sequence[float] = WEIGHT_GRID) -> Dat
         missed = F.sum(F.abs(F.col("quantity") - blend(weight))).over(category)
         return F.try_divide(100 * missed, F.sum("quantity").over(category))
 
-    scores = F.array(*(_score(weight, wape_of(weight)) for weight in weights))
-    best = evaluated_once(_best_of("scores").weight).alias("weight")
-    scored = pairs.withColumn("scores", scores)
+    scored = pairs.withColumn("wapes", _by_weight(weights, wape_of))
+    best = evaluated_once(_best_weight("wapes", weights)).alias("weight")
     weighted = scored.select(*pairs.columns, best).dropna(subset="weight")
     return weighted.withColumn("blend_pred", blend(F.col("weight")))
 
@@ -109,19 +108,19 @@ def judge_out_of_sample(pairs: DataFrame, weights: Sequence[float] = WEIGHT_GRID
     scored = split.groupBy("category").agg(
         F.count_if(~is_test).alias("fit_pairs"),
         F.count_if(is_test).alias("test_pairs"),
-        _grid_scores(earlier, weights).alias("fit_scores"),
-        _grid_scores(later, weights).alias("test_scores"),
+        _grid_wapes(earlier, weights).alias("fit_wapes"),
+        _grid_wapes(later, weights).alias("test_wapes"),
         errors.wape(later, "tree_pred").alias("tree_wape"),
         errors.wape(later, "seasonal_pred").alias("seasonal_wape"),
     )
     tested = scored.where(F.col("test_pairs") > 0)
-    chosen = tested.withColumn("weight", _best_of("fit_scores").weight)
+    chosen = tested.withColumn("weight", _best_weight("fit_wapes", weights))
     return chosen.select(
         "category",
         "fit_pairs",
         "test_pairs",
         "weight",
-        F.map_from_entries("test_scores")[F.col("weight")].alias("blend_wape"),
+        F.col("test_wapes")[F.col("weight")].alias("blend_wape"),
         "tree_wape",
         "seasonal_wape",
     )
@@ -145,7 +144,7 @@ def optimal_weights(pairs: DataFrame, weights: Sequence[float] = WEIGHT_GRID) ->
         F.count("*").alias("pairs"),
         F.min("weight").alias("weight"),
         errors.wape("quantity", blend(F.col("weight"))).alias("best_wape"),
-        F.array_min(_grid_scores(F.col("quantity"), weights).wape).alias("grid_wape"),
+        F.array_min(F.map_values(_grid_wapes(F.col("quantity"), weights))).alias("grid_wape"),
         F.sum("quantity").alias("demand"),
     )
     return scored.where(F.col("demand") > 0).drop("demand")
@@ -172,15 +171,17 @@ def forecast_summary(blended: DataFrame) -> DataFrame:
     )
 
 
-def _score(weight: float, wape: Column) -> Column:
-    return F.struct(F.lit(float(weight)).alias("weight"), wape.alias("wape"))
+def _by_weight(weights: Sequence[float], score: Callable[[float], Column]) -> Column:
+    """A map from each weight to its score."""
+    return F.map_from_arrays(F.lit([*map(float, weights)]), F.array(*map(score, weights)))
 
 
-def _grid_scores(actual: Column, weights: Sequence[float]) -> Column:
-    return F.array(*(_score(weight, errors.wape(actual, blend(weight))) for weight in weights))
+def _grid_wapes(actual: Column, weights: Sequence[float]) -> Column:
+    return _by_weight(weights, lambda weight: errors.wape(actual, blend(weight)))
 
 
-def _best_of(scores: str) -> Column:
-    """The score with the smallest weight among those that tie for the lowest WAPE, or null."""
-    good_enough = F.array_min(F.col(scores).wape) + WAPE_TOLERANCE
-    return F.array_min(F.filter(scores, lambda score: score.wape <= good_enough))
+def _best_weight(wapes: str, weights: Sequence[float]) -> Column:
+    """The smallest weight among those that tie for the lowest WAPE, or null without any WAPE."""
+    good_enough = F.array_min(F.map_values(wapes)) + WAPE_TOLERANCE
+    ascending = sorted(map(float, weights))
+    return F.coalesce(*(F.when(F.col(wapes)[w] <= good_enough, w) for w in ascending))

@@ -1,5 +1,6 @@
 """Jobs that chain other jobs, each reading what the ones before it wrote."""
 
+import hashlib
 import logging
 from itertools import dropwhile
 
@@ -18,6 +19,21 @@ from stockwright.sources.outputs import OutputFolder
 
 logger = logging.getLogger(__name__)
 
+_STAGE_OUTPUTS = {
+    "roll-up": ["daily_demand.parquet"],
+    "trees": [
+        "saved_codes.parquet",
+        "boosted_trees.parquet",
+        "tree_forecasts.csv",
+        "tree_errors.csv",
+        "worst_predictions.csv",
+    ],
+    "seasonal": ["seasonal_models.parquet", "seasonal_forecasts.parquet", "seasonal_errors.csv"],
+    "blend": ["blend_weight_grid.parquet", "blend_report.parquet"],
+    "explanation": ["sample_attributions.parquet", "feature_ranking.parquet"],
+    "plan": ["inventory_plan.csv"],
+}
+
 _PLAN_SUMMARY = {
     "category": "string",
     "units_rank": "int",
@@ -55,45 +71,36 @@ def full_run_from_orders(
 ) -> DataFrame:
     """Run every stage from raw order lines to models, blend, explanation and stock plan.
 
-    Started again with the same ``output_dir``, it keeps the finished stages and resumes at the
-    first one with a missing or half-written output. New orders need a new ``output_dir``.
+    Started again with the same arguments, it keeps the finished stages and resumes at the first
+    one with a missing or half-written output. New orders or settings need a new ``output_dir``.
     """
     output = OutputFolder(spark, output_dir)
+    _claim(output, data_dir, policy, settings)
     folder = output.path
-    if output.find("demand_history.*"):
-        raise ValueError(f"{folder} holds a demand_history, which would take the orders' place")
-    stages = [
-        (["daily_demand.parquet"], lambda: daily_demand(spark, data_dir, folder)),
-        (
-            [
-                "saved_codes.parquet",
-                "boosted_trees.parquet",
-                "tree_forecasts.csv",
-                "tree_errors.csv",
-                "worst_predictions.csv",
-            ],
-            lambda: boosted_backtest(spark, folder, folder, settings=settings),
-        ),
-        (
-            ["seasonal_models.parquet", "seasonal_forecasts.parquet", "seasonal_errors.csv"],
-            lambda: seasonal_backtest(spark, folder, folder),
-        ),
-        (
-            ["blend_weight_grid.parquet", "blend_report.parquet"],
-            lambda: blend_report(spark, folder, folder),
-        ),
-        (
-            ["sample_attributions.parquet", "feature_ranking.parquet"],
-            lambda: explain_boosted(spark, folder, folder),
-        ),
-        (["inventory_plan.csv"], lambda: top_inventory_plan(spark, folder, folder, policy=policy)),
-    ]
-    for outputs, run in dropwhile(lambda stage: all(map(output.is_complete, stage[0])), stages):
-        logger.info("Writing %s", ", ".join(outputs))
-        run()
+    stages = {
+        "roll-up": lambda: daily_demand(spark, data_dir, folder),
+        "trees": lambda: boosted_backtest(spark, folder, folder, settings=settings),
+        "seasonal": lambda: seasonal_backtest(spark, folder, folder),
+        "blend": lambda: blend_report(spark, folder, folder),
+        "explanation": lambda: explain_boosted(spark, folder, folder),
+        "plan": lambda: top_inventory_plan(spark, folder, folder, policy=policy),
+    }
+    for name in dropwhile(lambda name: all(map(output.is_complete, _STAGE_OUTPUTS[name])), stages):
+        logger.info("Running the %s stage", name)
+        stages[name]()
     return _summary(output)
 
 
+def _claim(output: OutputFolder, *arguments: object) -> None:
+    """Refuse a folder whose contents would be mistaken for this run's own."""
+    if output.find("demand_history.*"):
+        raise ValueError(f"{output.path} holds a demand_history, which would hide the new orders")
+    marker = f"_run-{hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]}"
+    if set(output.find("_run-*")) - {marker}:
+        raise ValueError(f"{output.path} holds a run with another data folder or other settings")
+    output.touch(marker)
+
+
 def _summary(output: OutputFolder) -> DataFrame:
     plans = read_csv(output.spark, output.path_of("inventory_plan.csv"), _PLAN_SUMMARY)
     blends = output.spark.read.parquet(output.path_of("blend_report.parquet")).drop("status")

@@ -29,13 +29,21 @@ _FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
 
 def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed order lines from an export file, or a folder of exports that share one header."""
-    records = spark.read.csv(
-        path, header=True, encoding=ENCODING, multiLine=True, escape='"', enforceSchema=False
-    )
+    reader = spark.read.options(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
+    records = reader.csv(path, multiLine=not _is_worth_splitting(spark, path))
     require_columns(path, records.columns, HEADERS.values())
     return records.select(_typed_columns(lambda name: F.col(f"`{HEADERS[name]}`")))
 
 
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether files are big enough for several tasks each, and every line is a whole record."""
+    lines = spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return lines.where(ends_inside_quotes).isEmpty()
+
+
 def landing_files(spark: SparkSession, path: str) -> DataFrame:
     """The exports that land in a folder, as a stream of ``order_files`` rows."""
     columns = "path string, modificationTime timestamp, length bigint, content binary"

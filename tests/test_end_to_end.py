@@ -61,6 +61,8 @@ def test_full_run_keeps_finished_stages_and_redoes_a_half_written_one(spark, dat
         for name in ["pairs", "best_weight", "best_wape", "tree_wape", "seasonal_wape"]:
             assert row[name] == blend.get(name)
     assert len(stored_rows(output_dir, "feature_ranking")) == 12
+    with pytest.raises(ValueError, match="other settings"):
+        end_to_end.full_run_from_orders(spark, data, output_dir)
 
 
 def test_full_run_refuses_an_output_folder_with_a_history_of_its_own(spark, awkward_data):

@@ -90,6 +90,18 @@ def test_export_on_disk_is_read_as_latin_1(spark, tmp_path):
     assert_same_rows(read_order_csv(spark, str(path)), brute_force.export_lines(path.read_bytes()))
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a ""b""', True), ("a\nb", False)])
+def test_big_export_is_split_unless_a_record_spans_lines(spark, tmp_path, note, is_split):
+    records = [f'{n},N,"Caf\xe9","{note * (n == 700)}",1/1/2021 9:05,{n},1,0,1' for n in range(900)]
+    path = tmp_path / "orders.csv"
+    path.write_bytes("\r\n".join([EXPORT_HEADER, *records]).encode("latin-1"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    lines = read_order_csv(session, str(path))
+    assert (lines.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(lines, brute_force.export_lines(path.read_bytes()))
+
+
 def test_files_roll_up_like_lines_and_the_rest_is_quarantined(spark, data, output_dir, tmp_path):
     records = expected_records(data)
     measures = ["quantity", "sales", "discount_rate", "late_delivery_risk"]
