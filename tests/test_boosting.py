@@ -1,3 +1,5 @@
+import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -96,6 +98,21 @@ def test_fit_is_the_same_when_cached_rows_are_lost_in_every_pass(spark, monkeypa
     assert fit(spark, rows, BRIEF) == undisturbed
 
 
+def test_values_that_differ_in_their_last_digit_leave_no_leaf_empty(spark):
+    rates = [math.nextafter(0.07, 0), 0.07, math.nextafter(0.07, 1), 0.3]
+    rows = [
+        row | {"quantity": 100 * (index % 4), FEATURES[0]: rates[index % 4]}
+        for index, row in enumerate(planted_rows(signal=0))
+    ]
+    trees = fit(spark, rows, BRIEF)
+    assert len(trees) > 5
+    for tree in trees:
+        reached = Counter(brute_force.leaf_position(tree, row) for row in rows[:400])
+        leaves = {at: node for at, node in enumerate(tree) if node["leaf_value"] is not None}
+        assert {at: leaf["cover"] for at, leaf in leaves.items()} == dict(reached)
+        assert all(math.isfinite(leaf["leaf_value"]) for leaf in leaves.values())
+
+
 @pytest.mark.parametrize("count", [1, 50])
 def test_constant_demand_is_predicted_exactly(spark, count):
     rows = [row | {"quantity": 20} for row in planted_rows(signal=0)[:count]]
