@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import ColumnOrName
+
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 100_000
 
@@ -17,21 +19,28 @@ def look_up(
     rows: DataFrame,
     answers: DataFrame,
     keys: Sequence[str],
-    row_id: str,
+    row_id: ColumnOrName,
     rows_per_slice: int = ROWS_PER_SLICE,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the columns of its key's one row in ``answers``, or nulls if there is none.
 
     The rows of a frequent key, null included, are spread over slices by ``row_id``, and only that
-    key's answer is copied to each slice.
+    key's answer is copied to each slice. ``key_counts`` saves counting the rows: it has some or
+    all of the keys, each value once, and the ``count`` of its rows.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    if key_counts is None:
+        key_hash = F.xxhash64(*keys)
+        sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    else:
+        key_hash = F.xxhash64(*(key for key in keys if key in key_counts.columns))
+        sizes = key_counts.select(key_hash.alias("_key_hash"), "count")
     frequent = sizes.where(F.col("count") > rows_per_slice).orderBy(F.desc("count"), "_key_hash")
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
     splits = frequent.limit(MAX_SPLIT_KEYS).select("_key_hash", slices.alias("_slices"))
 
     def with_slices(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        hashed = side.withColumn("_key_hash", key_hash)
         return hashed.join(F.broadcast(splits), "_key_hash", "left").fillna({"_slices": 1})
 
     own_slice = F.pmod(F.xxhash64(row_id), F.col("_slices"))
