@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.decontamination import find_contamination
+from stockwright.llm.embedding_dedup import dedup_embeddings
 from stockwright.llm.frames import read_corpus_table
+from stockwright.llm.jaccard_join import jaccard_join
 from stockwright.llm.language_id import identify_language, learn_profiles
+from stockwright.llm.line_dedup import dedup_lines
 from stockwright.llm.mixing import cycled_weights, plan_mix
+from stockwright.llm.token_files import read_token_files, write_token_files
 from stockwright.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_rules
+from stockwright.sources.scratch import new_run_folder
 
+END_ID = 2
+N_SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -18,6 +25,24 @@ URL_RULES = (
 )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document without the lines that are within one edit of an earlier line."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return dedup_lines(docs).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors that are linked by cosines of 0.95 or more, and keep one of each group."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return dedup_embeddings(embeddings).select("vec_id", "n_links", "component_id", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a five-word Jaccard similarity of 0.75 or more."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix of the sources by weights 5, 2, 1 takes."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -46,6 +71,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token ids, and list what reading the files gives back."""
+    path = output_dir or new_run_folder(spark)
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), path, END_ID)
+    stored = read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, with a quarter of them held out from learning."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -29,8 +29,8 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of non-null texts with about ``SLICE_BYTES`` each. No text is cut."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of non-null texts with about ``n_bytes`` each. No text is cut."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff(starts // n_bytes, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
