@@ -20,7 +20,7 @@ def deletion_variants(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, n
     codes = _code_points(line).astype(np.uint64) + 1
     powers = np.cumprod(np.full(len(codes), _BASE, np.uint64))
     yield (codes * powers).sum(keepdims=True).view(np.int64), np.empty((1, 0), np.int32)
-    for n_earlier in range(max_edits):
+    for n_earlier in range(min(max_edits, len(codes))):
         for earlier in combinations_with_replacement(range(len(codes) - n_earlier), n_earlier):
             rest = np.delete(codes, [position + done for done, position in enumerate(earlier)])
             terms = rest * powers[: len(rest)]

@@ -33,7 +33,7 @@ class ShardedCorpus:
     Rows keep their columns and gain ``size`` (UTF-8 bytes of the text plus 1; 1 if it is null),
     ``shard`` and ``slot``. The names ``block_bucket``, ``block_piece`` and ``shard_file`` are used
     in the files, and input columns so named are lost. Repeated rows and null ids are all stored.
-    Equal texts share a shard unless they are too many for one.
+    Equal texts share a hash bucket, and so a shard unless that bucket is too large for one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
