@@ -24,13 +24,17 @@ LINE_PRIOR = 5.0
 WAVE_PRIOR = 10.0
 SLOPE_CHANGE_PRIOR = 0.05
 
-# A cycle that the rows do not cover cannot be told from trend or noise and is held near zero.
+# Waves can swing freely in the phases of a cycle that no row shows. Each such phase narrows their
+# prior by this factor, down to near zero. A phase with few rows counts as partly unseen.
+NARROWING_PER_UNSEEN_PHASE = 4.0
+ROWS_PER_PHASE = 3
 UNSEEN_WAVE_PRIOR = 0.01
-ROWS_PER_WAVE = 3
 
-# From this many rows on, the priors must cost under 2% of error against plain least squares.
-LONG_SERIES_ROWS = 365
+# With a year of rows the priors may cost under 2% of error against plain least squares. The fewer
+# the rows, the more they may cost.
+YEAR_OF_ROWS = 365
 MAX_PRIOR_COST = 1.019
+LOOSENING_STEPS = 100
 
 MAX_ITERATIONS = 200
 FIT_TOLERANCE = 1e-3
@@ -73,7 +77,7 @@ def fit_series(days: np.ndarray, quantities: np.ndarray) -> dict:
         "changes": np.maximum(time[:, None] - knots, 0.0),
     }
     design = np.hstack(list(terms.values()))
-    solution = _coefficients(design, target, _normal_priors(len(days), span))
+    solution = _coefficients(design, target, _normal_priors(days))
     ends = np.cumsum([columns.shape[1] for columns in terms.values()])
     fitted = {name: part.tolist() for name, part in zip(terms, np.split(solution, ends[:-1]))}
     return {
@@ -102,11 +106,14 @@ def _waves(days: np.ndarray, period: float, harmonics: int) -> np.ndarray:
     return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), -1)
 
 
-def _normal_priors(rows: int, span: int) -> np.ndarray:
+def _normal_priors(days: np.ndarray) -> np.ndarray:
     scales = [LINE_PRIOR] * 2
     for period, harmonics in CYCLES.values():
-        is_covered = span + 1 >= int(period) and rows >= ROWS_PER_WAVE * 2 * harmonics
-        scales += [WAVE_PRIOR if is_covered else UNSEEN_WAVE_PRIOR] * 2 * harmonics
+        phases = 2 * harmonics + 1
+        rows = np.bincount((days % period * phases // period).astype(int), minlength=phases)
+        unseen = np.maximum(1 - rows / ROWS_PER_PHASE, 0).sum()
+        scale = max(WAVE_PRIOR / NARROWING_PER_UNSEEN_PHASE**unseen, UNSEEN_WAVE_PRIOR)
+        scales += [scale] * 2 * harmonics
     return np.array(scales)
 
 
@@ -117,16 +124,39 @@ def _coefficients(design: np.ndarray, target: np.ndarray, normal_scales: np.ndar
         return flat
     try:
         solution = _posterior_mode(design, target, normal_scales)
-        if len(target) >= LONG_SERIES_ROWS:
-            plain = np.linalg.lstsq(design[:, : len(normal_scales)], target)[0]
-            plain = np.pad(plain, (0, len(solution) - len(plain)))
-            if _rmse(design, target, solution) > MAX_PRIOR_COST * _rmse(design, target, plain):
-                solution = plain
+        plain = design[:, : len(normal_scales)]
+        allowed = MAX_PRIOR_COST * _rmse(plain, target, np.linalg.lstsq(plain, target)[0])
+        allowed += np.ptp(target) * max(1 - len(target) / YEAR_OF_ROWS, 0)
+        solution = _loosened(design, target, solution, normal_scales, allowed)
     except np.linalg.LinAlgError:
         return flat
     return solution if np.isfinite(solution).all() else flat
 
 
+def _loosened(
+    design: np.ndarray,
+    target: np.ndarray,
+    solution: np.ndarray,
+    normal_scales: np.ndarray,
+    allowed_rmse: float,
+) -> np.ndarray:
+    """The solution with the smallest correction that brings its error down to the allowed one.
+
+    The correction is a ridge fit to the residuals, whose penalty is halved step by step. Changes of
+    slope are as free in it as the line, so they give way long before unseen waves do.
+    """
+    if _rmse(design, target, solution) <= allowed_rmse:
+        return solution
+    changes = len(solution) - len(normal_scales)
+    scales = np.pad(normal_scales, (0, changes), constant_values=LINE_PRIOR)
+    by_row, strengths, by_term = np.linalg.svd(design * scales, full_matrices=False)
+    pulls = strengths * ((target - design @ solution) @ by_row)
+    penalties = strengths[0] ** 2 * 0.5 ** np.arange(LOOSENING_STEPS)
+    candidates = solution + scales * (pulls / np.add.outer(penalties, strengths**2) @ by_term)
+    errors = [max(_rmse(design, target, candidate), allowed_rmse) for candidate in candidates]
+    return candidates[np.argmin(errors)]
+
+
 def _posterior_mode(
     design: np.ndarray, target: np.ndarray, normal_scales: np.ndarray
 ) -> np.ndarray:

@@ -10,7 +10,7 @@ from stockwright.models.seasonal_fit import fit_series
 from stockwright.plans import seasonal_training
 from stockwright.plans.explanations import seasonal_components
 from tests.brute_force import seasonal_value
-from tests.support import csv_frame, grouped, rows_of, series_of, stated_rows, stored_rows
+from tests.support import csv_frame, day, grouped, rows_of, series_of, stated_rows, stored_rows
 
 EPOCH = date(1970, 1, 1)
 
@@ -62,6 +62,29 @@ def test_long_series_fit_about_as_well_as_least_squares(shape, days_open_per_yea
     assert rmse <= 1e-6 + 1.02 * least_squares_rmse(18000 + t, quantities)
 
 
+def forecasts_after(offsets: np.ndarray, quantities: np.ndarray, days: int) -> np.ndarray:
+    model = fitted_to([{"order_date": day(t), "quantity": q} for t, q in zip(offsets, quantities)])
+    return np.array([seasonal_value(model, day(offsets[-1] + step + 1)) for step in range(days)])
+
+
+def test_a_product_sold_100_days_a_year_gets_sane_forecasts():
+    t = np.array([offset for offset in range(1195) if offset % 365 < 100])
+    for seed in range(200):
+        quantities = np.round(np.random.default_rng(seed).normal(50, 7, len(t)))
+        assert np.abs(forecasts_after(t, quantities, 30) - 50).max() < 15
+        rmse = fit_series(18000 + t, quantities)["train_rmse"]
+        assert rmse <= 1.02 * least_squares_rmse(18000 + t, quantities)
+
+
+@pytest.mark.parametrize("rows", range(15, 23))
+def test_a_weekly_pattern_is_continued_without_a_jump_between_row_counts(rows):
+    truth = np.resize([20, 25, 30, 35, 60, 110, 90], rows + 7)
+    draws = truth[:rows] + np.random.default_rng(0).normal(0, 1, (20, rows))
+    forecasts = np.array([forecasts_after(np.arange(rows), observed, 7) for observed in draws])
+    # A forecast without the pattern would miss by 29.
+    assert np.abs(forecasts - truth[rows:]).mean() < 2.5
+
+
 def test_series_that_cannot_be_solved_gets_its_mean():
     with patch("numpy.linalg.solve", side_effect=np.linalg.LinAlgError):
         model = fit_series(np.array([1, 2, 9]), np.array([2, 4, 6]))
