@@ -1,5 +1,6 @@
 """A tree model together with the category dictionary that it was trained with."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,21 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
-        trees = trees_from_table(read_table(spark, folder, "boosted_trees"))
-        return cls(trees, read_table(spark, folder, "saved_codes"))
+        """Read a saved model. Trees and codes of different saves, left by a stop, are refused."""
+        trees, codes = (
+            read_table(spark, folder, name) for name in ["boosted_trees", "saved_codes"]
+        )
+        if _model_id(trees, "tree_id") != _model_id(codes, "category"):
+            raise ValueError(f"{folder} holds trees and codes of different models; train again")
+        return cls(trees_from_table(trees), codes.withMetadata("category", {}))
 
     def save(self, output: OutputFolder) -> None:
         """Write ``boosted_trees``, with splits, leaf values and covers, and ``saved_codes``."""
-        output.write_table("saved_codes", self.dictionary)
-        output.write_table("boosted_trees", trees_to_table(output.spark, self.trees).coalesce(1))
+        stamp = {"model_id": uuid.uuid4().hex}
+        trees = trees_to_table(output.spark, self.trees).coalesce(1)
+        output.write_table("saved_codes", self.dictionary.withMetadata("category", stamp))
+        output.write_table("boosted_trees", trees.withMetadata("tree_id", stamp))
+
+
+def _model_id(table: DataFrame, column: str) -> str | None:
+    return table.schema[column].metadata.get("model_id")

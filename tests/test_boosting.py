@@ -1,6 +1,9 @@
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from threading import Event
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,11 +11,13 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from stockwright.models import boosting
-from stockwright.models.boosting import BoostingSettings, boost, prepare_examples
+from stockwright.models.boosting import BoostingSettings, best_round, boost, prepare_examples
+from stockwright.models.tree_model import TreeModel
 from stockwright.operators.model_rows import FEATURES, SAME_DAY_RATES
 from stockwright.operators.tree_backtests import backtest_trees
 from stockwright.plans import tree_training
 from stockwright.plans.explanations import fitted_model_attributions
+from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.tables import read_table
 from tests import brute_force
 from tests.support import csv_frame, day, grouped, rows_of, stated_rows, stored_rows, wape
@@ -52,14 +57,12 @@ def key_of(row: dict) -> tuple:
     return row["category"], row["order_date"]
 
 
-@pytest.mark.parametrize("trees_per_pass", [1, 4])
-def test_each_leaf_steps_towards_the_mean_residual_of_its_rows(spark, monkeypatch, trees_per_pass):
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+def test_each_leaf_steps_towards_the_mean_residual_of_its_rows(spark):
     rows = [row for row in planted_rows(signal=1) if not row["is_test"]]
-    trees = fit(spark, rows, BoostingSettings(max_rounds=6, trees_per_pass=trees_per_pass))
+    trees = fit(spark, rows, BoostingSettings(max_rounds=6, row_share=1.0))
     assert len(trees) == 7 and max(map(len, trees)) <= 31
     residuals = np.array([row["quantity"] for row in rows], float)
-    for rate, tree in zip([1.0] + [0.05] * 6, trees):
+    for rate, tree in zip([1.0, 1.0] + [0.05] * 5, trees):
         leaves = np.array([brute_force.leaf_position(tree, row) for row in rows])
         assert tree[0]["cover"] == len(rows)
         for leaf in set(leaves):
@@ -68,9 +71,31 @@ def test_each_leaf_steps_towards_the_mean_residual_of_its_rows(spark, monkeypatc
         residuals -= [tree[leaf]["leaf_value"] for leaf in leaves]
 
 
-def test_test_rows_only_choose_the_best_round(spark):
+def test_every_tree_splits_on_the_residuals_of_all_before_it(spark):
+    rows = [row for row in planted_rows(signal=1) if not row["is_test"]]
+    settings = replace(BRIEF, max_depth=1, row_share=1.0, feature_share=1.0)
+    trees = fit(spark, rows, settings)
+    values = np.array([[row[name] for row in rows] for name in FEATURES[:3]])
+    for done, (root, *_) in enumerate(trees[1:], start=1):
+        residuals = np.array([r["quantity"] - brute_force.predict(trees[:done], r) for r in rows])
+
+        def gain(left):
+            return sum(residuals[side].sum() ** 2 / side.sum() for side in (left, ~left))
+
+        best = max(gain(feature <= threshold) for feature in values for threshold in range(8))
+        assert gain(values[root["feature_index"]] <= root["threshold"]) == approx(best)
+
+
+@pytest.mark.parametrize("patience, kept", [(1, 2), (2, 2), (3, 5)])
+def test_patience_counts_the_rounds_after_the_best(patience, kept):
+    assert best_round([5, 4, 4, 6, 3, 3], patience) == kept
+
+
+@pytest.mark.parametrize("first_fit_steps", [1, 10])
+def test_test_rows_only_choose_the_best_round(spark, monkeypatch, first_fit_steps):
+    monkeypatch.setattr(boosting, "FIRST_FIT_STEPS", first_fit_steps)
     rows = planted_rows(signal=0.3)
-    settings = BoostingSettings(max_rounds=40, learning_rate=0.3, patience=5, trees_per_pass=8)
+    settings = BoostingSettings(max_rounds=40, learning_rate=0.3, patience=5)
     unstopped = fit(spark, [row for row in rows if not row["is_test"]], settings)
     losses = [
         sum((r["quantity"] - brute_force.predict(unstopped[:size], r)) ** 2 for r in rows[400:])
@@ -86,16 +111,37 @@ def test_test_rows_only_choose_the_best_round(spark):
         )
 
 
-def test_fit_is_the_same_when_cached_rows_are_lost_in_every_pass(spark, monkeypatch):
-    def after_losing_all_blocks(*arguments):
-        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
-            blocks.unpersist(True)
-        return leaf_moments(*arguments)
+def test_fit_is_the_same_when_cached_rows_keep_getting_lost(spark):
+    rows, done = planted_rows(signal=1), Event()
+
+    def lose_blocks():
+        master = spark.sparkContext._jsc.sc().env().blockManager().master()
+        while not done.wait(0.2):
+            for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+                master.removeRdd(rdd_id, True)
 
-    rows, leaf_moments = planted_rows(signal=1), boosting._leaf_moments
     undisturbed = fit(spark, rows, BRIEF)
-    monkeypatch.setattr(boosting, "_leaf_moments", after_losing_all_blocks)
-    assert fit(spark, rows, BRIEF) == undisturbed
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose_blocks)
+        try:
+            assert fit(spark, rows, BRIEF) == undisturbed
+        finally:
+            done.set()
+    losing.result()
+
+
+def test_fit_is_the_same_at_any_default_parallelism(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 150)
+    settings, models = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for parallelism in [1, 4]:
+            settings.set("spark.default.parallelism", str(parallelism))
+            assert spark.sparkContext.defaultParallelism == parallelism
+            trees = fit(spark, planted_rows(signal=1), BRIEF)
+            models.append([value for tree in trees for node in tree for value in node.values()])
+    finally:
+        settings.remove("spark.default.parallelism")
+    assert models[0] == approx(models[1])
 
 
 def test_values_that_differ_in_their_last_digit_leave_no_leaf_empty(spark):
@@ -104,7 +150,7 @@ def test_values_that_differ_in_their_last_digit_leave_no_leaf_empty(spark):
         row | {"quantity": 100 * (index % 4), FEATURES[0]: rates[index % 4]}
         for index, row in enumerate(planted_rows(signal=0))
     ]
-    trees = fit(spark, rows, BRIEF)
+    trees = fit(spark, rows[:400], BRIEF)
     assert len(trees) > 5
     for tree in trees:
         reached = Counter(brute_force.leaf_position(tree, row) for row in rows[:400])
@@ -143,8 +189,9 @@ def test_backtest_beats_the_rolling_mean_and_saves_what_it_used(spark, sample_da
     assert list(csv_frame(output_dir, "worst_predictions").abs_pct_error) == approx(largest)
 
 
-def test_all_series_model_beats_yesterdays_demand(spark, sample_data):
-    result = rows_of(tree_training.boosted_backtest_all_series(spark, sample_data))
+def test_all_series_model_beats_yesterdays_demand(spark, sample_data, output_dir):
+    job = tree_training.boosted_backtest_all_series
+    result = rows_of(job(spark, sample_data, output_dir, settings=replace(BRIEF, max_rounds=25)))
     rows = sorted(stated_rows(sample_data, "scoring_table"), key=key_of)
     train_end = sorted(row["order_date"] for row in rows)[4 * (len(rows) - 1) // 5]
     holdout = [row for row in rows if row["order_date"] > train_end]
@@ -153,6 +200,8 @@ def test_all_series_model_beats_yesterdays_demand(spark, sample_data):
     assert list(map(key_of, result)) == list(map(key_of, holdout))
     error = wape(actuals, [row["prediction"] for row in result])
     assert error < 0.9 * wape(actuals, [row["lag_1"] for row in holdout])
+    covers = {tree[0]["cover"] for tree in brute_force.saved_trees(output_dir)}
+    assert covers == {len(rows) - len(holdout)}
 
 
 def test_unfiltered_fit_never_sees_the_holdout_or_same_day_rates(spark, sample_data):
@@ -186,6 +235,20 @@ def test_forecasts_come_from_the_reloaded_model(spark, awkward_data, output_dir)
         assert (row["predicted_next_day_demand"], row["status"]) == expected
 
 
+def test_a_save_that_stopped_halfway_is_not_loaded(spark, awkward_data, output_dir):
+    model, output = TreeModel.load(spark, awkward_data), OutputFolder(spark, output_dir)
+    model.save(output)
+    assert TreeModel.load(spark, output_dir).trees == model.trees
+
+    def write_codes_only(name, rows):
+        return OutputFolder.write_table(output, name, rows) if name == "saved_codes" else None
+
+    with patch.object(output, "write_table", write_codes_only):
+        model.save(output)
+    with pytest.raises(ValueError, match="different models"):
+        TreeModel.load(spark, output_dir)
+
+
 def test_fitted_attributions_follow_from_the_saved_model(spark, sample_data, output_dir):
     result = fitted_model_attributions(spark, sample_data, output_dir, settings=BRIEF)
     by_day = grouped(rows_of(result), "category", "order_date")
@@ -199,7 +262,10 @@ def test_fitted_attributions_follow_from_the_saved_model(spark, sample_data, out
 
 
 def test_tuning_validates_within_the_training_side(spark, sample_data):
-    result = tree_training.boosted_tuning(spark, sample_data).orderBy("wape").collect()
+    tuned = tree_training.boosted_tuning(
+        spark, sample_data, settings=BoostingSettings(max_rounds=30)
+    )
+    result = tuned.orderBy("wape").collect()
     training, _ = model_rows_by_side(sample_data)
     fit_end = sorted(row["order_date"] for row in training)[4 * (len(training) - 1) // 5]
     validation = [row for row in training if row["order_date"] > fit_end]
@@ -209,4 +275,4 @@ def test_tuning_validates_within_the_training_side(spark, sample_data):
     assert result[0].wape < baseline
     for row in result:
         assert row.validation_rows == len(validation) == len(training) - row.fit_rows
-        assert 1 <= row.best_round <= 500 and row.baseline_wape == approx(baseline)
+        assert 1 <= row.best_round <= 30 and row.baseline_wape == approx(baseline)
