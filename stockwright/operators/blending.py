@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from stockwright.functions import errors, status
 from stockwright.functions.columns import evaluated_once, floor_at_zero, nan_to_null, one_row_per
+from stockwright.functions.dates import month_start
 from stockwright.operators.accuracy import side_by_side
+from stockwright.operators.profiles import monthly_means
 from stockwright.operators.splits import split_each_series
 
 # The weights that are tried, and the one used where there is no holdout to choose on.
@@ -41,37 +43,35 @@ def pair_forecasts(tree: DataFrame, seasonal: DataFrame) -> DataFrame:
     return align_forecasts(tree, seasonal).dropna(subset=["tree_pred", "seasonal_pred"])
 
 
-def score_weights(pairs: DataFrame, weights: Sequence[float] = WEIGHT_GRID) -> DataFrame:
-    """WAPE and MAPE of each category under each weight."""
-    scores = {
-        weight: {
-            "pairs": F.count("*"),
-            "wape": errors.wape("quantity", blend(weight)),
-            "mape": errors.mape("quantity", blend(weight)),
-        }
-        for weight in weights
-    }
-    return pairs.groupBy("category").agg(one_row_per("weight", scores))
-
-
-def choose_blends(
-    tree: DataFrame, seasonal: DataFrame, weights: Sequence[float] = WEIGHT_GRID
-) -> DataFrame:
-    """For each category in either table, its best weight and each model's own WAPE.
-
-    The weight is chosen on the rows that it is scored on, so ``best_wape`` is optimistic;
-    :func:`judge_out_of_sample` is not.
-    """
+def score_blends(days: DataFrame, weights: Sequence[float] = WEIGHT_GRID) -> DataFrame:
+    """One row for each category of the aligned days, with the errors of all blends on its pairs."""
     is_pair = F.col("tree_pred").isNotNull() & F.col("seasonal_pred").isNotNull()
     actual = F.when(is_pair, F.col("quantity"))
-    days = align_forecasts(tree, seasonal, "full")
-    scored = days.groupBy("category").agg(
+    return days.groupBy("category").agg(
         F.count("quantity").alias("tree_days"),
         F.count_if(is_pair).alias("pairs"),
         _grid_wapes(actual, weights).alias("wapes"),
+        _by_weight(weights, lambda weight: errors.mape(actual, blend(weight))).alias("mapes"),
         errors.wape(actual, "tree_pred").alias("tree_wape"),
         errors.wape(actual, "seasonal_pred").alias("seasonal_wape"),
     )
+
+
+def one_row_per_weight(scored: DataFrame) -> DataFrame:
+    """WAPE and MAPE of each scored category that has pairs, under each weight."""
+    paired = scored.where(F.col("pairs") > 0).select(
+        "*", F.explode("wapes").alias("weight", "wape")
+    )
+    mape = F.col("mapes")[F.col("weight")]
+    return paired.select("category", "weight", "pairs", "wape", mape.alias("mape"))
+
+
+def choose_blends(scored: DataFrame, weights: Sequence[float] = WEIGHT_GRID) -> DataFrame:
+    """For each scored category, its best weight and each model's own WAPE.
+
+    The weight is chosen on the rows that it is scored on, so ``best_wape`` is optimistic;
+    :func:`judge_out_of_sample` is not.
+    """
     return scored.withColumn("best_weight", _best_weight("wapes", weights)).select(
         "category",
         "pairs",
@@ -86,6 +86,30 @@ def choose_blends(
     )
 
 
+def review_months(
+    names: DataFrame, daily: DataFrame, pairs: DataFrame, chosen: DataFrame
+) -> DataFrame:
+    """Each name's demand by month, beside the errors of both models and of its ``chosen`` blend.
+
+    A name with neither demand nor pairs has one row without a month.
+    """
+    named = names.join(chosen.select("category", "status", "best_weight"), "category", "left")
+    month = month_start("order_date").alias("order_month")
+    scored = pairs.join(named, "category").groupBy("category", month)
+    scores = scored.agg(
+        F.count("*").alias("pairs"),
+        errors.wape("quantity", "tree_pred").alias("tree_wape"),
+        errors.wape("quantity", "seasonal_pred").alias("seasonal_wape"),
+        errors.wape("quantity", blend(F.col("best_weight"))).alias("blend_wape"),
+    )
+    months = monthly_means(daily).join(scores, ["category", "order_month"], "full")
+    return (
+        named.join(months, "category", "left")
+        .select(*months.columns[:2], "status", "best_weight", *months.columns[2:])
+        .fillna({"status": status.NOT_FOUND, "observed_days": 0, "pairs": 0})
+    )
+
+
 def blend_pairs(pairs: DataFrame, weights: Sequence[float] = WEIGHT_GRID) -> DataFrame:
     """Add each category's best ``weight`` and the ``blend_pred``; without a weight it drops out."""
     category = Window.partitionBy("category")

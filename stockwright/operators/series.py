@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import status
@@ -39,11 +39,14 @@ def with_absent_names(answers: DataFrame, categories: Sequence[str]) -> DataFram
     """Add a row with the status not_found for each named category that has no answer."""
     if not categories:
         return answers
-    names = F.explode(F.lit(sorted(set(categories)))).alias("category")
-    named = answers.sparkSession.range(1).select(names)
+    named = category_names(answers.sparkSession, categories)
     return named.join(answers, "category", "left").fillna({"status": status.NOT_FOUND})
 
 
+def category_names(spark: SparkSession, categories: Sequence[str]) -> DataFrame:
+    return spark.range(1).select(F.explode(F.lit(sorted(set(categories)))).alias("category"))
+
+
 def leading_category(daily: DataFrame, size: Column) -> DataFrame:
     """One row: the category for which the aggregate ``size`` is largest, or the first by name."""
     sizes = daily.groupBy("category").agg(size.alias("size"))

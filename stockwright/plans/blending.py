@@ -1,27 +1,61 @@
 """Choosing, applying and judging blends of the stored tree and seasonal forecasts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.operators import blending
+from stockwright.operators.series import category_names, select_series, with_absent_names
 from stockwright.plans._inputs import stored_forecasts, stored_pairs
 from stockwright.sources.outputs import OutputFolder
+from stockwright.sources.scratch import materialize
+from stockwright.sources.tables import read_quantities, read_table
 
 
-def blend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def blend_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    categories: Sequence[str] = (),
+) -> DataFrame:
     """Choose each category's best blend and compare it with either model alone.
 
     Writes ``blend_report``, and the MAPE and WAPE of every weight tried to ``blend_weight_grid``.
     """
-    tree, seasonal = stored_forecasts(spark, data_dir)
+    tree, seasonal = (select_series(rows, categories) for rows in stored_forecasts(spark, data_dir))
     output = OutputFolder(spark, output_dir)
-    grid = blending.score_weights(blending.pair_forecasts(tree, seasonal))
-    output.write_table("blend_weight_grid", grid)
-    return output.write_table("blend_report", blending.choose_blends(tree, seasonal))
+    report = with_absent_names(_try_weights(tree, seasonal, output), categories)
+    return output.write_table("blend_report", report.fillna({"pairs": 0}))
+
+
+def named_category_review(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    categories: Sequence[str] | str = (),
+) -> DataFrame:
+    """Review named categories month by month: demand, and the errors of models and blend.
+
+    Without names, those of the saved tree model are reviewed. Writes their ``blend_weight_grid``.
+    """
+    categories = [categories] if isinstance(categories, str) else categories
+    if categories:
+        names = category_names(spark, categories)
+    else:
+        names = read_table(spark, data_dir, "saved_codes", "category").distinct()
+    daily, tree, seasonal = (
+        select_series(rows, categories).join(names, "category", "left_semi")
+        for rows in [read_quantities(spark, data_dir), *stored_forecasts(spark, data_dir)]
+    )
+    chosen = _try_weights(tree, seasonal, OutputFolder(spark, output_dir))
+    return blending.review_months(names, daily, blending.pair_forecasts(tree, seasonal), chosen)
 
 
 def blend_weight_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score eight blends, from 0% to 70% trees, for every category."""
-    return blending.score_weights(stored_pairs(spark, data_dir))
+    return blending.one_row_per_weight(blending.score_blends(stored_pairs(spark, data_dir)))
 
 
 def blended_forecast(
@@ -48,3 +82,10 @@ def blend_out_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_weight_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each category's best blend weight anywhere from 0 to 1, beyond the grid."""
     return blending.optimal_weights(stored_pairs(spark, data_dir))
+
+
+def _try_weights(tree: DataFrame, seasonal: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write every weight's errors and return each category's best, both from a single join."""
+    scored = materialize(blending.score_blends(blending.align_forecasts(tree, seasonal, "full")))
+    output.write_table("blend_weight_grid", blending.one_row_per_weight(scored))
+    return blending.choose_blends(scored)
