@@ -11,6 +11,9 @@ from stockwright.models.trees import Tree
 from stockwright.operators.model_rows import FEATURES
 from stockwright.operators.tree_forecasts import with_prediction
 
+# Attributions this close count as equally strong.
+ATTRIBUTION_TOLERANCE = 1e-9
+
 
 def with_attributions(rows: DataFrame, trees: list[Tree]) -> DataFrame:
     """Add the model's ``base_value`` and ``attributions``, an array in the features' order."""
@@ -74,6 +77,23 @@ def strongest_features(rows: DataFrame, trees: list[Tree], count: int) -> DataFr
     )
 
 
+def with_main_feature(rows: DataFrame, trees: list[Tree]) -> DataFrame:
+    """Add the ``main_feature`` that moves each prediction most, and its ``main_attribution``.
+
+    Of equally strong features, the first by name is taken.
+    """
+    entries = (
+        F.when(
+            F.abs(attribution) >= F.col("strongest") - ATTRIBUTION_TOLERANCE,
+            F.struct(F.lit(name).alias("main_feature"), attribution.alias("main_attribution")),
+        )
+        for name, attribution in sorted(_attributions().items())
+    )
+    strongest = F.greatest(F.array_max("attributions"), -F.array_min("attributions"))
+    explained = with_attributions(rows, trees).withColumn("strongest", strongest)
+    return explained.withColumn("main", F.coalesce(*entries)).select(*rows.columns, "main.*")
+
+
 def _attributions() -> dict[str, Column]:
     return {name: F.col("attributions")[index] for index, name in enumerate(FEATURES)}
 

@@ -95,9 +95,9 @@ def training_rows(
     return _complete(add_features(days), scope.features)
 
 
-def scoring_rows(daily: DataFrame, dictionary: DataFrame) -> DataFrame:
+def scoring_rows(daily: DataFrame, dictionary: DataFrame, *extra_columns: str) -> DataFrame:
     """Every day of every category that has enough history, with missing rates set to 0."""
-    return _complete(encode(_scoring_features(daily), dictionary), FEATURES)
+    return _complete(encode(_scoring_features(daily), dictionary), FEATURES, *extra_columns)
 
 
 def latest_rows(daily: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -111,6 +111,6 @@ def _scoring_features(daily: DataFrame) -> DataFrame:
     return add_features(daily).withColumns({name: zero_if_missing(name) for name in SAME_DAY_RATES})
 
 
-def _complete(featured: DataFrame, features: Sequence[str]) -> DataFrame:
-    rows = featured.select("category", "order_date", "quantity", *features)
+def _complete(featured: DataFrame, features: Sequence[str], *extra_columns: str) -> DataFrame:
+    rows = featured.select("category", "order_date", "quantity", *features, *extra_columns)
     return rows.dropna(subset=["quantity", *features])

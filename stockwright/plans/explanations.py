@@ -5,20 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.errors import abs_pct_error
 from stockwright.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators import attributions, model_rows
 from stockwright.operators.model_rows import FEATURES
 from stockwright.operators.ranking import SAMPLE_ROWS, SAMPLE_SEED, sample_exactly
-from stockwright.operators.rollup import DAY_KEYS
+from stockwright.operators.rollup import DAY_KEYS, DAY_MEASURES
 from stockwright.operators.seasonal_forecasts import decompose
 from stockwright.operators.series import as_series, select_series
+from stockwright.operators.splits import holdout_side, split_by_date
 from stockwright.operators.tree_backtests import backtest_trees
+from stockwright.operators.tree_forecasts import with_prediction
 from stockwright.plans._inputs import model_and_rows
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached, materialize
 from stockwright.sources.tables import read_quantities, read_table
 
+_DIAGNOSED_COLUMNS = [
+    *DAY_KEYS,
+    *DAY_MEASURES,
+    "category_code",
+    *["year", "month", "day", "day_of_week", "week_of_year", "is_weekend"],
+    *["lag_1", "lag_7", "lag_14", "lag_30", "rolling_mean_7", "rolling_mean_30"],
+]
+
 
 def explain_boosted(
     spark: SparkSession,
@@ -93,6 +104,22 @@ def fitted_model_attributions(
     return attributions.one_row_per_feature(explained, "prediction")
 
 
+def holdout_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the saved model's holdout predictions with all their features and strongest driver.
+
+    Writes ``holdout_diagnostics.csv``, from which a bad prediction can be traced.
+    """
+    model, history = TreeModel.load(spark, data_dir), read_table(spark, data_dir, "demand_history")
+    rows = model_rows.scoring_rows(history, model.dictionary, "sales", "year", "day", "lag_30")
+    holdout = holdout_side(split_by_date(rows)).select(*_DIAGNOSED_COLUMNS)
+    error = abs_pct_error("quantity", "prediction")
+    scored = with_prediction(holdout, model.trees).withColumn("abs_pct_error", error)
+    explained = attributions.with_main_feature(scored, model.trees)
+    return OutputFolder(spark, output_dir).write_csv("holdout_diagnostics", explained)
+
+
 def seasonal_components(
     spark: SparkSession, data_dir: str, *, categories: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.functions.stock import DEFAULT_POLICY, SAFETY_FACTORS, StockPolicy
 from stockwright.operators import blending, lead_time, stock_plans
 from stockwright.operators.order_lines import brand_lines
+from stockwright.operators.policy_replay import replay_policy
 from stockwright.operators.rollup import daily_sum
 from stockwright.operators.series import TOP_CATEGORIES, select_series, with_absent_names
 from stockwright.operators.stock_plans import POLICY_COLUMNS, demand_summary, plan_stock
@@ -43,6 +44,13 @@ def top_inventory_plan(
     return OutputFolder(spark, output_dir).write_csv("inventory_plan", plans)
 
 
+def stock_policy_backtest(
+    spark: SparkSession, data_dir: str, *, policy: StockPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Run each category's stock plan against its holdout demand: lost sales, orders and cost."""
+    return replay_policy(read_quantities(spark, data_dir), policy)
+
+
 def inventory_policy_grid(
     spark: SparkSession,
     data_dir: str,

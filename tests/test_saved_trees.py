@@ -180,3 +180,22 @@ def test_oversized_model_is_refused(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(trees, "MAX_NODES", 100)
     with pytest.raises(ValueError, match="at most 100 nodes"):
         TreeModel.load(spark, awkward_data)
+
+
+def test_diagnostics_export_each_holdout_row_with_its_main_driver(spark, awkward_data, output_dir):
+    rows = rows_of(explanations.holdout_diagnostics(spark, awkward_data, output_dir))
+    exported, saved = grouped(rows, "category", "order_date"), brute_force.saved_trees(awkward_data)
+    features = grouped(stated_rows(awkward_data, "demand_features"), "category", "order_date")
+    scoring = stated_rows(awkward_data, "scoring_table")
+    train_end = sorted(row["order_date"] for row in scoring)[4 * (len(scoring) - 1) // 5]
+    holdout = [row for row in scoring if row["order_date"] > train_end]
+    assert len(rows) == len(exported) == len(holdout)
+    for row in holdout[::5]:
+        key, values = (row["category"], row["order_date"]), brute_force.shapley(saved, row)
+        main = min(values, key=lambda name: (-abs(values[name]), name))
+        predicted, actual = brute_force.predict(saved, row), row["quantity"]
+        error = 100 * abs(actual - predicted) / actual if actual else None
+        expected = features[key][0] | row | {"prediction": predicted, "abs_pct_error": error}
+        expected |= {"main_feature": main, "main_attribution": values[main]}
+        (found,) = exported[key]
+        assert found == approx({name: expected[name] for name in found})

@@ -1,4 +1,6 @@
+import math
 import random
+import statistics
 
 import pytest
 
@@ -11,8 +13,8 @@ from stockwright.operators.stock_plans import (
     plan_best_sellers,
     plan_stock,
 )
-from stockwright.plans.inventory import top_inventory_plan
-from tests.support import DAILY, csv_frame, daily_rows
+from stockwright.plans.inventory import stock_policy_backtest, top_inventory_plan
+from tests.support import DAILY, csv_frame, daily_rows, series_of
 
 
 def plan_of(spark, quantities, **terms):
@@ -67,3 +69,33 @@ def test_plan_is_written_in_rank_order_and_replaced(spark, sample_data, output_d
     for count in [15, 4]:
         top_inventory_plan(spark, sample_data, output_dir, top_categories=count)
         assert list(csv_frame(output_dir, "inventory_plan").units_rank) == [*range(1, count + 1)]
+
+
+def replayed(demands: list[int], level: int, lot: int) -> tuple:
+    stock, orders, losses, stocks = level + lot, {}, [], []
+    for today, demand in enumerate(demands):
+        stock += orders.get(today - 7, 0)
+        losses.append(max(demand - stock, 0))
+        stock = max(stock - demand, 0)
+        stocks.append(stock)
+        position = stock + sum(units for placed, units in orders.items() if placed > today - 7)
+        if position <= level:
+            orders[today] = lot * ((level - position) // lot + 1)
+    fill_rate = 1 - sum(losses) / sum(demands) if sum(demands) else None
+    counts = len(demands), sum(demands), sum(losses), len(orders), sum(map(bool, losses))
+    return *counts, fill_rate, statistics.fmean(stocks), 50 * len(orders) + 2 * sum(stocks) / 365
+
+
+def test_policy_backtest_equals_a_day_by_day_replay(spark, data):
+    expected = {}
+    for name, days in series_of(data).items():
+        cut = 4 * (len(days) - 1) // 5 + 1
+        training = [row["quantity"] for row in days[:cut]]
+        if cut >= 10 and (mean := statistics.fmean(training)) > 0:
+            safety = round(10 * 1.65 * statistics.stdev(training) * math.sqrt(7)) / 10
+            level = math.ceil(round(10 * (mean * 7 + safety)) / 10)
+            lot = math.ceil(round(10 * math.sqrt(365 * mean * 50)) / 10)
+            sold = {(row["order_date"] - days[cut - 1]["order_date"]).days: row["quantity"] for row in days}
+            demands = [max(sold.get(step + 1, 0), 0) for step in range(max(sold))]
+            expected[name] = pytest.approx((level, lot, *replayed(demands, level, lot)), rel=1e-12)
+    assert {row[0]: row[1:] for row in stock_policy_backtest(spark, data).collect()} == expected
