@@ -66,6 +66,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
         parsing = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
         parsing = {"nargs": "+", "type": type(default[0]) if default else str, "metavar": "VALUE"}
+    elif isinstance(default, str):
+        parsing = {"metavar": "TEXT"}
     elif isinstance(default, float):
         parsing = {"type": float, "metavar": "X"}
     else:

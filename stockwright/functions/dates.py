@@ -5,19 +5,38 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.columns import ColumnOrName, as_column
 
-# month/day/year hour:minute, as in "3/7/2024 9:05".
-ORDER_TIME_PATTERN = r"\A\d\d?/\d\d?/(?!0000)\d{4} (?:[01]?\d|2[0-3]):[0-5]\d\z"
+MONTH_FIRST, ISO, DAY_FIRST = "month_first", "iso", "day_first"
+
+# The shapes of "3/7/2024 9:05", "2024-03-07 09:05:00" and "7/3/2024 9:05".
+_SLASHED = r"\A\d\d?/\d\d?/(?!0000)\d{4} (?:[01]?\d|2[0-3]):[0-5]\d\z"
+TIME_PATTERNS = {
+    MONTH_FIRST: _SLASHED,
+    ISO: r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z",
+    DAY_FIRST: _SLASHED,
+}
 SATURDAY = 5
 
 
-def parse_order_time(text: ColumnOrName) -> Column:
-    """The zoneless time that an order's text names; null unless it is a real date and time."""
+def parse_order_time(text: ColumnOrName, time_format: str = MONTH_FIRST) -> Column:
+    """The zoneless time that an order's text names; null unless it is a real date and time.
+
+    ``time_format`` is month_first, iso, day_first or a Spark pattern such as ``dd.MM.yyyy HH:mm``.
+    """
     text = as_column(text)
+    if time_format not in TIME_PATTERNS:
+        # The JSON reader is the one parser that takes a pattern, needs no zone and never fails.
+        options = {"timestampNTZFormat": time_format}
+        return F.from_json(F.to_json(F.array(text)), "array<timestamp_ntz>", options)[0]
+    iso = text if time_format == ISO else _slashed_as_iso(text, time_format)
+    return F.when(text.rlike(TIME_PATTERNS[time_format]), iso.try_cast("timestamp_ntz"))
+
+
+def _slashed_as_iso(text: Column, time_format: str) -> Column:
     year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    clock = F.substring_index(text, " ", -1)
-    iso = F.concat(year, F.lit("-"), month_and_day, F.lit(" "), clock)
-    return F.when(text.rlike(ORDER_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
+    first = F.substring_index(text, "/", 1)
+    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    month, day = (first, second) if time_format == MONTH_FIRST else (second, first)
+    return F.concat_ws(" ", F.concat_ws("-", year, month, day), F.substring_index(text, " ", -1))
 
 
 def month_start(date: ColumnOrName) -> Column:

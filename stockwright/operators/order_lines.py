@@ -4,22 +4,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import evaluated_once, is_missing, one_row_per, sum_or_zero
-from stockwright.functions.dates import parse_order_time
+from stockwright.functions.dates import MONTH_FIRST, parse_order_time
+from stockwright.operators.lookup import look_up
 
 
-def with_order_time(lines: DataFrame) -> DataFrame:
+def with_order_time(lines: DataFrame, time_format: str = MONTH_FIRST) -> DataFrame:
     """Add ``order_time`` and ``order_date``, null where ``order_ts`` names no valid time.
 
     An ``order_ts`` that is not text is taken as already parsed.
     """
     if dict(lines.dtypes)["order_ts"] == "string":
-        time = evaluated_once(parse_order_time("order_ts"))
+        time = evaluated_once(parse_order_time("order_ts", time_format))
     else:
         time = F.col("order_ts").cast("timestamp_ntz")
     timed = lines.withColumn("order_time", time)
     return timed.withColumn("order_date", F.col("order_time").cast("date"))
 
 
+def with_parsed_times(lines: DataFrame, time_format: str) -> DataFrame:
+    """The lines with ``order_ts`` as a time, so that later steps need not know its format."""
+    timed = with_order_time(lines, time_format)
+    return timed.withColumn("order_ts", F.col("order_time")).drop("order_time", "order_date")
+
+
 def dated_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """The lines that have a valid time and a value in every key column."""
     for key in keys:
@@ -47,10 +54,10 @@ def _warnings() -> dict[str, Column]:
     }
 
 
-def screen(lines: DataFrame) -> DataFrame:
+def screen(lines: DataFrame, time_format: str = MONTH_FIRST) -> DataFrame:
     """Add the order time and ``reject_reason``: the first defect that keeps a line out, or null."""
     reasons = [F.when(fails, reason) for reason, fails in _rejections().items()]
-    return with_order_time(lines).withColumn("reject_reason", F.coalesce(*reasons))
+    return with_order_time(lines, time_format).withColumn("reject_reason", F.coalesce(*reasons))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -97,6 +104,17 @@ def merge_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return current_versions(stored.unionByName(delivered))
 
 
+def version_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The versions that a delivery makes current, and with ``is_withdrawn`` those they replace."""
+    stored_at = stored.select("order_item_id", F.col("loaded_at").alias("_stored_at"))
+    offered = current_versions(delivered).join(stored_at, "order_item_id", "left")
+    is_newer = F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at"))
+    newer = offered.where(is_newer).drop("_stored_at")
+    replaced = stored.join(newer.select("order_item_id"), "order_item_id", "left_semi")
+    withdrawn = replaced.withColumn("is_withdrawn", F.lit(True))
+    return newer.withColumn("is_withdrawn", F.lit(False)).unionByName(withdrawn)
+
+
 def redelivery_effect(lines: DataFrame) -> DataFrame:
     """Per category, the units of all delivered lines beside those of the current versions alone."""
     delivered = lines.withColumn("is_current", F.lit(False))
@@ -117,9 +135,9 @@ def brand_lines(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> Data
     """Order lines from normalised order tables, with each part's brand as the category."""
     # The cast alone would let exactly 2**63 through, as the largest bigint.
     units = F.when(F.col("l_quantity") < 2.0**63, F.col("l_quantity").try_cast("bigint"))
-    sold = lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"))
-    return sold.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).select(
-        F.col("p_brand").alias("category"),
-        F.col("o_orderdate").alias("order_ts"),
-        units.alias("quantity"),
+    brands = part.select(F.col("p_partkey").alias("l_partkey"), F.col("p_brand").alias("category"))
+    times = orders.select(
+        F.col("o_orderkey").alias("l_orderkey"), F.col("o_orderdate").alias("order_ts")
     )
+    sold = look_up(lineitem, brands, ["l_partkey"], "l_orderkey").dropna(subset="category")
+    return sold.join(times, "l_orderkey").select("category", "order_ts", units.alias("quantity"))

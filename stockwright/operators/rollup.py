@@ -28,8 +28,15 @@ def _additive_totals() -> dict[str, Column]:
     }
 
 
+def _means() -> dict[str, Column]:
+    return {
+        "avg_discount_rate": F.try_divide("discount_sum", "discount_count"),
+        "late_delivery_risk": F.try_divide("late_risk_sum", "late_risk_count"),
+    }
+
+
 def daily_totals(lines: DataFrame, with_arrivals: bool = False) -> DataFrame:
-    """Sums and counts per category and day. Unlike means, they can be merged across loads.
+    """Daily demand with the sums and counts behind its means, which let loads be merged.
 
     ``with_arrivals`` adds how many of the day's lines came late and when the last one came.
     """
@@ -39,7 +46,7 @@ def daily_totals(lines: DataFrame, with_arrivals: bool = False) -> DataFrame:
         totals["late_lines"] = F.count_if(delay > ON_TIME_DAYS)
         totals["last_loaded_at"] = F.max("loaded_at")
     days = dated_lines(lines, "category").groupBy(*DAY_KEYS)
-    return days.agg(*(total.alias(name) for name, total in totals.items()))
+    return days.agg(*(total.alias(name) for name, total in totals.items())).withColumns(_means())
 
 
 def merge_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -47,21 +54,14 @@ def merge_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     merged = [
         (F.max(name) if name == "last_loaded_at" else F.sum(name)).alias(name)
         for name in new.columns
-        if name not in DAY_KEYS
+        if name not in [*DAY_KEYS, *_means()]
     ]
-    return stored.unionByName(new).groupBy(*DAY_KEYS).agg(*merged)
+    return stored.unionByName(new).groupBy(*DAY_KEYS).agg(*merged).withColumns(_means())
 
 
 def demand_from_totals(totals: DataFrame, *extra_columns: str) -> DataFrame:
     """The daily demand table: two sums, and two plain means over the day's lines."""
-    return totals.select(
-        *DAY_KEYS,
-        "quantity",
-        "sales",
-        F.try_divide("discount_sum", "discount_count").alias("avg_discount_rate"),
-        F.try_divide("late_risk_sum", "late_risk_count").alias("late_delivery_risk"),
-        *extra_columns,
-    )
+    return totals.select(*DAY_KEYS, *DAY_MEASURES, *extra_columns)
 
 
 def roll_up(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
 from stockwright.models.boosting import DEFAULT_BOOSTING, BoostingSettings
+from stockwright.operators.rollup import LINE_COLUMNS
 from stockwright.plans.blending import blend_report, blended_forecast
 from stockwright.plans.explanations import explain_boosted
 from stockwright.plans.ingest import daily_demand
@@ -15,7 +16,10 @@ from stockwright.plans.inventory import top_inventory_plan
 from stockwright.plans.seasonal_training import seasonal_backtest
 from stockwright.plans.tree_training import boosted_backtest
 from stockwright.sources.csv_tables import read_csv
+from stockwright.sources.loads import content_digest
+from stockwright.sources.order_exports import DEFAULT_EXPORT, ExportFormat
 from stockwright.sources.outputs import OutputFolder
+from stockwright.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -66,19 +70,22 @@ def full_run_from_orders(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    export: ExportFormat = DEFAULT_EXPORT,
     policy: StockPolicy = DEFAULT_POLICY,
     settings: BoostingSettings = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Run every stage from raw order lines to models, blend, explanation and stock plan.
 
     Started again with the same arguments, it keeps the finished stages and resumes at the first
-    one with a missing or half-written output. New orders or settings need a new ``output_dir``.
+    one with a missing or half-written output. The folder of a run on other orders or settings is
+    refused.
     """
     output = OutputFolder(spark, output_dir)
-    _claim(output, data_dir, policy, settings)
+    lines = read_table(spark, data_dir, "order_lines", *LINE_COLUMNS, export=export)
+    _claim(output, content_digest(lines), export, policy, settings)
     folder = output.path
     stages = {
-        "roll-up": lambda: daily_demand(spark, data_dir, folder),
+        "roll-up": lambda: daily_demand(spark, data_dir, folder, export=export),
         "trees": lambda: boosted_backtest(spark, folder, folder, settings=settings),
         "seasonal": lambda: seasonal_backtest(spark, folder, folder),
         "blend": lambda: blend_report(spark, folder, folder),
@@ -97,7 +104,7 @@ def _claim(output: OutputFolder, *arguments: object) -> None:
         raise ValueError(f"{output.path} holds a demand_history, which would hide the new orders")
     marker = f"_run-{hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]}"
     if set(output.find("_run-*")) - {marker}:
-        raise ValueError(f"{output.path} holds a run with another data folder or other settings")
+        raise ValueError(f"{output.path} holds a run with other orders or other settings")
     output.touch(marker)
 
 

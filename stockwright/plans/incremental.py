@@ -4,8 +4,6 @@ Run again with the same ``output_dir``, each job carries on from what is already
 whether the last run finished or was stopped.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,10 @@ from stockwright.operators.features import add_features, features_of_new_days
 from stockwright.operators.order_lines import merge_versions
 from stockwright.operators.stock_plans import demand_summary, plan_changes, plan_stock
 from stockwright.plans._inputs import current_history, rolled_up_orders
-from stockwright.sources.loads import LOADS, Load, delivered_after, loaded_through, split_into_loads
+from stockwright.sources.loads import LOADS, split_into_loads
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached, materialize
-from stockwright.sources.stored_table import AppendTable, StoredTable
+from stockwright.sources.stored_table import AppendTable, StoredTable, item_part
 from stockwright.sources.tables import read_table, read_whole_table
 
 
@@ -28,13 +26,13 @@ def order_lines_upsert(
 ) -> DataFrame:
     """Keep the latest version of each order item, so that redeliveries do not inflate demand.
 
-    Maintains the stored table ``current_order_lines``, by month of delivery. A load rewrites its
-    own months and those that hold an item it delivers again.
+    Maintains the stored table ``current_order_lines``, by ranges of item ids; a load rewrites only
+    the ranges that it names. Lines may come in any order and any number of times.
     """
     lines = read_whole_table(spark, data_dir, "order_lines", "order_item_id", "loaded_at")
-    output, month = OutputFolder(spark, output_dir), month_number("loaded_at")
-    table = StoredTable(output, "current_order_lines", lines.schema, month, "order_item_id")
-    for load in _pending_loads(table, lines, loads):
+    output = OutputFolder(spark, output_dir)
+    table = StoredTable(output, "current_order_lines", lines.schema, item_part())
+    for load in split_into_loads(lines, loads):
         table.merge(load.lines, merge_versions, load.name)
     return table.read()
 
@@ -44,22 +42,27 @@ def daily_demand_incremental(
 ) -> DataFrame:
     """Keep daily demand current load by load, correcting earlier days when their lines come late.
 
-    Maintains the stored table ``daily_totals``. A load rewrites only the months it has lines for.
+    Maintains the stored table ``daily_totals``; a load rewrites only the months it has lines for.
+    The lines taken in are logged in ``counted_lines`` by month of delivery, and a load adds only
+    those that are not there yet. So it may repeat earlier loads in whole or in part.
     """
-    lines = read_table(spark, data_dir, "order_lines", *rollup.LINE_COLUMNS, "loaded_at")
+    columns = ["order_item_id", "loaded_at", *rollup.LINE_COLUMNS]
+    lines = read_table(spark, data_dir, "order_lines", *columns)
     schema = rollup.daily_totals(lines, with_arrivals=True).schema
     output = OutputFolder(spark, output_dir)
+    log = AppendTable(output, "counted_lines", lines.schema, month_number("loaded_at"))
     table = StoredTable(output, "daily_totals", schema, month_number("order_date"))
-    add_loads(table, _pending_loads(table, lines, loads))
-    return rollup.demand_from_totals(table.read(), "line_count", "late_lines", "last_loaded_at")
 
+    def follow_log() -> None:
+        for name, counted in log.changes_not_in(table):
+            with cached(rollup.daily_totals(counted, with_arrivals=True)) as days:
+                table.merge(days, rollup.merge_totals, name)
 
-def add_loads(totals: StoredTable, loads: Iterable[Load]) -> None:
-    """Add loads, oldest first, to stored daily totals. What an applied load covered is skipped."""
-    for load in loads:
-        unseen = delivered_after(load.lines, loaded_through(totals.applied()))
-        with cached(rollup.daily_totals(unseen, with_arrivals=True)) as days:
-            totals.merge(days, rollup.merge_totals, load.name)
+    follow_log()
+    for load in split_into_loads(lines, loads):
+        log.write(load.lines.exceptAll(log.read_parts_of(load.lines)), load.name)
+        follow_log()
+    return rollup.demand_from_totals(table.read(), "line_count", "late_lines", "last_loaded_at")
 
 
 def daily_demand_upsert(
@@ -115,7 +118,3 @@ def inventory_plan_refresh(
     if not changed.isEmpty():
         table.upsert(changed, ["category"])
     return plan_changes(starting, table.read())
-
-
-def _pending_loads(table: StoredTable, lines: DataFrame, count: int) -> list[Load]:
-    return split_into_loads(delivered_after(lines, loaded_through(table.applied())), count)

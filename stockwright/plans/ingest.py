@@ -1,16 +1,25 @@
 """From raw orders to the daily demand table that all other jobs read."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import month_start
-from stockwright.operators import order_lines
+from stockwright.functions.dates import MONTH_FIRST, month_start
+from stockwright.operators import order_lines, profiles, time_formats
 from stockwright.operators.rollup import DAY_KEYS, LINE_COLUMNS, roll_up
-from stockwright.sources.order_exports import parse_order_files
+from stockwright.sources.order_exports import (
+    DEFAULT_EXPORT,
+    ExportFormat,
+    parse_order_files,
+    raw_records,
+)
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached
 from stockwright.sources.tables import across_cores, read_table, read_whole_table
 
+logger = logging.getLogger(__name__)
+
 
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw Latin-1 order exports into typed order lines."""
@@ -18,35 +27,63 @@ def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_order_files(across_cores(files))
 
 
+def raw_export_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 5
+) -> DataFrame:
+    """Profile every column of the raw exports: gaps, distinct values, range of numbers and times.
+
+    Writes ``export_profile``, and the first records with all their fields to ``export_preview``.
+    """
+    files = read_table(spark, data_dir, "order_files", "file_id", "file_bytes")
+    records, output = raw_records(across_cores(files)), OutputFolder(spark, output_dir)
+    profile = output.write_table("export_profile", profiles.column_profiles(records))
+    n_records, n_columns = profile.agg(F.max("record_count"), F.count("*")).first()
+    logger.info("The exports have %d records of %d columns", n_records or 0, n_columns)
+    first = records.where(F.col("record_no") > 0).orderBy("file_id", "record_no").limit(count)
+    for record in output.write_table("export_preview", first).collect():
+        logger.info("%.1000s", list(zip(record.header, record.fields)))
+    return profile
+
+
 def order_files_to_daily_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    time_format: str = MONTH_FIRST,
 ) -> DataFrame:
     """Roll raw order exports up into the daily demand CSV.
 
     Writes ``daily_demand.csv``. Records left out go to ``rejected_records`` with their reason.
     """
     output = OutputFolder(spark, output_dir)
-    with cached(order_lines.screen(read_order_files(spark, data_dir))) as screened:
+    with cached(order_lines.screen(read_order_files(spark, data_dir), time_format)) as screened:
         output.write_table("rejected_records", order_lines.rejected(screened))
         timed = order_lines.accepted(screened).withColumn("order_ts", F.col("order_time"))
         return output.write_csv("daily_demand", _with_weekday(roll_up(timed)).orderBy(*DAY_KEYS))
 
 
 def parse_order_dates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export: ExportFormat = DEFAULT_EXPORT,
+    strict: bool = False,
 ) -> DataFrame:
     """Parse order times and bucket them by day and month.
 
     Lines with a malformed time go to ``malformed_times``; with ``strict`` they then fail the job.
     """
-    lines = read_table(spark, data_dir, "order_lines", "order_item_id", "category", "order_ts")
-    rejected = order_lines.rejected(order_lines.screen(lines))
+    columns = ["order_item_id", "category", "order_ts"]
+    lines = read_table(spark, data_dir, "order_lines", *columns, export=export)
+    screened = order_lines.screen(lines, export.time_format)
     malformed = OutputFolder(spark, output_dir).write_table(
-        "malformed_times", rejected.where(F.col("reject_reason") == "malformed_time")
+        "malformed_times", screened.where(F.col("reject_reason") == "malformed_time")
     )
     if strict and (line := malformed.first()):
         raise ValueError(f"Order item {line.order_item_id} has a malformed time: {line.order_ts!r}")
-    return order_lines.dated_lines(lines).select(
+    return screened.dropna(subset="order_time").select(
         "order_item_id",
         "category",
         "order_time",
@@ -55,15 +92,46 @@ def parse_order_dates(
     )
 
 
+def order_time_formats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, time_format: str = ""
+) -> DataFrame:
+    """Recognise the time format of each month's deliveries, and roll all of them up together.
+
+    Writes ``daily_demand`` and ``malformed_times``. A named ``time_format`` is used for all.
+    """
+    lines = read_table(spark, data_dir, "order_lines", *LINE_COLUMNS, "loaded_at")
+    return roll_up_exports(lines, OutputFolder(spark, output_dir), time_format)
+
+
+def roll_up_exports(lines: DataFrame, output: OutputFolder, time_format: str = "") -> DataFrame:
+    """Do the work of :func:`order_time_formats` on any order lines, and report on each export."""
+    exports = lines.withColumn("export_month", month_start(F.col("loaded_at").cast("date")))
+    with cached(time_formats.parse_by_export(exports, "export_month", time_format)) as parsed:
+        output.write_table("malformed_times", time_formats.malformed_lines(parsed))
+        daily = roll_up(parsed.withColumn("order_ts", F.col("order_time")))
+        output.write_table("daily_demand", _with_weekday(daily))
+        report = time_formats.parsing_report(parsed, "export_month")
+        report = output.write_table("time_formats", report)
+    for row in report.where(F.col("parsed_lines") == 0).collect():
+        logger.warning("No order time of the export of %s could be parsed", row.export_month)
+    return report
+
+
 def order_line_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export: ExportFormat = DEFAULT_EXPORT,
 ) -> DataFrame:
     """Count each kind of defect in the order lines.
 
     Every line goes to either ``accepted_lines`` or, with its reason, ``rejected_lines``.
     """
-    lines = read_whole_table(spark, data_dir, "order_lines", "order_item_id", *LINE_COLUMNS)
-    output, screened = OutputFolder(spark, output_dir), order_lines.screen(lines)
+    needed = ["order_item_id", *LINE_COLUMNS]
+    lines = read_whole_table(spark, data_dir, "order_lines", *needed, export=export)
+    output = OutputFolder(spark, output_dir)
+    screened = order_lines.screen(lines, export.time_format)
     accepted = output.write_table("accepted_lines", order_lines.accepted(screened))
     rejected = output.write_table("rejected_lines", order_lines.rejected(screened))
     written = accepted.unionByName(rejected, allowMissingColumns=True)
@@ -72,13 +140,25 @@ def order_line_validation(
     return order_lines.defect_counts(written)
 
 
-def daily_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_demand(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export: ExportFormat = DEFAULT_EXPORT,
+) -> DataFrame:
     """Roll order lines up into one daily demand series per category.
 
     Writes ``daily_demand``. Every line counts, repeated deliveries too.
     """
-    daily = roll_up(read_table(spark, data_dir, "order_lines", *LINE_COLUMNS))
-    return OutputFolder(spark, output_dir).write_table("daily_demand", _with_weekday(daily))
+    lines = read_table(spark, data_dir, "order_lines", *LINE_COLUMNS, export=export)
+    daily = roll_up(order_lines.with_parsed_times(lines, export.time_format))
+    daily = OutputFolder(spark, output_dir).write_table("daily_demand", _with_weekday(daily))
+    if daily.isEmpty() and not lines.isEmpty():
+        logger.warning(
+            "No order line has a category and a time in the format %s", export.time_format
+        )
+    return daily
 
 
 def daily_csv_round_trip(

@@ -1,6 +1,7 @@
 """UTF-8 CSV with a header, written and read so that every value comes back as it was."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright.functions.columns import nan_to_null
 from stockwright.sources.schemas import Schema, ddl
@@ -13,14 +14,20 @@ _DIALECT = {
 }
 
 # Null is written as an empty field and the empty text as "". Spark reads both as null unless its
-# null marker is something else; this one is a Unicode noncharacter, which no text holds.
+# null marker is something else; this one is a Unicode noncharacter, which is refused on writing.
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows, in their order, to a new folder. NaN is written as null."""
-    doubles = {name: nan_to_null(name) for name, data_type in rows.dtypes if data_type == "double"}
-    rows.withColumns(doubles).write.options(**_DIALECT).csv(path)
+    checks = {"double": nan_to_null, "string": _unless_marker}
+    checked = {name: checks[kind](name) for name, kind in rows.dtypes if kind in checks}
+    rows.withColumns(checked).write.options(**_DIALECT).csv(path)
+
+
+def _unless_marker(name: str) -> Column:
+    complaint = F.raise_error(f"{name} is U+FFFF alone, which CSV would give back as null")
+    return F.when(F.col(name) == _UNUSED_NULL_MARKER, complaint).otherwise(F.col(name))
 
 
 def read_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:

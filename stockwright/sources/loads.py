@@ -2,34 +2,31 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOADS = 3
 
-_NAME_FORMAT = "through-%Y%m%dT%H%M%S-%f"
-
 
 @dataclass(frozen=True)
 class Load:
-    """Lines delivered up to and including the time ``through``."""
+    """Lines that are applied together. Only loads with the same lines have the same name."""
 
     lines: DataFrame
-    through: datetime
 
-    @property
+    @cached_property
     def name(self) -> str:
-        return self.through.strftime(_NAME_FORMAT)
-
-
-def loaded_through(load_names: list[str]) -> datetime | None:
-    """The latest delivery time that loads of these names have covered."""
-    return max((datetime.strptime(name, _NAME_FORMAT) for name in load_names), default=None)
+        return f"lines-{content_digest(self.lines)}"
 
 
-def delivered_after(lines: DataFrame, time: datetime | None) -> DataFrame:
-    return lines if time is None else lines.where(F.col("loaded_at") > _zoneless(time))
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with any row, but not with their order or their files."""
+    values = [rows[f"`{name}`"] for name in rows.columns]
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
 def split_into_loads(lines: DataFrame, count: int = LOADS) -> list[Load]:
@@ -38,10 +35,9 @@ def split_into_loads(lines: DataFrame, count: int = LOADS) -> list[Load]:
     if first is None:
         return []
     ends = sorted({first + (last - first) * number / count for number in range(1, count + 1)})
-    return [
-        Load(delivered_after(lines, start).where(F.col("loaded_at") <= _zoneless(end)), end)
-        for start, end in zip([None, *ends], ends)
-    ]
+    time = F.col("loaded_at")
+    starts = [F.lit(True), *(time > _zoneless(end) for end in ends)]
+    return [Load(lines.where(after & (time <= _zoneless(end)))) for after, end in zip(starts, ends)]
 
 
 def _zoneless(time: datetime) -> Column:

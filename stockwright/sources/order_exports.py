@@ -1,10 +1,12 @@
 """Latin-1 order exports, read from disk or from a table that holds each file's bytes."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.dates import MONTH_FIRST
 from stockwright.sources.schemas import TABLES, require_columns
 
 ENCODING = "ISO-8859-1"
@@ -18,6 +20,7 @@ HEADERS = {
     "discount_rate": "Order Item Discount Rate",
     "late_delivery_risk": "Late_delivery_risk",
 }
+ITEM_ID_HEADERS = ("Order Item Id", "Line Ref")
 
 _WHOLE_NUMBER = r"\A-?\d+\z"
 _DECIMAL_NUMBER = r"\A-?\d+(?:\.\d+)?\z"
@@ -27,21 +30,37 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
 
 
-def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed order lines from an export file, or a folder of exports that share one header."""
-    reader = spark.read.options(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
-    records = reader.csv(path, multiLine=not _is_worth_splitting(spark, path))
-    require_columns(path, records.columns, HEADERS.values())
-    return records.select(_typed_columns(lambda name: F.col(f"`{HEADERS[name]}`")))
+@dataclass(frozen=True)
+class ExportFormat:
+    """How a shop writes its exports.
+
+    ``time_format`` is month_first, iso, day_first or a Spark datetime pattern.
+    ``single_line_records`` promises that no field holds a carriage return or a line feed, which
+    lets many tasks share one file.
+    """
+
+    time_format: str = MONTH_FIRST
+    single_line_records: bool = False
+
+
+DEFAULT_EXPORT = ExportFormat()
+
 
+def read_order_csv(
+    spark: SparkSession, path: str, export: ExportFormat = DEFAULT_EXPORT
+) -> DataFrame:
+    """Typed order lines from an export file, or a folder of exports that share one header.
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether files are big enough for several tasks each, and every line is a whole record."""
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return False
-    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return lines.where(ends_inside_quotes).isEmpty()
+    A column of item ids becomes ``order_item_id``. All others stay text, under their own headers.
+    """
+    reader = spark.read.options(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
+    records = reader.csv(path, multiLine=not export.single_line_records)
+    require_columns(path, records.columns, HEADERS.values())
+    texts = {title: F.col(f"`{title.replace('`', '``')}`") for title in records.columns}
+    typed = _typed_columns(lambda name: texts.pop(HEADERS[name]))
+    if title := next(filter(texts.__contains__, ITEM_ID_HEADERS), None):
+        typed.append(typed_field(texts.pop(title), "bigint").alias("order_item_id"))
+    return records.select(*typed, *texts.values())
 
 
 def landing_files(spark: SparkSession, path: str) -> DataFrame:
@@ -62,11 +81,7 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     Each file's own header says where the columns are, and one that lacks any fails the job. Short
     records and unreadable numbers give nulls; no record is dropped.
     """
-    text = F.decode("file_bytes", ENCODING)
-    split_files = files.select(
-        "file_id", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records")
-    )
-    headed = split_files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+    headed = _headed(files)
     positions = [
         (F.array_position("header", title) - 1).cast("int").alias(name)
         for name, title in HEADERS.items()
@@ -85,6 +100,20 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     return texts.select("file_id", *_typed_columns(F.col))
 
 
+def raw_records(files: DataFrame) -> DataFrame:
+    """Every record's ``fields`` as text, beside its file's ``header``, which is ``record_no`` 0."""
+    numbered = F.posexplode_outer("records").alias("record_no", "record")
+    records = _headed(files).select("file_id", "header", numbered).dropna(subset="record")
+    fields = F.transform(_fields(F.col("record")), _unquoted)
+    return records.withColumn("fields", fields).drop("record")
+
+
+def _headed(files: DataFrame) -> DataFrame:
+    records = F.regexp_extract_all(F.decode("file_bytes", ENCODING), F.lit(_RECORD), 0)
+    split_files = files.select("file_id", records.alias("records"))
+    return split_files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+
+
 def _fields(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
@@ -106,10 +135,11 @@ def _body() -> Column:
 
 
 def _typed_columns(text_of: Callable[[str], Column]) -> list[Column]:
-    return [_typed(text_of(name), TABLES["order_lines"][name]).alias(name) for name in HEADERS]
+    return [typed_field(text_of(name), TABLES["order_lines"][name]).alias(name) for name in HEADERS]
 
 
-def _typed(text: Column, data_type: str) -> Column:
+def typed_field(text: Column, data_type: str) -> Column:
+    """A field as that type; null if it is empty or is no plainly written number that fits."""
     if data_type == "string":
         return F.nullif(text, F.lit(""))
     pattern = _DECIMAL_NUMBER if data_type == "double" else _WHOLE_NUMBER

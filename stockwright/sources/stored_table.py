@@ -6,7 +6,7 @@ with a name is applied only once. There is one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +21,31 @@ _PART = "part"
 
 # Part numbers wrap around, months after ten years, so that stray dates cannot multiply the folders.
 MAX_PARTS = 120
+ITEMS_PER_PART = 1 << 20
+CATEGORY_PARTS = 16
+
+
+def item_part() -> Column:
+    """Ranges of item ids. Ids grow with time, so a delivery names few parts, and no item moves."""
+    return F.call_function("div", F.col("order_item_id"), F.lit(ITEMS_PER_PART))
+
+
+def category_part() -> Column:
+    return F.pmod(F.xxhash64("category"), F.lit(CATEGORY_PARTS))
 
 
 class _CommittedTable:
     """What both kinds of table share.
 
     ``part`` is a whole number, such as that of a row's month, that divides the table into parts;
-    without it, there is one part. If a row's next version can fall into another part,
-    ``moving_key`` names the column by which its old part is found.
+    without it, there is one part. All versions of a row must fall into the same part.
     """
 
-    def __init__(
-        self,
-        parent: Folder,
-        name: str,
-        schema: StructType,
-        part: Column | None = None,
-        moving_key: str | None = None,
-    ):
+    def __init__(self, parent: Folder, name: str, schema: StructType, part: Column | None = None):
         self.path = parent.path_of(name)
         self._folder = Folder(parent.spark, self.path)
         self._schema = schema
         self._part = None if part is None else _part_name(part)
-        self._moving_key = moving_key
 
     def applied(self) -> list[str]:
         """Names of the committed changes, oldest first."""
@@ -61,6 +63,10 @@ class _CommittedTable:
         if name not in self.applied():
             self._commit(rows, name, replaced=[])
 
+    def live_paths(self) -> list[str]:
+        """The Parquet folders that make up the table now."""
+        return [self._folder.path_of(folder) for folder in self._live_folders()]
+
     def unused_folders(self) -> list[str]:
         """Parts that were replaced or never committed, for a retention job to remove."""
         unused = set(self._folder.find(f"*/{_PART}=*")) - set(self._live_folders())
@@ -94,12 +100,7 @@ class _CommittedTable:
         live = self._live_folders()
         if not live or self._part is None:
             return live
-        parts = rows.select(self._part)
-        if self._moving_key:
-            keys = rows.select(self._moving_key).distinct()
-            old_versions = self._read(live).join(keys, self._moving_key, "left_semi")
-            parts = parts.union(old_versions.select(self._part))
-        touched = {part for (part,) in parts.distinct().collect()}
+        touched = {part for (part,) in rows.select(self._part).distinct().collect()}
         return [folder for folder in live if _part_of(folder) in touched]
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -113,6 +114,13 @@ class _CommittedTable:
 class AppendTable(_CommittedTable):
     """A table that only grows: it holds the rows of all its changes."""
 
+    def changes_not_in(self, follower: _CommittedTable) -> Iterator[tuple[str, DataFrame]]:
+        """The names and rows, oldest first, of the changes that another table has yet to apply."""
+        applied = set(follower.applied())
+        for commit, name in zip(self._commits(), self.applied()):
+            if name not in applied:
+                yield name, self._read(self._folder.find(f"{commit}/{_PART}=*"))
+
 
 class StoredTable(_CommittedTable):
     """A table in which a change replaces the parts that it touches."""

@@ -2,29 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockwright.sources.csv_tables import read_csv
 from stockwright.sources.filesystem import Folder
-from stockwright.sources.order_exports import HEADERS, read_order_csv
-from stockwright.sources.schemas import TABLES, require_columns
-
-# Until there is a stored history, the daily table that the roll-up writes takes its place.
-_STAND_INS = {"demand_history": ["daily_demand"]}
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+from stockwright.sources.order_exports import DEFAULT_EXPORT, HEADERS, ExportFormat, read_order_csv
+from stockwright.sources.schemas import TABLES, ddl, require_columns
+from stockwright.sources.stored_table import StoredTable
+
+# Where a table is absent, the first of these outputs of other jobs takes its place.
+_STAND_INS = {
+    "demand_history": [
+        "daily_demand",
+        "merged_demand",
+        "current_demand",
+        "daily_totals",
+        "live_daily_totals",
+    ],
+    "order_lines": ["current_order_lines"],
+}
+
+
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    *columns: str,
+    export: ExportFormat = DEFAULT_EXPORT,
+) -> DataFrame:
     """The named columns of a table, or all of them, with their declared types.
 
-    The table is ``<data_dir>/<table>.parquet`` or ``<table>.csv``, a file or a folder. Jobs
-    name their outputs the same way, so one job's output folder can be the next one's data folder.
+    The table is ``<data_dir>/<table>.parquet`` or ``<table>.csv``, a file or a folder, or a stored
+    table. Jobs name their outputs the same way, so one job's output folder can be the next one's
+    data folder. ``export`` says how to read an ``order_lines.csv``.
     """
     needed = columns or tuple(TABLES[table])
-    return read_whole_table(spark, data_dir, table, *needed).select(*needed)
+    return read_whole_table(spark, data_dir, table, *needed, export=export).select(*needed)
 
 
-def read_whole_table(spark: SparkSession, data_dir: str, table: str, *needed: str) -> DataFrame:
+def read_whole_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    *needed: str,
+    export: ExportFormat = DEFAULT_EXPORT,
+) -> DataFrame:
     """A table with whatever columns it has, after checking that the needed ones are among them."""
-    rows = _open(Folder(spark, data_dir), table)
+    rows = _open(Folder(spark, data_dir), table, export)
     require_columns(table, rows.columns, needed)
     found, declared = dict(rows.dtypes), TABLES[table]
     mistyped = [name for name in needed if found[name] != declared[name]]
@@ -42,12 +66,16 @@ def across_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def _open(folder: Folder, table: str) -> DataFrame:
-    path = _locate(folder, table)
+def _open(folder: Folder, table: str, export: ExportFormat) -> DataFrame:
+    name = _locate(folder, table)
+    path, reader = folder.path_of(name), folder.spark.read
     if path.endswith(".parquet"):
-        return folder.spark.read.parquet(path)
+        return reader.parquet(path)
+    if not path.endswith(".csv"):
+        stored = StoredTable(folder, name, StructType.fromDDL(ddl(TABLES[table])))
+        return stored.read() if stored.read().isEmpty() else reader.parquet(*stored.live_paths())
     if table == "order_lines":
-        return read_order_csv(folder.spark, path)
+        return read_order_csv(folder.spark, path, export)
     rows = read_csv(folder.spark, path, TABLES[table])
     # Tables that other tools made from the exports keep the exports' header for the category.
     return rows.withColumnRenamed(HEADERS["category"], "category")
@@ -59,5 +87,7 @@ def _locate(folder: Folder, table: str) -> str:
         if len(found) > 1:
             raise ValueError(f"{folder.path} holds both {' and '.join(found)}; keep only one")
         if found:
-            return folder.path_of(found[0])
+            return found[0]
+        if name != table and folder.has(name):
+            return name
     raise FileNotFoundError(f"{folder.path} holds neither {table}.parquet nor {table}.csv")

@@ -12,7 +12,7 @@ from stockwright.operators.model_rows import MIN_FORECAST_DAYS
 from stockwright.operators.series import last_rows
 from stockwright.operators.tree_forecasts import current_forecasts
 from stockwright.sources.outputs import OutputFolder
-from stockwright.sources.stored_table import AppendTable, StoredTable
+from stockwright.sources.stored_table import AppendTable, StoredTable, category_part
 from stockwright.sources.tables import read_quantities, read_table
 from stockwright.streaming.runner import BATCHES, LiveTable, live_table, replay
 
@@ -20,14 +20,17 @@ from stockwright.streaming.runner import BATCHES, LiveTable, live_table, replay
 def live_forecasts(daily: DataFrame, model: TreeModel, output: OutputFolder) -> LiveTable:
     """Keep ``live_forecasts`` current, from each category's latest 31 rows in ``recent_days``.
 
-    A back-filled day takes its place among those rows, and an older one can no longer matter.
+    A back-filled day takes its place among those rows, and an older one can no longer matter. Both
+    tables are divided by category, and a batch rewrites only the parts of its own categories.
     """
-    recent = StoredTable(output, "recent_days", daily.schema)
-    forecasts = StoredTable(output, "live_forecasts", _forecasts(daily, model).schema)
+    recent = StoredTable(output, "recent_days", daily.schema, category_part())
+    schema = _forecasts(daily, model).schema
+    forecasts = StoredTable(output, "live_forecasts", schema, category_part())
 
     def apply(batch: DataFrame, name: str) -> None:
         recent.merge(batch, _latest_days, name)
-        changed = recent.read().join(batch.select("category").distinct(), "category", "left_semi")
+        categories = batch.select("category").distinct()
+        changed = recent.read_parts_of(categories).join(categories, "category", "left_semi")
         forecasts.upsert(_forecasts(changed, model), ["category"], name)
 
     return live_table(daily, forecasts, apply)
@@ -52,7 +55,8 @@ def live_error_totals(forecasts: DataFrame, daily: DataFrame, output: OutputFold
     usable = forecasts.where(~is_missing("yhat")).withColumnRenamed("ds", "order_date")
     both = daily.unionByName(usable, allowMissingColumns=True)
     arrivals = AppendTable(output, "arrivals", both.schema, month_number("order_date"))
-    totals = StoredTable(output, "error_totals", _errors(both, both).schema)
+    matches = _errors(both, both)
+    totals = StoredTable(output, "error_totals", _add_errors(matches, matches).schema)
 
     def apply(batch: DataFrame, name: str) -> None:
         earlier = arrivals.read_parts_of(batch)
@@ -82,7 +86,9 @@ def _errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
 def _add_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ["scored_rows", "abs_error", "demand"]]
     latest = F.max("last_scored_date").alias("last_scored_date")
-    return stored.unionByName(new).groupBy("category").agg(*sums, latest)
+    totals = stored.select(*new.columns).union(new).groupBy("category").agg(*sums, latest)
+    wape = F.try_divide(100 * F.col("abs_error"), "demand")
+    return totals.withColumns({"wape": wape, "mae": F.col("abs_error") / F.col("scored_rows")})
 
 
 def stream_latest_forecast(
@@ -104,10 +110,4 @@ def stream_forecast_errors(
     forecasts = replay(stored, output, "seasonal_forecasts", batches)
     daily = replay(read_quantities(spark, data_dir), output, "daily_quantities", batches)
     totals = live_error_totals(forecasts, daily, output).catch_up()
-    return totals.select(
-        "category",
-        "scored_rows",
-        "last_scored_date",
-        F.try_divide(100 * F.col("abs_error"), "demand").alias("wape"),
-        (F.col("abs_error") / F.col("scored_rows")).alias("mae"),
-    )
+    return totals.select("category", "scored_rows", "last_scored_date", "wape", "mae")

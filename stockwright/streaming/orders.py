@@ -10,7 +10,7 @@ from stockwright.operators.series import TOP_CATEGORIES, best_sellers
 from stockwright.sources.order_exports import parse_order_files
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached
-from stockwright.sources.stored_table import AppendTable, StoredTable
+from stockwright.sources.stored_table import AppendTable, StoredTable, item_part
 from stockwright.sources.tables import across_cores, read_table
 from stockwright.streaming.runner import BATCHES, LiveTable, live_table, replay
 
@@ -67,7 +67,7 @@ def live_best_sellers(
     """Publish ``best_sellers`` after each batch, counting each item once, by its latest version.
 
     An amended item takes its old version out of ``category_units`` and puts the new one in, so
-    the totals are never rebuilt, and the log ``item_versions`` is only searched and appended to.
+    the totals are never rebuilt, and a batch touches only its own id ranges of ``item_versions``.
     """
     versions = order_lines.with_order_time(lines).select(
         "order_item_id",
@@ -76,29 +76,22 @@ def live_best_sellers(
         "quantity",
     )
     units = _add_up(_as_units(versions, 1), _as_units(versions, -1))
-    items = AppendTable(output, "item_versions", versions.schema)
+    items = StoredTable(output, "item_versions", versions.schema, item_part())
     totals = StoredTable(output, "category_units", units.schema)
     ranking = StoredTable(output, "best_sellers", best_sellers(units).schema)
 
     def apply(batch: DataFrame, name: str) -> None:
         with cached(order_lines.current_versions(batch)) as delivered:
-            before = _versions_before(delivered, items.read())
+            before = items.read_parts_of(delivered).join(delivered, "order_item_id", "left_semi")
             after = order_lines.merge_versions(before, delivered)
             # The totals go first: their change can only be worked out from the old versions.
             totals.merge(_as_units(after, 1).unionByName(_as_units(before, -1)), _add_up, name)
-            items.write(delivered, name)
+            items.merge(delivered, order_lines.merge_versions, name)
         ranking.write(best_sellers(totals.read(), top_categories), name)
 
     return live_table(versions, ranking, apply)
 
 
-def _versions_before(delivered: DataFrame, log: DataFrame) -> DataFrame:
-    # The range reaches the scan, which then skips the files of items much older than the batch.
-    lowest, highest = delivered.agg(F.min("order_item_id"), F.max("order_item_id")).first()
-    nearby = log.where(F.col("order_item_id").between(lowest, highest))
-    return order_lines.current_versions(nearby.join(delivered, "order_item_id", "left_semi"))
-
-
 def _as_units(versions: DataFrame, sign: int) -> DataFrame:
     return versions.where(F.col("category").isNotNull()).select(
         "category",

@@ -1,6 +1,7 @@
 """Running a stream into stored tables, and replaying a table as a stream."""
 
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stockwright.sources.loads import content_digest
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached
 from stockwright.sources.stored_table import StoredTable
@@ -56,15 +58,30 @@ def live_table(
 def replay(rows: DataFrame, output: OutputFolder, name: str, batches: int) -> DataFrame:
     """A table as a stream of about ``batches`` batches in no particular order, for a backfill.
 
-    The rows are dealt out into files once, so a restarted job finds the files it has already read.
+    Each row is dealt out into a file once, so a restarted job finds the files it has already read,
+    and a later run takes in the rows added since. If rows were changed or removed, it is refused.
     """
     landing = f"{name}.replay"
-    if not output.is_complete(landing):
-        dealt = rows.withColumn("hand", F.monotonically_increasing_id() % batches)
-        with output.replacing(landing) as path:
-            dealt.write.partitionBy("hand").parquet(path)
-    files = len(output.find(f"{landing}/*/*.parquet"))
+    if (new_rows := _undealt(rows, output, landing)) is not None:
+        delivery = uuid.uuid4().hex
+        dealt = new_rows.withColumn("hand", F.monotonically_increasing_id() % batches)
+        dealt.write.partitionBy("hand").parquet(output.path_of(f"{name}.dealing/{delivery}"))
+        output.move(f"{name}.dealing/{delivery}", f"{landing}/{delivery}")
+    files = len(output.find(f"{landing}/*/*/*.parquet"))
     reader = output.spark.readStream.schema(rows.schema).options(
         recursiveFileLookup=True, maxFilesPerTrigger=max(1, math.ceil(files / batches))
     )
     return reader.parquet(output.path_of(landing))
+
+
+def _undealt(rows: DataFrame, output: OutputFolder, landing: str) -> DataFrame | None:
+    """The rows that are not in the landing folder yet, or None if it holds exactly these rows."""
+    if not output.has(landing):
+        return rows
+    reader = output.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+    dealt = reader.parquet(output.path_of(landing))
+    if content_digest(dealt) == content_digest(rows):
+        return None
+    if not dealt.exceptAll(rows).isEmpty():
+        raise ValueError(f"{output.path} was fed rows that are gone or changed; use a new folder")
+    return rows.exceptAll(dealt)

@@ -10,6 +10,7 @@ from stockwright.models.boosting import BoostingSettings
 from stockwright.operators.model_rows import TrainingScope
 from stockwright.plans import end_to_end
 from stockwright.plans.inventory import inventory_plan
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import (
     assert_same_rows,
     csv_frame,
@@ -65,6 +66,17 @@ def test_full_run_keeps_finished_stages_and_redoes_a_half_written_one(spark, dat
         end_to_end.full_run_from_orders(spark, data, output_dir)
 
 
+def test_full_run_refuses_a_folder_whose_orders_have_grown(spark, tmp_path, output_dir):
+    lines = awkward_tables()["order_lines"]
+    folder = write_tables(tmp_path, {"order_lines": lines[1:]})
+    with patch.object(end_to_end, "boosted_backtest", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            end_to_end.full_run_from_orders(spark, folder, output_dir)
+    write_tables(tmp_path, {"order_lines": lines})
+    with pytest.raises(ValueError, match="other orders"):
+        end_to_end.full_run_from_orders(spark, folder, output_dir)
+
+
 def test_full_run_refuses_an_output_folder_with_a_history_of_its_own(spark, awkward_data):
     with pytest.raises(ValueError, match="demand_history"):
         end_to_end.full_run_from_orders(spark, awkward_data, awkward_data)

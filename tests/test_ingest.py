@@ -12,7 +12,12 @@ from stockwright.functions.dates import parse_order_time
 from stockwright.operators.rollup import roll_up
 from stockwright.plans import ingest
 from stockwright.plans.inventory import inventory_plan
-from stockwright.sources.order_exports import HEADERS, parse_order_files, read_order_csv
+from stockwright.sources.order_exports import (
+    HEADERS,
+    ExportFormat,
+    parse_order_files,
+    read_order_csv,
+)
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.tables import read_table
 from tests import brute_force
@@ -87,19 +92,33 @@ def test_export_on_disk_is_read_as_latin_1(spark, tmp_path):
     content = f'{EXPORT_HEADER}\r\n1,N," Caf\xe9, 2""","a\nb\\",1/1/2021 9:05,3,x,0.5,1\r\n2,N\r\n'
     path = tmp_path / "orders.csv"
     path.write_bytes(content.encode("latin-1"))
-    assert_same_rows(read_order_csv(spark, str(path)), brute_force.export_lines(path.read_bytes()))
+    lines = read_order_csv(spark, str(path))
+    assert lines.columns == [*HEADERS, "order_item_id", "Shop Area", "Buyer Note"]
+    assert_same_rows(lines.select(*HEADERS), brute_force.export_lines(path.read_bytes()))
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a ""b""', True), ("a\nb", False)])
-def test_big_export_is_split_unless_a_record_spans_lines(spark, tmp_path, note, is_split):
-    records = [f'{n},N,"Caf\xe9","{note * (n == 700)}",1/1/2021 9:05,{n},1,0,1' for n in range(900)]
+@pytest.mark.parametrize("partition_bytes", [5000, 10**8])
+@pytest.mark.parametrize(
+    "note, single_line", [('"a ""b"""', True), ('"a\nb"', False), ("a\rb", False)]
+)
+def test_an_export_is_parsed_alike_at_every_size(
+    spark, tmp_path, partition_bytes, note, single_line
+):
+    notes = [note * (number % 100 == 70) for number in range(900)]
+    records = [f'{n},N,"Caf\xe9",{own},1/1/2021 9:05,{n},1,0,1' for n, own in enumerate(notes)]
     path = tmp_path / "orders.csv"
     path.write_bytes("\r\n".join([EXPORT_HEADER, *records]).encode("latin-1"))
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    lines = read_order_csv(session, str(path))
-    assert (lines.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(lines, brute_force.export_lines(path.read_bytes()))
+    session.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+    lines = read_order_csv(session, str(path), ExportFormat(single_line_records=single_line))
+    assert (lines.rdd.getNumPartitions() > 1) == (single_line and partition_bytes == 5000)
+    expected = [("Caf\xe9", "1/1/2021 9:05", number, 1.0, 0.0, 1) for number in range(900)]
+    assert sorted(lines.select(*HEADERS).collect()) == expected
+
+
+def test_a_text_that_csv_would_give_back_as_null_is_refused(spark, output_dir):
+    with pytest.raises(Exception, match="U\\+FFFF"):
+        OutputFolder(spark, output_dir).write_csv("names", spark.sql("SELECT '\\uFFFF' AS name"))
 
 
 def test_files_roll_up_like_lines_and_the_rest_is_quarantined(spark, data, output_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import shutil
 from contextlib import contextmanager
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -12,8 +13,6 @@ from pyspark.sql import functions as F
 from stockwright.catalog import all_jobs
 from stockwright.functions.dates import month_number
 from stockwright.operators import rollup
-from stockwright.operators.order_lines import merge_versions
-from stockwright.plans.incremental import add_loads
 from stockwright.sources.filesystem import Folder
 from stockwright.sources.loads import split_into_loads
 from stockwright.sources.order_exports import landing_files
@@ -22,6 +21,7 @@ from stockwright.sources.stored_table import COMMIT_MARKER, AppendTable, StoredT
 from stockwright.sources.tables import read_table
 from stockwright.streaming.orders import live_daily_totals, live_file_ledger
 from tests import brute_force
+from tests.awkward_tables import write_tables
 from tests.support import DAILY, assert_same_rows, day, stated_rows, stored_rows
 
 JOBS = all_jobs()
@@ -66,13 +66,12 @@ def test_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert unused == [FEBRUARY, FEBRUARY, MARCH]
 
 
-def test_row_that_moves_leaves_its_old_part_empty(spark, tmp_path):
+def test_part_that_loses_all_its_rows_stays_empty(spark, tmp_path):
     first = spark.createDataFrame([("a", day(0), 1), ("b", day(40), 2)], DAILY)
-    month = month_number("order_date")
-    table = StoredTable(Folder(spark, tmp_path), "last", first.schema, month, "category")
+    table = StoredTable(Folder(spark, tmp_path), "last", first.schema, month_number("order_date"))
     table.write(first)
-    table.upsert(spark.createDataFrame([("a", day(70), 3)], DAILY), ["category"])
-    assert sorted(table.read().collect()) == [("a", day(70), 3), ("b", day(40), 2)]
+    table.merge(first.where("category = 'a'"), lambda stored, gone: stored.exceptAll(gone))
+    assert table.read().collect() == [("b", day(40), 2)]
     assert [Path(folder).name for folder in table.unused_folders()] == [JANUARY]
 
 
@@ -117,13 +116,14 @@ def test_stopped_job_resumes_to_the_same_result(spark, awkward_data, output_dir,
 @pytest.mark.parametrize(
     ("name", "number"),
     [
+        ("amended_orders_replan", 6),
         ("stream_forecast_errors", 3),
         ("stream_latest_forecast", 3),
         ("stream_top_categories", 4),
         ("stream_top_categories", 5),
     ],
 )
-def test_stream_survives_a_stop_between_its_tables(spark, awkward_data, output_dir, name, number):
+def test_job_survives_a_stop_between_its_tables(spark, awkward_data, output_dir, name, number):
     with stopped_at_commit(number, committed=True):
         JOBS[name](spark, awkward_data, output_dir)
     assert_same_rows(JOBS[name](spark, awkward_data, output_dir), stated_rows(awkward_data, name))
@@ -168,23 +168,74 @@ def test_later_run_picks_up_lines_delivered_since(spark, awkward_data, tmp_path,
         assert_same_rows(result, stated_rows(awkward_data, name))
 
 
-def test_load_that_is_offered_twice_counts_once(spark, awkward_data, tmp_path):
-    lines = read_table(spark, awkward_data, "order_lines")
-    expected = rollup.daily_totals(lines, with_arrivals=True)
-    table = StoredTable(Folder(spark, tmp_path), "totals", expected.schema)
-    first, second = split_into_loads(lines, 2)
-    add_loads(table, [first, first, second, first, *split_into_loads(lines, 1)])
-    assert_same_rows(table.read(), expected)
+def folder_with(spark, source: str, target: Path, table: str, condition: str) -> str:
+    """A copy of a data folder in which one table has only the rows that meet the condition."""
+    shutil.copytree(source, target, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    read_table(spark, source, table).where(condition).write.parquet(
+        str(target / f"{table}.parquet")
+    )
+    return str(target)
 
 
-def test_item_versions_do_not_depend_on_the_order_of_loads(spark, awkward_data, tmp_path):
-    lines = read_table(spark, awkward_data, "order_lines")
-    month = month_number("loaded_at")
-    table = StoredTable(Folder(spark, tmp_path), "items", lines.schema, month, "order_item_id")
-    first, second = split_into_loads(lines, 2)
-    for load in [second, first, first]:
-        table.merge(load.lines, merge_versions)
-    assert_same_rows(table.read(), stated_rows(awkward_data, "order_lines_upsert"))
+@pytest.mark.parametrize(
+    "name", ["amended_orders_replan", "daily_demand_incremental", "order_lines_upsert"]
+)
+def test_loads_may_be_split_repeated_and_out_of_order(
+    spark, awkward_data, tmp_path, output_dir, name
+):
+    # Exports come once a week, so the odd items of every newer export are split from the even ones.
+    lines = stored_rows(awkward_data, "order_lines")
+    for line in lines:
+        line["loaded_at"] = datetime.fromordinal(line["loaded_at"].toordinal() // 7 * 7)
+    whole = shutil.copytree(awkward_data, tmp_path / "whole")
+    whole = write_tables(whole, {"order_lines": [tuple(line.values()) for line in lines]})
+    is_first = "loaded_at > TIMESTAMP_NTZ '2021-04-01' AND order_item_id % 2 = 0"
+    newer = folder_with(spark, whole, tmp_path / "newer", "order_lines", is_first)
+    rest = folder_with(spark, whole, tmp_path / "rest", "order_lines", f"NOT ({is_first})")
+    with stopped_at_commit(1, committed=True):
+        JOBS[name](spark, newer, output_dir, loads=1)
+    for folder in [rest, rest, whole]:
+        assert_same_rows(JOBS[name](spark, folder, output_dir, loads=1), stated_rows(whole, name))
+
+
+def test_rerun_of_a_stream_takes_in_new_rows_and_refuses_lost_ones(
+    spark, awkward_data, tmp_path, output_dir
+):
+    name, condition = "stream_daily_demand", "order_item_id < 0"
+    smaller = folder_with(spark, awkward_data, tmp_path / "smaller", "order_lines", condition)
+    for folder in [smaller, awkward_data]:
+        assert_same_rows(
+            JOBS[name](spark, folder, output_dir, batches=1), stated_rows(folder, name)
+        )
+    with pytest.raises(ValueError, match="gone or changed"):
+        JOBS[name](spark, smaller, output_dir)
+    expected = JOBS["daily_demand"](spark, awkward_data).drop("day_of_week")
+    assert_same_rows(read_table(spark, output_dir, "demand_history"), expected)
+
+
+def test_plans_can_be_made_from_a_stored_table(spark, awkward_data, tmp_path, output_dir):
+    merged = JOBS["daily_demand_upsert"](spark, awkward_data, output_dir)
+    merged.write.parquet(str(tmp_path / "demand_history.parquet"))
+    expected = stated_rows(str(tmp_path), "inventory_plan")
+    assert_same_rows(JOBS["inventory_plan"](spark, output_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name, table, condition, stored",
+    [
+        ("stream_latest_forecast", "demand_history", "category <> 'tents'", "recent_days"),
+        ("stream_top_categories", "order_lines", "order_item_id <> 0", "item_versions"),
+    ],
+)
+def test_batch_of_one_key_rewrites_one_part(
+    spark, awkward_data, tmp_path, output_dir, name, table, condition, stored
+):
+    without = folder_with(spark, awkward_data, tmp_path / "without", table, condition)
+    JOBS[name](spark, without, output_dir, batches=1)
+    result = JOBS[name](spark, awkward_data, output_dir, batches=1)
+    assert_same_rows(result, stated_rows(awkward_data, name))
+    first, second = sorted(Path(output_dir, stored).iterdir())
+    assert len(list(first.glob("part=*"))) > len(list(second.glob("part=*"))) == 1
 
 
 def test_live_table_follows_a_folder_in_which_files_land(spark, awkward_data, tmp_path, output_dir):
