@@ -41,7 +41,8 @@ def jaccard_join(
     """
     groups = _grouped_texts(docs, percent, width, tile_shingles)
     answers = groups.select("key", "n_shingles", "n_links", "component_id")
-    found = with_answers(docs, {"key": _text_key()}, answers, _copies(groups))
+    copies = groups.select("key", F.col("copies").alias("count"))
+    found = with_answers(docs, {"key": _text_key()}, answers, copies)
     own_id = F.col("doc_id").cast("bigint")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(own_id)
     return found.withColumn("component_id", component_id)
@@ -55,22 +56,17 @@ def drop_near_duplicates(
     Wordless texts are no copies of each other, so one row stays for each id that has such a text.
     """
     groups = _grouped_texts(docs, percent, width, tile_shingles)
-    packed = docs.select("doc_id", _text_key().alias("text_key"), F.struct("*").alias("row"))
-    answers = groups.select("key", "first_id", "linkable", "leads")
-    found = with_answers(packed, {"key": F.col("text_key")}, answers, _copies(groups))
-    is_first = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("first_id"))
-    kept = found.where(is_first | ~F.col("linkable"))
-    return kept.dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    doc_id, has_words = F.col("doc_id"), F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    key = F.when(has_words, _text_key()).otherwise(fingerprint(F.col("text"), doc_id))
+    copies = docs.select("doc_id", key.alias("key"), F.struct("*").alias("row")).groupBy("key")
+    firsts = copies.agg(F.min_by("row", F.struct(doc_id.isNull(), doc_id)).alias("row"))
+    return firsts.join(groups.where(~F.col("leads")), "key", "left_anti").select("row.*")
 
 
 def _text_key() -> Column:
     return fingerprint(text_or_empty())
 
 
-def _copies(groups: DataFrame) -> DataFrame:
-    return groups.select("key", F.col("copies").alias("count"))
-
-
 def _grouped_texts(docs: DataFrame, percent: int, width: int, tile_shingles: int) -> DataFrame:
     """One row for each distinct text, with its links and group."""
     if not 0 < percent <= 100 or width < 1:
