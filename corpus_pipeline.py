@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each writes ``<stage>.parquet``, which the next one reads."""
+    """Apply all stages to ``documents``. Each writes ``<stage>.parquet`` for the next one."""
     output = OutputFolder(spark, output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -113,9 +113,13 @@ def identify_language(
 
 
 def drop_unidentified(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.2
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, that are in a learned language with at least ``min_score``."""
+    """The rows, unchanged, that are in a learned language with at least ``min_score``.
+
+    By default, n-grams may be half the profile out of place on average; random letters score about
+    0.3. Scripts with thousands of characters need larger profiles or a lower minimum.
+    """
     found = identify_language(docs.select("text", F.struct("*").alias("row")), profiles)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return found.where(is_known).select("row.*")
@@ -146,6 +150,6 @@ def ngram_counts(text: str, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarra
 @cache
 def _alphabet() -> np.ndarray:
     """For each code point, its lower case if it is a letter or a mark, and else a space."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    folded = (char.lower()[0] if unicodedata.category(char)[0] in "LM" else " " for char in characters)
+    chars = map(chr, range(sys.maxunicode + 1))
+    folded = (char.lower()[0] if unicodedata.category(char)[0] in "LM" else " " for char in chars)
     return np.fromiter(map(ord, folded), np.uint32)
