@@ -95,7 +95,8 @@ def test_policy_backtest_equals_a_day_by_day_replay(spark, data):
             safety = round(10 * 1.65 * statistics.stdev(training) * math.sqrt(7)) / 10
             level = math.ceil(round(10 * (mean * 7 + safety)) / 10)
             lot = math.ceil(round(10 * math.sqrt(365 * mean * 50)) / 10)
-            sold = {(row["order_date"] - days[cut - 1]["order_date"]).days: row["quantity"] for row in days}
+            train_end = days[cut - 1]["order_date"]
+            sold = {(row["order_date"] - train_end).days: row["quantity"] for row in days}
             demands = [max(sold.get(step + 1, 0), 0) for step in range(max(sold))]
             expected[name] = pytest.approx((level, lot, *replayed(demands, level, lot)), rel=1e-12)
     assert {row[0]: row[1:] for row in stock_policy_backtest(spark, data).collect()} == expected
