@@ -8,12 +8,14 @@ same ids piece by piece as it has whole.
 import json
 import os
 from array import array
+from collections.abc import Callable
 from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stockwright.llm.texts import offsets_of
@@ -33,7 +35,7 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 def read_definition(tokenizer_file: str | None = None) -> str:
     """The text of a tokenizer file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
 
-    It travels with the tasks, so executors need no copy. Other kinds of tokenizer are refused.
+    Other kinds of tokenizer are refused.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
     definition = path.read_text(encoding="utf-8")
@@ -49,6 +51,24 @@ def read_definition(tokenizer_file: str | None = None) -> str:
     return definition
 
 
+def worker_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Callable[[], "ByteBpe"]:
+    """A function that gives a task the tokenizer of its Python worker.
+
+    The file, whose size the vocabulary bounds, is broadcast. A worker keeps its copy of a broadcast
+    for as long as its tasks use it, so the tokenizer stored in that copy keeps its words too.
+    """
+    shipped = spark.sparkContext.broadcast({"definition": read_definition(tokenizer_file)})
+
+    def tokenizer() -> ByteBpe:
+        if "definition" in shipped.value:
+            # A task has one core, so the library's own threads would only cost time and memory.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            shipped.value["tokenizer"] = ByteBpe(shipped.value.pop("definition"))
+        return shipped.value["tokenizer"]
+
+    return tokenizer
+
+
 class ByteBpe:
     """Encodes arrays of non-null texts. It remembers a bounded number of words between calls."""
 
@@ -80,14 +100,17 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         data, starts = _raw(texts)
+        cuts = self._word_cuts(data, starts)
+        id_bytes, id_starts = _raw(self._ids_of(_binary(data, cuts)))
+        pa.default_memory_pool().release_unused()
+        return id_bytes.view(np.uint32), np.diff(id_starts[np.searchsorted(cuts, starts)]) // 4
+
+    def _word_cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         is_cut = self._word_starts(data, starts)
         # A stop after a letter starts a pre-token too, and cutting it off makes words repeat more.
-        is_letter = (data >= ord("a")) & (data <= ord("z"))
-        is_cut[1:-1] |= is_letter[:-1] & _is_any(data[1:], _STOPS)
+        is_cut[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & _is_any(data[1:], _STOPS)
         is_cut[starts] = True
-        cuts = np.flatnonzero(is_cut)
-        id_bytes, id_starts = _raw(self._ids_of(_binary(data, cuts)))
-        return id_bytes.view(np.uint32), np.diff(id_starts[np.searchsorted(cuts, starts)]) // 4
+        return np.flatnonzero(is_cut)
 
     def _word_starts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Which bytes are white space in front of a visible character of the same text."""
@@ -105,8 +128,8 @@ class ByteBpe:
             self._words = self._word_ids = pa.array([], pa.large_binary())
         numbered = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
         new_ids = self._encode_each(numbered.dictionary[len(self._words) :])
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        self._words, self._word_ids = numbered.dictionary, word_ids
         return self._word_ids.take(numbered.indices)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:

@@ -11,12 +11,14 @@ ids that occur); and the 32-bit words of each lane in turn.
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 from stockwright.llm.texts import offsets_of
 
-MAX_LANES = 4096
+# No power of two, which would put all steps of a lane into the same lines of the cache.
+MAX_LANES = 8000
 MIN_LANE_LENGTH = 256
 
 _HEADER = "<4I"
@@ -56,45 +58,47 @@ class _MixingModel:
 
     def predict(self) -> np.ndarray:
         """Mix the distribution of each lane's next symbol, and return its total mass."""
-        self.current = self.entries.take(self.slots)
-        self.guesses, self.confidences = self.current >> 2, self.current & 3
-        agree = self.guesses[0] == self.guesses[1]
+        self.current = _gather(self.entries, self.slots)
+        self.guesses, self.confidences = self.current >> 2, self.current.astype(np.int8) & 3
+        agree = (self.guesses[0] == self.guesses[1]).view(np.int8)
         self.states = self.confidences[0] * 8 + self.confidences[1] * 2 + agree
-        self.weights = self.odds.take(self.states, axis=1)
+        self.weights = _gather(self.odds, self.states)
         return self.weights[0] + self.weights[1] + self.starts[-1]
 
     def intervals(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mass below each lane's symbol, and its own."""
-        below = self.weights * (self.guesses < symbols)
-        self.hits = (self.guesses == symbols).astype(np.int32)
-        own = self.weights * self.hits
-        start = self.starts.take(symbols) + below[0] + below[1]
-        return start, self.masses.take(symbols) + own[0] + own[1]
+        self.hits, self.indexes = self.guesses == symbols, symbols.astype(np.intp)
+        below, own = self.weights * (self.guesses < symbols), self.weights * self.hits
+        start = _gather(self.starts, self.indexes) + below[0] + below[1]
+        return start, _gather(self.masses, self.indexes) + own[0] + own[1]
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points: order 0's, once the guesses are cut out."""
         if self.symbol_of is None:
             self.symbol_of = np.repeat(np.arange(len(self.masses), dtype=np.int32), self.masses)
         second_is_lower = self.guesses[1] < self.guesses[0]
-        beyond = points - self.starts.take(self.guesses)
-        beyond[0] -= self.weights[1] * second_is_lower
-        beyond[1] -= self.weights[0] * ~second_is_lower
-        passed = np.minimum(np.maximum(beyond, np.zeros_like(beyond)), self.weights)
-        return self.symbol_of.take(points - passed[0] - passed[1])
+        passed = points - _gather(self.starts, self.guesses)
+        passed[0] -= self.weights[1] * second_is_lower
+        passed[1] -= self.weights[0] * ~second_is_lower
+        np.minimum(passed, self.weights, out=passed)
+        np.maximum(passed, np.zeros_like(passed), out=passed)
+        return _gather(self.symbol_of, points - passed[0] - passed[1])
 
     def update(self, symbols: np.ndarray) -> None:
         """Learn from the symbols whose intervals were just taken.
 
         A hit adds confidence and a miss takes some, or replaces a guess that has none left.
         """
-        on_miss = self.current - 1
-        on_miss += (symbols * 4 - on_miss) * (self.confidences == 0)
-        on_hit = self.current + (self.confidences < 3)
+        hits, misses = self.hits.view(np.int8), ~self.hits
+        entries = self.current
+        entries += (self.hits & (self.confidences < 3)).view(np.int8) - misses.view(np.int8)
+        entries += (symbols * 4 - entries) * (misses & (self.confidences == 0))
         # Of lanes that share a context, the last one wins.
-        self.entries[self.slots.ravel()] = (on_miss + (on_hit - on_miss) * self.hits).ravel()
-        pair = (self.slots[0] * 40503 + symbols) & (self.ORDER_2_SLOTS - 1)
-        self.slots[0], self.slots[1] = symbols, pair + len(self.counts)
-        self.uncounted.append((symbols, self.states * 4 + self.hits[0] + self.hits[1] * 2))
+        self.entries[self.slots.ravel()] = entries.ravel()
+        pair = (self.slots[0] * 40503 + self.indexes) & (self.ORDER_2_SLOTS - 1)
+        self.slots[0] = self.indexes
+        np.add(pair, len(self.counts), out=self.slots[1])
+        self.uncounted.append((self.indexes, self.states * 4 + hits[0] + hits[1] * 2))
         self.n_steps += 1
         if self.n_steps.bit_count() == 1 or self.n_steps % self.STEPS_PER_REFRESH == 0:
             self._refresh()
@@ -110,16 +114,31 @@ class _MixingModel:
         self.uncounted, self.symbol_of = [], None
 
 
+def _gather(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    # The indexes are in range, and clipping them is three times as fast as checking them.
+    return table.take(indexes, axis=-1, mode="clip")
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A contiguous transpose, copied in strips that stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), 64):
+        result[:, start : start + 64] = matrix[start : start + 64].T
+    return result
+
+
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress at least one id. Memory follows their number and the largest of them."""
-    occurs = np.bincount(ids) > 0
+    occurs = np.zeros(ids.max() + 1, bool)
+    occurs[ids] = True
     alphabet = np.flatnonzero(occurs)
     n_lanes = min(max(len(ids) // MIN_LANE_LENGTH, 1), MAX_LANES)
-    padded = np.pad(ids, (0, -len(ids) % n_lanes), "edge")
-    steps = (np.cumsum(occurs, dtype=np.int32) - 1)[padded].reshape(n_lanes, -1).T.copy()
-    words, lane_words = _encode_lanes(steps, _MixingModel(len(alphabet), n_lanes))
+    ids_by_step = _transposed(np.pad(ids, (0, -len(ids) % n_lanes), "edge").reshape(n_lanes, -1))
+    symbol_of = np.cumsum(occurs, dtype=np.int32) - 1
+    steps = (_gather(symbol_of, step) for step in ids_by_step)
+    words, lane_words = _encode_lanes(steps, *ids_by_step.shape, len(alphabet))
     tables = zlib.compress(np.concatenate([lane_words, np.diff(alphabet, prepend=0)]).astype("<u4"))
-    header = struct.pack(_HEADER, len(ids), n_lanes, len(tables), zlib.crc32(ids.astype("<u4")))
+    header = struct.pack(_HEADER, len(ids), n_lanes, len(tables), zlib.crc32(np.ascontiguousarray(ids, "<u4")))
     body = header + tables + words.tobytes()
     return zlib.crc32(body).to_bytes(4, "little") + body
 
@@ -133,19 +152,21 @@ def decode_block(block: bytes) -> np.ndarray:
     tables = np.frombuffer(zlib.decompress(body[_HEADER_BYTES :][:table_bytes]), "<u4")
     words = np.frombuffer(body, "<u4", offset=_HEADER_BYTES + table_bytes).copy()
     alphabet = np.cumsum(tables[n_lanes:]).astype("<u4")
-    model = _MixingModel(len(alphabet), n_lanes)
-    steps = _decode_lanes(words, tables[:n_lanes], -(-n_ids // n_lanes), model)
-    ids = np.stack([alphabet.take(symbols) for symbols in steps]).T.ravel()[:n_ids]
+    ids_by_step = np.empty((-(-n_ids // n_lanes), n_lanes), "<u4")
+    for step, symbols in zip(ids_by_step, _decode_lanes(words, tables[:n_lanes], len(alphabet))):
+        step[:] = _gather(alphabet, symbols)
+    ids = _transposed(ids_by_step).ravel()[:n_ids]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("The ids of a token block do not match their checksum")
     return ids
 
 
-def _encode_lanes(steps: np.ndarray, model: _MixingModel) -> tuple[np.ndarray, np.ndarray]:
+def _encode_lanes(
+    steps: Iterator[np.ndarray], n_steps: int, n_lanes: int, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Narrow each lane's range step by step. Its words overflow, and carries are settled last."""
-    n_lanes = steps.shape[1]
-    words = np.zeros((len(steps) + 2, n_lanes), np.int64)
-    n_words = np.ones(n_lanes, np.int64)
+    model = _MixingModel(n_symbols, n_lanes)
+    words, position = np.zeros((n_steps + 2) * n_lanes, np.int64), np.arange(n_lanes) + n_lanes
     low, span = np.zeros(n_lanes, np.int64), np.full(n_lanes, _FULL_RANGE)
     for symbols in steps:
         unit = _unit(span, model.predict())
@@ -153,32 +174,36 @@ def _encode_lanes(steps: np.ndarray, model: _MixingModel) -> tuple[np.ndarray, n
         low += unit * start
         span = unit * mass
         narrow = np.flatnonzero(span < _LOW_RANGE)
-        words[n_words[narrow], narrow] = low[narrow]
-        n_words[narrow] += 1
-        low[narrow] = 0
-        span[narrow] <<= _WORD_BITS
+        places = _gather(position, narrow)
+        words[places], low[narrow] = _gather(low, narrow), 0
+        position[narrow], span[narrow] = places + n_lanes, _gather(span, narrow) << _WORD_BITS
         model.update(symbols)
-    words[n_words, np.arange(n_lanes)] = low
-    words = words[: n_words.max() + 1]
+    words[position] = low
+    n_words = position // n_lanes + 1
+    words = words.reshape(-1, n_lanes)[: n_words.max()]
     for place in range(len(words) - 1, 0, -1):
         words[place - 1] += words[place] >> _WORD_BITS
-    return words.astype("<u4").T[np.arange(len(words)) <= n_words[:, None]], n_words + 1
+    return _transposed(words.astype("<u4"))[np.arange(len(words)) < n_words[:, None]], n_words
 
 
-def _decode_lanes(words: np.ndarray, lane_words: np.ndarray, n_steps: int, model: _MixingModel):
+def _decode_lanes(words: np.ndarray, lane_words: np.ndarray, n_symbols: int) -> Iterator[np.ndarray]:
+    """The symbols of one step after the other, for as long as they are asked for."""
+    model = _MixingModel(n_symbols, len(lane_words))
     position = offsets_of(lane_words)[:-1] + 2
     code = words[position - 2].astype(np.int64) << _WORD_BITS | words[position - 1]
     span = np.full(len(code), _FULL_RANGE)
-    for _ in range(n_steps):
+    while True:
         unit = _unit(span, model.predict())
-        symbols = model.symbols_at(code // unit)
+        # The float quotient is rounded to the nearest whole number, and then corrected exactly.
+        points = (code / unit + 0.5).astype(np.int32)
+        symbols = model.symbols_at(points - (points * unit > code))
         start, mass = model.intervals(symbols)
         code -= unit * start
         span = unit * mass
         narrow = np.flatnonzero(span < _LOW_RANGE)
-        code[narrow] = code[narrow] << _WORD_BITS | words[position[narrow]]
-        position[narrow] += 1
-        span[narrow] <<= _WORD_BITS
+        places = _gather(position, narrow)
+        code[narrow] = _gather(code, narrow) << _WORD_BITS | _gather(words, places)
+        position[narrow], span[narrow] = places + 1, _gather(span, narrow) << _WORD_BITS
         model.update(symbols)
         yield symbols
 

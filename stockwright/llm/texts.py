@@ -31,6 +31,7 @@ def offsets_of(lengths) -> np.ndarray:
 
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of non-null texts with about ``n_bytes`` each. No text is cut."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(starts // n_bytes, prepend=-1))
+    starts = offsets_of(pc.binary_length(texts).to_numpy())
+    even_bytes = starts[-1] // max(round(starts[-1] / n_bytes), 1) + 1
+    firsts = np.flatnonzero(np.diff(starts[:-1] // even_bytes, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stockwright.llm.byte_bpe import ENCODE_BYTES, ByteBpe, read_definition
+from stockwright.llm.byte_bpe import ENCODE_BYTES, ByteBpe, worker_tokenizer
 from stockwright.llm.count_tree import CountTree, Leaf
 from stockwright.llm.frames import with_answers
 from stockwright.llm.texts import text_or_empty, text_slices
@@ -47,11 +47,11 @@ def count_tokens(
     docs: DataFrame, tokenizer_file: str | None = None, leaf_bytes: int = LEAF_BYTES
 ) -> DataFrame:
     """Add ``n_tokens`` and the ``count_tree`` for :func:`apply_edits`. A null text has 0 tokens."""
-    definition = read_definition(tokenizer_file)
+    tokenizer = worker_tokenizer(docs.sparkSession, tokenizer_file)
 
     @F.arrow_udf(from_arrow_type(_TREE))
     def trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(definition)
+        bpe = tokenizer()
         for texts in batches:
             built = [CountTree.of(leaves) for leaves in _leaves(texts, bpe, leaf_bytes)]
             yield pa.array([(tree.chars, tree.tokens) for tree in built], _TREE)
@@ -76,11 +76,11 @@ def apply_edits(
     a null ``inserted`` adds nothing. An edit without a ``start`` or a matching id is ignored, and
     all rows of an id get its edits. A null text is edited as an empty one, or else stays null.
     """
-    definition = read_definition(tokenizer_file)
+    tokenizer = worker_tokenizer(counted.sparkSession, tokenizer_file)
 
     @F.arrow_udf(from_arrow_type(_EDITED))
     def edit(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(definition)
+        bpe = tokenizer()
         for columns in batches:
             for rows in text_slices(columns[0], ENCODE_BYTES):
                 yield _edit_texts(*(column[rows].to_pylist() for column in columns), bpe, leaf_bytes)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.llm.byte_bpe import ENCODE_BYTES, ByteBpe, read_definition
+from stockwright.llm.byte_bpe import ENCODE_BYTES, ByteBpe, worker_tokenizer
 from stockwright.llm.range_coder import decode_block, encode_block
 from stockwright.llm.texts import offsets_of, text_or_empty, text_slices
 
@@ -34,25 +34,22 @@ def write_token_files(
     path: str,
     end_id: int,
     tokenizer_file: str | None = None,
-    block_tokens: int = 1 << 20,
-    part_bytes: int = 1 << 28,
+    block_tokens: int = 1 << 21,
 ) -> None:
     """Tokenize every text, append ``end_id`` and write the ids to the new folder ``path``.
 
     Documents are in ascending order of ``doc_id``, null last; rows that share an id are all written,
-    in the order of their texts' hashes. A null or empty text is ``end_id`` alone. A file holds about
-    ``part_bytes`` of text at most, and a block about ``block_tokens``, so a long text spans several.
+    in the order of their texts' hashes. A null or empty text is ``end_id`` alone. A file holds one
+    shuffle partition, and a block about ``block_tokens``, so a long text spans several.
     """
-    definition = read_definition(tokenizer_file)
+    tokenizer = worker_tokenizer(docs.sparkSession, tokenizer_file)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _records(_tokenized(batches, ByteBpe(definition), end_id), block_tokens)
+        return _records(_tokenized(batches, tokenizer(), end_id), block_tokens)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_parts = max(n_bytes // part_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     records = ordered.mapInArrow(compress, _RECORD).withColumn("part", F.spark_partition_id())
     records.write.options(**_PARQUET_OPTIONS).parquet(path)
 

@@ -74,7 +74,7 @@ def test_a_damaged_block_is_refused():
             decode_block(damaged)
 
 
-def test_files_give_back_every_document_in_order(spark, encode, output_dir):
+def test_files_give_back_every_document_in_order(spark, many_partitions, encode, output_dir):
     rows = [(doc_id, prose(doc_id, doc_id % 50)) for doc_id in range(200, 0, -1)]
     rows += [(0, prose(0, 30_000)), (201, "x" * 50_000), (202, "a\n\n<|endoftext|> b"), *ODD_TEXTS]
     docs = with_clashes(frame(spark, rows), "part")
