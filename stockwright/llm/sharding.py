@@ -22,7 +22,7 @@ from stockwright.sources.filesystem import Folder
 
 BUCKETS_PER_SHARD = 1024
 MIN_FILES_PER_SHARD = 4
-PIECES_PER_FILE = 16
+MIN_PIECES_PER_SHARD = 64
 
 _BLOCK = ["block_bucket", "block_piece"]
 
@@ -41,7 +41,7 @@ class ShardedCorpus:
         self.folder = Folder(spark, path)
 
     def write(self, docs: DataFrame, n_shards: int, file_bytes: int = 1 << 28) -> "ShardedCorpus":
-        """Place documents by the hash of their text, which is as even as chance and copies allow."""
+        """Place documents by the hash of their text, as evenly as chance and copies allow."""
         if n_shards < 1:
             raise ValueError("n_shards must be positive")
         bucket = F.pmod(F.xxhash64("text"), F.lit(n_shards * BUCKETS_PER_SHARD))
@@ -57,7 +57,7 @@ class ShardedCorpus:
             .repartitionById(files[-1] + 1, "shard_file")
             .drop("shard_file")
         )
-        data = self._new_data_folder()
+        data = self._new_name("data")
         ordered = placed.sortWithinPartitions(*_BLOCK, "doc_id", F.xxhash64("text"))
         ordered.write.parquet(self.folder.path_of(f"{data}/placed"), compression="zstd")
         self._commit(self.folder.find(f"{data}/placed/*.parquet"))
@@ -85,20 +85,19 @@ class ShardedCorpus:
         """All rows, numbered from 0 without gaps in each shard by ``slot``. Nothing is shuffled."""
         manifest = self._manifest()
         rows = self._scan([row.shard_file for row in manifest.select("shard_file").collect()])
-        starts = F.broadcast(manifest.select("shard_file", F.col("first_slot").alias("block_piece")))
-        numbered = rows.drop(*_BLOCK).join(starts, "shard_file")
-        slot = F.col("slot") + F.col("block_piece")
-        return numbered.withColumn("slot", slot).drop("shard_file", "block_piece")
+        starts = F.broadcast(manifest.select("shard_file", "first_slot"))
+        numbered = rows.join(starts, "shard_file").withColumn("slot", rows.slot + starts.first_slot)
+        return numbered.drop(starts.first_slot).drop("shard_file", *_BLOCK)
 
     def _rewrite(self, files: list[str], moves: dict[Block, int]) -> list[str]:
-        """Deal the rows of the files out to their new shards, each task its own, without a shuffle."""
-        buckets, pieces = ([block[field] for block in moves] for field in (1, 2))
-        table = pa.table([buckets, pieces, list(moves.values())], [*_BLOCK, "shard_file"])
-        destinations = F.broadcast(self.spark.createDataFrame(table))
-        rows = self._scan(files).drop("shard_file", "slot")
-        shard = F.coalesce("shard_file", "shard").cast("int")
-        moved = rows.join(destinations, _BLOCK, "left").withColumn("shard", shard)
-        data = self._new_data_folder()
+        """Deal the rows of the files out to their new shards, without a shuffle."""
+        columns = [[block.bucket for block in moves], [block.piece for block in moves]]
+        table = pa.table([*columns, list(moves.values())], [*_BLOCK, "destination"])
+        planned = F.broadcast(self.spark.createDataFrame(table))
+        rows = self._scan(files).join(planned, _BLOCK, "left")
+        shard = F.coalesce(planned.destination, "shard").cast("int")
+        moved = rows.withColumn("shard", shard).drop(planned.destination).drop("slot")
+        data = self._new_name("data")
         writer = moved.withColumn("shard_file", F.col("shard")).write.partitionBy("shard_file")
         writer.parquet(self.folder.path_of(data), compression="zstd")
         return self.folder.find(f"{data}/*/*.parquet")
@@ -126,9 +125,6 @@ class ShardedCorpus:
             raise FileNotFoundError(f"{self.folder.path} holds no shards")
         return self.spark.read.parquet(self.folder.path_of(complete[-1].split("/")[0]))
 
-    def _new_data_folder(self) -> str:
-        return self._new_name("data")
-
     def _new_name(self, kind: str) -> str:
         return f"{kind}-{len(self.folder.find('manifest-*')):06d}-{uuid.uuid4().hex[:8]}"
 
@@ -144,11 +140,13 @@ def _pack_files(sizes: dict[int, int], n_shards: int, file_bytes: int) -> tuple[
 
     Returns the number of pieces before each bucket, and the file of each piece.
     """
-    file_bytes = min(file_bytes, sum(sizes.values()) // (n_shards * MIN_FILES_PER_SHARD) + 1)
+    shard_bytes = sum(sizes.values()) // n_shards
+    piece_bytes = min(file_bytes, shard_bytes // MIN_PIECES_PER_SHARD + 1)
+    file_bytes = min(file_bytes, shard_bytes // MIN_FILES_PER_SHARD + 1)
     first_pieces, files, file, filled = [0], [], -1, 0.0
     for bucket in range(n_shards * BUCKETS_PER_SHARD):
         size = sizes.get(bucket, 0)
-        n_pieces = max(math.ceil(size * PIECES_PER_FILE / file_bytes), 1)
+        n_pieces = max(math.ceil(size / piece_bytes), 1)
         for piece in range(n_pieces):
             if filled >= file_bytes or (bucket % BUCKETS_PER_SHARD, piece) == (0, 0):
                 file, filled = file + 1, 0.0

@@ -68,7 +68,7 @@ def _units(blocks: Sequence[Block], capacity: int) -> list[list[Block]]:
 
 
 def _destination(size: int, amounts: np.ndarray, room: np.ndarray) -> int:
-    """The first planned transfer that can take the unit, else the largest, else the emptiest shard."""
+    """The first transfer that can take the unit, else the largest, else the emptiest shard."""
     fits = room >= size
     planned = fits & (amounts >= size)
     if planned.any():

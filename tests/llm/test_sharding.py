@@ -44,11 +44,13 @@ def test_resharding_moves_the_fewest_bytes_and_keeps_other_files(spark, output_d
 def test_odd_rows_and_a_crowd_of_copies_are_all_stored_evenly(spark, output_dir):
     rows = [(doc_id, prose(doc_id % 700, 30)) for doc_id in range(1400)] + ODD_TEXTS
     rows += [(doc_id, prose(-1, 30) + "!") for doc_id in range(2000, 2900)] + [(1, prose(1, 4000))]
-    docs = with_clashes(frame(spark, rows), "size", "Shard", "slot", "shard_file", "_metadata")
+    names = ["size", "Shard", "slot", "shard_file", "_metadata", "destination", "first_slot"]
+    docs = with_clashes(frame(spark, rows), *names)
     bucket = F.pmod(F.xxhash64("text"), F.lit(8 * BUCKETS_PER_SHARD))
     stored = rows_of(shard_documents(docs, output_dir, 8).withColumn("bucket", bucket))
     assert unordered(stored, "doc_id", "text") == unordered(rows)
     assert_clashes_survive(stored)
+    assert all(row[name] == name for row in stored for name in names[-3:])
     sizes = shard_sizes(stored)
     assert len(sizes) == 8 and max(sizes.values()) < 1.05 * min(sizes.values())
     places = Counter(bucket for bucket, _ in grouped(stored, "bucket", "shard"))
