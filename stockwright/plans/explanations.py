@@ -107,7 +107,7 @@ def fitted_model_attributions(
 def holdout_diagnostics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the saved model's holdout predictions with all their features and strongest driver.
+    """Export the saved model's holdout predictions with all their features, and name the strongest.
 
     Writes ``holdout_diagnostics.csv``, from which a bad prediction can be traced.
     """

@@ -1,5 +1,6 @@
 """The folder into which a job writes its tables, models and reports."""
 
+import posixpath
 import time
 import uuid
 from collections.abc import Iterator
@@ -51,7 +52,17 @@ class OutputFolder(Folder):
             yield self.path_of(file_name)
             return
         aside = f"{REPLACED}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        yield self.path_of(f"{aside}/new")
+        yield self.path_of(f"{aside}/new/{file_name}")
         self.move(file_name, f"{aside}/{file_name}")
-        self.move(f"{aside}/new", file_name)
+        self.move(f"{aside}/new/{file_name}", file_name)
         self.spark.catalog.refreshByPath(self.path_of(file_name))
+
+
+def find_output(folder: Folder, file_name: str) -> str | None:
+    """Where an output is: in its place, or where a stop between the two moves above has left it."""
+    if folder.has(file_name):
+        return file_name
+    for earlier in folder.find(f"{REPLACED}/*/{file_name}")[-1:]:
+        if folder.has(stranded := f"{posixpath.dirname(earlier)}/new/{file_name}"):
+            return stranded
+    return None

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from stockwright.sources.csv_tables import read_csv
 from stockwright.sources.filesystem import Folder
 from stockwright.sources.order_exports import DEFAULT_EXPORT, HEADERS, ExportFormat, read_order_csv
+from stockwright.sources.outputs import find_output
 from stockwright.sources.schemas import TABLES, ddl, require_columns
 from stockwright.sources.stored_table import StoredTable
 
@@ -83,7 +84,8 @@ def _open(folder: Folder, table: str, export: ExportFormat) -> DataFrame:
 
 def _locate(folder: Folder, table: str) -> str:
     for name in [table, *_STAND_INS.get(table, [])]:
-        found = [file for file in [f"{name}.parquet", f"{name}.csv"] if folder.has(file)]
+        places = (find_output(folder, f"{name}.{kind}") for kind in ["parquet", "csv"])
+        found = list(filter(None, places))
         if len(found) > 1:
             raise ValueError(f"{folder.path} holds both {' and '.join(found)}; keep only one")
         if found:

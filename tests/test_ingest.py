@@ -1,6 +1,7 @@
 import csv
 import io
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -185,6 +186,20 @@ def test_failed_write_leaves_the_earlier_output_in_place(spark, output_dir):
     assert len(stored_rows(output_dir, "numbers")) == 3
 
 
+def test_output_is_found_after_a_stop_in_the_middle_of_its_replacement(spark, output_dir):
+    output, codes = OutputFolder(spark, output_dir), "SELECT '{}' category, 0 category_code"
+    output.write_table("saved_codes", spark.sql(codes.format("old")))
+
+    def move_only_aside(name, new_name):
+        if name != "saved_codes.parquet":
+            raise InterruptedError
+        OutputFolder.move(output, name, new_name)
+
+    with patch.object(output, "move", move_only_aside), pytest.raises(InterruptedError):
+        output.write_table("saved_codes", spark.sql(codes.format("new")))
+    assert read_table(spark, output_dir, "saved_codes").collect() == [("new", 0)]
+
+
 def test_export_is_sorted_and_readable_by_other_programs(spark, awkward_data, output_dir):
     ingest.daily_csv_round_trip(spark, awkward_data, output_dir)
     exported = csv_frame(output_dir, "daily_export")

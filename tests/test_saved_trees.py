@@ -182,7 +182,7 @@ def test_oversized_model_is_refused(spark, awkward_data, monkeypatch):
         TreeModel.load(spark, awkward_data)
 
 
-def test_diagnostics_export_each_holdout_row_with_its_main_driver(spark, awkward_data, output_dir):
+def test_diagnostics_export_each_holdout_row_with_its_main_feature(spark, awkward_data, output_dir):
     rows = rows_of(explanations.holdout_diagnostics(spark, awkward_data, output_dir))
     exported, saved = grouped(rows, "category", "order_date"), brute_force.saved_trees(awkward_data)
     features = grouped(stated_rows(awkward_data, "demand_features"), "category", "order_date")
