@@ -108,7 +108,8 @@ class ByteBpe:
     def _word_cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         is_cut = self._word_starts(data, starts)
         # A stop after a letter starts a pre-token too, and cutting it off makes words repeat more.
-        is_cut[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & _is_any(data[1:], _STOPS)
+        is_letter = (data >= ord("a")) & (data <= ord("z"))
+        is_cut[1:-1] |= is_letter[:-1] & _is_any(data[1:], _STOPS)
         is_cut[starts] = True
         return np.flatnonzero(is_cut)
 
@@ -133,7 +134,11 @@ class ByteBpe:
         return self._word_ids.take(numbered.indices)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
-        """Encode runs of words that keep apart. Tokens are runs of bytes, which tells their word."""
+        """Each word's ids as bytes, from the library.
+
+        Words that start a pre-token wherever they stand are joined, to save calls. A token stands
+        for a run of bytes, so adding up their lengths shows where each word's ids end.
+        """
         data, starts = _raw(words)
         can_follow = self._word_starts(data, starts)[starts]
         can_follow[::_WORDS_AT_ONCE] = False

@@ -67,7 +67,7 @@ def dedup_embeddings(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows link like any other copies. A bucket
-    is compared in pairs of blocks of about ``block_size`` vectors, each pair in a task's own time.
+    is compared in pairs of blocks of about ``block_size`` vectors, which tasks share.
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold must be in (0, 1] and miss_rate in (0, 1)")
@@ -85,7 +85,9 @@ def dedup_embeddings(
         return _verified_links(cell, threshold)
 
     members = _cell_members(hashed, block_size)
-    involved = members.groupBy(*_CELL).applyInArrow(with_close_sketch, members.drop("sketch").schema)
+    involved = members.groupBy(*_CELL).applyInArrow(
+        with_close_sketch, members.drop("sketch").schema
+    )
     cells = involved.join(hashed.drop("sketch"), "node").groupBy(*_CELL)
     groups = group_duplicates(distinct.drop("embedding"), cells.applyInArrow(verify, LINK_SUMMARY))
     answers = groups.select("key", "n_links", "component_id")

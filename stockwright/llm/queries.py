@@ -71,7 +71,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as compressed token ids, and list what reading the files gives back."""
     path = output_dir or new_run_folder(spark)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), path, END_ID)

@@ -138,7 +138,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     steps = (_gather(symbol_of, step) for step in ids_by_step)
     words, lane_words = _encode_lanes(steps, *ids_by_step.shape, len(alphabet))
     tables = zlib.compress(np.concatenate([lane_words, np.diff(alphabet, prepend=0)]).astype("<u4"))
-    header = struct.pack(_HEADER, len(ids), n_lanes, len(tables), zlib.crc32(np.ascontiguousarray(ids, "<u4")))
+    checksum = zlib.crc32(np.ascontiguousarray(ids, "<u4"))
+    header = struct.pack(_HEADER, len(ids), n_lanes, len(tables), checksum)
     body = header + tables + words.tobytes()
     return zlib.crc32(body).to_bytes(4, "little") + body
 
@@ -186,7 +187,9 @@ def _encode_lanes(
     return _transposed(words.astype("<u4"))[np.arange(len(words)) < n_words[:, None]], n_words
 
 
-def _decode_lanes(words: np.ndarray, lane_words: np.ndarray, n_symbols: int) -> Iterator[np.ndarray]:
+def _decode_lanes(words: np.ndarray, lane_words: np.ndarray, n_symbols: int) -> Iterator[
+    np.ndarray
+]:
     """The symbols of one step after the other, for as long as they are asked for."""
     model = _MixingModel(n_symbols, len(lane_words))
     position = offsets_of(lane_words)[:-1] + 2
@@ -209,5 +212,5 @@ def _decode_lanes(words: np.ndarray, lane_words: np.ndarray, n_symbols: int) ->
 
 
 def _unit(span: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The width of one unit of mass. Dividing floats is much faster; the 1 covers their rounding."""
+    """The width of one unit of mass. Floats divide much faster; the 1 covers their rounding."""
     return (span / (total + 1)).astype(np.int64)

@@ -1,8 +1,8 @@
 """Store a corpus as shards, and reshard it by moving as few bytes as possible.
 
 A sharded folder holds Parquet files, each of one shard, and numbered manifests that list them. A
-resharding writes new files for those that lose blocks and then a new manifest. It changes no earlier
-file, so readers are undisturbed and a stop leaves the last manifest in force.
+resharding writes new files for those that lose blocks and then a new manifest. It changes no
+earlier file, so readers are undisturbed and a stop leaves the last manifest in force.
 
 Only block and file totals are collected or broadcast: ``BUCKETS_PER_SHARD`` rows for each shard
 first written, and a few for each file.

@@ -46,7 +46,9 @@ def build_tree(bitmaps: np.ndarray, sizes: np.ndarray) -> list[Level]:
     return levels
 
 
-def join_trees(left: list[Level], right: list[Level], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def join_trees(left: list[Level], right: list[Level], percent: int) -> tuple[
+    np.ndarray, np.ndarray
+]:
     """The pairs of a left and a right set whose Jaccard similarity is at least ``percent``.
 
     Both trees are descended together, into those pairs of nodes whose greatest possible overlap
@@ -70,8 +72,8 @@ def _promising(here: Level, there: Level, ones: np.ndarray, others: np.ndarray,
     """The node pairs that neither their size ranges nor their bitmaps rule out."""
 
     def suffices(overlap: np.ndarray) -> np.ndarray:
-        sizes = np.maximum(here.min_size[ones], overlap) + np.maximum(there.min_size[others], overlap)
-        return 100 * overlap >= percent * (sizes - overlap)
+        sizes = np.maximum([here.min_size[ones], there.min_size[others]], overlap)
+        return 100 * overlap >= percent * (sizes.sum(axis=0) - overlap)
 
     overlap = np.minimum(here.max_size[ones], there.max_size[others])
     by_size = np.flatnonzero(suffices(overlap))

@@ -72,9 +72,9 @@ def apply_edits(
     characters of context reach are encoded again; ``n_reencoded`` counts their characters.
 
     Positions outside the text mean its nearer end. Overlapping deletions unite, insertions at one
-    place go in code point order, and a repeated edit counts once. A null ``end`` deletes nothing and
-    a null ``inserted`` adds nothing. An edit without a ``start`` or a matching id is ignored, and
-    all rows of an id get its edits. A null text is edited as an empty one, or else stays null.
+    place go in code point order, and a repeated edit counts once. A null ``end`` deletes nothing
+    and a null ``inserted`` adds nothing. An edit without a ``start`` or a matching id is ignored,
+    and all rows of an id get its edits. A null text is edited as an empty one, or else stays null.
     """
     tokenizer = worker_tokenizer(counted.sparkSession, tokenizer_file)
 
@@ -83,7 +83,9 @@ def apply_edits(
         bpe = tokenizer()
         for columns in batches:
             for rows in text_slices(columns[0], ENCODE_BYTES):
-                yield _edit_texts(*(column[rows].to_pylist() for column in columns), bpe, leaf_bytes)
+                yield _edit_texts(
+                    *(column[rows].to_pylist() for column in columns), bpe, leaf_bytes
+                )
 
     id_hash = F.xxhash64(F.col("doc_id").cast("bigint"))
     id_counts = counted.groupBy(id_hash.alias("id_hash")).count()

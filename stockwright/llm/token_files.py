@@ -38,9 +38,9 @@ def write_token_files(
 ) -> None:
     """Tokenize every text, append ``end_id`` and write the ids to the new folder ``path``.
 
-    Documents are in ascending order of ``doc_id``, null last; rows that share an id are all written,
-    in the order of their texts' hashes. A null or empty text is ``end_id`` alone. A file holds one
-    shuffle partition, and a block about ``block_tokens``, so a long text spans several.
+    Documents are in ascending order of ``doc_id``, null last; rows that share an id are all
+    written, in the order of their texts' hashes. A null or empty text is ``end_id`` alone. A file
+    holds one shuffle partition, and a block about ``block_tokens``, so a long text spans several.
     """
     tokenizer = worker_tokenizer(docs.sparkSession, tokenizer_file)
 

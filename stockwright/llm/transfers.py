@@ -27,8 +27,8 @@ def plan_transfers(
     """The new shard of each block that has to move, so that shards fill as ``capacities`` relate.
 
     A minimum-cost flow says how many bytes go from each old shard to each new one, where
-    ``costs[old, new]`` is the whole price of a byte: by default 0 to stay and 1 to move. Blocks then
-    fill these amounts in stored order, which keeps the moves in few files.
+    ``costs[old, new]`` is the whole price of a byte: by default 0 to stay and 1 to move. Blocks
+    then fill these amounts in stored order, which keeps the moves in few files.
     """
     shares = np.asarray(capacities, float)
     if not (np.isfinite(shares).all() and (shares >= 0).all() and shares.sum() > 0):

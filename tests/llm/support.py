@@ -32,7 +32,8 @@ ODD_TEXTS = [
 
 # Pieces at whose joints a pre-tokenizer has to look ahead or behind.
 TRICKY_PIECES = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "'", "s", "re"]
-TRICKY_PIECES += ["the", "A", "é", "東", "🙂", "1", ".", ",", "<", "<|endoftext|>", "<|endof", "text|>"]
+TRICKY_PIECES += ["the", "A", "é", "東", "🙂", "1", ".", ","]
+TRICKY_PIECES += ["<", "<|endoftext|>", "<|endof", "text|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PIECES), max_size=30).map("".join)
 
 

@@ -56,7 +56,9 @@ def test_links_and_groups_equal_those_of_all_pairs(
 ):
     rows = corpus()
     sets = [shingles(text, width) for _, text in rows]
-    groups = linked_groups([row[0] for row in rows], lambda a, b: is_similar(sets[a], sets[b], percent))
+    groups = linked_groups(
+        [row[0] for row in rows], lambda a, b: is_similar(sets[a], sets[b], percent)
+    )
     expected = [(*row, len(own), *group) for row, own, group in zip(rows, sets, groups)]
     docs = with_clashes(frame(spark, rows), "n_links", "Component_Id")
     found = rows_of(jaccard_join(docs, percent, width, tile_shingles))
@@ -95,7 +97,9 @@ def test_the_traversal_prunes_no_similar_pair(sets, percent, data):
     sizes = np.array([len(tokens) for tokens in sets])
     tokens = np.array([token for tokens in sets for token in tokens])
     bitmaps = token_bitmaps(tokens, np.repeat(np.arange(len(sets)), sizes), len(sets))
-    pairs = {(a, b) for b in range(len(sets)) for a in range(b) if is_similar(sets[a], sets[b], percent)}
+    pairs = {
+        (a, b) for b in range(len(sets)) for a in range(b) if is_similar(sets[a], sets[b], percent)
+    }
     whole = build_tree(bitmaps, sizes)
     assert sorted(zip(*join_trees(whole, whole, percent))) == sorted(pairs)
     cut = data.draw(st.integers(1, len(sets) - 1))

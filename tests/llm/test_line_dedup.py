@@ -84,4 +84,5 @@ def test_variants_meet_exactly_for_close_lines(one, other, max_edits):
         for key, gaps in variants(one)
         for other_key, other_gaps in theirs
     )
-    assert meet == is_within_edits(one, other, max_edits) == (edit_distance(one, other) <= max_edits)
+    is_close = edit_distance(one, other) <= max_edits
+    assert meet == is_within_edits(one, other, max_edits) == is_close

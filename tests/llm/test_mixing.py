@@ -6,7 +6,14 @@ from pytest import approx
 
 from stockwright.llm.mixing import cycled_weights, mix_sources, plan_mix
 from stockwright.llm.queries import source_mix
-from tests.llm.support import ODD_TEXTS, assert_clashes_survive, frame, prose, unordered, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    frame,
+    prose,
+    unordered,
+    with_clashes,
+)
 from tests.support import grouped, rows_of, stored_rows
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -22,7 +29,9 @@ def reshared(sizes, weights, ratio=1.5, repeats=2):
     while True:
         rest = ratio * sum(sizes.values()) - sum(repeats * sizes[name] for name in full)
         level = rest / (sum(weights[name] for name in sizes.keys() - full) or 1)
-        over = {name for name in sizes.keys() - full if level * weights[name] > repeats * sizes[name]}
+        over = {
+            name for name in sizes.keys() - full if level * weights[name] > repeats * sizes[name]
+        }
         if not over:
             return {n: repeats * sizes[n] if n in full else level * weights[n] for n in sizes}
         full |= over
@@ -68,7 +77,9 @@ def test_unusable_weights_give_nothing_and_the_seed_changes_the_draw(spark):
     docs = frame(spark, [(index, "two words", "abcde"[index % 5]) for index in range(200)], SOURCED)
     listed = [("a", 1.0), ("a", 3.0), ("b", 1.0), ("c", -1.0), ("d", math.nan), ("absent", 9.0)]
     weights = frame(spark, listed, WEIGHTS)
-    one, other = (rows_of(mix_sources(docs, weights, total_ratio=0.2, seed=seed)) for seed in (1, 2))
+    one, other = (
+        rows_of(mix_sources(docs, weights, total_ratio=0.2, seed=seed)) for seed in (1, 2)
+    )
     assert Counter(row["source"] for row in one) == {"a": 30, "b": 10}
     assert len(one) == len(other) and unordered(one) != unordered(other)
 

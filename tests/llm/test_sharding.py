@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from stockwright.llm.min_cost_flow import min_cost_flow
 from stockwright.llm.sharding import BUCKETS_PER_SHARD, ShardedCorpus, shard_documents
 from stockwright.llm.transfers import Block, plan_transfers
-from tests.llm.support import ODD_TEXTS, assert_clashes_survive, frame, prose, unordered, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    frame,
+    prose,
+    unordered,
+    with_clashes,
+)
 from tests.support import grouped, rows_of
 
 

@@ -74,7 +74,9 @@ def test_odd_documents_and_edits_get_their_documented_results(spark, encode):
     ]
     changed = {9001: "from null", 9003: "", 9004: "abone!", 9005: "the word for word"}
     texts = [(doc_id, changed.get(doc_id, text)) for doc_id, text in ODD_TEXTS]
-    counted = count_tokens(with_clashes(frame(spark, ODD_TEXTS), "n_tokens", "n_reencoded", "edits"))
+    counted = count_tokens(
+        with_clashes(frame(spark, ODD_TEXTS), "n_tokens", "n_reencoded", "edits")
+    )
     found = rows_of(apply_edits(counted, frame(spark, edits, EDITS)))
     expected = [(doc_id, text, len(encode(text))) for doc_id, text in texts]
     assert unordered(found, "doc_id", "text", "n_tokens") == unordered(expected)

@@ -25,7 +25,9 @@ def test_the_longest_rule_decides_before_the_model(spark):
         (f"://example.net{long_path}", "example.net", long_path, "example.net/en/", "allow"),
         *[(url, "", "", None, "by model") for url in [None, None, "", "example.net/en/"]],
     ]
-    pages = with_clashes(frame(spark, [case[:1] for case in cases], "url string"), "Host", "verdict")
+    pages = with_clashes(
+        frame(spark, [case[:1] for case in cases], "url string"), "Host", "verdict"
+    )
     for intercept, verdict in [(1.0, "block"), (0.0, "allow")]:
         found = rows_of(judge_urls(pages, UrlModel(intercept), URL_RULES))
         expected = [(*case[:4], case[4].replace("by model", verdict)) for case in cases]
@@ -50,7 +52,9 @@ def test_the_model_judges_unseen_addresses_by_host_and_path(spark):
 
 @pytest.mark.parametrize("labels, verdict", [([], "allow"), (["block"], "block")])
 def test_one_verdict_or_none_gives_a_constant_model(spark, labels, verdict):
-    model = fit_url_model(frame(spark, [("http://a.example/", label) for label in labels], LABELLED))
+    model = fit_url_model(
+        frame(spark, [("http://a.example/", label) for label in labels], LABELLED)
+    )
     pages = frame(spark, [("http://b.example/",)], "url string")
     assert judge_urls(pages, model).first().verdict == verdict
     assert rows_of(judge_urls(pages.limit(0), model)) == []
