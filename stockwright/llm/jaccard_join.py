@@ -174,21 +174,26 @@ def _tiled(sets: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _cell_members(tiles: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
-    """Each set once for every pair of its own tile and a tile that may hold a partner."""
+    """Each set once for every pair of its own tile and a tile that may hold a partner.
+
+    The sets of a tile that have the same smallest hash look for partners as one bunch, with their
+    prefixes united. So a crowd of near copies joins by the tile and not by the set.
+    """
+    bunch = ["tile", "min_hash"]
     prefix = F.explode(F.slice("shingles", 1, _prefix_length(percent)))
-    prefixes = tiles.select("node", "tile", "n_shingles", prefix.alias("shingle"))
-    holders = prefixes.groupBy("shingle", F.col("tile").alias("other_tile")).agg(
-        F.min("n_shingles").alias("min_size"), F.max("n_shingles").alias("max_size")
+    prefixes = tiles.select(*bunch, "n_shingles", prefix.alias("shingle")).groupBy("shingle", *bunch)
+    seekers = prefixes.agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    holders = seekers.groupBy("shingle", F.col("tile").alias("other_tile")).agg(
+        F.min("least").alias("other_least"), F.max("most").alias("other_most")
     )
-    size = F.col("n_shingles")
     visits = (
-        salted_join(prefixes, holders, ["shingle"], counts)
-        .where(100 * F.col("max_size") >= percent * size)
-        .where(100 * size >= percent * F.col("min_size"))
-        .groupBy("node")
+        salted_join(seekers, holders, ["shingle"], counts)
+        .where(100 * F.col("other_most") >= percent * F.col("least"))
+        .where(100 * F.col("most") >= percent * F.col("other_least"))
+        .groupBy(*bunch)
         .agg(F.collect_set("other_tile").alias("other_tiles"))
     )
-    members = tiles.join(visits, "node").withColumn("other_tile", F.explode("other_tiles"))
+    members = tiles.join(visits, bunch).withColumn("other_tile", F.explode("other_tiles"))
     return members.select(
         F.least("tile", "other_tile").alias("low_tile"),
         F.greatest("tile", "other_tile").alias("high_tile"),
