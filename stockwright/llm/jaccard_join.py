@@ -12,11 +12,11 @@ parts of tiles that can hold a link. None of the filters on the way loses a link
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.components import LINK_SUMMARY, group_duplicates, summarize_links
-from stockwright.llm.frames import checkpointed, fingerprint, salted_join, with_answers
+from stockwright.llm.frames import checkpointed, fingerprint, running_sum, salted_join, with_answers
 from stockwright.llm.shingles import shingle_sets
 from stockwright.llm.signature_tree import build_tree, join_trees, token_bitmaps
 from stockwright.llm.texts import text_or_empty
@@ -25,12 +25,13 @@ SETS_PER_TILE = 512
 
 # The screen looks at this many times the share of shingles that must prove unique.
 _SCREEN_MARGIN = 1.5
+_ALIKE_TOGETHER = ["min_hash", "n_shingles", "node"]
 
 
 def jaccard_join(
     docs: DataFrame, percent: int = 75, width: int = 5, tile_shingles: int = 1 << 18
 ) -> DataFrame:
-    """Link documents whose sets of ``width``-word shingles have a similarity of ``percent`` or more.
+    """Link documents whose sets of ``width``-word shingles are ``percent`` or more similar.
 
     Added are ``n_shingles``, ``n_links`` (other rows linked directly) and ``component_id`` (the
     smallest id reachable, null if there is none). A text with fewer words is one shingle. A null
@@ -76,8 +77,7 @@ def _grouped_texts(docs: DataFrame, percent: int, width: int, tile_shingles: int
     sets = checkpointed(_distinct_sets(texts, loners, width))
     postings = sets.select("node", "copies", "n_shingles", F.explode("shingles").alias("shingle"))
     counts = checkpointed(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    shared = checkpointed(_shared_shingles(postings, counts, percent))
-    tiles = checkpointed(_tiled(shared, tile_shingles))
+    tiles = checkpointed(_tiled(_shared_shingles(postings, counts, percent), tile_shingles))
 
     def join_cell(cell: pa.Table) -> pa.Table:
         return _join_cell(cell, percent)
@@ -161,16 +161,14 @@ def _shared_shingles(postings: DataFrame, counts: DataFrame, percent: int) -> Da
     return sets.where(_prefix_length(percent) > 0).withColumn("min_hash", F.array_min("shingles"))
 
 
-_ALIKE_TOGETHER = ["min_hash", "n_shingles", "node"]
-
-
 def _tiled(sets: DataFrame, tile_shingles: int) -> DataFrame:
     """Cut the sets, sorted so that similar ones are close, into tiles. A huge set is one alone."""
-    ranges = sets.repartitionByRange(*_ALIKE_TOGETHER).withColumn("range", F.spark_partition_id())
     room = F.greatest(F.size("shingles"), F.lit(tile_shingles // SETS_PER_TILE))
-    filled = F.sum(room).over(Window.partitionBy("range").orderBy(*_ALIKE_TOGETHER))
-    tile = F.shiftleft(F.col("range").cast("bigint"), 32) + F.floor(filled / tile_shingles)
-    return ranges.withColumn("tile", F.when(room > tile_shingles, -1 - F.col("node")).otherwise(tile))
+    sized = sets.withColumns({"room": room, "is_huge": room > tile_shingles})
+    filled = running_sum(sized, "is_huge", _ALIKE_TOGETHER, "room", "filled")
+    shared_tile = F.floor(F.col("filled") / tile_shingles)
+    tile = F.when(F.col("is_huge"), -1 - F.col("node")).otherwise(shared_tile)
+    return filled.select(*sets.columns, tile.alias("tile"))
 
 
 def _cell_members(tiles: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
@@ -181,7 +179,9 @@ def _cell_members(tiles: DataFrame, counts: DataFrame, percent: int) -> DataFram
     """
     bunch = ["tile", "min_hash"]
     prefix = F.explode(F.slice("shingles", 1, _prefix_length(percent)))
-    prefixes = tiles.select(*bunch, "n_shingles", prefix.alias("shingle")).groupBy("shingle", *bunch)
+    prefixes = tiles.select(*bunch, "n_shingles", prefix.alias("shingle")).groupBy(
+        "shingle", *bunch
+    )
     seekers = prefixes.agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     holders = seekers.groupBy("shingle", F.col("tile").alias("other_tile")).agg(
         F.min("least").alias("other_least"), F.max("most").alias("other_most")
