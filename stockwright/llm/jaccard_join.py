@@ -6,8 +6,9 @@ parts of tiles that can hold a link. None of the filters on the way loses a link
 
 1. A text with too many shingles that no other text has is set aside.
 2. Copies collapse, and each set shrinks to the shingles that it shares, the rarest first.
-3. A set visits the tiles in which some set's prefix has a shingle of its own prefix.
-4. The trees of two tiles are traversed together, and their links are reduced to a forest.
+3. The trees of a crowd are traversed against its most typical set, and the close ones form a core.
+4. A set visits the tiles in which a set outside its core has a prefix that overlaps its own.
+5. The trees of two tiles are traversed together, and their links are reduced to a forest.
 """
 
 import numpy as np
@@ -16,6 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.components import LINK_SUMMARY, group_duplicates, summarize_links
+from stockwright.llm.crowds import (
+    CORE_MEMBER,
+    NO_CORE,
+    are_apart,
+    elect_pivots,
+    links_within_cores,
+    with_cores,
+)
 from stockwright.llm.frames import checkpointed, fingerprint, running_sum, salted_join, with_answers
 from stockwright.llm.shingles import shingle_sets
 from stockwright.llm.signature_tree import build_tree, join_trees, token_bitmaps
@@ -25,11 +34,17 @@ SETS_PER_TILE = 512
 
 # The screen looks at this many times the share of shingles that must prove unique.
 _SCREEN_MARGIN = 1.5
-_ALIKE_TOGETHER = ["min_hash", "n_shingles", "node"]
+# A set in a crowd looks for its pivot under this many of its shingles.
+_ANCHORS = 8
+_ALIKE_TOGETHER = ["core", "min_hash", "n_shingles", "node"]
 
 
 def jaccard_join(
-    docs: DataFrame, percent: int = 75, width: int = 5, tile_shingles: int = 1 << 18
+    docs: DataFrame,
+    percent: int = 75,
+    width: int = 5,
+    tile_shingles: int = 1 << 18,
+    crowd_size: int = SETS_PER_TILE,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are ``percent`` or more similar.
 
@@ -37,10 +52,11 @@ def jaccard_join(
     smallest id reachable, null if there is none). A text with fewer words is one shingle. A null
     or wordless text links with nothing; repeated rows link like any other copies.
 
-    Work on a group of near copies that all differ grows with the square of its size, as its links
-    do, but is spread over tasks that hold two tiles of about ``tile_shingles`` shingles each.
+    A task holds two tiles of about ``tile_shingles`` shingles each. In a group of more than
+    ``crowd_size`` near copies, those within half the linking distance of its most typical text cost
+    linear work; each of the others meets the whole group. Neither setting changes the result.
     """
-    groups = _grouped_texts(docs, percent, width, tile_shingles)
+    groups = _grouped_texts(docs, percent, width, tile_shingles, crowd_size, (100 + percent) / 2)
     answers = groups.select("key", "n_shingles", "n_links", "component_id")
     copies = groups.select("key", F.col("copies").alias("count"))
     found = with_answers(docs, {"key": _text_key()}, answers, copies)
@@ -50,13 +66,18 @@ def jaccard_join(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, percent: int = 75, width: int = 5, tile_shingles: int = 1 << 18
+    docs: DataFrame,
+    percent: int = 75,
+    width: int = 5,
+    tile_shingles: int = 1 << 18,
+    crowd_size: int = SETS_PER_TILE,
 ) -> DataFrame:
     """One unchanged row of each group of :func:`jaccard_join`: one with the smallest id.
 
     Wordless texts are no copies of each other, so one row stays for each id that has such a text.
+    Links need not be counted here, so a crowd's core takes every text that links with its pivot.
     """
-    groups = _grouped_texts(docs, percent, width, tile_shingles)
+    groups = _grouped_texts(docs, percent, width, tile_shingles, crowd_size, percent)
     doc_id, has_words = F.col("doc_id"), F.col("text").rlike(r"[^\x20\x09-\x0D]")
     key = F.when(has_words, _text_key()).otherwise(fingerprint(F.col("text"), doc_id))
     copies = docs.select("doc_id", key.alias("key"), F.struct("*").alias("row")).groupBy("key")
@@ -68,7 +89,14 @@ def _text_key() -> Column:
     return fingerprint(text_or_empty())
 
 
-def _grouped_texts(docs: DataFrame, percent: int, width: int, tile_shingles: int) -> DataFrame:
+def _grouped_texts(
+    docs: DataFrame,
+    percent: int,
+    width: int,
+    tile_shingles: int,
+    crowd_size: int,
+    core_percent: float,
+) -> DataFrame:
     """One row for each distinct text, with its links and group."""
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width positive")
@@ -77,14 +105,20 @@ def _grouped_texts(docs: DataFrame, percent: int, width: int, tile_shingles: int
     sets = checkpointed(_distinct_sets(texts, loners, width))
     postings = sets.select("node", "copies", "n_shingles", F.explode("shingles").alias("shingle"))
     counts = checkpointed(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    tiles = checkpointed(_tiled(_shared_shingles(postings, counts, percent), tile_shingles))
+    shared = checkpointed(_shared_shingles(postings, counts, percent, crowd_size))
+    crowded = shared.where(F.size("anchors") > 0)
+    others = shared.where(F.size("anchors") == 0).withColumn("core", F.lit(NO_CORE))
+    members = checkpointed(_core_members(crowded, counts, core_percent, tile_shingles))
+    placed = with_cores(crowded, members).unionByName(others).drop("anchors", "merit")
+    tiles = checkpointed(_tiled(placed, tile_shingles))
 
     def join_cell(cell: pa.Table) -> pa.Table:
         return _join_cell(cell, percent)
 
     cells = _cell_members(tiles, counts, percent).groupBy("low_tile", "high_tile")
     items = sets.drop("shingles").withColumn("linkable", F.col("n_shingles") > 0)
-    return checkpointed(group_duplicates(items, cells.applyInArrow(join_cell, LINK_SUMMARY)))
+    links = cells.applyInArrow(join_cell, LINK_SUMMARY).unionByName(links_within_cores(members))
+    return checkpointed(group_duplicates(items, links))
 
 
 def _shingled(text: Column, width: int, share: float = 1.0) -> Column:
@@ -154,16 +188,59 @@ def _prefix_length(percent: int) -> Column:
     return F.size("shingles") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1
 
 
-def _shared_shingles(postings: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+def _shared_shingles(
+    postings: DataFrame, counts: DataFrame, percent: int, crowd_size: int
+) -> DataFrame:
+    """The sets that may have a link, with the shingles that they share.
+
+    A set's ``anchors`` are the lowest hashes of its prefix that a whole crowd has. Its ``merit``
+    is in proportion to its cosine with the mean of all sets.
+    """
     shared = salted_join(postings, counts, ["shingle"], counts).where(F.col("count").isNotNull())
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    sets = shared.groupBy("node", "copies", "n_shingles").agg(by_rarity.alias("shingles"))
-    return sets.where(_prefix_length(percent) > 0).withColumn("min_hash", F.array_min("shingles"))
+    sets = shared.groupBy("node", "copies", "n_shingles").agg(
+        by_rarity.alias("shingles"),
+        F.count_if(F.col("count") <= crowd_size).cast("int").alias("n_rare"),
+        (F.sum("count") / F.sqrt("n_shingles")).alias("merit"),
+    )
+    n_crowded = F.greatest(_prefix_length(percent) - F.col("n_rare"), F.lit(0))
+    crowded_prefix = F.slice("shingles", F.col("n_rare") + 1, n_crowded)
+    anchors = F.slice(F.sort_array(crowded_prefix), 1, _ANCHORS)
+    described = sets.withColumns({"min_hash": F.array_min("shingles"), "anchors": anchors})
+    return described.where(_prefix_length(percent) > 0).drop("n_rare")
+
+
+def _room(tile_shingles: int) -> Column:
+    """How much of a tile a set takes."""
+    return F.greatest(F.size("shingles"), F.lit(tile_shingles // SETS_PER_TILE))
+
+
+def _core_members(
+    crowded: DataFrame, counts: DataFrame, core_percent: float, tile_shingles: int
+) -> DataFrame:
+    """The sets that are ``core_percent`` similar to their pivot, which visits each tile of them."""
+    entries = crowded.select("node", "merit", F.explode("anchors").alias("shingle"))
+    followers = checkpointed(crowded.join(elect_pivots(entries, ["shingle"], counts), "node"))
+    n_tiles = F.least(F.ceil(F.sum(_room(tile_shingles)) / tile_shingles), F.count("*"))
+    cores = followers.groupBy("core").agg(n_tiles.alias("n_tiles"), F.count("*").alias("count"))
+    own_tile = F.pmod(F.xxhash64("node"), F.col("n_tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    columns = [*_ALIKE_TOGETHER, "copies", "shingles"]
+    tiled = salted_join(followers, cores, ["core"], cores).select(
+        *columns, own_tile.alias("tile"), F.lit(False).alias("is_pivot")
+    )
+    pivots = crowded.withColumn("core", F.col("node")).join(cores, "core")
+    visiting = pivots.select(*columns, every_tile.alias("tile"), F.lit(True).alias("is_pivot"))
+
+    def near_pivot(cell: pa.Table) -> pa.Table:
+        return _near_pivot(cell, core_percent)
+
+    return tiled.unionByName(visiting).groupBy("core", "tile").applyInArrow(near_pivot, CORE_MEMBER)
 
 
 def _tiled(sets: DataFrame, tile_shingles: int) -> DataFrame:
     """Cut the sets, sorted so that similar ones are close, into tiles. A huge set is one alone."""
-    room = F.greatest(F.size("shingles"), F.lit(tile_shingles // SETS_PER_TILE))
+    room = _room(tile_shingles)
     sized = sets.withColumns({"room": room, "is_huge": room > tile_shingles})
     filled = running_sum(sized, "is_huge", _ALIKE_TOGETHER, "room", "filled")
     shared_tile = F.floor(F.col("filled") / tile_shingles)
@@ -174,20 +251,23 @@ def _tiled(sets: DataFrame, tile_shingles: int) -> DataFrame:
 def _cell_members(tiles: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """Each set once for every pair of its own tile and a tile that may hold a partner.
 
-    The sets of a tile that have the same smallest hash look for partners as one bunch, with their
-    prefixes united. So a crowd of near copies joins by the tile and not by the set.
+    The sets of a tile that have the same core and smallest hash look for partners as one bunch,
+    with their prefixes united. Each core has a list of tiles of its own, which leaves itself out.
     """
-    bunch = ["tile", "min_hash"]
+    bunch = ["tile", "core", "min_hash"]
     prefix = F.explode(F.slice("shingles", 1, _prefix_length(percent)))
     prefixes = tiles.select(*bunch, "n_shingles", prefix.alias("shingle")).groupBy(
         "shingle", *bunch
     )
     seekers = prefixes.agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    holders = seekers.groupBy("shingle", F.col("tile").alias("other_tile")).agg(
-        F.min("least").alias("other_least"), F.max("most").alias("other_most")
-    )
+    holders = seekers.groupBy(
+        "shingle", F.col("tile").alias("other_tile"), F.col("core").alias("other_core")
+    ).agg(F.min("least").alias("other_least"), F.max("most").alias("other_most"))
+    asking = seekers.where(F.col("core") != NO_CORE).select("shingle", "core").distinct()
+    for_cores = salted_join(holders, asking, ["shingle"], counts).where("core != other_core")
+    offered = holders.withColumn("core", F.lit(NO_CORE)).unionByName(for_cores)
     visits = (
-        salted_join(seekers, holders, ["shingle"], counts)
+        salted_join(seekers, offered, ["shingle", "core"], counts)
         .where(100 * F.col("other_most") >= percent * F.col("least"))
         .where(100 * F.col("most") >= percent * F.col("other_least"))
         .groupBy(*bunch)
@@ -204,15 +284,35 @@ def _cell_members(tiles: DataFrame, counts: DataFrame, percent: int) -> DataFram
 def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
     """Join the sets of two tiles, or those of one tile with each other."""
     cell = cell.sort_by([(name, "ascending") for name in ["tile", *_ALIKE_TOGETHER]])
-    sets, sizes = cell["shingles"].combine_chunks(), cell["n_shingles"].to_numpy()
-    bitmaps = token_bitmaps(
-        sets.flatten().to_numpy(), sets.value_parent_indices().to_numpy(), len(sets)
-    )
     low, high = (
         np.flatnonzero(cell["tile"].to_numpy() == cell[side].to_numpy())
         for side in ["low_tile", "high_tile"]
     )
+    ones, others = _similar_rows(cell, low, high, percent)
+    cores = cell["core"].to_numpy()
+    apart = are_apart(cores[ones], cores[others])
+    return summarize_links(cell, ones[apart], others[apart])
+
+
+def _near_pivot(cell: pa.Table, percent: float) -> pa.Table:
+    """The followers in a tile that are ``percent`` similar to the pivot, or are the pivot."""
+    cell = cell.sort_by([(name, "ascending") for name in _ALIKE_TOGETHER])
+    is_pivot = cell["is_pivot"].to_numpy()
+    _, near = _similar_rows(cell, np.flatnonzero(is_pivot), np.flatnonzero(~is_pivot), percent)
+    is_member = ~is_pivot & (cell["node"].to_numpy() == cell["core"].to_numpy())
+    is_member[near] = True
+    return cell.select(["node", "copies", "core"]).filter(is_member)
+
+
+def _similar_rows(
+    cell: pa.Table, low: np.ndarray, high: np.ndarray, percent: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The similar pairs of a ``low`` and a ``high`` row, by traversing a tree over each side."""
+    sets, sizes = cell["shingles"].combine_chunks(), cell["n_shingles"].to_numpy()
+    bitmaps = token_bitmaps(
+        sets.flatten().to_numpy(), sets.value_parent_indices().to_numpy(), len(sets)
+    )
     left = build_tree(bitmaps[low], sizes[low])
     right = left if np.array_equal(low, high) else build_tree(bitmaps[high], sizes[high])
     ones, others = join_trees(left, right, percent)
-    return summarize_links(cell, low[ones], high[others])
+    return low[ones], high[others]

@@ -46,9 +46,9 @@ def build_tree(bitmaps: np.ndarray, sizes: np.ndarray) -> list[Level]:
     return levels
 
 
-def join_trees(left: list[Level], right: list[Level], percent: int) -> tuple[
-    np.ndarray, np.ndarray
-]:
+def join_trees(
+    left: list[Level], right: list[Level], percent: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a left and a right set whose Jaccard similarity is at least ``percent``.
 
     Both trees are descended together, into those pairs of nodes whose greatest possible overlap
@@ -68,7 +68,7 @@ def join_trees(left: list[Level], right: list[Level], percent: int) -> tuple[
     return ones, others
 
 
-def _promising(here: Level, there: Level, ones: np.ndarray, others: np.ndarray, percent: int):
+def _promising(here: Level, there: Level, ones: np.ndarray, others: np.ndarray, percent: float):
     """The node pairs that neither their size ranges nor their bitmaps rule out."""
 
     def suffices(overlap: np.ndarray) -> np.ndarray:

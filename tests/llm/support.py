@@ -66,6 +66,18 @@ def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]+", lambda match: match[0].lower(), text or "")
 
 
+def recorded(monkeypatch, module, name: str) -> list:
+    """A list that gathers what a function of the module returns from now on."""
+    results, function = [], getattr(module, name)
+
+    def recording(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
 def linked_groups(ids: list, is_linked) -> list[tuple[int, int | None]]:
     """For each row, its number of links and the smallest id it reaches, from all pairs."""
     rows = range(len(ids))

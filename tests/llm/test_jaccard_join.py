@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockwright.llm import jaccard_join as join_module
 from stockwright.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from stockwright.llm.queries import near_duplicate_groups
 from stockwright.llm.signature_tree import build_tree, join_trees, token_bitmaps
@@ -16,6 +17,7 @@ from tests.llm.support import (
     frame,
     linked_groups,
     prose,
+    recorded,
     unordered,
     with_clashes,
 )
@@ -50,9 +52,12 @@ def corpus():
     return list(enumerate(texts)) + ODD_TEXTS
 
 
-@pytest.mark.parametrize("percent, width, tile_shingles", [(75, 5, 1024), (40, 2, 1 << 18)])
+@pytest.mark.parametrize(
+    "percent, width, tile_shingles, crowd_size",
+    [(75, 5, 1024, 512), (40, 2, 1 << 18, 512), (75, 5, 1024, 1)],
+)
 def test_links_and_groups_equal_those_of_all_pairs(
-    spark, many_partitions, percent, width, tile_shingles
+    spark, many_partitions, percent, width, tile_shingles, crowd_size
 ):
     rows = corpus()
     sets = [shingles(text, width) for _, text in rows]
@@ -61,12 +66,35 @@ def test_links_and_groups_equal_those_of_all_pairs(
     )
     expected = [(*row, len(own), *group) for row, own, group in zip(rows, sets, groups)]
     docs = with_clashes(frame(spark, rows), "n_links", "Component_Id")
-    found = rows_of(jaccard_join(docs, percent, width, tile_shingles))
+    found = rows_of(jaccard_join(docs, percent, width, tile_shingles, crowd_size))
     columns = "doc_id", "text", "n_shingles", "n_links", "component_id"
     assert unordered(found, *columns) == unordered(expected)
     assert_clashes_survive(found)
 
 
+def test_a_crowd_is_counted_exactly_without_pairing_its_tiles(spark, monkeypatch):
+    base = prose(1, 200).split()
+    texts = [" ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]]) for n in range(600)]
+    # These link with part of the crowd, but are too far from its middle to join the core.
+    texts += [" ".join([*base[:176], prose(seed, 24)]) for seed in (2, 3)]
+    sets = [shingles(text, 5) for text in texts]
+    groups = linked_groups(range(len(sets)), lambda a, b: is_similar(sets[a], sets[b], 75))
+    assert 1 < groups[-1][0] < 600
+    shipped = recorded(monkeypatch, join_module, "_cell_members")
+    found = rows_of(jaccard_join(frame(spark, list(enumerate(texts))), tile_shingles=4096))
+    expected = [(doc_id, *group) for doc_id, group in enumerate(groups)]
+    assert unordered(found, "doc_id", "n_links", "component_id") == unordered(expected)
+    assert shipped[0].count() < 3 * len(texts)
+
+
+def test_wide_cores_keep_the_same_rows_as_all_pairs(spark):
+    rows = corpus()[: -len(ODD_TEXTS)]
+    sets = [shingles(text, 5) for _, text in rows]
+    groups = linked_groups(range(len(rows)), lambda a, b: is_similar(sets[a], sets[b], 75))
+    kept = rows_of(drop_near_duplicates(frame(spark, rows), tile_shingles=1024, crowd_size=1))
+    assert sorted(row["doc_id"] for row in kept) == sorted({leader for _, leader in groups})
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other, nameless = prose(1, 60), prose(2, 60), prose(3, 60)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text)]
