@@ -1,22 +1,28 @@
 """Near-duplicate vectors by random-hyperplane hashing, exact cosines and connected components.
 
 Only a 32-byte sketch of a vector goes to its bucket in every table. The vector itself follows just
-to the buckets in which another sketch is close to its own.
+to the buckets in which another sketch is close to its own. The vectors of overfull buckets are
+first compared with the centre of their crowd, and the close ones form a core that is not paired up.
 """
 
 import math
+import operator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.components import LINK_SUMMARY, group_duplicates, summarize_links
+from stockwright.llm.crowds import NO_CORE, are_apart, elect_pivots, links_within_cores, with_cores
 from stockwright.llm.frames import checkpointed, fingerprint, salted_join, with_answers
 
 SKETCH_BITS = 256
+
+# A core is narrower than it could be by far more than the rounding error of a cosine.
+_COSINE_MARGIN = 1e-9
 _BUCKET = ["table", "bucket", "dimension"]
 _CELL = [*_BUCKET, "low_block", "high_block"]
 
@@ -67,7 +73,8 @@ def dedup_embeddings(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows link like any other copies. A bucket
-    is compared in pairs of blocks of about ``block_size`` vectors, which tasks share.
+    is compared in pairs of blocks of about ``block_size`` vectors, which tasks share. In a crowd
+    of more than that, the vectors within half the linking angle of its centre cost linear work.
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold must be in (0, 1] and miss_rate in (0, 1)")
@@ -76,6 +83,9 @@ def dedup_embeddings(
     vectors = distinct.where("linkable").select("node", "copies", "embedding")
     hashing = SignHashing.plan(vectors.count() / (block_size / 4), threshold, miss_rate, seed)
     hashed = checkpointed(_hashed(vectors, hashing))
+    sizes = _in_buckets(hashed).groupBy(*_BUCKET).count()
+    large = checkpointed(sizes.where(F.col("count") > block_size))
+    core_members = checkpointed(_core_members(hashed, large, threshold))
 
     def with_close_sketch(cell: pa.Table) -> pa.Table:
         close = _compared(cell) & (_sketch_distances(cell) <= hashing.max_sketch_distance)
@@ -84,12 +94,13 @@ def dedup_embeddings(
     def verify(cell: pa.Table) -> pa.Table:
         return _verified_links(cell, threshold)
 
-    members = _cell_members(hashed, block_size)
+    members = _cell_members(with_cores(hashed, core_members), large, block_size)
     involved = members.groupBy(*_CELL).applyInArrow(
         with_close_sketch, members.drop("sketch").schema
     )
-    cells = involved.join(hashed.drop("sketch"), "node").groupBy(*_CELL)
-    groups = group_duplicates(distinct.drop("embedding"), cells.applyInArrow(verify, LINK_SUMMARY))
+    cells = involved.join(hashed.drop("sketch", "dimension"), "node").groupBy(*_CELL)
+    links = cells.applyInArrow(verify, LINK_SUMMARY).unionByName(links_within_cores(core_members))
+    groups = group_duplicates(distinct.drop("embedding"), links)
     answers = groups.select("key", "n_links", "component_id")
     copies = distinct.select("key", F.col("copies").alias("count"))
     found = with_answers(embeddings, {"key": key}, answers, copies)
@@ -122,31 +133,84 @@ def _hashed(vectors: DataFrame, hashing: SignHashing) -> DataFrame:
 
     return vectors.withColumn("signature", signature("embedding")).select(
         *vectors.columns,
+        F.size("embedding").alias("dimension"),
         F.slice("signature", 1, hashing.tables).alias("buckets"),
         F.slice("signature", hashing.tables + 1, SKETCH_BITS // 64).alias("sketch"),
     )
 
 
-def _cell_members(hashed: DataFrame, block_size: int) -> DataFrame:
-    """Each sketch once for every pair of its own block and a block of the same bucket."""
-    entries = hashed.select(
-        "node",
-        "sketch",
-        F.size("embedding").alias("dimension"),
-        F.posexplode("buckets").alias("table", "bucket"),
+def _in_buckets(hashed: DataFrame) -> DataFrame:
+    """Each row once for every table, with its bucket there."""
+    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
+
+
+def _core_members(hashed: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
+    """The vectors of large buckets that are within half the linking angle of their crowd's mean."""
+
+    @F.arrow_udf("array<double>")
+    def unit_length(embeddings: pa.Array) -> pa.Array:
+        return pa.array(_unit_vectors(embeddings), pa.list_(pa.float64()))
+
+    entries = salted_join(_in_buckets(hashed).select("node", *_BUCKET), large, _BUCKET, large)
+    crowded = entries.where(F.col("count").isNotNull())
+    # The nearer a vector is to the middle of a crowd, the more and the fuller its large buckets.
+    rated = crowded.withColumn("merit", F.sum("count").over(Window.partitionBy("node")))
+    elected = hashed.join(elect_pivots(rated, _BUCKET, large), "node")
+    followers = checkpointed(
+        elected.select("node", "copies", "core", unit_length("embedding").alias("unit"))
+    )
+    centres = (
+        followers.select("core", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("core", "axis")
+        .agg(F.avg("value").alias("value"), F.count("*").alias("count"))
+        .groupBy("core")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"),
+            F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
+            F.max("count").alias("count"),
+        )
     )
-    large = checkpointed(entries.groupBy(*_BUCKET).count().where(F.col("count") > block_size))
-    n_blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
-    paired = salted_join(entries, large, _BUCKET, large).select(
+    product = F.aggregate(F.zip_with("unit", "centre", operator.mul), F.lit(0.0), operator.add)
+    least_cosine = math.cos(math.acos(threshold) / 2) + _COSINE_MARGIN
+    compared = salted_join(followers, centres, ["core"], centres)
+    close = compared.where(F.try_divide(product, F.col("length")) >= least_cosine)
+    return close.select("node", "copies", "core")
+
+
+def _block_counts(entries: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
+    """For each large bucket, its ``main_core`` and the blocks that it and all the rest fill."""
+    cores = entries.where(F.col("core") != NO_CORE).groupBy(*_BUCKET, "core").count()
+    main = cores.groupBy(*_BUCKET).agg(F.max(F.struct("count", "core")).alias("main"))
+    n_inside = F.zeroifnull("main.count")
+    return large.join(main, _BUCKET, "left").select(
+        *_BUCKET,
+        F.col("main.core").alias("main_core"),
+        F.ceil(n_inside / block_size).alias("inner_blocks"),
+        F.ceil((F.col("count") - n_inside) / block_size).alias("outer_blocks"),
+    )
+
+
+def _cell_members(hashed: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
+    """Each sketch once for every pair of its own block and a block of the same bucket.
+
+    The blocks of a bucket's main core are numbered last, and do not meet each other.
+    """
+    entries = _in_buckets(hashed).select("node", "core", "sketch", *_BUCKET)
+    counted = salted_join(entries, _block_counts(entries, large, block_size), _BUCKET, large)
+    n_inner, n_outer = F.zeroifnull("inner_blocks"), F.coalesce("outer_blocks", F.lit(1))
+    is_inside, lot = F.col("core") == F.col("main_core"), F.xxhash64("node")
+    block = F.when(is_inside, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
+    paired = counted.where(n_partners > 0).select(
         "*",
-        F.pmod(F.xxhash64("node"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other_block"),
+        block.alias("block"),
+        F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other_block"),
     )
     return paired.select(
         *_BUCKET,
         F.least("block", "other_block").alias("low_block"),
         F.greatest("block", "other_block").alias("high_block"),
-        *["block", "node", "sketch"],
+        *["block", "node", "core", "sketch"],
     )
 
 
@@ -160,11 +224,22 @@ def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _unit_vectors(embeddings: pa.Array) -> list[np.ndarray]:
+    """Vectors of any dimensions at length 1. They are scaled first, to keep squares in range."""
+    values = embeddings.flatten().to_numpy().astype(np.float64)
+    owners = embeddings.value_parent_indices().to_numpy()
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    values /= np.maximum.reduceat(np.abs(values), starts)[owners]
+    values /= np.sqrt(np.add.reduceat(values**2, starts))[owners]
+    return np.split(values, starts[1:])
+
+
 def _compared(cell: pa.Table) -> np.ndarray:
     """Which pairs of its rows a cell answers for, each once."""
     is_one_block = cell["low_block"][0] == cell["high_block"][0]
     side = cell["node" if is_one_block else "block"].to_numpy()
-    return np.less.outer(side, side)
+    cores = cell["core"].to_numpy()
+    return np.less.outer(side, side) & are_apart(cores[:, None], cores)
 
 
 def _sketch_distances(cell: pa.Table) -> np.ndarray:

@@ -3,9 +3,17 @@ import math
 import numpy as np
 import pytest
 
+from stockwright.llm import embedding_dedup
 from stockwright.llm.embedding_dedup import SignHashing, dedup_embeddings
 from stockwright.llm.queries import embedding_duplicates
-from tests.llm.support import assert_clashes_survive, frame, linked_groups, unordered, with_clashes
+from tests.llm.support import (
+    assert_clashes_survive,
+    frame,
+    linked_groups,
+    recorded,
+    unordered,
+    with_clashes,
+)
 from tests.support import assert_same_rows, rows_of, stated_rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -37,7 +45,24 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, many_partitions):
     assert unordered(found, "vec_id", "n_links", "component_id", "kept") == unordered(expected)
 
 
-def test_odd_vectors_link_as_documented(spark):
+def test_crowds_are_counted_exactly_without_pairing_their_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    centres = np.repeat(rng.standard_normal((2, 24)), 320, axis=0)
+    # The last two link with part of a crowd, but are too far from its centre to join the core.
+    units = np.vstack([turned(centres, 0.995, rng), turned(centres[:2], 0.955, rng)])
+    is_linked = units @ units.T >= 0.95
+    groups = linked_groups(range(len(units)), lambda a, b: is_linked[a, b])
+    assert 1 < groups[-1][0] < 320
+    shipped = recorded(monkeypatch, embedding_dedup, "_cell_members")
+    found = rows_of(dedup_embeddings(frame(spark, list(enumerate(units)), VECTORS), block_size=16))
+    expected = [(vec_id, *group) for vec_id, group in enumerate(groups)]
+    assert unordered(found, "vec_id", "n_links", "component_id") == unordered(expected)
+    n_tables = SignHashing.plan(len(units) / 4, 0.95, 1e-4, seed=0).tables
+    assert shipped[0].count() < n_tables * len(units)
+
+
+@pytest.mark.parametrize("block_size", [1024, 1])
+def test_odd_vectors_link_as_documented(spark, block_size):
     unusable = [None, [], [0.0, 0.0], [1.0, None, 2.0], [1.0, math.nan], [math.inf, 2.0]]
     cases = [((own, vector), (0, own, True)) for own, vector in enumerate(unusable * 2, 100)]
     cases += [
@@ -50,7 +75,7 @@ def test_odd_vectors_link_as_documented(spark):
         ((None, [-1.0, -2.0]), (0, None, True)),
     ]
     embeddings = with_clashes(frame(spark, [row for row, _ in cases], VECTORS), "kept", "n_links")
-    found = rows_of(dedup_embeddings(embeddings))
+    found = rows_of(dedup_embeddings(embeddings, block_size=block_size))
     expected = [(row[0], *result) for row, result in cases]
     assert unordered(found, "vec_id", "n_links", "component_id", "kept") == unordered(expected)
     assert_clashes_survive(found)
