@@ -38,7 +38,8 @@ def plan_mix(
 
     A null text has size 0, and null is a source like any other. A source without words or without
     a positive weight gets nothing; one listed twice gets its larger weight. Rows equal in id,
-    source and text are drawn together. The draw depends on the rows and ``seed`` alone.
+    source and text are drawn together, as one document of all their words. The draw depends on the
+    rows and ``seed`` alone.
     """
     if total_ratio < 0 or max_repeats < 0:
         raise ValueError("total_ratio and max_repeats must not be negative")
@@ -92,7 +93,7 @@ def _draw(documents: DataFrame, seed: int) -> DataFrame:
     one_copy = 1 << _FRACTION_BITS
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     expected = documents.withColumn("expected", F.rint(rate * one_copy).cast("bigint"))
-    order = ["size", F.xxhash64(F.lit(seed), "document"), "document"]
+    order = [F.col("size") * F.col("count"), F.xxhash64(F.lit(seed), "document"), "document"]
     summed = running_sum(expected, "source_key", order, "expected", "expected_so_far")
     end = F.col("expected_so_far") + F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(one_copy))
     start = end - F.col("expected")

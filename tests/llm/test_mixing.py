@@ -84,6 +84,15 @@ def test_unusable_weights_give_nothing_and_the_seed_changes_the_draw(spark):
     assert len(one) == len(other) and unordered(one) != unordered(other)
 
 
+def test_repeated_rows_weigh_in_the_draw_with_all_their_words(spark):
+    # In order of a single row's size, a draw of one in two would take all repeated rows or none.
+    rows = [(n, prose(n, n), "a") for n in range(1, 41) for _ in range(10 if n % 2 else 1)]
+    docs = frame(spark, rows, SOURCED)
+    planned = rows_of(plan_mix(docs, cycled_weights(docs, [1]), total_ratio=0.5))
+    taken = sum(row["size"] * row["copies"] for row in planned)
+    assert abs(taken - planned[0]["target"]) <= 39 * 10
+
+
 def test_no_documents_give_no_rows(spark):
     docs = frame(spark, [], SOURCED)
     assert rows_of(plan_mix(docs, cycled_weights(docs, [1]))) == []
