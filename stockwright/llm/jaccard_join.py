@@ -6,7 +6,7 @@ parts of tiles that can hold a link. None of the filters on the way loses a link
 
 1. A text with too many shingles that no other text has is set aside.
 2. Copies collapse, and each set shrinks to the shingles that it shares, the rarest first.
-3. The trees of a crowd are traversed against its most typical set, and the close ones form a core.
+3. The trees of a crowd are traversed against its centre, and the close sets form a core.
 4. A set visits the tiles in which a set outside its core has a prefix that overlaps its own.
 5. The trees of two tiles are traversed together, and their links are reduced to a forest.
 """
@@ -53,10 +53,10 @@ def jaccard_join(
     or wordless text links with nothing; repeated rows link like any other copies.
 
     A task holds two tiles of about ``tile_shingles`` shingles each. In a group of more than
-    ``crowd_size`` near copies, those within half the linking distance of its most typical text cost
-    linear work; each of the others meets the whole group. Neither setting changes the result.
+    ``crowd_size`` near copies, those within half the linking distance of its centre cost linear
+    work; each of the others meets the whole group. Neither setting changes the result.
     """
-    groups = _grouped_texts(docs, percent, width, tile_shingles, crowd_size, (100 + percent) / 2)
+    groups = _grouped_texts(docs, percent, width, tile_shingles, crowd_size, count_links=True)
     answers = groups.select("key", "n_shingles", "n_links", "component_id")
     copies = groups.select("key", F.col("copies").alias("count"))
     found = with_answers(docs, {"key": _text_key()}, answers, copies)
@@ -77,7 +77,7 @@ def drop_near_duplicates(
     Wordless texts are no copies of each other, so one row stays for each id that has such a text.
     Links need not be counted here, so a crowd's core takes every text that links with its pivot.
     """
-    groups = _grouped_texts(docs, percent, width, tile_shingles, crowd_size, percent)
+    groups = _grouped_texts(docs, percent, width, tile_shingles, crowd_size, count_links=False)
     doc_id, has_words = F.col("doc_id"), F.col("text").rlike(r"[^\x20\x09-\x0D]")
     key = F.when(has_words, _text_key()).otherwise(fingerprint(F.col("text"), doc_id))
     copies = docs.select("doc_id", key.alias("key"), F.struct("*").alias("row")).groupBy("key")
@@ -95,9 +95,9 @@ def _grouped_texts(
     width: int,
     tile_shingles: int,
     crowd_size: int,
-    core_percent: float,
+    count_links: bool,
 ) -> DataFrame:
-    """One row for each distinct text, with its links and group."""
+    """One row for each distinct text, with its group. ``n_links`` holds if ``count_links``."""
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width positive")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -108,7 +108,7 @@ def _grouped_texts(
     shared = checkpointed(_shared_shingles(postings, counts, percent, crowd_size))
     crowded = shared.where(F.size("anchors") > 0)
     others = shared.where(F.size("anchors") == 0).withColumn("core", F.lit(NO_CORE))
-    members = checkpointed(_core_members(crowded, counts, core_percent, tile_shingles))
+    members = checkpointed(_core_members(crowded, counts, percent, tile_shingles, count_links))
     placed = with_cores(crowded, members).unionByName(others).drop("anchors", "merit")
     tiles = checkpointed(_tiled(placed, tile_shingles))
 
@@ -193,8 +193,8 @@ def _shared_shingles(
 ) -> DataFrame:
     """The sets that may have a link, with the shingles that they share.
 
-    A set's ``anchors`` are the lowest hashes of its prefix that a whole crowd has. Its ``merit``
-    is in proportion to its cosine with the mean of all sets.
+    A set whose prefix reaches shingles that a whole crowd has gets ``anchors``: the lowest hashes
+    in the rarer half of those. Its ``merit`` is in proportion to its cosine with the mean set.
     """
     shared = salted_join(postings, counts, ["shingle"], counts).where(F.col("count").isNotNull())
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
@@ -203,9 +203,10 @@ def _shared_shingles(
         F.count_if(F.col("count") <= crowd_size).cast("int").alias("n_rare"),
         (F.sum("count") / F.sqrt("n_shingles")).alias("merit"),
     )
-    n_crowded = F.greatest(_prefix_length(percent) - F.col("n_rare"), F.lit(0))
-    crowded_prefix = F.slice("shingles", F.col("n_rare") + 1, n_crowded)
-    anchors = F.slice(F.sort_array(crowded_prefix), 1, _ANCHORS)
+    n_rare = F.col("n_rare")
+    half = F.when(_prefix_length(percent) > n_rare, F.ceil((F.size("shingles") - n_rare) / 2))
+    rarer_half = F.slice("shingles", n_rare + 1, half.otherwise(0).cast("int"))
+    anchors = F.slice(F.sort_array(rarer_half), 1, _ANCHORS)
     described = sets.withColumns({"min_hash": F.array_min("shingles"), "anchors": anchors})
     return described.where(_prefix_length(percent) > 0).drop("n_rare")
 
@@ -216,26 +217,43 @@ def _room(tile_shingles: int) -> Column:
 
 
 def _core_members(
-    crowded: DataFrame, counts: DataFrame, core_percent: float, tile_shingles: int
+    crowded: DataFrame, counts: DataFrame, percent: int, tile_shingles: int, count_links: bool
 ) -> DataFrame:
-    """The sets that are ``core_percent`` similar to their pivot, which visits each tile of them."""
+    """The sets that are close to the centre of their crowd, which visits each tile of them.
+
+    To count links, all members must link with each other: they lie within half the linking distance
+    of the crowd's majority set. Otherwise it is enough that each links with the pivot.
+    """
     entries = crowded.select("node", "merit", F.explode("anchors").alias("shingle"))
-    followers = checkpointed(crowded.join(elect_pivots(entries, ["shingle"], counts), "node"))
+    elected = checkpointed(crowded.join(elect_pivots(entries, ["shingle"], counts), "node"))
     n_tiles = F.least(F.ceil(F.sum(_room(tile_shingles)) / tile_shingles), F.count("*"))
-    cores = followers.groupBy("core").agg(n_tiles.alias("n_tiles"), F.count("*").alias("count"))
-    own_tile = F.pmod(F.xxhash64("node"), F.col("n_tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    columns = [*_ALIKE_TOGETHER, "copies", "shingles"]
-    tiled = salted_join(followers, cores, ["core"], cores).select(
-        *columns, own_tile.alias("tile"), F.lit(False).alias("is_pivot")
+    cores = elected.groupBy("core").agg(n_tiles.alias("n_tiles"), F.count("*").alias("count"))
+    followers = salted_join(elected, cores, ["core"], cores)
+    if count_links:
+        centres, core_percent = _majority_sets(followers), (100 + percent) / 2
+    else:
+        pivots = crowded.withColumnRenamed("node", "core")
+        centres, core_percent = pivots.join(cores, "core"), percent
+    own_tile = F.pmod(F.xxhash64("node"), F.col("n_tiles")).alias("tile")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
+    cells = followers.select(*_ALIKE_TOGETHER, "copies", "shingles", own_tile).unionByName(
+        centres.select("core", "n_shingles", "shingles", every_tile), allowMissingColumns=True
     )
-    pivots = crowded.withColumn("core", F.col("node")).join(cores, "core")
-    visiting = pivots.select(*columns, every_tile.alias("tile"), F.lit(True).alias("is_pivot"))
 
-    def near_pivot(cell: pa.Table) -> pa.Table:
-        return _near_pivot(cell, core_percent)
+    def near_centre(cell: pa.Table) -> pa.Table:
+        return _near_centre(cell, core_percent)
+
+    return cells.groupBy("core", "tile").applyInArrow(near_centre, CORE_MEMBER)
 
-    return tiled.unionByName(visiting).groupBy("core", "tile").applyInArrow(near_pivot, CORE_MEMBER)
+
+def _majority_sets(followers: DataFrame) -> DataFrame:
+    """The shingles that most of a core's followers have: fewer than twice their mean number."""
+    shingles = followers.select("core", "n_tiles", "count", F.explode("shingles").alias("shingle"))
+    votes = shingles.groupBy(*shingles.columns).agg(F.count("*").alias("votes"))
+    majority = votes.where(2 * F.col("votes") > F.col("count")).groupBy("core", "n_tiles")
+    return majority.agg(
+        F.collect_list("shingle").alias("shingles"), F.count("*").alias("n_shingles")
+    )
 
 
 def _tiled(sets: DataFrame, tile_shingles: int) -> DataFrame:
@@ -294,14 +312,12 @@ def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
     return summarize_links(cell, ones[apart], others[apart])
 
 
-def _near_pivot(cell: pa.Table, percent: float) -> pa.Table:
-    """The followers in a tile that are ``percent`` similar to the pivot, or are the pivot."""
+def _near_centre(cell: pa.Table, percent: float) -> pa.Table:
+    """The sets of a tile that are ``percent`` similar to the centre, the one row without a node."""
     cell = cell.sort_by([(name, "ascending") for name in _ALIKE_TOGETHER])
-    is_pivot = cell["is_pivot"].to_numpy()
-    _, near = _similar_rows(cell, np.flatnonzero(is_pivot), np.flatnonzero(~is_pivot), percent)
-    is_member = ~is_pivot & (cell["node"].to_numpy() == cell["core"].to_numpy())
-    is_member[near] = True
-    return cell.select(["node", "copies", "core"]).filter(is_member)
+    is_centre = cell["node"].is_null().to_numpy()
+    _, near = _similar_rows(cell, np.flatnonzero(is_centre), np.flatnonzero(~is_centre), percent)
+    return cell.select(["node", "copies", "core"]).take(near)
 
 
 def _similar_rows(
