@@ -54,6 +54,11 @@ def double_array(names: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("double") for name in names))
 
 
+def is_drawn(key: ColumnOrName, draw: str, share: float) -> Column:
+    """Whether a key is in the named random draw of that share of all keys, wherever its row lies."""
+    return F.pmod(F.xxhash64(F.lit(draw), key), F.lit(1 << 40)) < int(min(share, 1) * (1 << 40))
+
+
 def evaluated_once(column: Column) -> Column:
     """The same value, for a costly expression that a later step filters on.
 
