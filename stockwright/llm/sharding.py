@@ -4,8 +4,9 @@ A sharded folder holds Parquet files, each of one shard, and numbered manifests
 resharding writes new files for those that lose blocks and then a new manifest. It changes no
 earlier file, so readers are undisturbed and a stop leaves the last manifest in force.
 
-Only block and file totals are collected or broadcast: ``BUCKETS_PER_SHARD`` rows for each shard
-first written, and a few for each file.
+A block is a narrow range of text hashes. The flow is solved from the shards' totals and their large
+groups, at most 200 for each new shard, and a running sum then assigns the blocks. So beside the
+names of the files, what is collected depends on the number of shards and not on their size.
 """
 
 import math
@@ -17,23 +18,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.llm.transfers import Block, plan_transfers
+from stockwright.llm.frames import checkpointed
+from stockwright.llm.transfers import LARGE_SHARE, Group, TransferPlan, plan_transfers, shard_rooms
+from stockwright.operators.lookup import MAX_SPLIT_KEYS
 from stockwright.sources.filesystem import Folder
 
-BUCKETS_PER_SHARD = 1024
 MIN_FILES_PER_SHARD = 4
-MIN_PIECES_PER_SHARD = 64
+BLOCK_BITS = 20
 
-_BLOCK = ["block_bucket", "block_piece"]
+# A longer manifest is joined with a shuffle.
+MAX_BROADCAST_FILES = 1_000_000
+
+_ADDED = ["size", "shard", "slot"]
 
 
 class ShardedCorpus:
     """The shards in one folder. Use one writer at a time.
 
     Rows keep their columns and gain ``size`` (UTF-8 bytes of the text plus 1; 1 if it is null),
-    ``shard`` and ``slot``. The names ``block_bucket``, ``block_piece`` and ``shard_file`` are used
-    in the files, and input columns so named are lost. Repeated rows and null ids are all stored.
-    Equal texts share a hash bucket, and so a shard unless that bucket is too large for one.
+    ``shard`` and ``slot``. Repeated rows and null ids are all stored. Equal texts share a shard
+    unless together they are too large for any. A file's last column is the hash of the text, under
+    a name that the rows do not use.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,24 +49,20 @@ class ShardedCorpus:
         """Place documents by the hash of their text, as evenly as chance and copies allow."""
         if n_shards < 1:
             raise ValueError("n_shards must be positive")
-        bucket = F.pmod(F.xxhash64("text"), F.lit(n_shards * BUCKETS_PER_SHARD))
-        size = F.zeroifnull(F.octet_length("text")).cast("bigint") + 1
-        rows = docs.withColumns({"size": size, "block_bucket": bucket})
-        sizes = rows.groupBy("block_bucket").agg(F.sum("size")).collect()
-        first_pieces, files = _pack_files(dict(sizes), n_shards, file_bytes)
-        first, end = (_item(first_pieces, F.col("block_bucket") + step) for step in (0, 1))
-        placed = (
-            rows.withColumn("shard", (F.col("block_bucket") / BUCKETS_PER_SHARD).cast("int"))
-            .withColumn("block_piece", F.pmod(F.xxhash64("doc_id"), end - first))
-            .withColumn("shard_file", _item(files, first + F.col("block_piece")))
-            .repartitionById(files[-1] + 1, "shard_file")
-            .drop("shard_file")
+        rows = docs.drop(*_ADDED).select(
+            F.struct("*").alias("row"),
+            (F.zeroifnull(F.octet_length("text")).cast("bigint") + 1).alias("size"),
+            F.xxhash64("text").alias("text_hash"),
         )
-        data = self._new_name("data")
-        ordered = placed.sortWithinPartitions(*_BLOCK, "doc_id", F.xxhash64("text"))
-        ordered.write.parquet(self.folder.path_of(f"{data}/placed"), compression="zstd")
-        self._commit(self.folder.find(f"{data}/placed/*.parquet"))
-        return self
+        rows = rows.withColumn("shard", F.pmod("text_hash", F.lit(n_shards)).cast("int"))
+        groups = checkpointed(rows.groupBy("text_hash").agg(F.sum("size").alias("size")))
+        (total,) = groups.agg(F.sum("size")).first()
+        if total is None:
+            return self._commit(self._write_empty(rows))
+        shard_bytes = total // n_shards + 1
+        files_per_shard = max(math.ceil(shard_bytes / file_bytes), MIN_FILES_PER_SHARD)
+        dealt = _dealt_to_files(rows, groups, n_shards, files_per_shard, shard_bytes)
+        return self._commit(self._write_files(dealt))
 
     def reshard(
         self, capacities: Sequence[float], costs: np.ndarray | None = None
@@ -71,53 +72,70 @@ class ShardedCorpus:
         Shards keep their numbers; one with capacity 0 or beyond the list is emptied. ``costs`` are
         as for :func:`plan_transfers`. Only files with a block that moves are written again.
         """
-        files = [row.shard_file for row in self._manifest().select("shard_file").collect()]
-        stored = self._scan(files).groupBy("shard", *_BLOCK)
-        totals = stored.agg(F.sum("size"), F.collect_set("shard_file")).collect()
-        files_of = {Block(*row[:-1]): row[-1] for row in totals}
-        moves = plan_transfers(list(files_of), capacities, costs)
-        if moves:
-            affected = {file for block in moves for file in files_of[block]}
-            self._commit(sorted(set(files) - affected) + self._rewrite(sorted(affected), moves))
-        return self
+        files = _names(self._manifest())
+        stored = self._scan(files)
+        totals = dict(stored.groupBy("shard").agg(F.sum("size")).collect())
+        rooms = shard_rooms(sum(totals.values()), capacities)
+        if not totals:
+            return self
+        groups = stored.groupBy("shard", "text_hash").agg(F.sum("size").alias("size"), F.count("*"))
+        large = groups.where(F.col("size") > float(LARGE_SHARE * rooms.max())).collect()
+        old_sizes = [totals.get(shard, 0) for shard in range(max(totals) + 1)]
+        plan = plan_transfers(old_sizes, rooms, [Group(*row) for row in large], costs)
+        transfers = checkpointed(_block_transfers(_in_blocks(stored, plan), plan.amounts))
+
+        def routed(rows: DataFrame) -> DataFrame:
+            return _with_destination(_in_blocks(rows, plan), transfers)
+
+        affected = _names(routed(stored).where(F.col("destination") != F.col("shard")))
+        if not affected:
+            return self
+        moved = routed(self._scan(affected)).withColumn("shard", F.col("destination"))
+        return self._commit(sorted(set(files) - set(affected)) + self._write_files(moved))
 
     def read(self) -> DataFrame:
-        """All rows, numbered from 0 without gaps in each shard by ``slot``. Nothing is shuffled."""
+        """All rows, numbered from 0 without gaps in each shard by ``slot``."""
         manifest = self._manifest()
-        rows = self._scan([row.shard_file for row in manifest.select("shard_file").collect()])
-        starts = F.broadcast(manifest.select("shard_file", "first_slot"))
-        numbered = rows.join(starts, "shard_file").withColumn("slot", rows.slot + starts.first_slot)
-        return numbered.drop(starts.first_slot).drop("shard_file", *_BLOCK)
-
-    def _rewrite(self, files: list[str], moves: dict[Block, int]) -> list[str]:
-        """Deal the rows of the files out to their new shards, without a shuffle."""
-        columns = [[block.bucket for block in moves], [block.piece for block in moves]]
-        table = pa.table([*columns, list(moves.values())], [*_BLOCK, "destination"])
-        planned = F.broadcast(self.spark.createDataFrame(table))
-        rows = self._scan(files).join(planned, _BLOCK, "left")
-        shard = F.coalesce(planned.destination, "shard").cast("int")
-        moved = rows.withColumn("shard", shard).drop(planned.destination).drop("slot")
-        data = self._new_name("data")
-        writer = moved.withColumn("shard_file", F.col("shard")).write.partitionBy("shard_file")
+        files, starts = _names(manifest), manifest.select("file", "first_slot")
+        if len(files) <= MAX_BROADCAST_FILES:
+            starts = F.broadcast(starts)
+        slot = (F.col("first_slot") + F.col("row_index")).alias("slot")
+        return self._scan(files).join(starts, "file").select("row.*", "size", "shard", slot)
+
+    def _write_files(self, rows: DataFrame) -> list[str]:
+        """Write one file for each partition and shard, without a shuffle."""
+        data, flat = self._new_name("data"), _as_stored(rows)
+        folder = _free_name("of_shard", flat.columns)
+        writer = flat.withColumn(folder, F.col("shard")).write.partitionBy(folder)
         writer.parquet(self.folder.path_of(data), compression="zstd")
         return self.folder.find(f"{data}/*/*.parquet")
 
+    def _write_empty(self, rows: DataFrame) -> list[str]:
+        """An empty corpus has one file, which keeps its columns."""
+        data = self._new_name("data")
+        _as_stored(rows).limit(0).write.parquet(self.folder.path_of(f"{data}/empty"))
+        return self.folder.find(f"{data}/empty/*.parquet")
+
     def _scan(self, files: list[str]) -> DataFrame:
-        """The files' rows, with the name of their file and their ``slot`` in it."""
-        rows = self.spark.read.parquet(*map(self.folder.path_of, files))
-        origin = rows.metadataColumn("_metadata")
-        name = F.substring_index(origin["file_path"], "/", -3)
-        return rows.withColumns({"shard_file": name, "slot": origin["row_index"]})
-
-    def _commit(self, files: list[str]) -> None:
-        """Write the next manifest. An empty corpus has one file, which keeps its columns."""
-        listed = self.spark.createDataFrame(pa.table({"shard_file": files}))
-        counts = listed.join(
-            self._scan(files).groupBy("shard_file", "shard").count(), "shard_file", "left"
+        """The caller's columns as ``row``, with the stored ones, the ``file`` and the row in it."""
+        stored = self.spark.read.parquet(*map(self.folder.path_of, files))
+        *own, size, shard, text_hash = (f"`{name.replace('`', '``')}`" for name in stored.columns)
+        origin = stored.metadataColumn("_metadata")
+        return stored.select(
+            F.struct(*own).alias("row"),
+            *[size, shard, F.col(text_hash).alias("text_hash")],
+            F.substring_index(origin["file_path"], "/", -3).alias("file"),
+            origin["row_index"].alias("row_index"),
         )
-        so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("shard_file"))
+
+    def _commit(self, files: list[str]) -> "ShardedCorpus":
+        """Write the next manifest."""
+        listed = self.spark.createDataFrame(pa.table({"file": files}))
+        counts = listed.join(self._scan(files).groupBy("file", "shard").count(), "file", "left")
+        so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("file"))
         manifest = counts.withColumn("first_slot", so_far - F.col("count"))
-        manifest.coalesce(1).write.parquet(self.folder.path_of(self._new_name("manifest")))
+        manifest.write.parquet(self.folder.path_of(self._new_name("manifest")))
+        return self
 
     def _manifest(self) -> DataFrame:
         complete = self.folder.find("manifest-*/_SUCCESS")
@@ -135,26 +153,73 @@ def shard_documents(docs: DataFrame, path: str, n_shards: int) -> DataFrame:
     return corpus.reshard([1] * n_shards).read()
 
 
-def _pack_files(sizes: dict[int, int], n_shards: int, file_bytes: int) -> tuple[list, list]:
-    """Cut large buckets into pieces, and fill each shard's files with pieces in bucket order.
+def _dealt_to_files(
+    rows: DataFrame, groups: DataFrame, n_shards: int, files_per_shard: int, shard_bytes: int
+) -> DataFrame:
+    """One partition for each range of a shard's hashes. A larger group spills into the next ones."""
+    n_pieces = F.ceil(F.col("size") * files_per_shard / shard_bytes).alias("n_pieces")
+    spilling = groups.select("text_hash", n_pieces).where(F.col("n_pieces") > 1)
+    largest = spilling.orderBy(F.desc("n_pieces"), "text_hash").limit(MAX_SPLIT_KEYS)
+    lot = F.xxhash64("row.doc_id", F.spark_partition_id())
+    piece = F.pmod(lot, F.coalesce("n_pieces", F.lit(1)))
+    in_shard = F.shiftright(_block(F.col("text_hash")) * files_per_shard, BLOCK_BITS)
+    n_files = n_shards * files_per_shard
+    number = ((F.col("shard") * files_per_shard + in_shard + piece) % n_files).cast("int")
+    numbered = rows.join(F.broadcast(largest), "text_hash", "left").withColumn("number", number)
+    dealt = numbered.repartitionById(n_files, "number")
+    return dealt.sortWithinPartitions("shard", "text_hash", "row.doc_id")
+
 
-    Returns the number of pieces before each bucket, and the file of each piece.
+def _in_blocks(stored: DataFrame, plan: TransferPlan) -> DataFrame:
+    """Add the new shard of large groups as ``placed``, and every row's ``block``.
+
+    Only the copies in an oversized group get their blocks by something else than their text.
     """
-    shard_bytes = sum(sizes.values()) // n_shards
-    piece_bytes = min(file_bytes, shard_bytes // MIN_PIECES_PER_SHARD + 1)
-    file_bytes = min(file_bytes, shard_bytes // MIN_FILES_PER_SHARD + 1)
-    first_pieces, files, file, filled = [0], [], -1, 0.0
-    for bucket in range(n_shards * BUCKETS_PER_SHARD):
-        size = sizes.get(bucket, 0)
-        n_pieces = max(math.ceil(size / piece_bytes), 1)
-        for piece in range(n_pieces):
-            if filled >= file_bytes or (bucket % BUCKETS_PER_SHARD, piece) == (0, 0):
-                file, filled = file + 1, 0.0
-            files.append(file)
-            filled += size / n_pieces
-        first_pieces.append(len(files))
-    return first_pieces, files
-
-
-def _item(values: list[int], index: Column) -> Column:
-    return F.get(F.from_json(F.lit(str(values)), "array<int>"), index.cast("int"))
+    places = [(group.shard, group.text_hash, new) for group, new in plan.placed.items()]
+    placed = _small_table(stored.sparkSession, places, ["shard", "text_hash", "placed"])
+    is_oversized = F.col("text_hash").isin([group.text_hash for group in plan.oversized])
+    key = F.when(is_oversized, F.xxhash64("row.doc_id", "row_index")).otherwise(F.col("text_hash"))
+    blocks = stored.withColumn("block", _block(key))
+    return blocks.join(F.broadcast(placed), ["shard", "text_hash"], "left")
+
+
+def _block_transfers(blocks: DataFrame, amounts: np.ndarray) -> DataFrame:
+    """One row for each amount of the flow: the run of an old shard's blocks that fills it."""
+    ends = amounts.cumsum(axis=1)
+    spans = [(*pair, ends[pair] - amounts[pair], ends[pair]) for pair in zip(*amounts.nonzero())]
+    flow = _small_table(blocks.sparkSession, spans, ["old", "new", "from_byte", "to_byte"])
+    loose = blocks.where(F.col("placed").isNull())
+    sizes = loose.groupBy("shard", "block").agg(F.sum("size").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("shard").orderBy("block"))
+    laid_out = sizes.withColumn("middle", so_far - F.col("size") / 2)
+    fills = F.expr("shard = old AND from_byte <= middle AND middle < to_byte")
+    runs = laid_out.join(F.broadcast(flow), fills).groupBy("old", "new")
+    return runs.agg(F.min("block").alias("first_block"), F.max("block").alias("last_block"))
+
+
+def _with_destination(blocks: DataFrame, transfers: DataFrame) -> DataFrame:
+    is_within = F.expr("shard = old AND block BETWEEN first_block AND last_block")
+    routed = blocks.join(F.broadcast(transfers), is_within, "left")
+    return routed.withColumn("destination", F.coalesce("placed", "new").cast("int"))
+
+
+def _block(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - BLOCK_BITS)
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    name = _free_name("text_hash", rows.schema["row"].dataType.names)
+    return rows.select("row.*", "size", "shard", F.col("text_hash").alias(name))
+
+
+def _free_name(name: str, taken: Sequence[str]) -> str:
+    return _free_name(f"{name}_", taken) if name in map(str.lower, taken) else name
+
+
+def _names(rows: DataFrame) -> list[str]:
+    return sorted(row.file for row in rows.select("file").distinct().collect())
+
+
+def _small_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return spark.createDataFrame(pa.table(list(columns), names))

@@ -1,6 +1,5 @@
-"""Choose the blocks that change shard, from the sizes of the old shards and the new capacities."""
+"""Plan the bytes that change shard, from the sizes of the old shards and the new capacities."""
 
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -8,67 +7,73 @@ import numpy as np
 
 from stockwright.llm.min_cost_flow import min_cost_flow
 
-# Blocks above this share of a shard are placed first, while every transfer still has room.
-_LARGE_SHARE = 1 / 200
+# Groups above this share of a shard are placed first, while every transfer still has room.
+LARGE_SHARE = 1 / 200
 
 
-class Block(NamedTuple):
-    """The unit that moves: a hash bucket of texts, or one piece of a large bucket."""
+class Group(NamedTuple):
+    """The copies of one text in one shard."""
 
     shard: int
-    bucket: int
-    piece: int
+    text_hash: int
     size: int
+    copies: int
 
 
-def plan_transfers(
-    blocks: Sequence[Block], capacities: Sequence[float], costs: np.ndarray | None = None
-) -> dict[Block, int]:
-    """The new shard of each block that has to move, so that shards fill as ``capacities`` relate.
+class TransferPlan(NamedTuple):
+    """The new shard of each large group that moves whole, and how all other bytes flow.
 
-    A minimum-cost flow says how many bytes go from each old shard to each new one, where
-    ``costs[old, new]`` is the whole price of a byte: by default 0 to stay and 1 to move. Blocks
-    then fill these amounts in stored order, which keeps the moves in few files.
+    ``amounts[old, new]`` includes the ``oversized`` groups, which no shard can hold.
     """
+
+    placed: dict[Group, int]
+    oversized: list[Group]
+    amounts: np.ndarray
+
+
+def shard_rooms(total: int, capacities: Sequence[float]) -> np.ndarray:
+    """The bytes that each new shard may hold, in the proportion of the capacities."""
     shares = np.asarray(capacities, float)
     if not (np.isfinite(shares).all() and (shares >= 0).all() and shares.sum() > 0):
         raise ValueError("Capacities must be finite, not negative and not all zero")
-    if not blocks:
-        return {}
-    old_sizes = np.zeros(max(block.shard for block in blocks) + 1, np.int64)
-    np.add.at(old_sizes, [block.shard for block in blocks], [block.size for block in blocks])
-    room = np.ceil(shares / shares.sum() * old_sizes.sum()).astype(np.int64)
+    return np.ceil(shares / shares.sum() * total).astype(np.int64)
+
+
+def plan_transfers(
+    old_sizes: Sequence[int],
+    rooms: Sequence[int],
+    large: Sequence[Group] = (),
+    costs: np.ndarray | None = None,
+) -> TransferPlan:
+    """The cheapest way to fit the old shards' bytes into the new shards' ``rooms``.
+
+    A minimum-cost flow says how many bytes go from each old shard to each new one, where
+    ``costs[old, new]`` is the whole price of a byte: by default 0 to stay and 1 to move. The
+    ``large`` groups follow that flow whole, the largest first, and a second flow places the rest.
+    """
+    unplaced, room = np.array(old_sizes, np.int64), np.array(rooms, np.int64)
     if costs is None:
-        costs = 1 - np.eye(len(old_sizes), len(room), dtype=np.int64)
-    amounts = min_cost_flow(old_sizes, room, np.asarray(costs)[: len(old_sizes)])
-    moves = {}
-    for unit in _units(blocks, room.max()):
-        old, size = unit[0].shard, sum(block.size for block in unit)
-        new = _destination(size, amounts[old], np.where(shares > 0, room, -np.inf))
-        amounts[old, new] -= size
-        room[new] -= size
-        moves.update({block: new for block in unit if new != old})
-    return moves
-
-
-def _units(blocks: Sequence[Block], capacity: int) -> list[list[Block]]:
-    """What moves as one, in the order of placing: a bucket's pieces, if any shard can hold them."""
-    bucket_sizes = Counter()
-    for block in blocks:
-        bucket_sizes[block.shard, block.bucket] += block.size
-    units: dict[tuple, list[Block]] = {}
-    for block in sorted(blocks):
-        bucket = block.shard, block.bucket
-        units.setdefault(bucket if bucket_sizes[bucket] <= capacity else block, []).append(block)
-
-    def urgency(unit: list[Block]) -> float:
-        return -max(sum(block.size for block in unit), capacity * _LARGE_SHARE)
-
-    return sorted(units.values(), key=urgency)
+        costs = 1 - np.eye(len(unplaced), len(room), dtype=np.int64)
+    costs, is_open, widest = np.asarray(costs)[: len(unplaced)], room > 0, room.max()
+    oversized = [group for group in large if group.size > widest and group.copies > 1]
+    amounts, placed = min_cost_flow(unplaced, room, costs), {}
+    for group in sorted(set(large) - set(oversized), key=lambda group: (-group.size, group)):
+        new = _destination(group.size, amounts[group.shard], np.where(is_open, room, -np.inf))
+        placed[group] = new
+        amounts[group.shard, new] -= group.size
+        unplaced[group.shard] -= group.size
+        room[new] -= group.size
+    return TransferPlan(placed, oversized, min_cost_flow(unplaced, _fair(room, unplaced), costs))
+
+
+def _fair(room: np.ndarray, unplaced: np.ndarray) -> np.ndarray:
+    """The room that is left, shrunk evenly by what overfilled shards have taken beyond theirs."""
+    left = room.clip(0)
+    return shard_rooms(unplaced.sum(), left) if room.min() < 0 and left.any() else left
 
 
 def _destination(size: int, amounts: np.ndarray, room: np.ndarray) -> int:
-    """The first transfer that can take the unit, else the largest, else the emptiest shard."""
+    """The first transfer that can take the group, else the largest, else the emptiest shard."""
     fits = room >= size
     planned = fits & (amounts >= size)
     if planned.any():

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
+from stockwright.llm import sharding
 from stockwright.llm.min_cost_flow import min_cost_flow
-from stockwright.llm.sharding import BUCKETS_PER_SHARD, ShardedCorpus, shard_documents
-from stockwright.llm.transfers import Block, plan_transfers
+from stockwright.llm.sharding import ShardedCorpus, shard_documents
+from stockwright.llm.transfers import Group, plan_transfers, shard_rooms
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -49,20 +49,30 @@ def test_resharding_moves_the_fewest_bytes_and_keeps_other_files(spark, output_d
 
 
 def test_odd_rows_and_a_crowd_of_copies_are_all_stored_evenly(spark, output_dir):
+    crowd = prose(-1, 30) + "!"
     rows = [(doc_id, prose(doc_id % 700, 30)) for doc_id in range(1400)] + ODD_TEXTS
-    rows += [(doc_id, prose(-1, 30) + "!") for doc_id in range(2000, 2900)] + [(1, prose(1, 4000))]
-    names = ["size", "Shard", "slot", "shard_file", "_metadata", "destination", "first_slot"]
-    docs = with_clashes(frame(spark, rows), *names)
-    bucket = F.pmod(F.xxhash64("text"), F.lit(8 * BUCKETS_PER_SHARD))
-    stored = rows_of(shard_documents(docs, output_dir, 8).withColumn("bucket", bucket))
+    rows += [(doc_id, crowd) for doc_id in range(2000, 2900)] + [(1, prose(1, 4000))]
+    kept = ["shard_file", "block_bucket", "block_piece", "_metadata", "destination", "first_slot"]
+    kept += ["text_hash", "Text_Hash_", "of_shard", "file", "block", "placed", "number"]
+    docs = with_clashes(frame(spark, rows), "size", "Shard", "slot", *kept)
+    stored = rows_of(shard_documents(docs, output_dir, 8))
     assert unordered(stored, "doc_id", "text") == unordered(rows)
     assert_clashes_survive(stored)
-    assert all(row[name] == name for row in stored for name in names[-3:])
+    assert all(row[name] == name for row in stored for name in kept)
     sizes = shard_sizes(stored)
     assert len(sizes) == 8 and max(sizes.values()) < 1.05 * min(sizes.values())
-    places = Counter(bucket for bucket, _ in grouped(stored, "bucket", "shard"))
-    crowded = grouped(stored, "doc_id")[2000][0]["bucket"]
-    assert [bucket for bucket, n_shards in places.items() if n_shards > 1] == [crowded]
+    places = Counter(text for text, _ in grouped(stored, "text", "shard"))
+    assert [text for text, n_shards in places.items() if n_shards > 1] == [crowd]
+
+
+def test_small_groups_in_the_block_of_a_huge_one_stay_whole(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(sharding, "BLOCK_BITS", 5)
+    rows = [(doc_id, prose(doc_id % 900, 2)) for doc_id in range(5400)] + [(None, "huge " * 9)] * 1500
+    stored = rows_of(shard_documents(frame(spark, rows), output_dir, 4))
+    places = Counter(text for text, _ in grouped(stored, "text", "shard"))
+    assert [text for text, n_shards in places.items() if n_shards > 1] == ["huge " * 9]
+    sizes = shard_sizes(stored)
+    assert len(stored) == len(rows) and max(sizes.values()) < 1.2 * min(sizes.values())
 
 
 def test_a_stopped_resharding_leaves_the_old_shards(spark, output_dir, monkeypatch):
@@ -83,15 +93,22 @@ def test_no_documents_give_no_rows(spark, output_dir):
 
 
 def test_transfers_follow_the_costs():
-    blocks = [Block(shard, 10 * shard + bucket, 0, 100) for shard in (0, 1) for bucket in range(10)]
-    moves = plan_transfers(blocks, [1, 1, 1, 1], np.array([[0, 9, 9, 1], [9, 0, 1, 9]]))
-    assert Counter((block.shard, new) for block, new in moves.items()) == {(0, 3): 5, (1, 2): 5}
+    costs = np.array([[0, 9, 9, 1], [9, 0, 1, 9]])
+    plan = plan_transfers([1000, 1000], shard_rooms(2000, [1, 1, 1, 1]), costs=costs)
+    assert plan.amounts.tolist() == [[500, 0, 0, 500], [0, 500, 500, 0]]
+
+
+def test_only_a_group_that_no_shard_can_hold_is_divided():
+    fitting, huge, single = Group(0, 1, 90, 3), Group(0, 2, 150, 3), Group(0, 3, 130, 1)
+    plan = plan_transfers([400], [100] * 4, [fitting, huge, single])
+    assert plan.oversized == [huge] and plan.placed == {single: 0, fitting: 1}
+    assert plan.amounts.sum() == 180 and plan.amounts[0, 0] == 0 and plan.amounts.max() <= 100
 
 
 @pytest.mark.parametrize("capacities", [[], [0, 0], [1, -1, 1], [float("nan")]])
 def test_impossible_capacities_are_refused(capacities):
     with pytest.raises(ValueError):
-        plan_transfers([], capacities)
+        shard_rooms(0, capacities)
 
 
 @settings(deadline=None, max_examples=200)
