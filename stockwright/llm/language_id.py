@@ -1,5 +1,6 @@
 """Identify languages by the rank order of character n-grams, after Cavnar and Trenkle (1994)."""
 
+import logging
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -8,10 +9,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.texts import text_or_empty, text_slices
+from stockwright.sources.outputs import OutputFolder
+
+logger = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -113,16 +117,54 @@ def identify_language(
 
 
 def drop_unidentified(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    output: OutputFolder | None = None,
+    share_of_median: float = 0.6,
 ) -> DataFrame:
-    """The rows, unchanged, that are in a learned language with at least ``min_score``.
+    """The rows, unchanged, that score as texts of their language do.
+
+    Scores fall and spread as an alphabet grows, so each language has its own ``min_score``, from
+    the texts that are identified as it and, if there is a ``lang`` column, also labelled so. A text
+    goes if its score is 0, or is both at most ``share_of_median`` of their median and three
+    interquartile ranges below their lower quartile. A language without such texts takes the lowest
+    minimum of the others.
 
-    By default, n-grams may be half the profile out of place on average; random letters score about
-    0.3. Scripts with thousands of characters need larger profiles or a lower minimum.
+    Rows that go are written to ``rejected_languages`` in ``output``: the whole ``row``, with its
+    ``lang_pred``, ``score``, ``min_score`` and a ``reject_reason`` of no_letters or low_score. If
+    there are texts with letters but no language was learned, an error is raised instead.
     """
-    found = identify_language(docs.select("text", F.struct("*").alias("row")), profiles)
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return found.where(is_known).select("row.*")
+    if not profiles.languages and not docs.where(text_or_empty().rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No language was learned: no text with letters has a lang")
+    label = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    packed = docs.select("text", label.alias("label"), F.struct("*").alias("row"))
+    scratch = OutputFolder(docs.sparkSession)
+    scored = scratch.write_table("scored", identify_language(packed, profiles).drop("text"))
+
+    language = F.col("lang_pred")
+    typical = scored.where(language == F.col("label")) if "lang" in docs.columns else scored
+    minimum = _minimum_score(typical.where(language != UNDETERMINED), share_of_median)
+    reason = F.when(language == UNDETERMINED, "no_letters")
+    reason = reason.when(F.col("score") <= minimum, "low_score")
+    judged = scored.drop("label").withColumns({"min_score": minimum, "reject_reason": reason})
+    output = output or scratch
+    rejected = output.write_table("rejected_languages", judged.dropna(subset="reject_reason"))
+    logger.info("%d documents were rejected and written to %s", rejected.count(), output.path)
+    return judged.where(F.col("reject_reason").isNull()).select("row.*")
+
+
+def _minimum_score(typical: DataFrame, share_of_median: float) -> Column:
+    """The minimum for a row's language. Scores are rounded, which bounds the quartiles' state."""
+    quartiles = typical.groupBy("lang_pred").agg(F.percentile(F.round("score", 3), [0.25, 0.5, 0.75]))
+    minima = {
+        language: max(min(share_of_median * median, lower - 3 * (upper - lower)), 0.0)
+        for language, (lower, median, upper) in quartiles.collect()
+    }
+    lowest = F.lit(min(minima.values(), default=0.0))
+    if not minima:
+        return lowest
+    by_language = F.map_from_arrays(F.lit([*minima]), F.lit([*minima.values()]))
+    return F.coalesce(by_language[F.col("lang_pred")], lowest)
 
 
 def ngram_counts(text: str, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
