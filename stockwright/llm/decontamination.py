@@ -45,7 +45,8 @@ def find_contamination(
     probes = _thinned(shingles, prefixes, max_broadcast_tokens)
     hits = checkpointed(_hits(_occurrences(probes, prefixes, window_words)))
     counted = docs.withColumn("n_words", F.size(_words()).cast("bigint"))
-    found = with_answers(counted, {"text_key": text_key}, hits.drop("count"), hits)
+    copies = texts.groupBy("text_key").count()
+    found = with_answers(counted, {"text_key": text_key}, hits, copies)
     return found.withColumn("contaminated", F.col("n_hit").isNotNull()).withColumns(
         {
             "n_hit": F.zeroifnull("n_hit"),
@@ -152,11 +153,9 @@ def _occurrences(shingles: DataFrame, prefixes: DataFrame, window_words: int) ->
 
 
 def _hits(occurrences: DataFrame) -> DataFrame:
-    """One row for each contaminated text, with the ``count`` of the documents that have it."""
+    """One row for each contaminated text."""
     found = occurrences.groupBy("text_key").agg(
-        F.collect_set("span").alias("spans"),
-        F.collect_set("item_ids").alias("item_ids"),
-        F.count("*").alias("n_occurrences"),
+        F.collect_set("span").alias("spans"), F.collect_set("item_ids").alias("item_ids")
     )
     covered = F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1))
     hit = F.col("hit")
@@ -170,7 +169,6 @@ def _hits(occurrences: DataFrame) -> DataFrame:
         F.size(hit).cast("bigint").alias("n_hit"),
         merged.alias("hit_spans"),
         _sorted_union(F.col("item_ids")).alias("item_ids"),
-        (F.col("n_occurrences") / F.size("spans")).alias("count"),
     )
 
 
