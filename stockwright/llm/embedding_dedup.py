@@ -15,12 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import is_drawn
 from stockwright.llm.components import LINK_SUMMARY, group_duplicates, summarize_links
 from stockwright.llm.crowds import NO_CORE, are_apart, elect_pivots, links_within_cores, with_cores
 from stockwright.llm.frames import checkpointed, fingerprint, salted_join, with_answers
 
 SKETCH_BITS = 256
 
+# The tables are planned from the angles among about this many vectors, which are collected.
+PLANNING_SAMPLE = 1024
+MAX_TABLE_BITS = 48
+
 # A core is narrower than it could be by far more than the rounding error of a cosine.
 _COSINE_MARGIN = 1e-9
 _BUCKET = ["table", "bucket", "dimension"]
@@ -81,7 +86,8 @@ def dedup_embeddings(
     key = fingerprint(F.col("embedding"), F.size("embedding"))
     distinct = checkpointed(_distinct_vectors(embeddings, key))
     vectors = distinct.where("linkable").select("node", "copies", "embedding")
-    hashing = SignHashing.plan(vectors.count() / (block_size / 4), threshold, miss_rate, seed)
+    bits = _table_bits(vectors, threshold, block_size / 4)
+    hashing = SignHashing.plan(2**bits, threshold, miss_rate, seed)
     hashed = checkpointed(_hashed(vectors, hashing))
     sizes = _in_buckets(hashed).groupBy(*_BUCKET).count()
     large = checkpointed(sizes.where(F.col("count") > block_size))
@@ -110,6 +116,36 @@ def dedup_embeddings(
     return found.withColumn("kept", own_id.eqNullSafe(F.col("component_id")))
 
 
+def _table_bits(vectors: DataFrame, threshold: float, bucket_size: float) -> int:
+    """Bits for buckets of that size, or more until unlinked vectors fill one at most twice over.
+
+    Embeddings often lie in a narrow cone, where a hyperplane parts far fewer than half of all
+    pairs. So the chance of that is measured. It decides the cost only, never the miss rate.
+    """
+    count = vectors.count()
+    sample = vectors.where(is_drawn("embedding", "planning", PLANNING_SAMPLE / max(count, 1)))
+    embeddings = sample.select("embedding").toArrow()["embedding"]
+    if len(embeddings) < 2:
+        return 1
+    dimensions, cosines = pc.list_value_length(embeddings).to_numpy(), []
+    for dimension in np.unique(dimensions):
+        matrix = _cosines(embeddings.filter(dimensions == dimension))
+        cosines.append(matrix[np.triu(matrix < threshold, 1)])
+    together = 1 - np.arccos(np.concatenate(cosines).clip(-1, 1)) / math.pi
+    per_pair, linked = count / math.comb(len(embeddings), 2), 1 - math.acos(threshold) / math.pi
+
+    def neighbours(bits: int) -> float:
+        return per_pair * (together**bits).sum()
+
+    def work(bits: int) -> float:
+        return (bucket_size + neighbours(bits)) / linked**bits
+
+    # Pairs just below the threshold cannot be parted, and more bits would only add tables.
+    widths = range(math.ceil(math.log2(max(count / bucket_size, 2))), MAX_TABLE_BITS + 1)
+    enough = (bits for bits in widths if neighbours(bits) <= 2 * bucket_size)
+    return min(next(enough, MAX_TABLE_BITS), min(widths, key=work))
+
+
 def _distinct_vectors(embeddings: DataFrame, key: Column) -> DataFrame:
     distinct = embeddings.select(key.alias("key"), "vec_id", "embedding").groupBy("key")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -224,6 +260,12 @@ def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _cosines(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    vectors = _scaled(embeddings)
+    products = vectors @ vectors.T
+    return products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+
+
 def _unit_vectors(embeddings: pa.Array) -> list[np.ndarray]:
     """Vectors of any dimensions at length 1. They are scaled first, to keep squares in range."""
     values = embeddings.flatten().to_numpy().astype(np.float64)
@@ -251,10 +293,7 @@ def _sketch_distances(cell: pa.Table) -> np.ndarray:
 
 def _verified_links(cell: pa.Table, threshold: float) -> pa.Table:
     """The cell's links. A pair counts only in the first table that brings it together."""
-    vectors = _scaled(cell["embedding"])
-    products = vectors @ vectors.T
-    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-    ones, others = np.nonzero(_compared(cell) & (cosines >= threshold))
+    ones, others = np.nonzero(_compared(cell) & (_cosines(cell["embedding"]) >= threshold))
     for earlier in _matrix(cell["buckets"]).T[: cell["table"][0].as_py()]:
         apart = earlier[ones] != earlier[others]
         ones, others = ones[apart], others[apart]

@@ -81,6 +81,20 @@ def test_odd_vectors_link_as_documented(spark, block_size):
     assert_clashes_survive(found)
 
 
+def test_vectors_in_a_cone_are_not_all_compared(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    cone = turned(np.tile(rng.standard_normal(64), (6000, 1)), math.sqrt(0.7), rng)
+    units = np.vstack([cone, turned(cone[:50], 0.951, rng)])
+    shipped = recorded(monkeypatch, embedding_dedup, "_cell_members")
+    found = dedup_embeddings(frame(spark, list(enumerate(units)), VECTORS), block_size=64)
+    assert [row.vec_id for row in found.where("NOT kept").sort("vec_id").collect()] == [
+        *range(6000, 6050)
+    ]
+    cells = shipped[0].groupBy("table", "bucket", "low_block", "high_block").count()
+    (compared,) = cells.selectExpr("sum(count * (count - 1) / 2)").first()
+    assert compared < 0.4 * math.comb(len(units), 2)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert rows_of(dedup_embeddings(frame(spark, [], VECTORS))) == []
 
