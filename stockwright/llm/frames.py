@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import posixpath
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from stockwright.sources.scratch import materialize
 
 ROWS_PER_SLICE = 1000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,13 +26,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Without that, the shuffles of all steps would stay on disk together until a garbage collection.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame reads the setting when it is made.
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    # A DataFrame reads the setting when it is made, so it is changed for just that moment.
+    with _SETTING_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return materialize(releasing)
 
 
 def fingerprint(*values: Column) -> Column:

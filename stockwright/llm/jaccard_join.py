@@ -45,6 +45,7 @@ def jaccard_join(
     width: int = 5,
     tile_shingles: int = 1 << 18,
     crowd_size: int = SETS_PER_TILE,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are ``percent`` or more similar.
 
@@ -54,10 +55,13 @@ def jaccard_join(
 
     A task holds two tiles of about ``tile_shingles`` shingles each. In a group of more than
     ``crowd_size`` near copies, those within half the linking distance of its centre cost linear
-    work; each of the others meets the whole group. Neither setting changes the result.
+    work; each of the others meets the whole group. Neither setting changes the result. Without
+    ``count_links`` there is no ``n_links``, and all texts that link with one central text cost
+    linear work, such as the pages of one template.
     """
-    groups = _grouped_texts(docs, percent, width, tile_shingles, crowd_size, count_links=True)
-    answers = groups.select("key", "n_shingles", "n_links", "component_id")
+    groups = _grouped_texts(docs, percent, width, tile_shingles, crowd_size, count_links)
+    counts = ["n_links"] if count_links else []
+    answers = groups.select("key", "n_shingles", *counts, "component_id")
     copies = groups.select("key", F.col("copies").alias("count"))
     found = with_answers(docs, {"key": _text_key()}, answers, copies)
     own_id = F.col("doc_id").cast("bigint")

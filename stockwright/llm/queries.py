@@ -10,8 +10,9 @@ from stockwright.llm.jaccard_join import jaccard_join
 from stockwright.llm.language_id import identify_language, learn_profiles
 from stockwright.llm.line_dedup import dedup_lines
 from stockwright.llm.mixing import cycled_weights, plan_mix
+from stockwright.llm.packing import pack_documents
 from stockwright.llm.token_files import read_token_files, write_token_files
-from stockwright.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_rules
+from stockwright.llm.url_filter import UrlRule, fit_url_model, judge_urls
 from stockwright.sources.scratch import new_run_folder
 
 END_ID = 2
@@ -40,7 +41,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a five-word Jaccard similarity of 0.75 or more."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_join(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard_join(docs, count_links=False).select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +65,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the rules, or by a model trained on the URLs that they decide."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page by the rules, or else by a model trained on labelled URLs.
+
+    ``labelled`` has ``url`` and ``verdict``, and is by default the table ``url_labels``.
+    """
+    if labelled is None:
+        labelled = read_corpus_table(spark, data_dir, "url_labels")
     pages = read_corpus_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, fit_url_model(label_by_rules(pages, URL_RULES)), URL_RULES)
+    judged = judge_urls(pages, fit_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
@@ -81,6 +87,15 @@ def token_file_index(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of up to 4,096 tokens, and list where each piece lies."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    packed = pack_documents(docs, output_dir or new_run_folder(spark), END_ID)
+    pieces = packed.pieces().withColumn("ids_crc32", F.crc32("ids"))
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pieces.join(packed.steps(), "sequence_id").select(*columns, "tier", "step")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, with a quarter of them held out from learning."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -20,5 +20,5 @@ WITH texts AS (
 ), ids AS (
     SELECT row_no, doc_id AS id FROM sets
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, n_links
+SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN ($linked_groups) USING (row_no)

@@ -69,12 +69,6 @@ def url_features(url: Column) -> Column:
     return F.array_distinct(F.concat(*arrays))
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """The URLs that a rule fits, with its verdict: examples from which to extend the rules."""
-    labelled = pages.select("url", _longest_rule(F.col("url"), rules)["verdict"].alias("verdict"))
-    return labelled.where(F.col("verdict").isNotNull())
-
-
 def fit_url_model(
     labelled: DataFrame, max_examples: int = 20_000, regularization: float = 0.01
 ) -> UrlModel:

@@ -87,6 +87,15 @@ def test_a_crowd_is_counted_exactly_without_pairing_its_tiles(spark, monkeypatch
     assert shipped[0].count() < 3 * len(texts)
 
 
+def test_the_pages_of_one_template_are_grouped_in_linear_work(spark, monkeypatch):
+    template, shipped = prose(0, 178), recorded(monkeypatch, join_module, "_cell_members")
+    rows = [(n, f"{template} {prose(n, 26)}") for n in range(1, 1501)]
+    assert is_similar(shingles(rows[0][1], 5), shingles(rows[1][1], 5), 75)
+    found = jaccard_join(frame(spark, rows), tile_shingles=4096, count_links=False)
+    assert found.groupBy("component_id").count().collect() == [(1, len(rows))]
+    assert shipped[0].count() <= len(rows) and "n_links" not in found.columns
+
+
 def test_wide_cores_keep_the_same_rows_as_all_pairs(spark):
     rows = corpus()[: -len(ODD_TEXTS)]
     sets = [shingles(text, 5) for _, text in rows]

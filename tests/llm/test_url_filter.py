@@ -1,13 +1,15 @@
 """All addresses here are made up."""
 
+import math
 import random
+import struct
 
 import pytest
 
 from stockwright.llm.queries import URL_RULES, url_verdicts
-from stockwright.llm.url_filter import UrlModel, fit_url_model, judge_urls
+from stockwright.llm.url_filter import N_FEATURES, UrlModel, fit_url_model, judge_urls
 from tests.llm.support import assert_clashes_survive, frame, prose, unordered, with_clashes
-from tests.support import rows_of, stored_rows
+from tests.support import rows_of
 
 LABELLED = "url string, verdict string"
 
@@ -60,8 +62,46 @@ def test_one_verdict_or_none_gives_a_constant_model(spark, labels, verdict):
     assert rows_of(judge_urls(pages.limit(0), model)) == []
 
 
-def test_the_query_judges_every_page_and_its_model_has_learned_the_rules(spark, sample_data):
-    rows = rows_of(url_verdicts(spark, sample_data))
-    assert unordered(rows, "page_id") == unordered(stored_rows(sample_data, "pages"), "page_id")
-    agree = [(row["block_probability"] > 0.5) == (row["verdict"] == "block") for row in rows]
-    assert sum(agree) >= 0.98 * len(rows)
+def murmur3(data: bytes, state: int) -> int:
+    """Spark's ``hash`` of a text, which mixes in its last bytes one by one, with their sign."""
+
+    def rotated(value: int, bits: int) -> int:
+        value &= 0xFFFFFFFF
+        return (value << bits | value >> 32 - bits) & 0xFFFFFFFF
+
+    for word in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        state ^= rotated(word * 0xCC9E2D51, 15) * 0x1B873593
+        state = (rotated(state, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
+    state ^= len(data)
+    for shift, factor in [(16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)]:
+        state = (state ^ state >> shift) * factor & 0xFFFFFFFF
+    return state
+
+
+def features_of(host: str, path: str) -> set[int]:
+    return {
+        murmur3(marked[at : at + size].encode(), murmur3(name, 42)) % N_FEATURES
+        for name, marked in [(b"host", f"^{host}$"), (b"path", f"^{path}$")]
+        for size in (3, 4, 5)
+        for at in range(len(marked) - size + 1)
+    }
+
+
+def test_probabilities_follow_from_the_hashed_ngrams(spark):
+    rng = random.Random(1)
+    model = UrlModel(-0.3, {feature: rng.gauss(0, 0.2) for feature in range(N_FEATURES)})
+    urls = [None, "x://a", "https://WWW.Ex.example/aaaaaa/é🙂\n?b=1", "ftp://b.example/aaa#c"]
+    for row in rows_of(judge_urls(frame(spark, [(url,) for url in urls], "url string"), model)):
+        odds = math.exp(-0.3 + sum(map(model.weights.get, features_of(row["host"], row["path"]))))
+        assert row["block_probability"] == pytest.approx(odds / (1 + odds))
+
+
+def test_the_query_judges_every_page_by_the_rules_and_the_labelled_table(spark, tmp_path):
+    urls = [f"http://{prose(n, 1)}-{['news', 'casino'][n % 2]}.example.com/en/" for n in range(300)]
+    labels = [(url, "block" if "casino" in url else "allow") for url in urls]
+    frame(spark, labels[:200], LABELLED).write.parquet(f"{tmp_path}/url_labels.parquet")
+    unseen = [*labels[200:], ("http://a-casino.example.net/en/", "allow")]
+    pages = frame(spark, [(n, url) for n, (url, _) in enumerate(unseen)], "page_id int, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = rows_of(url_verdicts(spark, str(tmp_path)).orderBy("page_id"))
+    assert [row["verdict"] for row in found] == [verdict for _, verdict in unseen]
