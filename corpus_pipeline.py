@@ -18,9 +18,14 @@ from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import new_run_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that resemble none of the languages with which the corpus is labelled."""
-    return drop_unidentified(docs, learn_profiles(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: OutputFolder | None = None
+) -> DataFrame:
+    """Drop the texts that resemble none of the languages with which the corpus is labelled.
+
+    They are written to ``rejected_languages`` with a reason. A corpus without labels is refused.
+    """
+    return drop_unidentified(docs, learn_profiles(docs), output)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +62,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output = OutputFolder(spark, output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.write_table(name, stage(spark, docs, sf_dir))
+        reports = {"output": output} if stage is keep_known_languages else {}
+        docs = output.write_table(name, stage(spark, docs, sf_dir, **reports))
     return docs
