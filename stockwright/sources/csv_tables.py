@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import nan_to_null
+from stockwright.sources.csv_records import read_records
 from stockwright.sources.schemas import Schema, ddl
 
 _DIALECT = {
@@ -32,12 +33,14 @@ def _unless_marker(name: str) -> Column:
 
 def read_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:
     """Read columns by their header name with the declared types; other columns stay text."""
-    header = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    return read_exact_csv(spark, path, {name: types.get(name, "string") for name in header})
+    return read_records(spark, path, types, mode="FAILFAST", nullValue=_UNUSED_NULL_MARKER)
 
 
-def read_exact_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read files whose header is exactly the schema's. Anything else fails the job."""
+def read_exact_csv(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
+    """Read files whose header is exactly the schema's. Anything else fails the job.
+
+    A file is read by one task, which suits those that a task has written.
+    """
     reader = spark.read.options(
         **_DIALECT,
         multiLine=True,

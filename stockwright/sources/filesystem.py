@@ -6,6 +6,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
@@ -16,6 +21,11 @@ class Folder:
     def path_of(self, name: str) -> str:
         return posixpath.join(self.path, name)
 
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        filesystem, path = self._locate(self.path)
+        return filesystem.makeQualified(path).toString()
+
     def has(self, name: str) -> bool:
         filesystem, path = self._locate(self.path_of(name))
         return filesystem.exists(path)
@@ -34,8 +44,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """Paths that match a glob pattern, relative to this folder and sorted."""
-        literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        filesystem, path = self._locate(posixpath.join(literal_root, pattern))
+        filesystem, path = self._locate(posixpath.join(literal_path(self.path), pattern))
         depth = pattern.count("/") + 1
         found = (status.getPath().toString() for status in filesystem.globStatus(path) or [])
         return sorted("/".join(name.split("/")[-depth:]) for name in found)

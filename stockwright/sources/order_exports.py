@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import MONTH_FIRST
+from stockwright.sources.csv_records import read_records
 from stockwright.sources.schemas import TABLES, require_columns
 
 ENCODING = "ISO-8859-1"
@@ -36,7 +37,7 @@ class ExportFormat:
 
     ``time_format`` is month_first, iso, day_first or a Spark datetime pattern.
     ``single_line_records`` promises that no field holds a carriage return or a line feed, which
-    lets many tasks share one file.
+    saves a large file the pass that finds where its records start.
     """
 
     time_format: str = MONTH_FIRST
@@ -53,8 +54,11 @@ def read_order_csv(
 
     A column of item ids becomes ``order_item_id``. All others stay text, under their own headers.
     """
-    reader = spark.read.options(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
-    records = reader.csv(path, multiLine=not export.single_line_records)
+    if export.single_line_records:
+        dialect = {"header": True, "encoding": ENCODING, "escape": '"', "enforceSchema": False}
+        records = spark.read.csv(path, **dialect)
+    else:
+        records = read_records(spark, path, encoding=ENCODING)
     require_columns(path, records.columns, HEADERS.values())
     texts = {title: F.col(f"`{title.replace('`', '``')}`") for title in records.columns}
     typed = _typed_columns(lambda name: texts.pop(HEADERS[name]))

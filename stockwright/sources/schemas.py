@@ -85,7 +85,7 @@ TABLES: dict[str, Schema] = {
 
 def ddl(schema: Schema) -> str:
     """The schema as the text that Spark's readers and Arrow functions accept."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in schema.items())
 
 
 def arrow_schema(schema: Schema) -> pa.Schema:

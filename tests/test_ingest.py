@@ -112,7 +112,7 @@ def test_an_export_is_parsed_alike_at_every_size(
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
     lines = read_order_csv(session, str(path), ExportFormat(single_line_records=single_line))
-    assert (lines.rdd.getNumPartitions() > 1) == (single_line and partition_bytes == 5000)
+    assert (lines.rdd.getNumPartitions() > 1) == (partition_bytes == 5000)
     expected = [("Caf\xe9", "1/1/2021 9:05", number, 1.0, 0.0, 1) for number in range(900)]
     assert sorted(lines.select(*HEADERS).collect()) == expected
 
