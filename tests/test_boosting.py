@@ -2,16 +2,30 @@ import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
+from itertools import pairwise
+from pathlib import Path
 from threading import Event
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pytest import approx
 
-from stockwright.models import boosting
-from stockwright.models.boosting import BoostingSettings, best_round, boost, prepare_examples
+from stockwright.models import examples
+from stockwright.models.boosting import (
+    BoostingSettings,
+    RoundErrors,
+    best_round,
+    boost,
+    features_of_round,
+    rows_of_round,
+)
+from stockwright.models.examples import bin_edges, prepare_examples
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators.model_rows import FEATURES, SAME_DAY_RATES
 from stockwright.operators.tree_backtests import backtest_trees
@@ -41,7 +55,7 @@ def planted_rows(signal: float) -> list[dict]:
 
 
 def fit(spark, rows: list[dict], settings: BoostingSettings) -> list[list[dict]]:
-    trees = boost(prepare_examples(spark.createDataFrame(rows), FEATURES[:3]), settings)
+    trees = boost(prepare_examples(spark.createDataFrame(rows), FEATURES[:3]), settings).trees
     return [[node._asdict() for node in tree] for tree in trees]
 
 
@@ -62,7 +76,7 @@ def test_each_leaf_steps_towards_the_mean_residual_of_its_rows(spark):
     trees = fit(spark, rows, BoostingSettings(max_rounds=6, row_share=1.0))
     assert len(trees) == 7 and max(map(len, trees)) <= 31
     residuals = np.array([row["quantity"] for row in rows], float)
-    for rate, tree in zip([1.0, 1.0] + [0.05] * 5, trees):
+    for rate, tree in zip([1.0] + [0.05] * 6, trees):
         leaves = np.array([brute_force.leaf_position(tree, row) for row in rows])
         assert tree[0]["cover"] == len(rows)
         for leaf in set(leaves):
@@ -86,9 +100,52 @@ def test_every_tree_splits_on_the_residuals_of_all_before_it(spark):
         assert gain(values[root["feature_index"]] <= root["threshold"]) == approx(best)
 
 
-@pytest.mark.parametrize("patience, kept", [(1, 2), (2, 2), (3, 5)])
-def test_patience_counts_the_rounds_after_the_best(patience, kept):
-    assert best_round([5, 4, 4, 6, 3, 3], patience) == kept
+def test_the_best_round_is_the_first_with_the_lowest_holdout_error():
+    def curve(*errors):
+        return [RoundErrors(number, 1.0, error) for number, error in enumerate(errors)]
+
+    assert best_round(curve(5, 4, 4, 6, 3, 3)) == 4 and best_round(curve(None, None)) == 1
+    assert [best_round(curve(1, 3, 2, 2), least) for least in (0, 1, 9)] == [0, 2, 3]
+
+
+@pytest.mark.parametrize("patience", [1, 7, 30])
+def test_exactly_patience_trees_are_fitted_after_the_best_round(spark, patience):
+    prepared = prepare_examples(spark.createDataFrame(planted_rows(signal=0.2)), FEATURES[:3])
+    settings, reported = BoostingSettings(learning_rate=0.5, patience=patience), []
+    spy = {"autospec": True, "side_effect": DecisionTreeRegressor.fit}
+    with patch.object(DecisionTreeRegressor, "fit", **spy) as learner:
+        found = boost(prepared, settings, lambda curve: reported.append((curve[-1], learner.call_count)))
+    assert learner.call_count == found.best_round + patience == len(found.curve) - 1
+    assert 0 < found.best_round < 20
+    assert all(errors == found.curve[fitted] for errors, fitted in reported)
+    assert max(np.diff([fitted for _, fitted in reported])) <= 10
+
+
+def test_each_tree_is_fitted_to_the_rows_and_features_of_its_round(spark):
+    rows = [row for row in planted_rows(signal=1) if not row["is_test"]]
+    settings = BoostingSettings(max_rounds=4)
+    trees = fit(spark, rows, settings)
+    keyed = spark.createDataFrame(rows).withColumn("key", F.xxhash64("category", "order_date"))
+    draws, feature_sets = set(), set()
+    for number, tree in enumerate(trees[1:], start=1):
+        drawn = rows_of(keyed.repartition(number).where(rows_of_round(settings, number)))
+        assert len(drawn) == approx(0.8 * len(rows), rel=0.1)
+        for row in drawn:
+            row["leaf"] = brute_force.leaf_position(tree, row)
+        for leaf, own in grouped(drawn, "leaf").items():
+            residuals = [row["quantity"] - brute_force.predict(trees[:number], row) for row in own]
+            assert tree[leaf]["leaf_value"] == approx(0.05 * np.mean(residuals))
+        allowed = features_of_round(settings, number, 3)
+        assert len(allowed) == 2 and {node["feature_index"] for node in tree} <= {None, *allowed}
+        draws.add(frozenset(map(key_of, drawn)))
+        feature_sets.add(tuple(allowed))
+    assert len(draws) == 4 and len(feature_sets) > 1
+
+
+def test_bins_hold_equal_counts_and_part_all_values_where_there_are_few():
+    assert bin_edges(np.arange(100.0), 4) == [24.5, 49.5, 74.5]
+    assert bin_edges(np.array([1.0] * 99 + [2, 4]), 4) == [1.5, 3.0]
+    assert len(bin_edges(np.array([7.0, 7.0]), 4)) == len(bin_edges(np.array([]), 4)) == 1
 
 
 def test_test_rows_only_choose_the_best_round(spark):
@@ -129,7 +186,7 @@ def test_fit_is_the_same_when_cached_rows_keep_getting_lost(spark):
 
 
 def test_fit_is_the_same_at_any_default_parallelism(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 150)
+    monkeypatch.setattr(examples, "MIN_PARTITION_ROWS", 100)
     settings, models = spark.sparkContext._jsc.sc().conf(), []
     try:
         for parallelism in [1, 4]:
@@ -169,8 +226,49 @@ def test_impossible_settings_are_refused():
             replace(BRIEF, **change)
 
 
-def test_backtest_beats_the_rolling_mean_and_saves_what_it_used(spark, sample_data, output_dir):
-    result = rows_of(tree_training.boosted_backtest(spark, sample_data, output_dir))
+@pytest.fixture(scope="module")
+def full_runs(spark, sample_data, tmp_path_factory) -> dict[str, tuple[list[dict], str]]:
+    """The rows and output folder of each job at its default settings. Fits mostly wait."""
+
+    def run(name: str) -> tuple[list[dict], str]:
+        outputs = [] if name == "tuning" else [str(folder / name)]
+        job = getattr(tree_training, f"boosted_{name}")
+        return rows_of(job(spark, sample_data, *outputs)), str(folder / name)
+
+    folder = tmp_path_factory.mktemp("full_runs")
+    names = ["backtest", "backtest_all_series", "training_progress", "tuning"]
+    with ThreadPoolExecutor(len(names)) as pool:
+        return dict(zip(names, pool.map(run, names)))
+
+
+def test_progress_stops_thirty_rounds_after_the_best_and_saves_that_model(full_runs, sample_data):
+    result, output_dir = full_runs["training_progress"]
+    rounds = sorted(result, key=lambda row: row["boosting_round"])
+    (best,) = (row["boosting_round"] for row in rounds if row["is_best"])
+    assert [row["is_fitted"] for row in rounds] == [number <= best + 30 for number in range(501)]
+    fitted, unfitted = rounds[: best + 31], rounds[best + 31 :]
+    assert {(row["train_rmse"], row["holdout_rmse"]) for row in unfitted} == {(None, None)}
+    assert min(fitted, key=lambda row: row["holdout_rmse"]) == rounds[best]
+    assert all(b["train_rmse"] >= 0.9 * a["train_rmse"] for a, b in pairwise(fitted))
+
+    def rmse(rows, forecast):
+        return approx(math.sqrt(np.mean([(row["quantity"] - forecast(row)) ** 2 for row in rows])))
+
+    saved, (training, holdout) = brute_force.saved_trees(output_dir), model_rows_by_side(sample_data)
+    assert len(saved) == best + 1
+    for trees in [saved[:1], saved[:13], saved]:
+        errors = [rmse(side, partial(brute_force.predict, trees)) for side in (training, holdout)]
+        assert [rounds[len(trees) - 1][name] for name in ["train_rmse", "holdout_rmse"]] == errors
+    ((*sizes, baseline),) = grouped(rounds, "train_rows", "holdout_rows", "baseline_rmse")
+    assert sizes == [len(training), len(holdout)]
+    assert rounds[best]["holdout_rmse"] < baseline == rmse(holdout, lambda r: r["rolling_mean_30"])
+    entries = [pq.read_table(file) for file in sorted(Path(output_dir).glob("training_log/*/*/p*"))]
+    logged = [number for entry in entries for number in entry["boosting_round"].to_pylist()]
+    assert logged == list(range(len(fitted))) and max(map(len, entries)) <= 50
+
+
+def test_backtest_beats_the_rolling_mean_and_saves_what_it_used(full_runs, sample_data):
+    result, output_dir = full_runs["backtest"]
     result.sort(key=key_of)
     training, holdout = model_rows_by_side(sample_data)
     actuals, predictions = [r["quantity"] for r in holdout], [r["prediction"] for r in result]
@@ -187,9 +285,8 @@ def test_backtest_beats_the_rolling_mean_and_saves_what_it_used(spark, sample_da
     assert list(csv_frame(output_dir, "worst_predictions").abs_pct_error) == approx(largest)
 
 
-def test_all_series_model_beats_yesterdays_demand(spark, sample_data, output_dir):
-    job = tree_training.boosted_backtest_all_series
-    result = rows_of(job(spark, sample_data, output_dir, settings=replace(BRIEF, max_rounds=25)))
+def test_all_series_model_beats_yesterdays_demand(full_runs, sample_data):
+    result, output_dir = full_runs["backtest_all_series"]
     rows = sorted(stated_rows(sample_data, "scoring_table"), key=key_of)
     train_end = sorted(row["order_date"] for row in rows)[4 * (len(rows) - 1) // 5]
     holdout = [row for row in rows if row["order_date"] > train_end]
@@ -259,11 +356,8 @@ def test_fitted_attributions_follow_from_the_saved_model(spark, sample_data, out
         assert features[0]["base_value"] + sum(found.values()) == approx(features[0]["prediction"])
 
 
-def test_tuning_validates_within_the_training_side(spark, sample_data):
-    tuned = tree_training.boosted_tuning(
-        spark, sample_data, settings=BoostingSettings(max_rounds=30)
-    )
-    result = tuned.orderBy("wape").collect()
+def test_tuning_validates_within_the_training_side(full_runs, sample_data):
+    result = sorted((Row(**row) for row in full_runs["tuning"][0]), key=lambda row: row.wape)
     training, _ = model_rows_by_side(sample_data)
     fit_end = sorted(row["order_date"] for row in training)[4 * (len(training) - 1) // 5]
     validation = [row for row in training if row["order_date"] > fit_end]
@@ -273,4 +367,4 @@ def test_tuning_validates_within_the_training_side(spark, sample_data):
     assert result[0].wape < baseline
     for row in result:
         assert row.validation_rows == len(validation) == len(training) - row.fit_rows
-        assert 1 <= row.best_round <= 30 and row.baseline_wape == approx(baseline)
+        assert 1 <= row.best_round <= 500 and row.baseline_wape == approx(baseline)
