@@ -92,12 +92,12 @@ def training_rows(
     if scope.top_categories is not None:
         dictionary = F.broadcast(dictionary)
     days = daily.where(scope.keeps_day()).join(dictionary, "category")
-    return _complete(add_features(days), scope.features)
+    return complete_rows(add_features(days), scope.features)
 
 
 def scoring_rows(daily: DataFrame, dictionary: DataFrame, *extra_columns: str) -> DataFrame:
     """Every day of every category that has enough history, with missing rates set to 0."""
-    return _complete(encode(_scoring_features(daily), dictionary), FEATURES, *extra_columns)
+    return complete_rows(encode(_scoring_features(daily), dictionary), FEATURES, *extra_columns)
 
 
 def latest_rows(daily: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -107,10 +107,16 @@ def latest_rows(daily: DataFrame, dictionary: DataFrame) -> DataFrame:
     return latest.select("category", "order_date", "quantity", *FEATURES)
 
 
-def _scoring_features(daily: DataFrame) -> DataFrame:
-    return add_features(daily).withColumns({name: zero_if_missing(name) for name in SAME_DAY_RATES})
+def with_zero_rates(days: DataFrame) -> DataFrame:
+    """The days with missing discount and late-delivery rates set to 0, as scoring takes them."""
+    return days.withColumns({name: zero_if_missing(name) for name in SAME_DAY_RATES})
 
 
-def _complete(featured: DataFrame, features: Sequence[str], *extra_columns: str) -> DataFrame:
+def complete_rows(featured: DataFrame, features: Sequence[str], *extra_columns: str) -> DataFrame:
+    """Key, quantity and features of the rows in which none of them is missing."""
     rows = featured.select("category", "order_date", "quantity", *features, *extra_columns)
     return rows.dropna(subset=["quantity", *features])
+
+
+def _scoring_features(daily: DataFrame) -> DataFrame:
+    return with_zero_rates(add_features(daily))

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.columns import floor_at_zero
 from stockwright.models.boosting import DEFAULT_BOOSTING
+from stockwright.models.pipeline import as_pipeline
+from stockwright.models.tree_expressions import compiled_prediction
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators import tree_forecasts
 from stockwright.operators.blending import FIXED_WEIGHT, blend
+from stockwright.operators.model_rows import FEATURES
 from stockwright.operators.rollup import DAY_KEYS
 from stockwright.operators.seasonal_forecasts import forecast_days, with_forecast
 from stockwright.operators.series import as_series, select_series, with_absent_names
@@ -26,11 +30,26 @@ def score_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes ``tree_predictions``.
     """
     model, rows = model_and_rows(spark, data_dir)
-    scored = tree_forecasts.with_prediction(rows, model.trees)
-    predictions = scored.select(*DAY_KEYS, "quantity", "prediction")
+    predicted = compiled_prediction(model.trees, FEATURES)
+    predictions = rows.select(*DAY_KEYS, "quantity", predicted.alias("prediction"))
     return OutputFolder(spark, output_dir).write_table("tree_predictions", predictions)
 
 
+def pipeline_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the saved tree model as a Spark ML pipeline, and score daily demand with that copy.
+
+    Writes ``demand_pipeline``, which ``PipelineModel.load`` reads.
+    """
+    output = OutputFolder(spark, output_dir)
+    with output.replacing("demand_pipeline") as path:
+        as_pipeline(TreeModel.load(spark, data_dir)).save(path)
+    exported = PipelineModel.load(output.path_of("demand_pipeline"))
+    scored = exported.transform(read_table(spark, data_dir, "demand_history"))
+    return scored.select(*DAY_KEYS, "quantity", "prediction")
+
+
 def latest_forecast(
     spark: SparkSession, data_dir: str, *, categories: Sequence[str] = ()
 ) -> DataFrame:
