@@ -1,5 +1,7 @@
 """Checks and clean-up of order lines before they are rolled up."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from stockwright.functions.columns import evaluated_once, is_missing, one_row_pe
 from stockwright.functions.dates import MONTH_FIRST, parse_order_time
 from stockwright.operators.lookup import look_up
 
+logger = logging.getLogger(__name__)
+
 
 def with_order_time(lines: DataFrame, time_format: str = MONTH_FIRST) -> DataFrame:
     """Add ``order_time`` and ``order_date``, null where ``order_ts`` names no valid time.
@@ -56,8 +60,18 @@ def _warnings() -> dict[str, Column]:
 
 def screen(lines: DataFrame, time_format: str = MONTH_FIRST) -> DataFrame:
     """Add the order time and ``reject_reason``: the first defect that keeps a line out, or null."""
+    return with_reject_reason(with_order_time(lines, time_format))
+
+
+def with_reject_reason(timed: DataFrame) -> DataFrame:
     reasons = [F.when(fails, reason) for reason, fails in _rejections().items()]
-    return with_order_time(lines, time_format).withColumn("reject_reason", F.coalesce(*reasons))
+    return timed.withColumn("reject_reason", F.coalesce(*reasons))
+
+
+def warn_if_none_counted(lines: DataFrame, counted: DataFrame, time_format: str) -> None:
+    """Warn if nothing came of the lines, which mostly means that their time format is another."""
+    if counted.isEmpty() and not lines.isEmpty():
+        logger.warning("No order line has a category and a time in the format %s", time_format)
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -35,12 +35,13 @@ def _means() -> dict[str, Column]:
     }
 
 
-def daily_totals(lines: DataFrame, with_arrivals: bool = False) -> DataFrame:
+def daily_totals(lines: DataFrame, with_arrivals: bool = False, **more: Column) -> DataFrame:
     """Daily demand with the sums and counts behind its means, which let loads be merged.
 
     ``with_arrivals`` adds how many of the day's lines came late and when the last one came.
+    ``more`` are further aggregates, which must add up over loads.
     """
-    totals = _additive_totals()
+    totals = _additive_totals() | more
     if with_arrivals:
         delay = F.datediff(F.col("loaded_at").cast("date"), "order_date")
         totals["late_lines"] = F.count_if(delay > ON_TIME_DAYS)

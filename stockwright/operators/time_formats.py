@@ -1,5 +1,7 @@
 """Recognising the format in which each export writes its order times."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from stockwright.operators.lookup import look_up
 from stockwright.sources.scratch import materialize
 
 
-def recognise_formats(lines: DataFrame, export: str) -> DataFrame:
+def recognise_formats(
+    lines: DataFrame, export: str, candidates: Iterable[str] = TIME_PATTERNS
+) -> DataFrame:
     """For each ``export``, its ``count`` of lines and the ``time_format`` that most of them fit.
 
     A tie goes to the format that is listed first. The format is null if no text fits any.
@@ -20,7 +24,7 @@ def recognise_formats(lines: DataFrame, export: str) -> DataFrame:
             F.lit(-place).alias("precedence"),
             F.lit(name).alias("name"),
         )
-        for place, name in enumerate(TIME_PATTERNS)
+        for place, name in enumerate(candidates)
     )
     best = F.greatest(*scores)
     time_format = F.when(best["fits"] > 0, best["name"]).alias("time_format")
@@ -34,6 +38,11 @@ def parse_by_export(lines: DataFrame, export: str, time_format: str = "") -> Dat
     else:
         formats, found = TIME_PATTERNS, materialize(recognise_formats(lines, export))
         named = look_up(lines, found.drop("count"), [export], "order_ts", key_counts=found)
+    return parse_by_named_format(named, formats)
+
+
+def parse_by_named_format(named: DataFrame, formats: Iterable[str]) -> DataFrame:
+    """Add ``order_time`` by each line's ``time_format``, which is one of ``formats``."""
     times = (
         F.when(F.col("time_format") == name, parse_order_time("order_ts", name)) for name in formats
     )

@@ -7,18 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators import blending, rollup
 from stockwright.operators.model_rows import scoring_rows
+from stockwright.operators.order_lines import dated_lines, warn_if_none_counted, with_parsed_times
 from stockwright.operators.series import select_series
+from stockwright.sources.order_exports import DEFAULT_EXPORT, ExportFormat
 from stockwright.sources.tables import read_table
 
 
-def rolled_up_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.roll_up(read_table(spark, data_dir, "order_lines", *rollup.LINE_COLUMNS))
+def rolled_up_orders(
+    spark: SparkSession, data_dir: str, export: ExportFormat = DEFAULT_EXPORT
+) -> DataFrame:
+    lines = read_table(spark, data_dir, "order_lines", *rollup.LINE_COLUMNS, export=export)
+    timed = with_parsed_times(lines, export.time_format)
+    warn_if_none_counted(lines, dated_lines(timed, "category"), export.time_format)
+    return rollup.roll_up(timed)
 
 
-def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_history(
+    spark: SparkSession, data_dir: str, export: ExportFormat = DEFAULT_EXPORT
+) -> DataFrame:
     """The daily history as the order lines extend and restate it."""
     history = rollup.as_stored(read_table(spark, data_dir, "demand_history"))
-    return rollup.restate(history, rolled_up_orders(spark, data_dir)).drop("origin")
+    return rollup.restate(history, rolled_up_orders(spark, data_dir, export)).drop("origin")
 
 
 def model_and_rows(

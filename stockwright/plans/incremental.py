@@ -7,22 +7,33 @@ whether the last run finished or was stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import month_number
+from stockwright.functions.dates import MONTH_FIRST, month_number
 from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
 from stockwright.operators import rollup
 from stockwright.operators.features import add_features, features_of_new_days
-from stockwright.operators.order_lines import merge_versions
+from stockwright.operators.order_lines import (
+    merge_versions,
+    warn_if_none_counted,
+    with_parsed_times,
+)
 from stockwright.operators.stock_plans import demand_summary, plan_changes, plan_stock
 from stockwright.plans._inputs import current_history, rolled_up_orders
+from stockwright.sources.deliveries import DeliveryLog
 from stockwright.sources.loads import LOADS, split_into_loads
+from stockwright.sources.order_exports import DEFAULT_EXPORT, ExportFormat
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached, materialize
-from stockwright.sources.stored_table import AppendTable, StoredTable, item_part
+from stockwright.sources.stored_table import DEFAULT_LAYOUT, AppendTable, StoredTable, TableLayout
 from stockwright.sources.tables import read_table, read_whole_table
 
 
 def order_lines_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = LOADS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    loads: int = LOADS,
+    layout: TableLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Keep the latest version of each order item, so that redeliveries do not inflate demand.
 
@@ -31,42 +42,49 @@ def order_lines_upsert(
     """
     lines = read_whole_table(spark, data_dir, "order_lines", "order_item_id", "loaded_at")
     output = OutputFolder(spark, output_dir)
-    table = StoredTable(output, "current_order_lines", lines.schema, item_part())
+    table = StoredTable(output, "current_order_lines", lines.schema, layout.by_item())
     for load in split_into_loads(lines, loads):
         table.merge(load.lines, merge_versions, load.name)
     return table.read()
 
 
 def daily_demand_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = LOADS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    loads: int = LOADS,
+    time_format: str = MONTH_FIRST,
+    cumulative: bool = True,
 ) -> DataFrame:
     """Keep daily demand current load by load, correcting earlier days when their lines come late.
 
     Maintains the stored table ``daily_totals``; a load rewrites only the months it has lines for.
-    The lines taken in are logged in ``counted_lines`` by month of delivery, and a load adds only
-    those that are not there yet. So it may repeat earlier loads in whole or in part.
+    Each input file is a delivery, known by its name and content, and is logged once in
+    ``counted_lines``. Equal lines of different deliveries all count. With ``cumulative``, new files
+    that hold all lines of an earlier delivery and more are taken to restate it, with a warning.
     """
     columns = ["order_item_id", "loaded_at", *rollup.LINE_COLUMNS]
-    lines = read_table(spark, data_dir, "order_lines", *columns)
+    lines = read_whole_table(spark, data_dir, "order_lines", *columns)
     schema = rollup.daily_totals(lines, with_arrivals=True).schema
     output = OutputFolder(spark, output_dir)
-    log = AppendTable(output, "counted_lines", lines.schema, month_number("loaded_at"))
     table = StoredTable(output, "daily_totals", schema, month_number("order_date"))
-
-    def follow_log() -> None:
-        for name, counted in log.changes_not_in(table):
-            with cached(rollup.daily_totals(counted, with_arrivals=True)) as days:
-                table.merge(days, rollup.merge_totals, name)
-
-    follow_log()
-    for load in split_into_loads(lines, loads):
-        log.write(load.lines.exceptAll(log.read_parts_of(load.lines)), load.name)
-        follow_log()
+    log = DeliveryLog(output, lines.select(*columns).schema)
+    log.take_in(lines, loads, cumulative)
+    for name, load in log.loads_not_in(table):
+        timed = with_parsed_times(load, time_format)
+        with cached(rollup.daily_totals(timed, with_arrivals=True)) as days:
+            warn_if_none_counted(load, days, time_format)
+            table.merge(days, rollup.merge_totals, name)
     return rollup.demand_from_totals(table.read(), "line_count", "late_lines", "last_loaded_at")
 
 
 def daily_demand_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export: ExportFormat = DEFAULT_EXPORT,
 ) -> DataFrame:
     """Merge newly rolled-up order lines into the daily history, replacing restated days.
 
@@ -76,13 +94,17 @@ def daily_demand_upsert(
     output = OutputFolder(spark, output_dir)
     table = StoredTable(output, "merged_demand", history.schema, month_number("order_date"))
     table.write(history, "history")
-    with cached(rolled_up_orders(spark, data_dir)) as days:
+    with cached(rolled_up_orders(spark, data_dir, export)) as days:
         table.merge(days, rollup.restate)
     return table.read()
 
 
 def demand_features_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export: ExportFormat = DEFAULT_EXPORT,
 ) -> DataFrame:
     """Append the features of newly arrived days, with lags that reach back into history.
 
@@ -92,7 +114,7 @@ def demand_features_incremental(
     history = history.withColumn("is_appended", F.lit(False))
     table = AppendTable(OutputFolder(spark, output_dir), "demand_features", history.schema)
     table.write(history, "history")
-    new_days = features_of_new_days(table.read(), rolled_up_orders(spark, data_dir))
+    new_days = features_of_new_days(table.read(), rolled_up_orders(spark, data_dir, export))
     table.write(new_days.withColumn("is_appended", F.lit(True)))
     appended = table.read().where("is_appended")
     return appended.drop("is_appended", "sales", "avg_discount_rate", "late_delivery_risk")
@@ -104,6 +126,7 @@ def inventory_plan_refresh(
     output_dir: str | None = None,
     *,
     policy: StockPolicy = DEFAULT_POLICY,
+    export: ExportFormat = DEFAULT_EXPORT,
 ) -> DataFrame:
     """Refresh the stock plan after new orders and show whose policy they changed.
 
@@ -113,7 +136,7 @@ def inventory_plan_refresh(
     starting = materialize(plan_stock(demand_summary(history), policy=policy))
     table = StoredTable(OutputFolder(spark, output_dir), "stock_plans", starting.schema)
     table.write(starting, "history")
-    refreshed = plan_stock(demand_summary(current_history(spark, data_dir)), policy=policy)
+    refreshed = plan_stock(demand_summary(current_history(spark, data_dir, export)), policy=policy)
     changed = materialize(refreshed.subtract(table.read()))
     if not changed.isEmpty():
         table.upsert(changed, ["category"])

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import month_number
+from stockwright.functions.dates import MONTH_FIRST, month_number
 from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators import rollup
-from stockwright.operators.order_lines import merge_versions, version_changes, with_order_time
+from stockwright.operators.order_lines import (
+    merge_versions,
+    version_changes,
+    warn_if_none_counted,
+    with_order_time,
+    with_parsed_times,
+)
 from stockwright.operators.stock_plans import plan_stock, summary_aggregates
 from stockwright.operators.tree_forecasts import current_forecasts
 from stockwright.sources.loads import LOADS, Load, split_into_loads
 from stockwright.sources.outputs import OutputFolder
-from stockwright.sources.stored_table import AppendTable, StoredTable, category_part, item_part
+from stockwright.sources.stored_table import DEFAULT_LAYOUT, AppendTable, StoredTable, TableLayout
 from stockwright.sources.tables import read_whole_table
 
 
@@ -23,6 +29,8 @@ def amended_orders_replan(
     *,
     policy: StockPolicy = DEFAULT_POLICY,
     loads: int = LOADS,
+    time_format: str = MONTH_FIRST,
+    layout: TableLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Keep every category's stock plan and forecast current as order lines come and are amended.
 
@@ -33,7 +41,10 @@ def amended_orders_replan(
     needed = ["order_item_id", "loaded_at", *rollup.LINE_COLUMNS]
     lines = read_whole_table(spark, data_dir, "order_lines", *needed)
     model = TreeModel.load(spark, data_dir)
-    tables = _ReplanTables(OutputFolder(spark, output_dir), lines, model, policy)
+    timed = with_order_time(lines, time_format).dropna(subset=["category", "order_time"])
+    warn_if_none_counted(lines, timed, time_format)
+    output = OutputFolder(spark, output_dir)
+    tables = _ReplanTables(output, lines, model, policy, time_format, layout)
     tables.catch_up()
     for load in split_into_loads(lines, loads):
         tables.log(load)
@@ -45,17 +56,23 @@ class _ReplanTables:
     """What a load changes is logged first. The other tables follow the log, each change once."""
 
     def __init__(
-        self, output: OutputFolder, lines: DataFrame, model: TreeModel, policy: StockPolicy
+        self,
+        output: OutputFolder,
+        lines: DataFrame,
+        model: TreeModel,
+        policy: StockPolicy,
+        time_format: str,
+        layout: TableLayout,
     ):
-        self._model, self._policy = model, policy
+        self._model, self._policy, self._time_format = model, policy, time_format
         month, days = month_number("order_date"), rollup.daily_totals(lines)
         self.changes = AppendTable(
-            output, "line_changes", _dated_changes(lines, lines).schema, month
+            output, "line_changes", self._dated_changes(lines, lines).schema, month
         )
-        self.lines = StoredTable(output, "current_order_lines", lines.schema, item_part())
+        self.lines = StoredTable(output, "current_order_lines", lines.schema, layout.by_item())
         self.demand = StoredTable(output, "current_demand", days.schema, month)
         outlook_schema = self._outlook_of(days).schema
-        self.outlook = StoredTable(output, "current_outlook", outlook_schema, category_part())
+        self.outlook = StoredTable(output, "current_outlook", outlook_schema, layout.by_category())
         if set(self.lines.applied()) - set(self.changes.applied()):
             raise ValueError(
                 f"{self.lines.path} is kept by another job; choose another output folder"
@@ -63,7 +80,7 @@ class _ReplanTables:
 
     def log(self, load: Load) -> None:
         stored = self.lines.read_parts_of(load.lines)
-        self.changes.write(_dated_changes(stored, load.lines), load.name)
+        self.changes.write(self._dated_changes(stored, load.lines), load.name)
 
     def catch_up(self) -> None:
         for name, change in self.changes.changes_not_in(self.outlook):
@@ -79,7 +96,8 @@ class _ReplanTables:
         withdrawn = logged.where("is_withdrawn").select("order_item_id", "loaded_at")
         current = logged.join(withdrawn, withdrawn.columns, "left_anti")
         others = stored.join(days, rollup.DAY_KEYS, "left_anti")
-        return others.unionByName(rollup.daily_totals(current))
+        timed = with_parsed_times(current, self._time_format)
+        return others.unionByName(rollup.daily_totals(timed))
 
     def _plan_again(self, stored: DataFrame, categories: DataFrame) -> DataFrame:
         days = self.demand.read().join(categories, "category", "left_semi")
@@ -100,6 +118,6 @@ class _ReplanTables:
         forecasts = forecasts.withColumnRenamed("status", "forecast_status")
         return plans.join(forecasts.drop("last_actual_demand"), "category")
 
-
-def _dated_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return with_order_time(version_changes(stored, delivered)).drop("order_time")
+    def _dated_changes(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        changes = version_changes(stored, delivered)
+        return with_order_time(changes, self._time_format).drop("order_time")

@@ -23,12 +23,16 @@ class Load:
 
 def content_digest(rows: DataFrame) -> str:
     """A short text that changes with any row, but not with their order or their files."""
-    values = [rows[f"`{name}`"] for name in rows.columns]
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+    hashes = row_hash(rows, rows.columns).cast("decimal(38)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
+def row_hash(rows: DataFrame, columns: list[str]) -> Column:
+    values = [rows[f"`{name}`"] for name in columns]
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
 def split_into_loads(lines: DataFrame, count: int = LOADS) -> list[Load]:
     """Cut the lines' span of delivery times into ``count`` equal loads, oldest first."""
     first, last = lines.agg(F.min("loaded_at"), F.max("loaded_at")).first()

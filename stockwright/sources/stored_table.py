@@ -7,6 +7,8 @@ with a name is applied only once. There is one writer at a time.
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +21,42 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 COMMIT_MARKER = "_COMMITTED"
 _PART = "part"
 
-# Part numbers wrap around, months after ten years, so that stray dates cannot multiply the folders.
+# Plain part numbers wrap around, months after ten years, so stray dates cannot multiply the folders.
 MAX_PARTS = 120
-ITEMS_PER_PART = 1 << 20
-CATEGORY_PARTS = 16
 
 
-def item_part() -> Column:
-    """Ranges of item ids. Ids grow with time, so a delivery names few parts, and no item moves."""
-    return F.call_function("div", F.col("order_item_id"), F.lit(ITEMS_PER_PART))
+class Parts(NamedTuple):
+    """A division that has as many parts as its rows call for. A table remembers its ``label``."""
 
+    number: Column
+    label: str
 
-def category_part() -> Column:
-    return F.pmod(F.xxhash64("category"), F.lit(CATEGORY_PARTS))
+
+@dataclass(frozen=True)
+class TableLayout:
+    """How finely stored tables are divided. A table refuses another layout than its first.
+
+    Choose them so that a part holds from a hundred megabytes to a few gigabytes.
+    """
+
+    items_per_part: int = 1 << 20
+    category_parts: int = 16
+
+    def __post_init__(self):
+        if min(self.items_per_part, self.category_parts) < 1:
+            raise ValueError("items_per_part and category_parts must be positive")
+
+    def by_item(self) -> Parts:
+        """Ranges of item ids. Ids grow with time, so new items open new parts and rewrite none."""
+        number = F.call_function("div", F.col("order_item_id"), F.lit(self.items_per_part))
+        return Parts(number, f"{self.items_per_part}-items")
+
+    def by_category(self) -> Parts:
+        number = F.pmod(F.xxhash64("category"), F.lit(self.category_parts))
+        return Parts(number, f"{self.category_parts}-category-groups")
+
+
+DEFAULT_LAYOUT = TableLayout()
 
 
 class _CommittedTable:
@@ -41,11 +66,17 @@ class _CommittedTable:
     without it, there is one part. All versions of a row must fall into the same part.
     """
 
-    def __init__(self, parent: Folder, name: str, schema: StructType, part: Column | None = None):
+    def __init__(
+        self, parent: Folder, name: str, schema: StructType, part: Column | Parts | None = None
+    ):
         self.path = parent.path_of(name)
         self._folder = Folder(parent.spark, self.path)
         self._schema = schema
         self._part = None if part is None else _part_name(part)
+        self._layout_marker = f"_PARTS-{part.label}" if isinstance(part, Parts) else None
+        for commit in self._commits()[:1] if self._layout_marker else []:
+            if not self._folder.has(f"{commit}/{self._layout_marker}"):
+                raise ValueError(f"{self.path} is not divided into parts of {part.label}")
 
     def applied(self) -> list[str]:
         """Names of the committed changes, oldest first."""
@@ -86,6 +117,8 @@ class _CommittedTable:
             written = self._folder.find(f"{commit}/{_PART}=*")
             for part in set(map(_part_of, replaced)) - set(map(_part_of, written)):
                 self._folder.touch(f"{commit}/{_PART}={part}/_EMPTY")
+        if self._layout_marker:
+            self._folder.touch(f"{commit}/{self._layout_marker}")
         self._folder.touch(f"{commit}/{COMMIT_MARKER}")
 
     def _commits(self) -> list[str]:
@@ -148,8 +181,9 @@ class StoredTable(_CommittedTable):
         return list({_part_of(folder): folder for folder in super()._live_folders()}.values())
 
 
-def _part_name(number: Column) -> Column:
-    return F.pmod(F.coalesce(number, F.lit(0)), F.lit(MAX_PARTS)).cast("string")
+def _part_name(part: Column | Parts) -> Column:
+    number = part.number if isinstance(part, Parts) else F.pmod(part, F.lit(MAX_PARTS))
+    return F.zeroifnull(number).cast("string")
 
 
 def _part_of(folder: str) -> str:

@@ -12,20 +12,22 @@ from stockwright.operators.model_rows import MIN_FORECAST_DAYS
 from stockwright.operators.series import last_rows
 from stockwright.operators.tree_forecasts import current_forecasts
 from stockwright.sources.outputs import OutputFolder
-from stockwright.sources.stored_table import AppendTable, StoredTable, category_part
+from stockwright.sources.stored_table import DEFAULT_LAYOUT, AppendTable, StoredTable, TableLayout
 from stockwright.sources.tables import read_quantities, read_table
 from stockwright.streaming.runner import BATCHES, LiveTable, live_table, replay
 
 
-def live_forecasts(daily: DataFrame, model: TreeModel, output: OutputFolder) -> LiveTable:
+def live_forecasts(
+    daily: DataFrame, model: TreeModel, output: OutputFolder, layout: TableLayout = DEFAULT_LAYOUT
+) -> LiveTable:
     """Keep ``live_forecasts`` current, from each category's latest 31 rows in ``recent_days``.
 
     A back-filled day takes its place among those rows, and an older one can no longer matter. Both
     tables are divided by category, and a batch rewrites only the parts of its own categories.
     """
-    recent = StoredTable(output, "recent_days", daily.schema, category_part())
+    recent = StoredTable(output, "recent_days", daily.schema, layout.by_category())
     schema = _forecasts(daily, model).schema
-    forecasts = StoredTable(output, "live_forecasts", schema, category_part())
+    forecasts = StoredTable(output, "live_forecasts", schema, layout.by_category())
 
     def apply(batch: DataFrame, name: str) -> None:
         recent.merge(batch, _latest_days, name)
@@ -92,13 +94,18 @@ def _add_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def stream_latest_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    layout: TableLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Keep each category's features and tree forecast current as daily rows arrive in any order."""
     output = OutputFolder(spark, output_dir)
     history = read_table(spark, data_dir, "demand_history").drop("sales")
     daily = replay(history, output, "daily_rows", batches)
-    return live_forecasts(daily, TreeModel.load(spark, data_dir), output).catch_up()
+    return live_forecasts(daily, TreeModel.load(spark, data_dir), output, layout).catch_up()
 
 
 def stream_forecast_errors(

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import sum_or_zero
-from stockwright.functions.dates import month_number
+from stockwright.functions.dates import MONTH_FIRST, month_number
 from stockwright.operators import order_lines, rollup
 from stockwright.operators.series import TOP_CATEGORIES, best_sellers
 from stockwright.sources.order_exports import parse_order_files
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached
-from stockwright.sources.stored_table import AppendTable, StoredTable, item_part
+from stockwright.sources.stored_table import DEFAULT_LAYOUT, AppendTable, StoredTable, TableLayout
 from stockwright.sources.tables import across_cores, read_table
 from stockwright.streaming.runner import BATCHES, LiveTable, live_table, replay
 
 
-def live_file_ledger(files: DataFrame, output: OutputFolder) -> LiveTable:
+def live_file_ledger(
+    files: DataFrame, output: OutputFolder, time_format: str = MONTH_FIRST
+) -> LiveTable:
     """Sort each landed file's records into ``accepted_records`` and ``rejected_records``.
 
     The result, ``file_ledger``, tells what each file brought, even if that was nothing.
@@ -26,7 +28,9 @@ def live_file_ledger(files: DataFrame, output: OutputFolder) -> LiveTable:
     ledger = AppendTable(output, "file_ledger", _ledger_rows(files, records).schema)
 
     def apply(batch: DataFrame, name: str) -> None:
-        with cached(order_lines.screen(parse_order_files(across_cores(batch)))) as screened:
+        parsed = parse_order_files(across_cores(batch))
+        with cached(order_lines.screen(parsed, time_format)) as screened:
+            order_lines.warn_if_none_counted(screened, order_lines.accepted(screened), time_format)
             accepted.write(order_lines.accepted(screened), name)
             rejected.write(order_lines.rejected(screened), name)
             ledger.write(_ledger_rows(batch, screened), name)
@@ -49,39 +53,47 @@ def _ledger_rows(files: DataFrame, screened: DataFrame) -> DataFrame:
     return entries.fillna(0, ["record_count", "accepted", "rejected", "quantity"])
 
 
-def live_daily_totals(lines: DataFrame, output: OutputFolder) -> LiveTable:
+def live_daily_totals(
+    lines: DataFrame, output: OutputFolder, time_format: str = MONTH_FIRST
+) -> LiveTable:
     """Add each batch of order lines to ``live_daily_totals``, rewriting the months it touches."""
     schema = rollup.daily_totals(lines).schema
     totals = StoredTable(output, "live_daily_totals", schema, month_number("order_date"))
 
     def apply(batch: DataFrame, name: str) -> None:
-        with cached(rollup.daily_totals(batch)) as days:
+        with cached(rollup.daily_totals(order_lines.with_parsed_times(batch, time_format))) as days:
+            order_lines.warn_if_none_counted(batch, days, time_format)
             totals.merge(days, rollup.merge_totals, name)
 
     return live_table(lines, totals, apply)
 
 
 def live_best_sellers(
-    lines: DataFrame, output: OutputFolder, top_categories: int = TOP_CATEGORIES
+    lines: DataFrame,
+    output: OutputFolder,
+    top_categories: int = TOP_CATEGORIES,
+    time_format: str = MONTH_FIRST,
+    layout: TableLayout = DEFAULT_LAYOUT,
 ) -> LiveTable:
     """Publish ``best_sellers`` after each batch, counting each item once, by its latest version.
 
     An amended item takes its old version out of ``category_units`` and puts the new one in, so
     the totals are never rebuilt, and a batch touches only its own id ranges of ``item_versions``.
     """
-    versions = order_lines.with_order_time(lines).select(
+    versions = order_lines.with_order_time(lines, time_format).select(
         "order_item_id",
         "loaded_at",
         F.when(F.col("order_time").isNotNull(), F.col("category")).alias("category"),
         "quantity",
     )
     units = _add_up(_as_units(versions, 1), _as_units(versions, -1))
-    items = StoredTable(output, "item_versions", versions.schema, item_part())
+    items = StoredTable(output, "item_versions", versions.schema, layout.by_item())
     totals = StoredTable(output, "category_units", units.schema)
     ranking = StoredTable(output, "best_sellers", best_sellers(units).schema)
 
     def apply(batch: DataFrame, name: str) -> None:
         with cached(order_lines.current_versions(batch)) as delivered:
+            order_lines.warn_if_none_counted(delivered, _as_units(delivered, 1), time_format)
             before = items.read_parts_of(delivered).join(delivered, "order_item_id", "left_semi")
             after = order_lines.merge_versions(before, delivered)
             # The totals go first: their change can only be worked out from the old versions.
@@ -106,29 +118,48 @@ def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stream_order_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    time_format: str = MONTH_FIRST,
 ) -> DataFrame:
     """Ingest order exports as they land, and keep a ledger of what each one brought."""
     output = OutputFolder(spark, output_dir)
     files = read_table(spark, data_dir, "order_files", "file_id", "file_name", "file_bytes")
-    return live_file_ledger(replay(files, output, "order_files", batches), output).catch_up()
+    stream = replay(files, output, "order_files", batches)
+    return live_file_ledger(stream, output, time_format).catch_up()
 
 
 def stream_daily_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    time_format: str = MONTH_FIRST,
 ) -> DataFrame:
     """Keep daily demand per category current from a stream of order lines."""
     output = OutputFolder(spark, output_dir)
     lines = read_table(spark, data_dir, "order_lines", *rollup.LINE_COLUMNS)
-    totals = live_daily_totals(replay(lines, output, "order_lines", batches), output).catch_up()
+    stream = replay(lines, output, "order_lines", batches)
+    totals = live_daily_totals(stream, output, time_format).catch_up()
     return rollup.demand_from_totals(totals, "line_count")
 
 
 def stream_top_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    time_format: str = MONTH_FIRST,
+    layout: TableLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Keep the best sellers current from a stream in which lines are repeated and amended."""
     output = OutputFolder(spark, output_dir)
     columns = ["order_item_id", "loaded_at", "category", "order_ts", "quantity"]
     lines = read_table(spark, data_dir, "order_lines", *columns)
-    return live_best_sellers(replay(lines, output, "order_items", batches), output).catch_up()
+    stream = replay(lines, output, "order_items", batches)
+    return live_best_sellers(stream, output, time_format=time_format, layout=layout).catch_up()
