@@ -1,14 +1,18 @@
 """Choosing, applying and judging blends of the stored tree and seasonal forecasts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwright.functions import status
 from stockwright.operators import blending
 from stockwright.operators.series import category_names, select_series, with_absent_names
 from stockwright.plans._inputs import stored_forecasts, stored_pairs
+from stockwright.sources.forecast_files import read_series_forecasts
 from stockwright.sources.outputs import OutputFolder
-from stockwright.sources.scratch import materialize
+from stockwright.sources.scratch import cached, materialize
 from stockwright.sources.tables import read_quantities, read_table
 
 
@@ -18,17 +22,42 @@ def blend_report(
     output_dir: str | None = None,
     *,
     categories: Sequence[str] = (),
+    seasonal_files: Sequence[str] = (),
 ) -> DataFrame:
     """Choose each category's best blend and compare it with either model alone.
 
     Writes ``blend_report``, and the MAPE and WAPE of every weight tried to ``blend_weight_grid``.
+    ``seasonal_files``, one ``ds,y,yhat`` file for each of the ``categories`` in turn, take the
+    place of ``seasonal_forecasts``.
     """
-    tree, seasonal = (select_series(rows, categories) for rows in stored_forecasts(spark, data_dir))
     output = OutputFolder(spark, output_dir)
+    if seasonal_files:
+        if not len(set(categories)) == len(categories) == len(seasonal_files):
+            raise ValueError("Name one category of its own for each seasonal file")
+        tree = select_series(read_table(spark, data_dir, "tree_forecasts"), categories)
+        return blend_series_files(tree, dict(zip(categories, seasonal_files)), output)
+    tree, seasonal = (select_series(rows, categories) for rows in stored_forecasts(spark, data_dir))
     report = with_absent_names(_try_weights(tree, seasonal, output), categories)
     return output.write_table("blend_report", report.fillna({"pairs": 0}))
 
 
+def blend_series_files(
+    tree: DataFrame, files: Mapping[str, str], output: OutputFolder
+) -> DataFrame:
+    """Do the work of :func:`blend_report` for each category's own ``ds,y,yhat`` file.
+
+    There is one row for each file, with its ``file_rows``, even if it is empty, its name is
+    unknown to the trees or it shares no day with them.
+    """
+    names = output.spark.createDataFrame(pa.table({"category": pa.array(list(files), pa.string())}))
+    with cached(read_series_forecasts(output.spark, files)) as seasonal:
+        chosen = _try_weights(tree.join(names, "category", "left_semi"), seasonal, output)
+        sizes = seasonal.groupBy("category").agg(F.count("*").alias("file_rows"))
+        report = names.join(sizes, "category", "left").join(chosen, "category", "left")
+        defaults = {"file_rows": 0, "pairs": 0, "status": status.NOT_FOUND}
+        return output.write_table("blend_report", report.fillna(defaults))
+
+
 def named_category_review(
     spark: SparkSession,
     data_dir: str,
