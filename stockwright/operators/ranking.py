@@ -12,6 +12,9 @@ from stockwright.sources.scratch import materialize
 SAMPLE_ROWS = 2000
 SAMPLE_SEED = 42
 
+# Up to this size a sample is a top-k, which takes one pass and ends in one task.
+MAX_GATHERED_ROWS = 10_000
+
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in ``rank``. Each task hands on only its own ``k``."""
@@ -52,4 +55,49 @@ def sample_exactly(rows: DataFrame, keys: Sequence[str], size: int | None, seed:
     """
     if size is None:
         return rows
-    return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
+    if size > MAX_GATHERED_ROWS:
+        return sample_by_threshold(rows, keys, size, seed)
+    return rows.orderBy(_draw(keys, seed), *keys).limit(size)
+
+
+def sample_by_threshold(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The rows of :func:`sample_exactly`, left in their partitions, at the price of three passes.
+
+    The ``size``-th smallest draw is found first, and the sample is then a filter.
+    """
+    if size <= 0:
+        return rows.limit(0)
+    draw = _draw(keys, seed)
+    found = nth_smallest(rows.select(draw.alias("value")), size)
+    if found is None:
+        return rows
+    threshold, wanted, tied = found
+    if wanted == tied:
+        return rows.where(draw <= threshold)
+    numbered = F.row_number().over(Window.partitionBy(draw).orderBy(*keys))
+    ties = rows.where(draw == threshold).withColumn("_place", numbered)
+    return rows.where(draw < threshold).union(ties.where(F.col("_place") <= wanted).drop("_place"))
+
+
+def nth_smallest(values: DataFrame, n: int) -> tuple[int, int, int] | None:
+    """The ``n``-th smallest 64-bit ``value``, which of its copies that is, and how many there are.
+
+    A radix selection: the values are counted by their first 16 bits, and only those with the
+    ``n``-th one's are looked at again. The result is None if there are fewer than ``n``.
+    """
+    for shift in (48, 32, 16, 0):
+        prefix = F.shiftright("value", shift)
+        counted = values.groupBy(prefix.alias("prefix")).count().toArrow().sort_by("prefix")
+        counts = counted["count"].to_numpy()
+        place = int(counts.cumsum().searchsorted(n))
+        if place == len(counts):
+            return None
+        chosen, n = counted["prefix"][place].as_py(), n - int(counts[:place].sum())
+        values = values.where(prefix == chosen)
+        if shift == 48:
+            values = materialize(values)
+    return chosen, n, int(counts[place])
+
+
+def _draw(keys: Sequence[str], seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *keys)

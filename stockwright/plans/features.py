@@ -7,12 +7,18 @@ from stockwright.functions.columns import double_array
 from stockwright.operators import model_rows
 from stockwright.operators.features import add_features, add_history_features
 from stockwright.operators.model_rows import DEFAULT_SCOPE, TrainingScope
-from stockwright.operators.ranking import SAMPLE_ROWS, SAMPLE_SEED, sample_exactly
+from stockwright.operators.ranking import (
+    SAMPLE_ROWS,
+    SAMPLE_SEED,
+    sample_by_threshold,
+    sample_exactly,
+)
 from stockwright.operators.rollup import DAY_KEYS, daily_sum, without_nan
 from stockwright.operators.series import as_series, fill_calendar
 from stockwright.operators.splits import split_by_date, split_each_series
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import materialize
+from stockwright.sources.series_tables import bucket_count, write_by_series
 from stockwright.sources.tables import read_quantities, read_table
 
 ALL_CATEGORIES = TrainingScope(top_categories=None)
@@ -23,6 +29,19 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_features(without_nan(read_table(spark, data_dir, "demand_history")))
 
 
+def bucketed_demand_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Lay the daily table out by category, and build its features from there without a shuffle.
+
+    Writes ``demand_history``, by default in as many buckets as its size calls for. Every job that
+    is given the output folder as its data then gains from the layout.
+    """
+    history, output = read_table(spark, data_dir, "demand_history"), OutputFolder(spark, output_dir)
+    write_by_series(output, "demand_history", history, buckets or bucket_count(history))
+    return demand_features(spark, output.path)
+
+
 def product_sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the same features for each product's daily sales amount."""
     lines = read_table(spark, data_dir, "order_lines", "product_id", "order_ts", "sales")
@@ -98,3 +117,11 @@ def sample_feature_rows(
 ) -> DataFrame:
     """Draw a repeatable random sample of scoring rows, of an exact size."""
     return sample_exactly(scoring_table(spark, data_dir), DAY_KEYS, sample_rows, seed)
+
+
+def sample_feature_share(
+    spark: SparkSession, data_dir: str, *, percent: int = 25, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Draw an exact share of all scoring rows, repeatably and without gathering them in one task."""
+    rows = materialize(scoring_table(spark, data_dir))
+    return sample_by_threshold(rows, DAY_KEYS, rows.count() * percent // 100, seed)

@@ -16,6 +16,7 @@ from stockwright.sources.order_exports import (
 )
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import cached
+from stockwright.sources.series_tables import write_by_series
 from stockwright.sources.tables import across_cores, read_table, read_whole_table
 
 logger = logging.getLogger(__name__)
@@ -146,18 +147,21 @@ def daily_demand(
     output_dir: str | None = None,
     *,
     export: ExportFormat = DEFAULT_EXPORT,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Roll order lines up into one daily demand series per category.
 
-    Writes ``daily_demand``. Every line counts, repeated deliveries too.
+    Writes ``daily_demand``. Every line counts, repeated deliveries too. With ``buckets`` it is laid
+    out by category, so that the jobs that read it need no shuffle.
     """
     lines = read_table(spark, data_dir, "order_lines", *LINE_COLUMNS, export=export)
-    daily = roll_up(order_lines.with_parsed_times(lines, export.time_format))
-    daily = OutputFolder(spark, output_dir).write_table("daily_demand", _with_weekday(daily))
-    if daily.isEmpty() and not lines.isEmpty():
-        logger.warning(
-            "No order line has a category and a time in the format %s", export.time_format
-        )
+    daily = _with_weekday(roll_up(order_lines.with_parsed_times(lines, export.time_format)))
+    output = OutputFolder(spark, output_dir)
+    if buckets:
+        daily = write_by_series(output, "daily_demand", daily, buckets)
+    else:
+        daily = output.write_table("daily_demand", daily)
+    order_lines.warn_if_none_counted(lines, daily, export.time_format)
     return daily
 
 

@@ -7,6 +7,8 @@ _AT_START = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every column expression doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise compiling generated code asks over the network for every class that it may name.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -17,6 +19,8 @@ _UNLESS_SUBMITTED = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lets windows over a table that is bucketed by category skip their sort too.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 

@@ -9,6 +9,7 @@ from stockwright.sources.filesystem import Folder
 from stockwright.sources.order_exports import DEFAULT_EXPORT, HEADERS, ExportFormat, read_order_csv
 from stockwright.sources.outputs import find_output
 from stockwright.sources.schemas import TABLES, ddl, require_columns
+from stockwright.sources.series_tables import read_parquet
 from stockwright.sources.stored_table import StoredTable
 
 # Where a table is absent, the first of these outputs of other jobs takes its place.
@@ -19,6 +20,7 @@ _STAND_INS = {
         "current_demand",
         "daily_totals",
         "live_daily_totals",
+        "export_totals",
     ],
     "order_lines": ["current_order_lines"],
 }
@@ -71,7 +73,7 @@ def _open(folder: Folder, table: str, export: ExportFormat) -> DataFrame:
     name = _locate(folder, table)
     path, reader = folder.path_of(name), folder.spark.read
     if path.endswith(".parquet"):
-        return reader.parquet(path)
+        return read_parquet(folder.spark, path)
     if not path.endswith(".csv"):
         stored = StoredTable(folder, name, StructType.fromDDL(ddl(TABLES[table])))
         return stored.read() if stored.read().isEmpty() else reader.parquet(*stored.live_paths())
