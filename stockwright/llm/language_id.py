@@ -155,7 +155,8 @@ def drop_unidentified(
 
 def _minimum_score(typical: DataFrame, share_of_median: float) -> Column:
     """The minimum for a row's language. Scores are rounded, which bounds the quartiles' state."""
-    quartiles = typical.groupBy("lang_pred").agg(F.percentile(F.round("score", 3), [0.25, 0.5, 0.75]))
+    rounded = F.round("score", 3)
+    quartiles = typical.groupBy("lang_pred").agg(F.percentile(rounded, [0.25, 0.5, 0.75]))
     minima = {
         language: max(min(share_of_median * median, lower - 3 * (upper - lower)), 0.0)
         for language, (lower, median, upper) in quartiles.collect()

@@ -105,12 +105,14 @@ def verify_documents(
     its own leaf, or else the first of all. An id that is not recorded has nulls and fails.
     """
     # As the field of a struct, a null id equals a null id.
-    owner, entry = F.struct(F.col("doc_id").cast("bigint").alias("id")), F.struct("source", "position")
+    owner = F.struct(F.col("doc_id").cast("bigint").alias("id"))
+    entry = F.struct("source", "position")
     found = checkpointed(docs.select(owner.alias("owner"), leaf_hash(fields).alias("found")))
     recorded = manifest.withColumns({"owner": owner, "entry": entry}).drop("doc_id")
     crowds = checkpointed(found.groupBy("owner").count().where(F.col("count") > ROWS_PER_SLICE))
 
-    by_leaf = recorded.groupBy("owner", F.col("leaf").alias("found")).agg(F.min("entry").alias("own"))
+    same_leaf = recorded.groupBy("owner", F.col("leaf").alias("found"))
+    by_leaf = same_leaf.agg(F.min("entry").alias("own"))
     by_id = by_leaf.groupBy("owner").agg(F.min("own").alias("first"))
     matched = salted_join(found, by_leaf, ["owner", "found"], crowds)
     chosen = salted_join(matched, by_id, ["owner"], crowds).select(

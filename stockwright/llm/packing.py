@@ -24,7 +24,7 @@ from stockwright.operators.lookup import MAX_SPLIT_KEYS
 
 _PIECE = "doc_id: bigint, start: bigint, length: bigint, offset: bigint, doc_tokens: bigint"
 _SEQUENCE = (
-    f"sequence_id bigint, tier bigint, n_tokens bigint, cost bigint, "
+    "sequence_id bigint, tier bigint, n_tokens bigint, cost bigint, "
     f"pieces array<struct<{_PIECE}>>, ids binary"
 )
 _STEP = "sequence_id bigint, step bigint"
@@ -77,7 +77,7 @@ class PackedCorpus:
         return self.spark.read.schema(_STEP).parquet(self.steps_path)
 
     def pieces(self) -> DataFrame:
-        """One row for each piece, with its ``start`` in its document, its ``offset`` and ``ids``."""
+        """Each piece, with its ``start`` in its document, its ``offset`` and its ``ids``."""
         listed = self.sequences().select("sequence_id", "tier", "ids", F.inline("pieces"))
         first_byte, n_bytes = ((4 * F.col(name)).cast("int") for name in ["offset", "length"])
         return listed.withColumn("ids", F.substring("ids", first_byte + 1, n_bytes))
@@ -127,7 +127,8 @@ def balance_steps(sequences: DataFrame, step_tokens: int) -> DataFrame:
         n_steps = math.ceil(count / (step_tokens // tier))
         turn = (F.col("rank") - 1) % (2 * n_steps)
         dealt = first_step + F.least(turn, 2 * n_steps - 1 - turn)
-        step, first_step = F.when(F.col("tier") == tier, dealt).otherwise(step), first_step + n_steps
+        step = F.when(F.col("tier") == tier, dealt).otherwise(step)
+        first_step += n_steps
     return ranked.select("sequence_id", step.alias("step"))
 
 

@@ -65,7 +65,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
     """Allow or block each page by the rules, or else by a model trained on labelled URLs.
 
     ``labelled`` has ``url`` and ``verdict``, and is by default the table ``url_labels``.

@@ -156,7 +156,7 @@ def shard_documents(docs: DataFrame, path: str, n_shards: int) -> DataFrame:
 def _dealt_to_files(
     rows: DataFrame, groups: DataFrame, n_shards: int, files_per_shard: int, shard_bytes: int
 ) -> DataFrame:
-    """One partition for each range of a shard's hashes. A larger group spills into the next ones."""
+    """One partition for each range of a shard's hashes. A larger group spills into the next."""
     n_pieces = F.ceil(F.col("size") * files_per_shard / shard_bytes).alias("n_pieces")
     spilling = groups.select("text_hash", n_pieces).where(F.col("n_pieces") > 1)
     largest = spilling.orderBy(F.desc("n_pieces"), "text_hash").limit(MAX_SPLIT_KEYS)

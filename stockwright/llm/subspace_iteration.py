@@ -40,7 +40,7 @@ def leading_eigenpairs(
             if is_certified.all() or width == dimension:
                 return values[:count], vectors[:, :count]
 
-            # An estimate of the smallest eigenvalue. One below it grows, shows up here and lowers it.
+            # A guess at the smallest eigenvalue. One below it grows, shows up here and lowers it.
             floor = max(min(floor, (values - 2 * residuals).min()), 0.0)
             last_open = values[np.flatnonzero(~is_certified)[-1]]
             ceiling = min(values[-1], last_open - _MIN_GAP * (last_open - floor))
@@ -57,7 +57,7 @@ def leading_eigenpairs(
 
 
 def _rayleigh_ritz(multiply: Multiply, basis: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The best eigenvalues and eigenvectors within an orthonormal basis, and the latter's images."""
+    """The best eigenvalues and eigenvectors in an orthonormal basis, and the vectors' images."""
     images = multiply(basis)
     projected = basis.T @ images
     values, rotation = np.linalg.eigh((projected + projected.T) / 2)

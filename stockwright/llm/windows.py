@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-# This many of a tier's longest fitting pieces are tried for one that lets a gap close without a cut.
+# This many of a tier's longest fitting pieces are tried for one that spares a cut.
 _CANDIDATES = 64
 
 
@@ -55,7 +55,7 @@ class _Waiting:
         return pieces.pop(index)
 
     def take_fitting(self, gap: int) -> Piece | None:
-        """A long piece that fills the gap, alone or with one more; or else the longest that fits."""
+        """A long piece that fills the gap, alone or with one more; else the longest that fits."""
         for pieces in reversed(self.by_tier):
             if fitting := range(bisect_left(pieces, (gap + 1,)))[::-1][:_CANDIDATES]:
                 closing = (at for at in fitting if self._closes(pieces[at].length, gap))

@@ -103,3 +103,16 @@ def test_the_query_mixes_the_sample(spark, sample_data):
     rows = [docs.pop(row["doc_id"])[0] | row for row in rows_of(source_mix(spark, sample_data))]
     assert not docs and all(row["taken"] == row["size"] * row["copies"] for row in rows)
     assert_follows_cycled_weights(rows)
+
+
+def test_each_sources_draw_is_systematic_from_one_offset(spark, many_partitions):
+    rows = [(n, "word " * (n // 2 + 1), "ab"[n % 2]) for n in range(80)]
+    weights = frame(spark, [("a", 11.0), ("b", 5.0)], WEIGHTS)
+    planned = rows_of(plan_mix(frame(spark, rows[::-1], SOURCED), weights, total_ratio=1.0))
+    for source, eighths in [("a", 11), ("b", 5)]:
+        by_size = sorted(grouped(planned, "source")[source], key=lambda row: row["size"])
+        draws = [
+            [(offset + eighths * (n + 1)) // 8 - (offset + eighths * n) // 8 for n in range(40)]
+            for offset in range(8)
+        ]
+        assert [row["copies"] for row in by_size] in draws

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockwright.llm.packing import PackingSettings, balance_steps, pack_documents
@@ -21,7 +20,8 @@ from tests.support import grouped, rows_of, stored_rows
 SMALL = PackingSettings(tiers=(16, 64, 256), step_tokens=1024, pool_bytes=40_000)
 
 # Beyond the usual: what lower-casing or composition changes, and the parts of the separator.
-JOINTS = [*TRICKY_PIECES, "́", "e", "Σ", "İ", "[", "]", "[ ]", "<|startoftext|>", "\x00", "\r"]
+JOINTS = [*TRICKY_PIECES, "\u0301", "e", "Σ", "İ", "[", "]", "[ ]", "<|startoftext|>", "\x00"]
+JOINED_TEXTS = st.lists(st.sampled_from([*JOINTS, "\r"]), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,7 @@ def covered(pieces: list[dict], position: str) -> int:
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(JOINTS), max_size=25).map("".join), min_size=1, max_size=4))
+@given(st.lists(JOINED_TEXTS, min_size=1, max_size=4))
 def test_words_encoded_apart_give_the_ids_of_whole_texts(by_word, whole_ids, texts):
     ids, lengths = by_word.encode(pa.array(texts))
     found = [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
@@ -118,7 +118,7 @@ def test_odd_rows_come_back_exactly_whatever_their_order(spark, tmp_path, whole_
 
 
 def test_copies_of_one_row_are_spread_over_pools(spark, output_dir, encode):
-    copies = spark.range(0, 3000, 1, 6).select(F.lit(7).alias("doc_id"), F.lit("So so").alias("text"))
+    copies = spark.range(0, 3000, 1, 6).selectExpr("7 AS doc_id", "'So so' AS text")
     byte_level = str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = rows_of(pack_documents(copies, output_dir, 9, byte_level, SMALL).pieces())
     assert placed_ids(pieces) == expected_ids([(7, "So so")] * 3000, lambda t: [*encode(t), 9])
@@ -163,5 +163,5 @@ def test_the_sample_is_packed_with_few_cuts_and_little_padding(spark, sample_dat
     sequences = grouped(pieces, "sequence_id").values()
     gaps = [own[0]["tier"] - covered(own, "offset") for own in sequences]
     assert min(gaps) == 0 and sum(gaps) < 0.001 * sum(map(len, ids.values()))
-    needless_cuts = [doc for doc, own in by_document.items() if len(own) > -(-len(ids[doc]) // 4096)]
-    assert len(needless_cuts) < 0.1 * len(ids)
+    overcut = [doc for doc, own in by_document.items() if len(own) > np.ceil(len(ids[doc]) / 4096)]
+    assert len(overcut) < 0.1 * len(ids)

@@ -67,7 +67,8 @@ def test_odd_rows_and_a_crowd_of_copies_are_all_stored_evenly(spark, output_dir)
 
 def test_small_groups_in_the_block_of_a_huge_one_stay_whole(spark, output_dir, monkeypatch):
     monkeypatch.setattr(sharding, "BLOCK_BITS", 5)
-    rows = [(doc_id, prose(doc_id % 900, 2)) for doc_id in range(5400)] + [(None, "huge " * 9)] * 1500
+    rows = [(doc_id, prose(doc_id % 900, 2)) for doc_id in range(5400)]
+    rows += [(None, "huge " * 9)] * 1500
     stored = rows_of(shard_documents(frame(spark, rows), output_dir, 4))
     places = Counter(text for text, _ in grouped(stored, "text", "shard"))
     assert [text for text, n_shards in places.items() if n_shards > 1] == ["huge " * 9]

@@ -69,7 +69,8 @@ def test_whitening_equals_that_by_a_full_decomposition(spark):
     whitened = np.array([row["whitened"] for row in found[len(unusable) :]])
     assert whitened == approx(centred @ (axes * signs) / np.sqrt(leading), abs=1e-7)
     assert fit.count == len(matrix) and fit.explained == approx(leading / variances.sum())
-    assert np.cov(whitened.T, bias=True) == approx(np.eye(4), abs=1e-9) and fit.identity_error < 1e-9
+    assert np.cov(whitened.T, bias=True) == approx(np.eye(4), abs=1e-9)
+    assert fit.identity_error < 1e-9
     assert [row["whitened"] for row in found[: len(unusable)]] == [None] * len(unusable)
     assert_clashes_survive(found)
 
