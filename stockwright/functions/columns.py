@@ -55,7 +55,7 @@ def double_array(names: Sequence[str]) -> Column:
 
 
 def is_drawn(key: ColumnOrName, draw: str, share: float) -> Column:
-    """Whether a key is in the named random draw of that share of all keys, wherever its row lies."""
+    """Whether a key is in the named random draw of that share of keys, wherever its row lies."""
     return F.pmod(F.xxhash64(F.lit(draw), key), F.lit(1 << 40)) < int(min(share, 1) * (1 << 40))
 
 

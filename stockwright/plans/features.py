@@ -122,6 +122,6 @@ def sample_feature_rows(
 def sample_feature_share(
     spark: SparkSession, data_dir: str, *, percent: int = 25, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Draw an exact share of all scoring rows, repeatably and without gathering them in one task."""
+    """Draw an exact share of all scoring rows, repeatably, without gathering them in one task."""
     rows = materialize(scoring_table(spark, data_dir))
     return sample_by_threshold(rows, DAY_KEYS, rows.count() * percent // 100, seed)

@@ -66,7 +66,8 @@ def read_records(
         return whole_files.schema(ddl(schema)).csv(path)
     decoded = evaluated_once(_decoded(F.col("record"), encoding))
     records = _records(text, max_record_bytes).withColumn("record", decoded)
-    is_data = F.when(F.col("is_header"), _checked_header(list(schema))).otherwise(F.col("record") != "")
+    unless_header = F.when(F.col("is_header"), _checked_header(list(schema)))
+    is_data = unless_header.otherwise(F.col("record") != "")
     parsed = records.where(is_data).select(F.from_csv("record", ddl(schema), options).alias("row"))
     return parsed.select("row.*")
 

@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 # A longer list of new files is joined to their lines with a shuffle.
 MAX_BROADCAST_FILES = 200_000
 
-_DELIVERY = "delivery struct<file_name: string, content: struct<lines: bigint, digest: decimal(38)>>"
+_DELIVERY = "delivery struct<file_name:string, content:struct<lines:bigint, digest:decimal(38)>>"
 
 
 class DeliveryLog:

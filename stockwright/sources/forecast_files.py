@@ -15,7 +15,7 @@ _COLUMNS = {"ds": "date", "y": "string", "yhat": "double"}
 
 
 def read_series_forecasts(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
-    """``seasonal_forecasts`` from each category's ``ds,y,yhat`` file or folder, in a single scan."""
+    """``seasonal_forecasts`` from each category's ``ds,y,yhat`` file or folder, in one scan."""
     if not files:
         return spark.createDataFrame([], ddl(TABLES["seasonal_forecasts"]))
     paths = [Folder(spark, path).uri() for path in files.values()]

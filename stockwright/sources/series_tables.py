@@ -31,14 +31,15 @@ _PARQUET_OPTIONS = {
 
 def bucket_count(daily: DataFrame) -> int:
     """A power of two that keeps all cores busy and no bucket much above ``ROWS_PER_BUCKET``."""
-    needed = max(daily.count() / ROWS_PER_BUCKET, daily.sparkSession.sparkContext.defaultParallelism)
+    cores = daily.sparkSession.sparkContext.defaultParallelism
+    needed = max(daily.count() / ROWS_PER_BUCKET, cores)
     return min(1 << math.ceil(math.log2(needed)), MAX_BUCKETS)
 
 
 def write_by_series(output: OutputFolder, name: str, daily: DataFrame, buckets: int) -> DataFrame:
     """Write ``<name>.parquet`` with one sorted file for each bucket, and return it as read back."""
-    arranged = daily.repartition(buckets, "category")
-    writer = arranged.write.bucketBy(buckets, "category").sortBy(*_ORDER).options(**_PARQUET_OPTIONS)
+    writer = daily.repartition(buckets, "category").write.options(**_PARQUET_OPTIONS)
+    writer = writer.bucketBy(buckets, "category").sortBy(*_ORDER)
     with output.replacing(f"{name}.parquet") as path, _table_name(output.spark) as table:
         writer.saveAsTable(table, format="parquet", path=Folder(output.spark, path).uri())
         Folder(output.spark, path).touch(f"{_MARKER}{buckets}")

@@ -21,7 +21,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 COMMIT_MARKER = "_COMMITTED"
 _PART = "part"
 
-# Plain part numbers wrap around, months after ten years, so stray dates cannot multiply the folders.
+# Plain part numbers wrap around, months after ten years, so stray dates cannot multiply folders.
 MAX_PARTS = 120
 
 

@@ -59,7 +59,9 @@ def live_export_demand(files: DataFrame, output: OutputFolder) -> LiveTable:
     return live_table(exports, totals, apply)
 
 
-def backfill_export_demand(files: DataFrame, output: OutputFolder, batches: int = BATCHES) -> DataFrame:
+def backfill_export_demand(
+    files: DataFrame, output: OutputFolder, batches: int = BATCHES
+) -> DataFrame:
     """Replay a table of exports through :func:`live_export_demand`, and return daily demand."""
     totals = live_export_demand(replay(files, output, "exports", batches), output).catch_up()
     return rollup.demand_from_totals(totals, "line_count", "delivery_count")

@@ -114,7 +114,9 @@ def test_exactly_patience_trees_are_fitted_after_the_best_round(spark, patience)
     settings, reported = BoostingSettings(learning_rate=0.5, patience=patience), []
     spy = {"autospec": True, "side_effect": DecisionTreeRegressor.fit}
     with patch.object(DecisionTreeRegressor, "fit", **spy) as learner:
-        found = boost(prepared, settings, lambda curve: reported.append((curve[-1], learner.call_count)))
+        found = boost(
+            prepared, settings, lambda curve: reported.append((curve[-1], learner.call_count))
+        )
     assert learner.call_count == found.best_round + patience == len(found.curve) - 1
     assert 0 < found.best_round < 20
     assert all(errors == found.curve[fitted] for errors, fitted in reported)
@@ -254,7 +256,8 @@ def test_progress_stops_thirty_rounds_after_the_best_and_saves_that_model(full_r
     def rmse(rows, forecast):
         return approx(math.sqrt(np.mean([(row["quantity"] - forecast(row)) ** 2 for row in rows])))
 
-    saved, (training, holdout) = brute_force.saved_trees(output_dir), model_rows_by_side(sample_data)
+    saved = brute_force.saved_trees(output_dir)
+    training, holdout = model_rows_by_side(sample_data)
     assert len(saved) == best + 1
     for trees in [saved[:1], saved[:13], saved]:
         errors = [rmse(side, partial(brute_force.predict, trees)) for side in (training, holdout)]

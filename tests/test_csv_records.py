@@ -32,7 +32,8 @@ def random_csv(seed: int, count: int, ending: str) -> str:
     for number in range(count):
         notes = ("".join(rng.choices(PIECES, k=rng.choice([0, 1, 2, 5, 60]))) for _ in range(2))
         writer.writerow([number, *notes])
-        text.write(rng.choice(["", "", "", ending, f'-{number},12" pot,size 9"{ending}', '0,6",\n']))
+        inches = [f'-{number},12" pot,size 9"{ending}', '0,6",\n']
+        text.write(rng.choice(["", "", "", ending, *inches]))
     return text.getvalue().removesuffix(ending)
 
 
@@ -77,7 +78,8 @@ def test_split_whole_compressed_and_empty_files_may_share_a_folder(spark, tmp_pa
 
 
 def test_an_export_whose_field_spans_many_splits_is_read_exactly(spark, awkward_data, tmp_path):
-    content = max((file["file_bytes"] or b"" for file in stored_rows(awkward_data, "order_files")), key=len)
+    files = stored_rows(awkward_data, "order_files")
+    content = max((file["file_bytes"] or b"" for file in files), key=len)
     (tmp_path / "orders.csv").write_bytes(content)
     lines = read_order_csv(split_at(spark, 9000), str(tmp_path / "orders.csv"))
     assert_same_rows(lines.select(*HEADERS), brute_force.export_lines(content))
@@ -93,8 +95,9 @@ def test_a_daily_table_keeps_its_odd_names_when_it_is_split(spark, awkward_data,
 @pytest.mark.parametrize("partition_bytes", [400, 10**8])
 def test_a_quote_that_is_never_closed_fails_clearly(spark, tmp_path, partition_bytes):
     (tmp_path / "notes.csv").write_text('id,note\n1,"open\n' + "2,plain\n" * 300)
+    session = split_at(spark, partition_bytes)
     with pytest.raises(Exception, match="longer than 1000 bytes"):
-        read_records(split_at(spark, partition_bytes), str(tmp_path), max_record_bytes=1000).collect()
+        read_records(session, str(tmp_path), max_record_bytes=1000).collect()
 
 
 def test_files_with_different_headers_fail_clearly(spark, tmp_path):

@@ -123,7 +123,7 @@ def test_exports_on_disk_roll_up_by_their_own_format_and_once(spark, tmp_path, o
 @pytest.mark.parametrize("commit", [2, 3])
 def test_a_stopped_stream_of_exports_loses_and_repeats_none(spark, tmp_path, output_dir, commit):
     sent = [("a", ["2/1/2021 9:05"])] * 3 + [("a", ["2/1/2021 9:06"]), ("b", ["2/1/2021 9:05"])]
-    files = [(n, name, datetime(2021, 1, 3), export(*times)) for n, (name, times) in enumerate(sent)]
+    files = [(n, name, datetime(2021, 1, 3), export(*own)) for n, (name, own) in enumerate(sent)]
     folder, job = write_tables(tmp_path, {"order_files": files}), JOBS["stream_export_demand"]
     with stopped_at_commit(commit, committed=True):
         job(spark, folder, output_dir, time_format="day_first", batches=2)

@@ -56,10 +56,11 @@ def test_a_request_for_one_category_reads_a_small_part_of_the_rows(spark, output
     write_by_series(OutputFolder(spark, output_dir), "demand_history", daily, 4)
     found, read = scanned_rows(JOBS["series_history"](spark, output_dir, categories=["series 207"]))
     assert found == 1000 and read <= 4000
-    assert scanned_rows(JOBS["series_history"](spark, output_dir, categories=["series 20x"])) == (0, 0)
+    absent = JOBS["series_history"](spark, output_dir, categories=["series 20x"])
+    assert scanned_rows(absent) == (0, 0)
 
 
-def test_a_roll_up_can_be_replaced_by_one_with_other_buckets_or_none(spark, awkward_data, output_dir):
+def test_a_second_roll_up_may_have_other_buckets_or_none(spark, awkward_data, output_dir):
     expected = stated_rows(awkward_data, "daily_demand")
     for buckets in [2, 3, None]:
         daily = JOBS["daily_demand"](spark, awkward_data, output_dir, buckets=buckets)
