@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions import errors, status
-from stockwright.functions.columns import evaluated_once, floor_at_zero, nan_to_null, one_row_per
+from stockwright.functions.columns import evaluated_once, floor_at_zero, nan_to_null
 from stockwright.functions.dates import month_start
 from stockwright.operators.accuracy import side_by_side
 from stockwright.operators.profiles import monthly_means

@@ -41,8 +41,13 @@ def write_by_series(output: OutputFolder, name: str, daily: DataFrame, buckets:
     writer = daily.repartition(buckets, "category").write.options(**_PARQUET_OPTIONS)
     writer = writer.bucketBy(buckets, "category").sortBy(*_ORDER)
     with output.replacing(f"{name}.parquet") as path, _table_name(output.spark) as table:
-        writer.saveAsTable(table, format="parquet", path=Folder(output.spark, path).uri())
-        Folder(output.spark, path).touch(f"{_MARKER}{buckets}")
+        folder = Folder(output.spark, path)
+        writer.saveAsTable(table, format="parquet", path=folder.uri())
+        if folder.find("*.parquet"):
+            folder.touch(f"{_MARKER}{buckets}")
+        else:
+            # Without rows no bucket has a file, and nothing would keep the columns.
+            daily.limit(0).write.parquet(path, mode="append")
     return read_parquet(output.spark, output.path_of(f"{name}.parquet"))
 
 
