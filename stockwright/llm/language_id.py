@@ -120,7 +120,7 @@ def drop_unidentified(
     docs: DataFrame,
     profiles: LanguageProfiles,
     output: OutputFolder | None = None,
-    share_of_median: float = 0.6,
+    share_of_median: float = 0.5,
 ) -> DataFrame:
     """The rows, unchanged, that score as texts of their language do.
 
