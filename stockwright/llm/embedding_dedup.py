@@ -140,10 +140,11 @@ def _table_bits(vectors: DataFrame, threshold: float, bucket_size: float) -> int
     def work(bits: int) -> float:
         return (bucket_size + neighbours(bits)) / linked**bits
 
-    # Pairs just below the threshold cannot be parted, and more bits would only add tables.
     widths = range(math.ceil(math.log2(max(count / bucket_size, 2))), MAX_TABLE_BITS + 1)
     enough = (bits for bits in widths if neighbours(bits) <= 2 * bucket_size)
-    return min(next(enough, MAX_TABLE_BITS), min(widths, key=work))
+    wider = min(next(enough, MAX_TABLE_BITS), min(widths, key=work))
+    # More bits mean more tables to shuffle, and cannot part pairs just below the threshold.
+    return wider if work(wider) <= work(widths[0]) / 2 else widths[0]
 
 
 def _distinct_vectors(embeddings: DataFrame, key: Column) -> DataFrame:
