@@ -98,8 +98,9 @@ def fitted_model_attributions(
 
     Writes ``boosted_trees`` and ``saved_codes``, from which the values can be recomputed.
     """
-    backtest = backtest_trees(read_table(spark, data_dir, "demand_history"), settings=settings)
-    backtest.model.save(OutputFolder(spark, output_dir))
+    history, output = read_table(spark, data_dir, "demand_history"), OutputFolder(spark, output_dir)
+    backtest = backtest_trees(history, settings=settings, folder=output if output_dir else None)
+    backtest.model.save(output)
     explained = attributions.with_attributions(backtest.holdout, backtest.model.trees)
     return attributions.one_row_per_feature(explained, "prediction")
 
