@@ -7,19 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators import blending, rollup
 from stockwright.operators.model_rows import scoring_rows
-from stockwright.operators.order_lines import dated_lines, warn_if_none_counted, with_parsed_times
+from stockwright.operators.order_lines import warn_if_none_counted, with_parsed_times
 from stockwright.operators.series import select_series
 from stockwright.sources.order_exports import DEFAULT_EXPORT, ExportFormat
 from stockwright.sources.tables import read_table
 
 
+def timed_lines(
+    spark: SparkSession, data_dir: str, *columns: str, export: ExportFormat
+) -> DataFrame:
+    """These columns of the order lines, with ``order_ts`` parsed. Warns if no line is usable."""
+    lines = read_table(spark, data_dir, "order_lines", *columns, export=export)
+    timed = with_parsed_times(lines, export.time_format)
+    usable = timed.dropna(subset=[name for name in ["category", "order_ts"] if name in columns])
+    warn_if_none_counted(lines, usable, export.time_format)
+    return timed
+
+
 def rolled_up_orders(
     spark: SparkSession, data_dir: str, export: ExportFormat = DEFAULT_EXPORT
 ) -> DataFrame:
-    lines = read_table(spark, data_dir, "order_lines", *rollup.LINE_COLUMNS, export=export)
-    timed = with_parsed_times(lines, export.time_format)
-    warn_if_none_counted(lines, dated_lines(timed, "category"), export.time_format)
-    return rollup.roll_up(timed)
+    return rollup.roll_up(timed_lines(spark, data_dir, *rollup.LINE_COLUMNS, export=export))
 
 
 def current_history(

@@ -16,6 +16,8 @@ from stockwright.operators.ranking import (
 from stockwright.operators.rollup import DAY_KEYS, daily_sum, without_nan
 from stockwright.operators.series import as_series, fill_calendar
 from stockwright.operators.splits import split_by_date, split_each_series
+from stockwright.plans._inputs import timed_lines
+from stockwright.sources.order_exports import DEFAULT_EXPORT, ExportFormat
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.scratch import materialize
 from stockwright.sources.series_tables import bucket_count, write_by_series
@@ -42,9 +44,11 @@ def bucketed_demand_features(
     return demand_features(spark, output.path)
 
 
-def product_sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_sales_features(
+    spark: SparkSession, data_dir: str, *, export: ExportFormat = DEFAULT_EXPORT
+) -> DataFrame:
     """Build the same features for each product's daily sales amount."""
-    lines = read_table(spark, data_dir, "order_lines", "product_id", "order_ts", "sales")
+    lines = timed_lines(spark, data_dir, "product_id", "order_ts", "sales", export=export)
     return add_features(daily_sum(lines, ["product_id"], "sales"), ["product_id"], target="sales")
 
 

@@ -11,7 +11,8 @@ from stockwright.operators.policy_replay import replay_policy
 from stockwright.operators.rollup import daily_sum
 from stockwright.operators.series import TOP_CATEGORIES, select_series, with_absent_names
 from stockwright.operators.stock_plans import POLICY_COLUMNS, demand_summary, plan_stock
-from stockwright.plans._inputs import stored_pairs
+from stockwright.plans._inputs import stored_pairs, timed_lines
+from stockwright.sources.order_exports import DEFAULT_EXPORT, ExportFormat
 from stockwright.sources.outputs import OutputFolder
 from stockwright.sources.tables import read_quantities, read_table
 
@@ -64,11 +65,15 @@ def inventory_policy_grid(
 
 
 def product_market_inventory_plan(
-    spark: SparkSession, data_dir: str, *, policy: StockPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    policy: StockPolicy = DEFAULT_POLICY,
+    export: ExportFormat = DEFAULT_EXPORT,
 ) -> DataFrame:
     """Plan stock for every product in every market, straight from order lines."""
     keys = ["product_id", "market"]
-    lines = read_table(spark, data_dir, "order_lines", *keys, "order_ts", "quantity")
+    lines = timed_lines(spark, data_dir, *keys, "order_ts", "quantity", export=export)
     summary = demand_summary(daily_sum(lines, keys, "quantity"), keys)
     return plan_stock(summary, [*keys, "observed_days"], policy)
 

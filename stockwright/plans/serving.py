@@ -11,6 +11,7 @@ from stockwright.operators.stock_plans import demand_summary, plan_best_sellers
 from stockwright.operators.tree_forecasts import current_forecasts
 from stockwright.plans._inputs import current_history
 from stockwright.plans.scoring import latest_forecast
+from stockwright.sources.order_exports import DEFAULT_EXPORT, ExportFormat
 from stockwright.sources.scratch import materialize
 from stockwright.sources.tables import read_quantities, read_table
 
@@ -59,9 +60,10 @@ def planning_dashboard(
     *,
     policy: StockPolicy = DEFAULT_POLICY,
     top_categories: int = TOP_CATEGORIES,
+    export: ExportFormat = DEFAULT_EXPORT,
 ) -> DataFrame:
     """Give the best sellers' stock plan and current forecast, with the newest orders included."""
-    history = materialize(current_history(spark, data_dir).drop("sales"))
+    history = materialize(current_history(spark, data_dir, export).drop("sales"))
     plans = plan_best_sellers(history, policy, top_categories).select(
         "category",
         "units_rank",

@@ -3,17 +3,20 @@
 import csv
 import io
 import re
+import shutil
 from datetime import datetime
 
 import pytest
 
+from stockwright.catalog import all_jobs
 from stockwright.functions.dates import parse_order_time
 from stockwright.plans import ingest
 from stockwright.plans.exploration import dataset_profile
 from stockwright.sources.order_exports import ExportFormat
+from stockwright.statements import statement_names
 from tests import brute_force
 from tests.awkward_tables import EXPORT_HEADER, write_tables
-from tests.support import day, stored_rows
+from tests.support import assert_same_rows, day, rows_of, stated_rows, stored_rows
 
 
 @pytest.mark.parametrize(
@@ -48,6 +51,41 @@ def test_a_csv_export_with_iso_times_goes_through_all_ingest_jobs(spark, tmp_pat
     assert ingest.daily_demand(spark, folder).isEmpty() and "month_first" in caplog.text
 
 
+@pytest.fixture(scope="module")
+def iso_data(awkward_data, tmp_path_factory) -> str:
+    """The awkward tables, with every valid order time written the ISO way and no others."""
+    folder = shutil.copytree(awkward_data, tmp_path_factory.mktemp("iso") / "tables")
+    lines = stored_rows(awkward_data, "order_lines")
+    for line in lines:
+        time = brute_force.order_time(line["order_ts"])
+        line["order_ts"] = time and time.isoformat(" ")
+    return write_tables(folder, {"order_lines": [tuple(line.values()) for line in lines]})
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_order_profile",
+        "demand_stats",
+        "planning_dashboard",
+        "product_market_inventory_plan",
+        "product_sales_features",
+        "redelivery_inflation",
+        "top_categories_by_lines",
+        "top_series_history",
+    ],
+)
+def test_reports_take_a_time_format_and_warn_of_a_wrong_one(
+    spark, awkward_data, iso_data, caplog, name
+):
+    job, is_stated = all_jobs()[name], name in statement_names()
+    expected = stated_rows(awkward_data, name) if is_stated else rows_of(job(spark, awkward_data))
+    assert_same_rows(job(spark, iso_data, export=ExportFormat("iso")), expected)
+    assert expected and "format" not in caplog.text
+    job(spark, iso_data)
+    assert "a time in the format month_first" in caplog.text
+
+
 def test_each_export_is_parsed_by_the_format_most_of_its_times_fit(
     spark, tmp_path, output_dir, caplog
 ):
