@@ -146,12 +146,20 @@ def redelivery_effect(lines: DataFrame) -> DataFrame:
 
 
 def brand_lines(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
-    """Order lines from normalised order tables, with each part's brand as the category."""
+    """Order lines from normalised order tables, with each part's brand as the category.
+
+    Lines without a brand or an order date are left out. Those of a frequent part or order, even
+    identical ones, are spread by the partition that they come from.
+    """
     # The cast alone would let exactly 2**63 through, as the largest bigint.
     units = F.when(F.col("l_quantity") < 2.0**63, F.col("l_quantity").try_cast("bigint"))
     brands = part.select(F.col("p_partkey").alias("l_partkey"), F.col("p_brand").alias("category"))
     times = orders.select(
         F.col("o_orderkey").alias("l_orderkey"), F.col("o_orderdate").alias("order_ts")
     )
-    sold = look_up(lineitem, brands, ["l_partkey"], "l_orderkey").dropna(subset="category")
-    return sold.join(times, "l_orderkey").select("category", "order_ts", units.alias("quantity"))
+    keyed = lineitem.dropna(subset=["l_partkey", "l_orderkey"])
+    sold = keyed.withColumn("lot", F.spark_partition_id())
+    for key, answers in [("l_partkey", brands), ("l_orderkey", times)]:
+        sold = look_up(sold, answers, [key], "lot", key_counts=keyed.groupBy(key).count())
+    lines = sold.select("category", "order_ts", units.alias("quantity"))
+    return lines.dropna(subset=["category", "order_ts"])

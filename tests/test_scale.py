@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright.catalog import all_jobs
 from stockwright.operators.lookup import look_up
-from stockwright.operators.order_lines import current_versions
+from stockwright.operators.order_lines import brand_lines, current_versions
 from stockwright.operators.ranking import rank_all, running_total
 from stockwright.sources.scratch import new_run_folder, shared_folder
 from stockwright.sources.tables import read_table
@@ -54,6 +54,16 @@ def test_look_up_is_a_left_join_that_spreads_a_hot_key(spread_out, hot_key):
     assert largest_task < 1200
 
 
+def test_identical_lines_of_a_hot_order_are_spread(spread_out):
+    keys = (f"if(id < 60000, 7, id % 500) AS {name}" for name in ["l_orderkey", "l_partkey"])
+    lineitem = spread_out.range(0, 120_000, 1, 24).selectExpr(*keys, "2D AS l_quantity")
+    orders = spread_out.range(400).selectExpr("id AS o_orderkey", "DATE '2021-01-01' o_orderdate")
+    part = spread_out.range(500).selectExpr("id AS p_partkey", "'tents' AS p_brand")
+    tasks = brand_lines(lineitem, orders, part).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 60_000 + 48_000 and max(sizes) < 36_000
+
+
 @pytest.mark.parametrize(
     "name",
     [
