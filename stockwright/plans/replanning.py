@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.dates import MONTH_FIRST, month_number
 from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
 from stockwright.models.tree_model import TreeModel
-from stockwright.operators import rollup
+from stockwright.operators import month_summaries, rollup
 from stockwright.operators.order_lines import (
     merge_versions,
     version_changes,
@@ -14,7 +14,7 @@ from stockwright.operators.order_lines import (
     with_order_time,
     with_parsed_times,
 )
-from stockwright.operators.stock_plans import plan_stock, summary_aggregates
+from stockwright.operators.stock_plans import plan_stock
 from stockwright.operators.tree_forecasts import current_forecasts
 from stockwright.sources.loads import LOADS, Load, split_into_loads
 from stockwright.sources.outputs import OutputFolder
@@ -35,8 +35,9 @@ def amended_orders_replan(
     """Keep every category's stock plan and forecast current as order lines come and are amended.
 
     An item counts once, by its latest version, in whatever order and however often lines arrive.
-    Maintains the stored tables ``line_changes``, ``current_order_lines``, ``current_demand`` and
-    ``current_outlook``. A later or restarted run carries on from them.
+    Maintains the stored tables ``line_changes``, ``current_order_lines``, ``current_demand``,
+    ``demand_months`` and ``current_outlook``. A later or restarted run carries on from them. A load
+    reads the daily rows of the months that it changes, and takes the others from their summaries.
     """
     needed = ["order_item_id", "loaded_at", *rollup.LINE_COLUMNS]
     lines = read_whole_table(spark, data_dir, "order_lines", *needed)
@@ -71,7 +72,9 @@ class _ReplanTables:
         )
         self.lines = StoredTable(output, "current_order_lines", lines.schema, layout.by_item())
         self.demand = StoredTable(output, "current_demand", days.schema, month)
-        outlook_schema = self._outlook_of(days).schema
+        months = month_summaries.summarize_months(days)
+        self.months = StoredTable(output, "demand_months", months.schema, layout.by_category())
+        outlook_schema = self._outlook_of(months).schema
         self.outlook = StoredTable(output, "current_outlook", outlook_schema, layout.by_category())
         if set(self.lines.applied()) - set(self.changes.applied()):
             raise ValueError(
@@ -83,12 +86,15 @@ class _ReplanTables:
         self.changes.write(self._dated_changes(stored, load.lines), load.name)
 
     def catch_up(self) -> None:
-        for name, change in self.changes.changes_not_in(self.outlook):
+        for name, change in self.changes.changes_not_in(self.months):
             arrived = change.where(~F.col("is_withdrawn")).drop("is_withdrawn", "order_date")
-            days = change.select(*rollup.DAY_KEYS).dropna().distinct()
+            days = _changed_days(change)
             self.lines.merge(arrived, merge_versions, name)
             self.demand.merge(days, self._roll_up_again, name)
-            self.outlook.merge(days.select("category").distinct(), self._plan_again, name)
+            self.months.merge(month_summaries.months_of(days), self._summarize_again, name)
+        for name, change in self.changes.changes_not_in(self.outlook):
+            categories = _changed_days(change).select("category").distinct()
+            self.outlook.merge(categories, self._plan_again, name)
 
     def _roll_up_again(self, stored: DataFrame, days: DataFrame) -> DataFrame:
         # Summing a day's remaining lines anew leaves no rounding residue of the withdrawn ones.
@@ -99,25 +105,34 @@ class _ReplanTables:
         timed = with_parsed_times(current, self._time_format)
         return others.unionByName(rollup.daily_totals(timed))
 
+    def _summarize_again(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        def totals_of(months: DataFrame) -> DataFrame:
+            return self.demand.read_parts_of(months.withColumnRenamed("order_month", "order_date"))
+
+        return month_summaries.refresh_months(stored, changed, totals_of)
+
     def _plan_again(self, stored: DataFrame, categories: DataFrame) -> DataFrame:
-        days = self.demand.read().join(categories, "category", "left_semi")
-        return stored.join(categories, "category", "left_anti").unionByName(self._outlook_of(days))
-
-    def _outlook_of(self, days: DataFrame) -> DataFrame:
-        sizes = ["category", "item_count", "observed_days", "total_quantity"]
-        items = F.sum("line_count").alias("item_count")
-        summary = days.groupBy("category").agg(items, *summary_aggregates())
-        plans = plan_stock(summary, sizes, self._policy).select(
+        months = self.months.read_parts_of(categories).join(categories, "category", "left_semi")
+        others = stored.join(categories, "category", "left_anti")
+        return others.unionByName(self._outlook_of(months))
+
+    def _outlook_of(self, months: DataFrame) -> DataFrame:
+        sizes = ["category", *month_summaries.SIZES]
+        plans = plan_stock(month_summaries.pooled_summary(months), sizes, self._policy).select(
             *sizes,
             "safety_stock",
             "reorder_point",
             "economic_order_quantity",
             F.col("status").alias("plan_status"),
         )
-        forecasts = current_forecasts(rollup.demand_from_totals(days), self._model)
+        forecasts = current_forecasts(month_summaries.recent_days(months), self._model)
         forecasts = forecasts.withColumnRenamed("status", "forecast_status")
         return plans.join(forecasts.drop("last_actual_demand"), "category")
 
     def _dated_changes(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
         changes = version_changes(stored, delivered)
         return with_order_time(changes, self._time_format).drop("order_time")
+
+
+def _changed_days(change: DataFrame) -> DataFrame:
+    return change.select(*rollup.DAY_KEYS).dropna().distinct()

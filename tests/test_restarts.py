@@ -116,7 +116,8 @@ def test_stopped_job_resumes_to_the_same_result(spark, awkward_data, output_dir,
 @pytest.mark.parametrize(
     ("name", "number"),
     [
-        ("amended_orders_replan", 6),
+        ("amended_orders_replan", 7),
+        ("amended_orders_replan", 9),
         ("stream_forecast_errors", 3),
         ("stream_latest_forecast", 3),
         ("stream_top_categories", 4),
