@@ -126,6 +126,28 @@ def verify_documents(
     return folded.select(*manifest.columns, "folded_root", verified.alias("verified"))
 
 
+def audit_corpus(
+    docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Each ``doc_id`` that differs from the corpus with the trusted ``root``, and its ``finding``.
+
+    An id is ``added`` or ``removed`` if it has more or fewer rows than the manifest, and otherwise
+    ``changed`` if one of them does not lead to the root. So rewriting the manifest to suit a
+    document hides nothing. A document that was dropped from both shows only in the root of a new
+    manifest. All rows without an id count as one id. An intact corpus gives no rows.
+    """
+    checked = verify_documents(docs, manifest.withColumn("root", F.lit(root)), fields)
+    present = checked.select("doc_id", F.lit(1).alias("surplus"), "verified")
+    recorded = manifest.select("doc_id", F.lit(-1).alias("surplus"), F.lit(True).alias("verified"))
+    finding = (
+        F.when(F.sum("surplus") > 0, "added")
+        .when(F.sum("surplus") < 0, "removed")
+        .when(~F.bool_and("verified"), "changed")
+    )
+    by_id = present.unionByName(recorded).groupBy("doc_id").agg(finding.alias("finding"))
+    return by_id.dropna(subset="finding")
+
+
 def _jump(pointers: DataFrame, depth: int, fanout: int) -> DataFrame:
     """Double every pointer's reach until it spans ``depth`` hops. The root points at itself."""
     level, is_top = F.col("node.level"), F.col("node.tree") == _TOP_TREE

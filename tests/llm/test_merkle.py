@@ -1,12 +1,16 @@
 import pytest
 
-from stockwright.llm.merkle import build_manifest, verify_documents
+from stockwright.llm.merkle import audit_corpus, build_manifest, verify_documents
 from stockwright.sources.outputs import OutputFolder
 from tests.llm import merkle_trees
 from tests.llm.support import ODD_TEXTS, frame, prose, unordered, with_clashes
 from tests.support import rows_of
 
 DOCUMENTS = "doc_id bigint, text string, source string, lang string, n_chars bigint"
+MANIFEST = (
+    "doc_id bigint, source string, position bigint, leaf string, subroot string, root string, "
+    "proof array<struct<left: binary, right: binary>>"
+)
 NAMES = ["doc_id", "text", "source", "lang", "n_chars"]
 
 # U+FF5E sorts before the emoji in UTF-8, but after it in UTF-16.
@@ -70,6 +74,32 @@ def test_only_unchanged_documents_are_verified(spark):
     assert failed[4]["root"] is None and failed[4]["folded_root"] is None
 
 
+def audited(spark, rows: list[tuple], recorded: list[tuple], root: str) -> dict:
+    """The findings by id, against a manifest of the ``recorded`` rows."""
+    entries = expected(recorded)
+    for entry in entries:
+        entry["proof"] = [tuple(map(bytes.fromhex, level)) for level in entry["proof"]]
+    manifest = frame(spark, [tuple(entry.values()) for entry in entries], MANIFEST)
+    docs = with_clashes(frame(spark, rows, DOCUMENTS), "surplus", "finding", "verified")
+    return dict(audit_corpus(docs, manifest, root).collect())
+
+
+def test_an_audit_names_added_removed_and_changed_documents(spark):
+    one, two, three, four, five = documents([5])
+    recorded = [*ODD_ROWS, one, two, three, four]
+    now = [*ODD_ROWS, one, one, (1, "edited", *two[2:]), four, five]
+    now.remove(next(row for row in ODD_ROWS if row[0] is None))
+    found = audited(spark, now, recorded, expected(recorded)[0]["root"])
+    assert found == {0: "added", 1: "changed", 2: "removed", 4: "added", None: "removed"}
+
+
+def test_a_manifest_rewritten_to_suit_an_edit_does_not_lead_to_the_trusted_root(spark):
+    one, two = documents([2])
+    edited = [one, (1, "edited", *two[2:])]
+    found = audited(spark, edited, edited, expected([one, two])[0]["root"])
+    assert found == {0: "changed", 1: "changed"}
+
+
 def test_no_documents_give_no_rows(spark):
     docs = frame(spark, [], DOCUMENTS)
     assert rows_of(verify_documents(docs, build_manifest(docs))) == []
