@@ -82,6 +82,20 @@ class PackedCorpus:
         first_byte, n_bytes = ((4 * F.col(name)).cast("int") for name in ["offset", "length"])
         return listed.withColumn("ids", F.substring("ids", first_byte + 1, n_bytes))
 
+    def training_rows(self, pad_id: int) -> DataFrame:
+        """Each sequence as a trainer takes it: its ``step``, and its ``ids`` padded to its tier.
+
+        ``boundaries`` are 0 and the end of each piece. Attention stays between two neighbouring
+        ones, and all ids beyond the last are padding.
+        """
+        n_bytes, padding = (4 * F.col("tier")).cast("int"), F.lit(pad_id.to_bytes(4, "little"))
+        scheduled = self.sequences().join(self.steps(), "sequence_id")
+        return scheduled.select(
+            *["step", "sequence_id", "tier"],
+            F.rpad("ids", n_bytes, padding).alias("ids"),
+            F.array_append("pieces.offset", F.col("n_tokens")).alias("boundaries"),
+        )
+
 
 def pack_documents(
     docs: DataFrame,

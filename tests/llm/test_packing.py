@@ -117,6 +117,13 @@ def test_odd_rows_come_back_exactly_whatever_their_order(spark, tmp_path, whole_
     assert unordered(rows_of(again.pieces())) == unordered(pieces)
 
 
+def test_training_rows_are_padded_and_show_where_documents_end(spark, output_dir, whole_ids):
+    packed = pack_documents(frame(spark, [(1, "a b c"), (2, None)]), output_dir, 2, None, SMALL)
+    (row,) = rows_of(packed.training_rows(pad_id=70_000))
+    assert np.frombuffer(row["ids"], "<u4").tolist() == [*whole_ids("a b c"), 2, *[70_000] * 11]
+    assert (row["step"], row["tier"], row["boundaries"]) == (0, 16, [0, 4, 5])
+
+
 def test_copies_of_one_row_are_spread_over_pools(spark, output_dir, encode):
     copies = spark.range(0, 3000, 1, 6).selectExpr("7 AS doc_id", "'So so' AS text")
     byte_level = str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
