@@ -28,6 +28,13 @@ MAX_ENTRY = 1e75
 
 _SLAB_BYTES = 1 << 21
 
+# A core gets a task of its own only for the lower number of entries. Tasks grow up to the higher.
+MIN_TASK_ENTRIES = 1 << 22
+MAX_TASK_ENTRIES = 1 << 26
+
+# The sums of at most this many tasks are collected as they are. More are added up in a shuffle.
+MAX_COLLECTED_SUMS = 16
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -64,17 +71,21 @@ def fit_whitening(embeddings: DataFrame, n_components: int = 32, seed: int = 0)
     ``MAX_ENTRY``, or lack the most common length (the longer, in a tie). Repeated rows count each
     time. Axes without variance are left out, so one vector or none gives no axis. An axis's largest
     entry is positive. Equal variances get some orthonormal axes, which ``seed`` decides.
+
+    ``embeddings`` is read once. All passes read a compact copy in the shared folder.
     """
     if n_components < 1:
         raise ValueError("n_components must be positive")
-    lengths = embeddings.where(is_usable()).groupBy(F.size("embedding").alias("length")).count()
+    slabs = checkpointed(_slabs(embeddings.where(is_usable())))
+    lengths = slabs.groupBy("length").agg(F.sum("count").alias("count"))
     dimension, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
     if count == 0:
         return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0), 0.0, 0.0)
-    slabs = checkpointed(_slabs(embeddings.where(is_usable(dimension))))
+    n_tasks = _task_count(count * dimension, slabs.sparkSession.sparkContext.defaultParallelism)
+    fitted = slabs.where(F.col("length") == dimension)
 
     def average(term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return _summed(slabs, dimension, term) / count
+        return _summed(fitted, n_tasks, term) / count
 
     # The second pass removes the rounding error of the first, so a constant entry centres to 0.
     rough = average(lambda vectors: vectors.sum(axis=0))
@@ -120,30 +131,54 @@ def _scatter_times(centred: np.ndarray, block: np.ndarray) -> np.ndarray:
 
 
 def _slabs(usable: DataFrame) -> DataFrame:
-    """The vectors as the raw doubles of many rows each, which later passes need not convert."""
+    """Vectors of one length as the raw numbers of many rows each, which passes need not parse."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
-            for slab in np.array_split(vectors, math.ceil(vectors.nbytes / _SLAB_BYTES)):
-                yield pa.record_batch({"slab": [slab.tobytes()]})
+        for matrix in (part for batch in batches for part in _matrices(batch["embedding"])):
+            (count, length), slab = matrix.shape, _narrowed(matrix).tobytes()
+            yield pa.record_batch({"length": [length], "count": [count], "slab": [slab]})
+
+    vectors = usable.select(F.col("embedding").cast("array<double>").alias("embedding"))
+    return vectors.mapInArrow(pack, "length bigint, count bigint, slab binary")
+
+
+def _matrices(vectors: pa.Array) -> Iterator[np.ndarray]:
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths).tolist():
+        matrix = vectors.filter(lengths == length).flatten().to_numpy().reshape(-1, length)
+        n_slabs = min(math.ceil(matrix.nbytes / _SLAB_BYTES), len(matrix))
+        yield from np.array_split(matrix, n_slabs)
+
+
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The matrix in single precision if that changes no entry, which halves what passes read."""
+    with np.errstate(over="ignore"):
+        single = matrix.astype(np.float32)
+    return single if np.array_equal(single, matrix) else matrix
+
+
+def _unpacked(slabs: pa.RecordBatch) -> Iterator[np.ndarray]:
+    shapes = zip(slabs["count"].to_pylist(), slabs["length"].to_pylist())
+    for shape, slab in zip(shapes, slabs["slab"]):
+        raw = slab.as_buffer()
+        entries = np.frombuffer(raw, f"f{raw.size // math.prod(shape)}")
+        yield entries.astype(np.float64, copy=False).reshape(shape)
+
 
-    return usable.select(F.col("embedding").cast("array<double>")).mapInArrow(pack, "slab binary")
+def _task_count(n_entries: int, cores: int) -> int:
+    return max(math.ceil(n_entries / MAX_TASK_ENTRIES), min(cores, n_entries // MIN_TASK_ENTRIES))
 
 
-def _summed(
-    slabs: DataFrame, dimension: int, term: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """The sum, flattened, of a term over all slabs. A task adds up its own before the shuffle."""
+def _summed(slabs: DataFrame, n_tasks: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum, flattened, of a term over all slabs. Each task adds up its own first."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for slab in (slab for batch in batches for slab in batch["slab"]):
-            value = term(np.frombuffer(slab.as_buffer()).reshape(-1, dimension)).ravel()
-            total = value if total is None else total + value
-        if total is not None:
-            yield pa.record_batch({"cell": np.arange(len(total)), "value": total})
-
-    partial = slabs.mapInArrow(add_up, "cell bigint, value double")
-    summed = partial.groupBy("cell").agg(F.sum("value").alias("value"))
-    return summed.toArrow().sort_by("cell")["value"].to_numpy()
+        terms = (term(matrix).ravel() for batch in batches for matrix in _unpacked(batch))
+        if (first := next(terms, None)) is not None:
+            yield pa.record_batch({"cell": np.arange(len(first)), "value": sum(terms, first)})
+
+    sums = slabs.coalesce(n_tasks).mapInArrow(add_up, "cell bigint, value double")
+    if n_tasks > MAX_COLLECTED_SUMS:
+        sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
+    cells, values = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(cells, values)

@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from stockwright.llm import whitening
 from stockwright.llm.subspace_iteration import leading_eigenpairs
 from stockwright.llm.whitening import fit_whitening, whiten
 from tests.llm.support import assert_clashes_survive, frame, with_clashes
@@ -88,3 +90,25 @@ def test_axes_without_variance_are_left_out(spark, vectors, whitened):
     embeddings = frame(spark, list(enumerate(vectors)), VECTORS)
     found = rows_of(whiten(embeddings, fit_whitening(embeddings)).orderBy("vec_id"))
     assert [row["whitened"] for row in found] == whitened
+
+
+def test_many_tasks_give_the_same_fit_from_one_reading_of_the_input(spark, monkeypatch):
+    monkeypatch.setattr(whitening, "MAX_TASK_ENTRIES", 100)
+    monkeypatch.setattr(whitening, "MAX_COLLECTED_SUMS", 2)
+    matrix = 1e6 + np.random.default_rng(1).standard_normal((80, 5)) * [9, 7, 5, 3, 1]
+    # Single precision holds the first half exactly, but would spoil the second.
+    matrix[:40] = matrix[:40].round()
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    vector = F.get(F.lit(matrix.tolist()), F.col("id").cast("int"))
+    embeddings = spark.range(80, numPartitions=8).select(vector.alias("embedding"))
+    fit = fit_whitening(embeddings.mapInArrow(counted, embeddings.schema))
+
+    assert rows_read.value == fit.count == 80
+    assert fit.mean == approx(matrix.mean(axis=0), abs=1e-8)
+    assert fit.variances == approx(np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[::-1], rel=1e-9)
