@@ -75,6 +75,14 @@ def training_dictionary(daily: DataFrame, scope: TrainingScope = DEFAULT_SCOPE)
     return ranked.select("category", (F.col("place") - 1).alias("category_code"))
 
 
+def extended_dictionary(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
+    """The dictionary, with the next free codes for the rows' other categories, in order of name."""
+    next_code = dictionary.agg(F.zeroifnull(F.max("category_code") + 1)).scalar()
+    added = category_dictionary(rows.join(dictionary, "category", "left_anti"))
+    code = (F.col("category_code") + next_code).cast("int")
+    return dictionary.unionByName(added.withColumn("category_code", code))
+
+
 def encode(rows: DataFrame, dictionary: DataFrame, key: str = "category") -> DataFrame:
     """Add each row's ``<key>_code``; a name that the dictionary lacks gets -1."""
     return rows.join(dictionary, key, "left").fillna({f"{key}_code": UNSEEN_CODE})
