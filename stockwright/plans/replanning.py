@@ -8,7 +8,8 @@ from stockwright.functions.stock import DEFAULT_POLICY, StockPolicy
 from stockwright.models.tree_model import TreeModel
 from stockwright.operators import month_summaries, rollup
 from stockwright.operators.order_lines import (
-    merge_versions,
+    apply_changes,
+    redelivered,
     version_changes,
     warn_if_none_counted,
     with_order_time,
@@ -66,6 +67,7 @@ class _ReplanTables:
         layout: TableLayout,
     ):
         self._model, self._policy, self._time_format = model, policy, time_format
+        self._item_slice = layout.item_slice()
         month, days = month_number("order_date"), rollup.daily_totals(lines)
         self.changes = AppendTable(
             output, "line_changes", self._dated_changes(lines, lines).schema, month
@@ -82,28 +84,26 @@ class _ReplanTables:
             )
 
     def log(self, load: Load) -> None:
-        stored = self.lines.read_parts_of(load.lines)
-        self.changes.write(self._dated_changes(stored, load.lines), load.name)
+        if load.name not in self.changes.applied():
+            stored = redelivered(self.lines.read_parts_of(load.lines), load.lines)
+            self.changes.write(self._dated_changes(stored, load.lines), load.name, clustered=True)
 
     def catch_up(self) -> None:
         for name, change in self.changes.changes_not_in(self.months):
-            arrived = change.where(~F.col("is_withdrawn")).drop("is_withdrawn", "order_date")
             days = _changed_days(change)
-            self.lines.merge(arrived, merge_versions, name)
+            self.lines.merge(change, apply_changes, name, clustered=True)
             self.demand.merge(days, self._roll_up_again, name)
             self.months.merge(month_summaries.months_of(days), self._summarize_again, name)
         for name, change in self.changes.changes_not_in(self.outlook):
             categories = _changed_days(change).select("category").distinct()
             self.outlook.merge(categories, self._plan_again, name)
 
-    def _roll_up_again(self, stored: DataFrame, days: DataFrame) -> DataFrame:
-        # Summing a day's remaining lines anew leaves no rounding residue of the withdrawn ones.
-        logged = self.changes.read_parts_of(days).join(days, rollup.DAY_KEYS, "left_semi")
-        withdrawn = logged.where("is_withdrawn").select("order_item_id", "loaded_at")
-        current = logged.join(withdrawn, withdrawn.columns, "left_anti")
-        others = stored.join(days, rollup.DAY_KEYS, "left_anti")
-        timed = with_parsed_times(current, self._time_format)
-        return others.unionByName(rollup.daily_totals(timed))
+    def _roll_up_again(self, _stored: DataFrame, days: DataFrame) -> DataFrame:
+        # Summing a month's current lines anew leaves no rounding residue of the withdrawn ones.
+        # Its part of the log tells which ranges of items hold them.
+        current = self.lines.read_parts_of(self.changes.read_parts_of(days))
+        totals = rollup.daily_totals(with_parsed_times(current, self._time_format))
+        return totals.where(self.demand.is_in_parts_of(days))
 
     def _summarize_again(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         def totals_of(months: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ class _ReplanTables:
         return plans.join(forecasts.drop("last_actual_demand"), "category")
 
     def _dated_changes(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        changes = version_changes(stored, delivered)
+        changes = version_changes(stored, delivered, self._item_slice)
         return with_order_time(changes, self._time_format).drop("order_time")
 
 
