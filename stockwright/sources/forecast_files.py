@@ -1,6 +1,9 @@
 """Forecast files that hold one series each, and so have no category column."""
 
-from collections.abc import Mapping
+import posixpath
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +16,43 @@ from stockwright.sources.schemas import TABLES, ddl
 # The actual, y, is read as text and ignored, so nothing in it can fail a job.
 _COLUMNS = {"ds": "date", "y": "string", "yhat": "double"}
 
+# Spark looks up more paths than this with a job that has a task for each.
+MAX_SINGLE_PATHS = 32
+
+# The calendar bounds a series, so its file is far smaller than Spark assumes when it sizes tasks.
+FILES_PER_TASK = 1_000
+
 
 def read_series_forecasts(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     """``seasonal_forecasts`` from each category's ``ds,y,yhat`` file or folder, in one scan."""
     if not files:
         return spark.createDataFrame([], ddl(TABLES["seasonal_forecasts"]))
-    paths = [Folder(spark, path).uri() for path in files.values()]
+    paths = list(_absolute(spark, files.values()))
     named = spark.createDataFrame(pa.table({"category": list(files), "path": paths}))
-    records = read_exact_csv(spark, sorted(set(map(literal_path, paths))), _COLUMNS)
+    records = read_exact_csv(spark, sorted(map(literal_path, _covering(spark, paths))), _COLUMNS)
     encoded = F.replace(records.metadataColumn("_metadata")["file_path"], F.lit("+"), F.lit("%2B"))
     file = F.regexp_replace(F.url_decode(encoded), r"\A(\w+):///", "$1:/")
     file_or_folder = F.explode(F.array(file, F.regexp_replace(file, r"/[^/]*\z", "")))
     located = records.select("ds", "yhat", file_or_folder.alias("path"))
-    return located.join(named, "path").select(*TABLES["seasonal_forecasts"])
+    tasks = max(2 * spark.sparkContext.defaultParallelism, len(files) // FILES_PER_TASK)
+    return located.coalesce(tasks).join(named, "path").select(*TABLES["seasonal_forecasts"])
+
+
+def _absolute(spark: SparkSession, paths: Iterable[str]) -> Iterator[str]:
+    """Each path with the scheme of its file system, which is asked once per folder."""
+    uri = cache(lambda path: Folder(spark, path).uri())
+    for path in map(str, paths):
+        folder, name = posixpath.split(path)
+        is_entry = name not in {"", ".", ".."} and not folder.endswith(":")
+        yield posixpath.join(uri(folder or "."), name) if is_entry else uri(path)
+
+
+def _covering(spark: SparkSession, paths: Iterable[str]) -> Iterator[str]:
+    """The distinct paths, with a folder in the place of many files if it holds nothing else."""
+    by_folder = defaultdict(set)
+    for path in paths:
+        by_folder[path[: path.rindex("/") + 1]].add(path)
+    for folder, own in by_folder.items():
+        names = set(map(posixpath.basename, own))
+        is_whole = len(own) > MAX_SINGLE_PATHS and Folder(spark, folder).holds_only(names)
+        yield from [folder] if is_whole else own
