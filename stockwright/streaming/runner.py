@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stockwright.sources.loads import content_digest
 from stockwright.sources.outputs import OutputFolder
+from stockwright.sources.partitioned import write_unsorted
 from stockwright.sources.scratch import cached
 from stockwright.sources.stored_table import StoredTable
 
@@ -65,7 +66,7 @@ def replay(rows: DataFrame, output: OutputFolder, name: str, batches: int) -> Da
     if (new_rows := _undealt(rows, output, landing)) is not None:
         delivery = uuid.uuid4().hex
         dealt = new_rows.withColumn("hand", F.monotonically_increasing_id() % batches)
-        dealt.write.partitionBy("hand").parquet(output.path_of(f"{name}.dealing/{delivery}"))
+        write_unsorted(dealt, "hand", output.path_of(f"{name}.dealing/{delivery}"))
         output.move(f"{name}.dealing/{delivery}", f"{landing}/{delivery}")
     files = len(output.find(f"{landing}/*/*/*.parquet"))
     reader = output.spark.readStream.schema(rows.schema).options(

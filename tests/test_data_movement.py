@@ -75,3 +75,11 @@ def test_applied_changes_give_the_merged_versions(spark, monkeypatch, broadcast_
     assert changes.orderBy(changes.columns).collect() == expected
     merged = order_lines.merge_versions(stored, delivered)
     assert_same_rows(order_lines.apply_changes(stored, changes), merged)
+
+
+def test_a_replay_deals_rows_without_holding_them_in_a_sort(spark, amended_data, writes):
+    name = "stream_daily_demand"
+    assert_same_rows(JOBS[name](spark, amended_data), stated_rows(amended_data, name))
+    (dealing,) = (plan for table, plan in writes if table == "order_lines.dealing")
+    assert ") WriteFiles" in dealing and ") Sort" not in dealing
+    assert sum(table == "live_daily_totals" for table, _ in writes) == 3
