@@ -4,6 +4,8 @@ Run again with the same ``output_dir``, each job carries on from what is already
 whether the last run finished or was stopped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,10 @@ def order_lines_upsert(
     lines = read_whole_table(spark, data_dir, "order_lines", "order_item_id", "loaded_at")
     output = OutputFolder(spark, output_dir)
     table = StoredTable(output, "current_order_lines", lines.schema, layout.by_item())
+    # The one shuffle that brings an item's versions together also lays out the files.
+    merge_by_slice = partial(merge_versions, item_slice=layout.item_slice())
     for load in split_into_loads(lines, loads):
-        table.merge(load.lines, merge_versions, load.name)
+        table.merge(load.lines, merge_by_slice, load.name, clustered=True)
     return table.read()
 
 

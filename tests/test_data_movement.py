@@ -83,3 +83,10 @@ def test_a_replay_deals_rows_without_holding_them_in_a_sort(spark, amended_data,
     (dealing,) = (plan for table, plan in writes if table == "order_lines.dealing")
     assert ") WriteFiles" in dealing and ") Sort" not in dealing
     assert sum(table == "live_daily_totals" for table, _ in writes) == 3
+
+
+def test_an_upsert_shuffles_its_lines_once(spark, amended_data, writes):
+    name = "order_lines_upsert"
+    current = JOBS[name](spark, amended_data, loads=2, layout=TableLayout(20))
+    assert_same_rows(current, stated_rows(amended_data, name))
+    assert [shuffles_of_whole_lines(plan) for _, plan in writes] == [1, 1]
